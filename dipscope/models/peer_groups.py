@@ -60,7 +60,9 @@ def store_peer_groups(
 
 
 def _with_clusters(profiles: Pinned, groups: int, restarts: int, seed: int) -> DataFrame:
-    if profiles.rows == 0:
+    # MLlib fails when it is asked for more clusters than there are distinct points.
+    groups = profiles.frame.select(*SHARES).distinct().limit(groups).count()
+    if groups < 2:
         return profiles.frame.withColumn("cluster", F.lit(0))
     points = checkpoint(
         repeatable_layout(profiles, "store_id").withColumn(

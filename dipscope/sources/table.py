@@ -83,6 +83,11 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def create_if_missing(self, schema: T.StructType) -> None:
+        """Publish an empty table, so that readers find one before its first rows arrive."""
+        if not self.exists():
+            self._publish(schema, {})
+
     def replace(
         self, rows: DataFrame, *, expected_rows: int | None = None, batch_id: int | None = None
     ) -> None:

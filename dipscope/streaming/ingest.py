@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dipscope.functions.predicates import complete, null_columns
 from dipscope.jobs.corrections import correction_ledger, merge_corrections, unusable_corrections
 from dipscope.scale.pinning import checkpoint
-from dipscope.schema import SALES_COLUMNS
+from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
 from dipscope.sources.delivery import check_files, loaded_rows, rejected_lines
 from dipscope.sources.files import Location
 from dipscope.sources.table import Table
@@ -29,12 +30,16 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
     sales, quarantine = (
         Table(job.spark, job.path(name), partition_by="batch") for name in ("sales", "quarantine")
     )
+    origin = T.StructType.fromDDL("batch int, file_name string").fields
+    rejection = T.StructType.fromDDL("line_no bigint, line string, reason string").fields
+    sales.create_if_missing(T.StructType(origin + SALES_SCHEMA.fields))
+    quarantine.create_if_missing(T.StructType(origin + rejection))
 
     def append(scanned: DataFrame, batch_id: int) -> None:
         judged = checkpoint(check_files(scanned, source))
         outputs = ((sales, loaded_rows(judged, "file_name")), (quarantine, rejected_lines(judged)))
         for table, rows in outputs:
-            table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)), [batch_id])
+            table.replace_partitions(rows.select(F.lit(batch_id).alias("batch"), "*"), [batch_id])
 
     reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     job.for_each_batch("sales", scan_lines(reader, str(source)), append, "append")
