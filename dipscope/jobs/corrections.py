@@ -42,7 +42,8 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 def correction_ledger(spark: SparkSession, path: str) -> Table:
     """The table that remembers each id's winning correction so far, deletions included."""
-    return Table(spark, path, partition_by=F.floor(F.col("id") / _LEDGER_IDS_PER_PARTITION))
+    id_range = F.floor(F.col("id") / _LEDGER_IDS_PER_PARTITION)
+    return Table(spark, path, partition_by=id_range, sort_by=["id"])
 
 
 def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> DataFrame:
@@ -63,15 +64,14 @@ def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> Da
     )
     ledger.upsert(winners.frame, ["id"])
 
-    stored, corrected_ids = table.read(), pin(winners.frame.select("id"))
+    corrected_ids = winners.frame.select("id")
     found = pin(
-        lookup(stored.select("id", "date"), corrected_ids, ["id"], "left_semi"),
+        lookup(table.read().select("id", "date"), corrected_ids, ["id"], "left_semi"),
         dates=F.collect_set("date"),
     )
     dates = {*found.metrics["dates"], *winners.metrics["dates"]}
-    kept = lookup(stored.where(F.col("date").isin(dates)), corrected_ids, ["id"], "left_anti")
     replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
-    table.replace_partitions(kept.unionByName(replacements), dates)
+    table.delete_and_insert(corrected_ids, replacements, dates)
 
     was_stored = found.frame.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(~stays, "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")

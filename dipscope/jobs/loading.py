@@ -15,7 +15,7 @@ from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_running_total
 from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import SALES_COLUMNS
-from dipscope.sources.delivery import LOADED, loaded_rows, rejected_lines
+from dipscope.sources.delivery import LOADED, loaded_rows, parse_once, rejected_lines
 from dipscope.sources.sales_table import Audit, load_audit
 from dipscope.sources.table import Table
 
@@ -39,10 +39,11 @@ class LoadResult:
 def load_whole_files(checked: DataFrame, table: Table) -> LoadResult:
     """Replace the table with the faultless files of ``read_delivery``; refuse the others whole.
 
-    ``id`` runs 1..N by file name and line. Every file is judged before anything is written, and
+    ``id`` runs 1..N by file name and line. Every file is checked before anything is written, and
     if all are refused, an existing table stays as it is.
     """
-    lines = checked.withColumn("block", F.floor(F.col("line_no") / _BLOCK_LINES))
+    block = F.floor(F.col("line_no") / _BLOCK_LINES)
+    lines = checkpoint(checked.drop("line")).withColumn("block", block)
     blocks = checkpoint(_block_summaries(lines))
     refused = F.isnotnull("fault")
     files = pin(
@@ -68,9 +69,9 @@ def load_with_quarantine(checked: DataFrame, table: Table, quarantine: Table) ->
 
     Both keep ``file_name`` and ``line_no``, so each line of the delivery can be accounted for.
     """
-    judged = checkpoint(checked)
-    quarantine.replace(rejected_lines(judged))
-    table.replace(loaded_rows(judged, "file_name", "line_no"))
+    parsed = parse_once(checked)
+    quarantine.replace(rejected_lines(parsed))
+    table.replace(loaded_rows(parsed, "file_name", "line_no"))
 
 
 def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> DataFrame:
@@ -80,9 +81,9 @@ def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> Da
     New rows get ids above all stored ones. Returns the delivered store days with their
     ``rows_before``.
     """
-    judged = checkpoint(checked)
-    quarantine.replace(rejected_lines(judged))
-    delivered = loaded_rows(judged)
+    parsed = parse_once(checked)
+    quarantine.replace(rejected_lines(parsed))
+    delivered = loaded_rows(parsed)
     offered = pin(_fingerprints(delivered), dates=F.collect_set("date"))
     stored = table.read()
     held = _fingerprints(stored.where(F.col("date").isin(offered.metrics["dates"])))
@@ -92,10 +93,9 @@ def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> Da
         dates=F.collect_set(F.when(differs, F.col("date"))),
     )
     if dates := store_days.metrics["dates"]:
-        changed = pin(store_days.frame.where(differs).select(*STORE_DAY))
-        kept = lookup(stored.where(F.col("date").isin(dates)), changed, STORE_DAY, "left_anti")
+        changed = store_days.frame.where(differs).select(*STORE_DAY)
         fresh = lookup(delivered, changed, STORE_DAY, "left_semi")
-        table.replace_partitions(kept.unionByName(_with_new_ids(fresh, stored)), dates)
+        table.delete_and_insert(changed, _with_new_ids(fresh, stored), dates)
     rows_before = F.coalesce("held.rows", F.lit(0)).alias("rows_before")
     return store_days.frame.select(*STORE_DAY, rows_before)
 

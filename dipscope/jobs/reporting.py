@@ -9,6 +9,7 @@ from dipscope.operators.analysis import Analysis
 from dipscope.operators.comparison import flag_anomalies
 from dipscope.operators.verdicts import VERDICT_MEANINGS, drop_spread, findings
 from dipscope.schema import ALERT_THRESHOLD_PCT
+from dipscope.session import side_by_side
 from dipscope.sources.exports import write_markdown
 from dipscope.sources.text import read_document
 
@@ -39,10 +40,16 @@ def write_drop_report(
 ) -> None:
     """Publish the report at ``path``. An earlier report stays until the new one is complete."""
     results, periods = analysis.results, analysis.periods
-    finding = findings(analysis, threshold).first()
-    spread = {row["level"]: row for row in drop_spread(analysis.members, threshold).collect()}
-    flags = flag_anomalies(results["wow_change"], threshold)
-    segments, flagged = flags.agg(F.count("*"), F.count_if("is_anomaly")).first()
+    spark, flags = analysis.totals.sparkSession, flag_anomalies(results["wow_change"], threshold)
+    finding, levels, (segments, flagged) = side_by_side(
+        spark,
+        [
+            findings(analysis, threshold).first,
+            drop_spread(analysis.members, threshold).collect,
+            flags.agg(F.count("*"), F.count_if("is_anomaly")).first,
+        ],
+    )
+    spread = {row["level"]: row for row in levels}
     introductions = {
         "overall_kpi": f"{periods.current} is compared with {periods.baseline}.",
         "wow_change": f"Segments below {threshold:g}%: {flagged:,} of {segments:,}.",
@@ -61,7 +68,7 @@ def write_drop_report(
     for name, heading in TABLE_HEADINGS.items():
         blocks += [heading, _one_line(introductions[name]), results[name]]
     blocks += ["## Conclusion", _conclude(finding)]
-    write_markdown(analysis.totals.sparkSession, path, blocks)
+    write_markdown(spark, path, blocks)
 
 
 def read_report_tables(spark: SparkSession, path: str) -> DataFrame:

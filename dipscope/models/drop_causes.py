@@ -96,12 +96,12 @@ def _with_vector(described: DataFrame) -> DataFrame:
 
 
 def _product_features(cases: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Compare each product of the store's range in that category with its median week."""
+    """Compare each product of the store's range in that category with its usual week."""
     typical = (
         weekly.groupBy("store_id", "category", "product_name")
         .agg(
             F.count("*").alias("weeks"),
-            *[F.median(name).alias(f"usual_{name}") for name in ("rows", "units", "price")],
+            *[_trimmed_mean(name).alias(f"usual_{name}") for name in ("rows", "units", "price")],
         )
         .where(F.col("weeks") >= _REGULAR_WEEKS)
     )
@@ -127,6 +127,11 @@ def _product_features(cases: DataFrame, weekly: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed_mean(name: str) -> Column:
+    """The mean without the highest and the lowest week, one of which may be the dip itself."""
+    return F.try_divide(F.sum(name) - F.max(name) - F.min(name), F.count(name) - 2)
+
+
 def _store_features(weekly: DataFrame) -> DataFrame:
     """Compare the whole store's trading days and rows with its median week."""
     weeks = weekly.groupBy("store_id", "week").agg(

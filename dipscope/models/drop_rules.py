@@ -6,8 +6,6 @@ falling series stands out most, set its series aside, and repeat. A quarter of t
 kept out of the search, to show whether each rule holds on stores that it has not seen.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from dipscope.operators.comparison import (
     sides,
     summed_revenue,
 )
+from dipscope.operators.search import by_slice
 from dipscope.scale.pinning import pin
 from dipscope.schema import ALERT_THRESHOLD_PCT
 
@@ -92,17 +91,13 @@ def _price_band(price: Column) -> Column:
 
 def _strongest_rule(cells: DataFrame, base_share: float, max_conditions: int) -> Row:
     """The conjunction with the highest binomial z-score; of equal ones, the shortest."""
-    sizes = range(1, max_conditions + 1)
-    shapes = [shape for size in sizes for shape in combinations(ATTRIBUTES, size)]
     expected = F.col("series") * base_share
     z_score = (F.col("falling") - expected) / F.sqrt(expected * (1 - base_share))
-    conditions = sum(F.isnotnull(name).cast("int") for name in ATTRIBUTES)
     return (
-        cells.where(F.col("series") > 0)
-        .groupingSets(shapes, *ATTRIBUTES)
+        by_slice(cells.where(F.col("series") > 0), ATTRIBUTES, max_conditions)
         .agg(F.sum("series").alias("series"), F.sum("falling").alias("falling"))
         .withColumn("z_score", z_score)
-        .orderBy(F.desc("z_score"), conditions, *ATTRIBUTES)
+        .orderBy(F.desc("z_score"), "fixed", *ATTRIBUTES)
         .first()
     )
 

@@ -1,4 +1,4 @@
-"""How strongly units respond to price, to judge whether a price move explains a change."""
+"""How strongly units respond to price, to tell whether a price move explains a change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,6 +8,7 @@ grow with the chain, so they are kept in tables and joined, never held in memory
 
 import math
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from dipscope.functions.periods import WEEKDAYS
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SHIFTS
+from dipscope.session import side_by_side
 from dipscope.sources.table import Table
 
 _PAIR = ("store_id", "product_name")
@@ -61,8 +63,12 @@ class UnitsModel:
         return cls(*[Table(spark, f"{folder}/{part.name}").read() for part in fields(cls)])
 
     def save(self, folder: str) -> None:
-        for part in fields(self):
-            Table(self.pairs.sparkSession, f"{folder}/{part.name}").replace(getattr(self, part.name))
+        spark = self.pairs.sparkSession
+        writes = [
+            partial(Table(spark, f"{folder}/{part.name}").replace, getattr(self, part.name))
+            for part in fields(self)
+        ]
+        side_by_side(spark, writes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``expected_units``, and ``product_mean_units`` as a yardstick for it.

@@ -1,5 +1,7 @@
 """Group stores by when they make their revenue, so that each is compared with its like."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -11,6 +13,7 @@ from dipscope.models.evaluation import repeatable_layout
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import Pinned, checkpoint, pin
 from dipscope.schema import SHIFTS
+from dipscope.session import side_by_side
 
 SHARES = tuple(f"{slot.lower()}_share" for slot in (*SHIFTS, *WEEKDAYS))
 
@@ -69,8 +72,9 @@ def _with_clusters(profiles: Pinned, groups: int, restarts: int, seed: int) -> D
             "features", array_to_vector(F.array(*SHARES))
         )
     )
-    estimator = KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-6, predictionCol="cluster")
-    models = [estimator.setSeed(seed + start).fit(points) for start in range(restarts)]
+    settings = {"k": groups, "initSteps": groups, "maxIter": 100, "predictionCol": "cluster"}
+    estimators = [KMeans(**settings, seed=seed + start) for start in range(restarts)]
+    models = side_by_side(points.sparkSession, [partial(each.fit, points) for each in estimators])
     # Costs are rounded so that the order in which tasks finish cannot decide between equal fits.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     return best.transform(points).drop("features")

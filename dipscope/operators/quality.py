@@ -58,7 +58,7 @@ def dataset_profile(sales: DataFrame) -> DataFrame:
 
 
 def check_completeness(table: DataFrame, expected: Sequence[str] = SALES_COLUMNS) -> DataFrame:
-    """One row per expected or present column: ``missing``, ``unexpected``, ``has_nulls``, ``ok``."""
+    """Each expected or present column as ``missing``, ``unexpected``, ``has_nulls`` or ``ok``."""
     present = table.columns
     counts = table.agg(
         F.count("*").alias("row_count"),

@@ -6,9 +6,8 @@ Both searches scan the sales once, into revenue per finest cell, and iterate on
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
-from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from dipscope.functions.change import falls_short
@@ -28,7 +27,23 @@ from dipscope.sources.literals import literal_frame
 
 DIMENSIONS = ("region", "category", "store_id", "product_name", "shift")
 
-_CHAIN_DIMENSIONS = tuple(name for name in DIMENSIONS if name != "store_id")
+
+def by_slice(cells: DataFrame, dimensions: Sequence[str], max_fixed: int) -> GroupedData:
+    """Group cells by every choice of up to ``max_fixed`` dimensions, with null in the others.
+
+    ``fixed`` counts the chosen ones. A cell that is null in a dimension joins no slice that
+    fixes it. Each choice is a bit mask, which compiles to far less code than grouping sets do.
+    """
+    masks = [mask for mask in range(1, 2 ** len(dimensions)) if mask.bit_count() <= max_fixed]
+    chosen = {name: f"(_mask & {1 << at}) > 0" for at, name in enumerate(dimensions)}
+    return (
+        cells.selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS _mask")
+        .where(" AND ".join(f"NOT ({test} AND `{name}` IS NULL)" for name, test in chosen.items()))
+        .groupBy(
+            F.bit_count("_mask").alias("fixed"),
+            *[F.expr(f"if({test}, `{name}`, NULL)").alias(name) for name, test in chosen.items()],
+        )
+    )
 
 
 def auto_drill_path(
@@ -97,60 +112,54 @@ def explain_away_losses(
 class _SliceSearch:
     """An exact search for the slice that lost most, which rarely has to visit every store.
 
-    Slices that fix no store are answered from chain totals, whose size does not grow with the
-    number of stores. A slice inside one store cannot lose more than that store's losing cells
-    together, so only stores whose ceiling reaches the best chain slice need a closer look.
+    A slice inside one store cannot lose more than that store's losing cells together. Stores
+    whose ceiling is under a bar are therefore pooled, with a null ``store_id``, into cells whose
+    number does not grow with the chain. A slice that clears the bar is the best of all; if the
+    best one found does not, the bar is lowered below it and the search repeated.
     """
 
     def __init__(self, cells: DataFrame, max_fixed: int, threshold: float) -> None:
         baseline, current = sides()
         ceiling = money_sum(F.greatest(baseline - current, F.lit(0))).alias("ceiling")
-        self._ceilings = pin(cells.groupBy("store_id").agg(ceiling), top=F.max("ceiling"))
-        self._cells, self._threshold = cells, threshold
-        self._chain = self._chain_totals()
-        self._shapes = [
-            shape for size in range(1, max_fixed + 1) for shape in combinations(DIMENSIONS, size)
-        ]
+        ceilings = pin(cells.groupBy("store_id").agg(ceiling), top=F.max("ceiling"))
+        self._cells, self._ceilings = cells, ceilings.frame
+        self._max_fixed, self._threshold = max_fixed, threshold
+        self._set_bar(ceilings.metrics["top"] or Decimal(0))
 
     def greatest_loser(self) -> Row | None:
         """The qualifying slice with the greatest loss among the remaining cells, if any."""
-        chain_slices = self._slices(self._chain, in_store=False)
-        best = self._first(chain_slices)
-        to_beat = best["loss"] if best else Decimal(0)
-        if (self._ceilings.metrics["top"] or 0) < to_beat:
+        best = self._best_in_pool()
+        loss = best["loss"] if best else Decimal(0)
+        if loss >= self._bar:
             return best
-        stores = self._ceilings.frame.where(F.col("ceiling") >= to_beat).select("store_id")
-        contenders = lookup(self._cells, stores, ["store_id"], "left_semi")
-        return self._first(chain_slices.union(self._slices(contenders, in_store=True)))
+        # Halving leaves room for the next causes, which tend to be smaller.
+        self._set_bar(loss / 2)
+        return self._best_in_pool()
 
     def remove(self, taken: Row) -> None:
         """Leave a slice's cells out of all later searches."""
         outside = ~matches({name: taken[name] for name in DIMENSIONS if taken[name] is not None})
-        self._cells = self._cells.where(outside)
-        in_store = taken["store_id"] is not None
-        self._chain = self._chain_totals() if in_store else self._chain.where(outside)
+        self._cells, self._pool = self._cells.where(outside), self._pool.where(outside)
 
-    def _chain_totals(self) -> DataFrame:
-        return checkpoint(self._cells.groupBy(*_CHAIN_DIMENSIONS).agg(*summed_revenue()))
+    def _set_bar(self, bar: Decimal) -> None:
+        contenders = self._ceilings.where(F.col("ceiling") >= bar)
+        pooled = lookup(self._cells, contenders, ["store_id"], "left").withColumn(
+            "store_id", F.when(F.isnotnull("ceiling"), F.col("store_id"))
+        )
+        self._bar, self._pool = bar, checkpoint(pooled.groupBy(*DIMENSIONS).agg(*summed_revenue()))
 
-    def _slices(self, cells: DataFrame, *, in_store: bool) -> DataFrame:
-        shapes = [shape for shape in self._shapes if ("store_id" in shape) == in_store]
-        used = [name for name in DIMENSIONS if any(name in shape for shape in shapes)]
-        unused = {name: F.lit(None).cast("string") for name in DIMENSIONS if name not in used}
+    def _best_in_pool(self) -> Row | None:
         baseline, current = sides()
         return (
-            cells.groupingSets(shapes, *used)
+            by_slice(self._pool, DIMENSIONS, self._max_fixed)
             .agg(*summed_revenue())
-            .withColumns(unused)
             .where(falls_short(baseline, current, self._threshold))
-            .select(*DIMENSIONS, baseline, current, (baseline - current).alias("loss"))
+            .withColumn("loss", baseline - current)
+            .orderBy(F.desc("loss"), "fixed", *DIMENSIONS)
+            .drop("fixed")
+            .first()
         )
 
-    @staticmethod
-    def _first(slices: DataFrame) -> Row | None:
-        fixed = sum(F.isnotnull(name).cast("int") for name in DIMENSIONS)
-        return slices.orderBy(F.desc("loss"), fixed, *DIMENSIONS).first()
-
 
 def _lagging_members(cells: DataFrame, root: str, dimensions: Sequence[str]) -> DataFrame:
     """Per root, the member with the greatest positive excess loss against the slice's totals."""

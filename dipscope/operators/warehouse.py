@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipscope.functions.money import money_sum
 from dipscope.operators.comparison import REVENUE, Periods, wow_change
 from dipscope.scale.joins import lookup
+from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SEGMENT
 
 
 def order_line_sales(
     lineitem: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame
 ) -> DataFrame:
-    """Order lines as sales: the supplier's region, the part's type, the year shipped, revenue.
+    """Order lines as revenue by supplier, with its ``region``, by ``category`` and by ``year``.
 
-    No line is lost. A broken link gives a null key, and a price that is not finite no revenue.
+    The category is the part's type. No line is lost: a broken link gives a null key, and a price
+    that is not finite adds nothing. Lines are summed before the suppliers are joined, so only
+    one join has to handle every line.
     """
     regions = region.select("r_regionkey", "r_name").toDF("n_regionkey", "region")
     nations = nation.join(regions, "n_regionkey", "left").select(
@@ -29,8 +33,12 @@ def order_line_sales(
         F.year("l_shipdate").alias("year"),
         F.col("l_extendedprice").try_cast("decimal(18,2)").alias("revenue"),
     )
-    located = lookup(lines, suppliers, ["l_suppkey"], "left")
-    return lookup(located, parts, ["l_partkey"], "left").select(*SEGMENT, "year", "revenue")
+    totals = checkpoint(
+        lookup(lines, parts, ["l_partkey"], "left")
+        .groupBy("l_suppkey", "category", "year")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    return lookup(totals, suppliers, ["l_suppkey"], "left")
 
 
 def year_over_year_change(sales: DataFrame, baseline_year: int, current_year: int) -> DataFrame:

@@ -7,7 +7,14 @@ from dipscope.jobs import exporting
 from dipscope.operators import preparation, synthetic
 from dipscope.operators.comparison import overall_kpi
 from dipscope.operators.preparation import Shock
-from dipscope.plans.inputs import WATCHED_SEGMENT, new_table, presented, read, read_sales
+from dipscope.plans.inputs import (
+    WATCHED_SEGMENT,
+    new_table,
+    presented,
+    read,
+    read_for_text_work,
+    read_sales,
+)
 from dipscope.schema import CALENDAR_START, GRAIN, SHIFTS
 from dipscope.session import run_folder
 from dipscope.sources.csv_files import csv_scan
@@ -19,9 +26,10 @@ _WHAT_IF = Shock({"region": "Tessory, Upper", "category": "Pantry", "week": "Wee
 
 def build_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the till counts, write them as the sales CSV, and return what was written."""
-    inputs = [read(spark, data_dir, name) for name in ("shift_counts", "stores", "products")]
+    counts = read_for_text_work(spark, data_dir, "shift_counts")
+    stores, products = (read(spark, data_dir, name) for name in ("stores", "products"))
     path = run_folder(spark, "sales_csv")
-    exporting.build_sales_csv(*inputs, path, new_table(spark, "set_aside"))
+    exporting.build_sales_csv(counts, stores, products, path, new_table(spark, "set_aside"))
     return presented(csv_scan(spark, path))
 
 

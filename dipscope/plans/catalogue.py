@@ -21,12 +21,14 @@ from dipscope.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (detection, diagnosis, trends, data_quality, building, storage, live, learning)
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (detection, diagnosis, trends, data_quality, building, storage, live, learning)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

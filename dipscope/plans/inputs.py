@@ -55,13 +55,22 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "sales_transactions")
 
 
+def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is about to be parsed or formatted, spread over the cores if it is small.
+
+    Spark sizes its tasks by compressed bytes, which understates what text handling costs.
+    """
+    table, cores = read(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, f"{data_dir}/{name}.parquet", _SCHEMAS[name])
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV delivery, with every line checked and typed."""
-    return check_lines(read(spark, data_dir, "sales_csv_lines"))
+    return check_lines(read_for_text_work(spark, data_dir, "sales_csv_lines"))
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:

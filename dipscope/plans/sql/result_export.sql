@@ -13,7 +13,8 @@ UNION ALL
 SELECT 2 + row_number() OVER (ORDER BY pct NULLS LAST, store_id, category),
     regexp_replace(
         format(
-            '| {} | {} | {} | {} | {} |', replace(store_id, '|', '\|'), replace(category, '|', '\|'),
+            '| {} | {} | {} | {} | {} |',
+            replace(store_id, '|', '\|'), replace(category, '|', '\|'),
             w1::VARCHAR, w2::VARCHAR, coalesce(printf('%.2f', pct), '')
         ),
         '[\r\n]', ' ', 'g'

@@ -28,7 +28,7 @@ from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS
 from dipscope.session import run_folder
 from dipscope.sources import csv_files, exports, sales_table
-from dipscope.sources.delivery import LOADED, read_delivery
+from dipscope.sources.delivery import LOADED, loaded_rows, read_delivery
 from dipscope.sources.literals import literal_frame
 from dipscope.sources.text import read_document
 
@@ -130,8 +130,9 @@ def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales twice in one place, and verify the columns and row count that are there."""
-    table = stored_sales(spark, data_dir)
-    source_rows = sales_table.table_load(read_sales(spark, data_dir), table)
+    sales, table = read_sales(spark, data_dir), new_table(spark, "sales")
+    table.replace(sales)
+    source_rows = sales_table.table_load(sales, table)
     audit = sales_table.load_audit(table)
     return audit.columns.withColumns(
         {
@@ -162,6 +163,19 @@ def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed sales rows of the delivered CSV files, typed but not stored."""
+    checked = read_delivery(spark, delivered_files(spark, data_dir))
+    return presented(loaded_rows(checked, "file_name"))
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw till counts as CSV, missing values included, and read them back."""
+    counts, path = read(spark, data_dir, "shift_counts"), run_folder(spark, "counts_csv")
+    csv_files.csv_sink(counts, path)
+    return csv_files.csv_scan(spark, path, counts.schema)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales as CSV files, and return the rows as read back from them."""
     path = run_folder(spark, "sales_csv")

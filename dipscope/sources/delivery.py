@@ -6,7 +6,7 @@ eleven sales columns in any order; every later line is a data line. Nothing is t
 
 A delivery comes as a folder of files or as an archive, which is a table of ``file_name``,
 ``line_no`` and ``line``. In a folder, a very large file may be sent in pieces, each with the
-header, as ``file=<name>/piece=<number>/<any name>``.
+header, as ``piece=<file name>~<nine digits>/<any name>``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +16,19 @@ from pyspark.sql import types as T
 from dipscope.functions.csv_fields import split_fields, strict_cast
 from dipscope.functions.predicates import complete
 from dipscope.scale.joins import lookup
+from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
+from dipscope.session import default_settings
 from dipscope.sources.files import Location
 from dipscope.sources.text import number_lines, scan_lines
 
 LOADED = "loaded"
 
+# Left to itself, Spark starts a task for each sub-folder that it lists, up to 10,000.
+LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 _NUMBERS = [field.name for field in SALES_SCHEMA if isinstance(field.dataType, T.NumericType)]
-_PIECE = r"\Afile=([^/]+)/piece=[0-9]+/[^/]+\z"
+_PIECE = r"\Apiece=([^/]*)~[0-9]{9}/[^/]+\z"
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +38,9 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         FileNotFoundError: if nothing is there.
     """
     source = Location(spark, path).require("CSV delivery")
-    return check_files(scan_lines(spark.read, str(source)), source)
+    with default_settings(spark, LISTING_DEFAULTS):
+        scanned = scan_lines(spark.read, str(source))
+    return check_files(scanned, source)
 
 
 def check_files(scanned: DataFrame, source: Location) -> DataFrame:
@@ -80,6 +87,11 @@ def check_lines(lines: DataFrame, file: str = "file_name") -> DataFrame:
     )
 
 
+def parse_once(checked: DataFrame) -> DataFrame:
+    """Parse checked lines now, for jobs with several outputs; only faulty lines keep their text."""
+    return checkpoint(checked.withColumn("line", F.when(F.col("outcome") != LOADED, F.col("line"))))
+
+
 def loaded_rows(checked: DataFrame, *keep: str) -> DataFrame:
     """The well-formed data lines as sales rows, after any further columns to ``keep``."""
     return checked.where(F.col("outcome") == LOADED).select(*keep, *SALES_COLUMNS)
@@ -92,7 +104,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str, piece_lines: int = 1_000_000) -> None:
+def restore_files(archive: DataFrame, folder: str, piece_lines: int = 100_000) -> None:
     """Write an archived delivery out as CSV files in a new folder, so that it can be replayed.
 
     Long files are written in pieces, so no task writes more than ``piece_lines`` lines of one.
@@ -100,22 +112,21 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = 1_000_000)
     """
     since_header = F.greatest(F.col("line_no") - F.col("header_no"), F.lit(0))
     placed = lookup(archive, _headers(archive, "file_name"), ["file_name"], "left").withColumn(
-        "piece", F.format_string("%09d", F.floor(since_header / piece_lines))
+        "piece", F.format_string("%s~%09d", "file_name", F.floor(since_header / piece_lines))
     )
     repeated_headers = (
         placed.where((since_header >= piece_lines) & F.isnotnull("header"))
-        .select("file_name", "piece", "header_no", "header")
+        .select("piece", "header_no", "header")
         .distinct()
     )
-    lines = placed.select("file_name", "piece", "line_no", "line").union(repeated_headers)
+    lines = placed.select("piece", "line_no", "line").union(repeated_headers)
     # Many small files are slow to create, so adaptive execution must not merge the partitions.
     partitions = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.toDF("file", "piece", "line_no", "line")
-        .repartition(partitions, "file", "piece")
-        .sortWithinPartitions("file", "piece", "line_no")
-        .select("file", "piece", F.replace("line", F.lit("\n"), F.lit("\r")))
-        .write.partitionBy("file", "piece")
+        lines.repartition(partitions, "piece")
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", F.replace("line", F.lit("\n"), F.lit("\r")))
+        .write.partitionBy("piece")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )

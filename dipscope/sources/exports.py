@@ -1,13 +1,14 @@
 """Publish result tables as data files or as Markdown."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipscope.functions.markdown import table_head, table_row
-from dipscope.session import run_folder
+from dipscope.session import run_folder, side_by_side
 from dipscope.sources.csv_files import csv_sink
 from dipscope.sources.files import Location, export_folder
 from dipscope.sources.literals import literal_frame
@@ -41,19 +42,20 @@ def write_markdown(spark: SparkSession, path: str, blocks: Iterable[str | DataFr
 
     The executors render and sort the tables; their finished parts are then joined as bytes.
     """
-    pieces: list[str | Location] = []
-    for block in blocks:
-        if isinstance(block, str):
-            pieces += [block, "\n"]
-        else:
-            parts = Location(spark, run_folder(spark, "markdown"))
-            block.select(table_row(block.schema.fields)).write.text(str(parts))
-            pieces += [f"{line}\n" for line in table_head(block.columns)]
-            pieces += [parts / name for name in parts.names()]
-        pieces.append("\n")
+    rendered = side_by_side(spark, [partial(_rendered, block) for block in blocks])
+    pieces = [piece for block in rendered for piece in (*block, "\n")]
     Location(spark, path).publish(pieces[:-1], replace=True)
 
 
+def _rendered(block: str | DataFrame) -> list[str | Location]:
+    if isinstance(block, str):
+        return [f"{block}\n"]
+    parts = Location(block.sparkSession, run_folder(block.sparkSession, "markdown"))
+    block.select(table_row(block.schema.fields)).write.text(str(parts))
+    head = [f"{line}\n" for line in table_head(block.columns)]
+    return [*head, *[parts / name for name in parts.names()]]
+
+
 def _markdown_lines(result: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     head = literal_frame(
         result.sparkSession, enumerate(table_head(result.columns)), "_head int, _line string"

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import copy
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -23,7 +24,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def uri_path(self) -> str:
@@ -49,11 +52,8 @@ class Location:
         visible = [name for name in names if not name.startswith(("_", "."))]
         return sorted(visible, key=lambda name: (len(name), name))
 
-    def size_of(self, entries: Iterable[str]) -> int:
-        """The bytes held under the given entries of this folder."""
-        child = self._hadoop.fs.Path
-        summaries = (self._system.getContentSummary(child(self._path, name)) for name in entries)
-        return sum(summary.getLength() for summary in summaries)
+    def size_in_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:

@@ -31,7 +31,7 @@ def table_layout(spark: SparkSession, path: str) -> Table:
     Within a date, rows are sorted by week label, segment and store, so that Parquet's minimum
     and maximum statistics rule out most row groups and pages for filters on any of those.
     """
-    return Table(spark, path, partition_by="date", sort_by=["week", *SEGMENT, "store_id"])
+    return Table(spark, path, partition_by="date", sort_by=["week", *SEGMENT, "store_id", "id"])
 
 
 def table_load(rows: DataFrame, table: Table) -> int:

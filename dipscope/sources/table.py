@@ -39,6 +39,7 @@ class Table:
         partition_by: a date or integer that is never null, as a column name or an expression.
             Partitions can be replaced one by one.
         sort_by: the order of rows within a partition, which Parquet's statistics then serve.
+            Columns that the rows lack are skipped.
     """
 
     def __init__(
@@ -54,14 +55,15 @@ class Table:
         else:
             self._key = "part"
             self._partition = F.lit(0) if partition_by is None else partition_by
-        self._versions = Location(spark, f"{self.path}/_versions")
+        self._root = Location(spark, self.path)
+        self._versions = self._root / "_versions"
 
     def exists(self) -> bool:
         return self._latest() is not None
 
     def was_started(self) -> bool:
         """Whether the folder holds a write of this class, completed or not."""
-        return any(name.startswith(_WRITE) for name in Location(self.spark, self.path).names())
+        return any(name.startswith(_WRITE) for name in self._root.names())
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a write has already recorded this streaming batch, or a later one."""
@@ -92,57 +94,79 @@ class Table:
         self, rows: DataFrame, *, expected_rows: int | None = None, batch_id: int | None = None
     ) -> None:
         """Make ``rows`` the whole table, if the written files hold the expected number of rows."""
-        self._publish(rows.schema, self._write(rows, expected_rows), batch_id)
+        self._publish(rows.schema, self._write(self._ranged(rows), expected_rows), batch_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the content of the given partitions; the others are not written again."""
-        version, replaced = self._latest(), set(map(str, partitions))
-        if version and not replaced:
-            return
-        written = self._write(rows)
-        if strays := written.keys() - replaced:
-            raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
-        folders = version.folders if version else {}
-        kept = {key: name for key, name in folders.items() if key not in replaced}
-        self._publish(rows.schema, kept | written)
+        self._swap(self._ranged(rows), partitions)
+
+    def delete_and_insert(self, keys: DataFrame, rows: DataFrame, partitions: Collection) -> None:
+        """In the given partitions, drop the rows that equal a row of ``keys`` and add ``rows``.
+
+        While the keys are few enough to broadcast, the rows that stay are not shuffled at all.
+        """
+        key = F.struct(*keys.columns).alias("_key")
+        leaving = pin(keys.select(key))
+        stored = self.read(partitions).select("*", key)
+        kept = lookup(stored, leaving, ["_key"], "left_anti").drop("_key")
+        if leaving.fits_broadcast:
+            self._swap(kept.unionByName(self._ranged(rows)), partitions)
+        else:
+            self.replace_partitions(kept.unionByName(rows), partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of those with equal keys. The keys must fix the partition."""
-        key = F.struct(*keys).alias("_key")
+        if not self.exists():
+            self.replace(rows)
+            return
         changes = pin(rows, partitions=F.collect_set(self._partition))
-        merged, touched = changes.frame, changes.metrics["partitions"]
-        if self.exists():
-            stored = self.read(touched).select("*", key)
-            kept = lookup(stored, changes.frame.select(key), ["_key"], "left_anti")
-            merged = kept.drop("_key").unionByName(merged)
-        self.replace_partitions(merged, touched)
+        touched = changes.metrics["partitions"]
+        self.delete_and_insert(changes.frame.select(*keys), changes.frame, touched)
 
     def size_in_bytes(self) -> int:
         """The size of the files that make up the table now."""
-        version = self._latest()
-        return Location(self.spark, self.path).size_of(version.folders.values() if version else ())
+        return sum((self._root / name).size_in_bytes() for name in self._folders().values())
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They can be retired once no job is running."""
-        version, root = self._latest(), Location(self.spark, self.path)
-        live = set(version.folders.values()) if version else set()
+        root, live = self._root, set(self._folders().values())
         written = [f"{write}/{name}" for write in root.names() for name in (root / write).names()]
         return [f"{self.path}/{name}" for name in written if name not in live]
 
+    def _order(self, rows: DataFrame) -> list[str]:
+        return [name for name in self._sort_by if name in rows.columns]
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        order = self._order(rows)
+        return split_into_ranges(rows, [self._partition, *order]) if order else rows
+
+    def _swap(self, rows: DataFrame, partitions: Collection) -> None:
+        replaced = set(map(str, partitions))
+        if not replaced:
+            return
+        written = self._write(rows)
+        if strays := written.keys() - replaced:
+            raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
+        kept = {key: name for key, name in self._folders().items() if key not in replaced}
+        self._publish(rows.schema, kept | written)
+
     def _write(self, rows: DataFrame, expected_rows: int | None = None) -> dict[str, str]:
+        """Write rows to a new folder, and return its sub-folder for each partition value."""
         write = f"{_WRITE}{uuid.uuid4().hex[:16]}"
         folder = f"{self.path}/{write}"
         keyed = rows.withColumn(self._key, self._partition)
-        if self._sort_by:
-            order = [self._key, *self._sort_by]
-            keyed = split_into_ranges(keyed, order).sortWithinPartitions(*order)
+        if order := self._order(rows):
+            keyed = keyed.sortWithinPartitions(self._key, *order)
         keyed.write.partitionBy(self._key).parquet(folder)
         if expected_rows is not None:
             stored_rows = self.spark.read.schema(keyed.schema).parquet(folder).count()
             if stored_rows != expected_rows:
                 raise OSError(f"{folder} holds {stored_rows:,} rows instead of {expected_rows:,}")
-        names = Location(self.spark, folder).names()
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+        return {name.partition("=")[2]: f"{write}/{name}" for name in (self._root / write).names()}
+
+    def _folders(self) -> dict[str, str]:
+        version = self._latest()
+        return version.folders if version else {}
 
     def _publish(
         self, schema: T.StructType, folders: dict[str, str], batch_id: int | None = None

@@ -41,9 +41,9 @@ def keep_drop_alerts(
         checked = [day for day in totals.metrics["dates"] if day >= first_date]
         table.replace(_drops(stored.unionByName(totals.frame), checked, threshold))
 
-    judged = feed.withColumn("reason", reason)
-    job.append("set_aside", first_deliveries(judged.where(F.isnotnull("reason"))))
-    counted = first_deliveries(judged.where(F.isnull("reason")))
+    labelled = feed.withColumn("reason", reason)
+    job.append("set_aside", first_deliveries(labelled.where(F.isnotnull("reason"))))
+    counted = first_deliveries(labelled.where(F.isnull("reason")))
     job.for_each_batch("alerts", _daily_revenue(counted), publish, "complete")
     return table
 

@@ -6,9 +6,14 @@ from pyspark.sql import types as T
 
 from dipscope.functions.predicates import complete, null_columns
 from dipscope.jobs.corrections import correction_ledger, merge_corrections, unusable_corrections
-from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
-from dipscope.sources.delivery import check_files, loaded_rows, rejected_lines
+from dipscope.sources.delivery import (
+    LISTING_DEFAULTS,
+    check_files,
+    loaded_rows,
+    parse_once,
+    rejected_lines,
+)
 from dipscope.sources.files import Location
 from dipscope.sources.table import Table
 from dipscope.sources.text import scan_lines
@@ -36,11 +41,12 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
     quarantine.create_if_missing(T.StructType(origin + rejection))
 
     def append(scanned: DataFrame, batch_id: int) -> None:
-        judged = checkpoint(check_files(scanned, source))
-        outputs = ((sales, loaded_rows(judged, "file_name")), (quarantine, rejected_lines(judged)))
+        parsed = parse_once(check_files(scanned, source))
+        outputs = ((sales, loaded_rows(parsed, "file_name")), (quarantine, rejected_lines(parsed)))
         for table, rows in outputs:
             table.replace_partitions(rows.select(F.lit(batch_id).alias("batch"), "*"), [batch_id])
 
+    job.hold_defaults(LISTING_DEFAULTS)
     reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     job.for_each_batch("sales", scan_lines(reader, str(source)), append, "append")
     return sales, quarantine

@@ -1,11 +1,13 @@
 """What all streaming jobs share: a home folder, a trigger and durable state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dipscope.session import default_settings
 from dipscope.sources.files import Location
 
 # Messages may be redelivered after any delay, so state is never expired and must live on disk.
@@ -14,6 +16,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A long backlog is worked off in batches of this size, each of which is a point to resume from.
@@ -35,10 +38,15 @@ class StreamJob:
         self.spark, self.folder = spark, str(folder)
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._until_stopped = ExitStack()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def hold_defaults(self, defaults: Mapping[str, str]) -> None:
+        """Fill in unset session settings until the job stops, for sources that consult them."""
+        self._until_stopped.enter_context(default_settings(self.spark, defaults))
+
     def append(self, name: str, rows: DataFrame) -> str:
         """Append a stream to a Parquet folder exactly once, and return the folder's path."""
         self._start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
@@ -62,18 +70,13 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self._until_stopped.close()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        """A query copies the session's settings as it starts, so the defaults are lent briefly."""
-        writer, settings = writer.trigger(**self._trigger), self.spark.conf
-        lent = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
-        for key in lent:
-            settings.set(key, _STATE_DEFAULTS[key])
-        try:
+        """A query copies the session's settings as it starts, and needs the defaults only then."""
+        writer = writer.trigger(**self._trigger)
+        with default_settings(self.spark, _STATE_DEFAULTS):
             self.queries.append(writer.start(checkpointLocation=self.path(f"checkpoints/{name}")))
-        finally:
-            for key in lent:
-                settings.unset(key)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

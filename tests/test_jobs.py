@@ -78,7 +78,7 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, table,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "replace_partitions", stop)
+        patch.setattr(table, "delete_and_insert", stop)
         corrections.merge_corrections(changes, table, ledger)
     assert table.read().count() == 3
     for _ in range(2):

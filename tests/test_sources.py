@@ -20,7 +20,7 @@ from dipscope.sources.text import read_document
 from tests.support import HEADER, assert_same_rows, csv_line, day, frame, sale, tuples
 
 # Made up for the test: text that careless CSV handling would alter.
-AWKWARD_TEXT = ["", " x ", '"', '""', 'a","b', "\\", '\\"', "\r", "a\r\nb", "\n", "NA", "NULL", "\0"]
+ODD_TEXT = ["", " x ", '"', '""', 'a","b', "\\", '\\"', "\r", "a\r\nb", "\n", "NA", "NULL", "\0"]
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def tiny_splits(spark):
 
 
 def test_csv_round_trip_is_exact_and_replaces_an_earlier_export(spark, tmp_path):
-    rows = [sale(product_name=text, revenue="1234567890123456.70") for text in AWKWARD_TEXT]
+    rows = [sale(product_name=text, revenue="1234567890123456.70") for text in ODD_TEXT]
     sales = frame(spark, rows * 2, SALES_SCHEMA)
     for _ in range(2):
         csv_sink(sales, tmp_path / "new" / "csv")
@@ -41,7 +41,7 @@ def test_csv_round_trip_is_exact_and_replaces_an_earlier_export(spark, tmp_path)
     for path in (tmp_path / "new" / "csv").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             read_elsewhere += [row["product_name"] for row in csv.DictReader(file)]
-    assert sorted(read_elsewhere) == sorted(AWKWARD_TEXT * 2)
+    assert sorted(read_elsewhere) == sorted(ODD_TEXT * 2)
 
 
 def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
@@ -86,7 +86,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(tiny_splits, tmp_path):
 def test_an_archive_restored_in_pieces_reads_as_the_archive_does(spark, odd_dir, tmp_path):
     archive = read(spark, odd_dir, "sales_csv_lines")
     restore_files(archive, str(tmp_path / "files"), piece_lines=50)
-    assert len(list((tmp_path / "files" / "file=b.csv").glob("piece=*"))) == 3
+    assert len(list((tmp_path / "files").glob("piece=b.csv~*"))) == 3
     restored, archived = (
         tuples(checked.dropna(subset="outcome"), "file_name", "outcome", *SALES_COLUMNS)
         for checked in (read_delivery(spark, tmp_path / "files"), check_lines(archive))
@@ -96,8 +96,8 @@ def test_an_archive_restored_in_pieces_reads_as_the_archive_does(spark, odd_dir,
 
 def test_failed_writes_leave_the_table_as_it_was(spark, tmp_path):
     table = table_layout(spark, tmp_path / "a b")
-    good = frame(spark, [sale(region=text) for text in AWKWARD_TEXT], SALES_SCHEMA)
-    assert table_load(good, table) == table_load(good, table) == len(AWKWARD_TEXT)
+    good = frame(spark, [sale(region=text) for text in ODD_TEXT], SALES_SCHEMA)
+    assert table_load(good, table) == table_load(good, table) == len(ODD_TEXT)
     with pytest.raises(MissingValuesError, match=r"1 of 2 rows .* shift \(1\), cost \(1\)"):
         table_load(frame(spark, [sale(), sale(shift=None, cost=None)], SALES_SCHEMA), table)
     with pytest.raises(Exception, match="lost"):
