@@ -56,22 +56,18 @@ def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> Da
     Returns each corrected ``id`` with its ``outcome``: ``inserted``, ``updated`` or ``deleted``.
     """
     if ledger.exists():
-        ids = corrections.where(_usable()).select("id").distinct()
-        corrections = corrections.unionByName(lookup(ledger.read(), ids, ["id"], "left_semi"))
+        corrections = corrections.unionByName(_with_ids(ledger.read(), corrections))
     stays = ~F.col("is_deleted")
     winners = pin(
         winning_corrections(corrections), dates=F.collect_set(F.when(stays, F.col("date")))
     )
     ledger.upsert(winners.frame, ["id"])
 
-    corrected_ids = winners.frame.select("id")
-    found = pin(
-        lookup(table.read().select("id", "date"), corrected_ids, ["id"], "left_semi"),
-        dates=F.collect_set("date"),
-    )
+    stored = table.read().select("id", "date")
+    found = pin(_with_ids(stored, winners.frame), dates=F.collect_set("date"))
     dates = {*found.metrics["dates"], *winners.metrics["dates"]}
     replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
-    table.delete_and_insert(corrected_ids, replacements, dates)
+    table.delete_and_insert(winners.frame.select("id"), replacements, dates)
 
     was_stored = found.frame.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(~stays, "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -126,5 +122,12 @@ def restatements(summary: Table) -> DataFrame:
     )
 
 
+def _with_ids(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored rows that corrections name. Ids rise over time, so their span skips old files."""
+    ids = pin(corrections.select("id").distinct(), low=F.min("id"), high=F.max("id"))
+    in_span = stored.where(F.col("id").between(ids.metrics["low"], ids.metrics["high"]))
+    return lookup(in_span, ids, ["id"], "left_semi")
+
+
 def _usable() -> Column:
     return F.col("is_deleted") | complete(SALES_COLUMNS)

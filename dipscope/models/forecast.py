@@ -11,8 +11,8 @@ from dipscope.scale.pinning import checkpoint
 
 # A day's weight in the level halves every week.
 _HALF_LIFE_DAYS = 7
-# The chain's weekday pattern counts as much as this many of the store's own days.
-_PRIOR_DAYS = 2
+# Stores differ a lot by weekday, so the chain's pattern counts as only this much of one own day.
+_PRIOR_DAYS = 0.25
 # A store that took no money for this many days is taken to be closed.
 _CLOSED_AFTER_DAYS = 3
 

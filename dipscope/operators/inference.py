@@ -21,6 +21,7 @@ from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import exact_quantiles
 from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import SEGMENT
+from dipscope.session import shuffle_partitions
 
 _MIN_MEMBERS_FOR_QUARTILES = 4
 
@@ -169,9 +170,8 @@ def _redrawn_sums(stores: DataFrame, redraws: int) -> DataFrame:
         return pd.DataFrame(labels | sums)
 
     # Redrawing is heavy for its input size, so adaptive execution must not merge the partitions.
-    partitions = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        stores.repartition(partitions, *SEGMENT, "stratum")
+        stores.repartition(shuffle_partitions(stores.sparkSession), *SEGMENT, "stratum")
         .groupBy(*SEGMENT, "stratum")
         .applyInPandas(redraw, "region string, category string, redraw long, w1 long, w2 long")
     )

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from dipscope.functions.draws import standard_normal, uniform
 from dipscope.operators.preparation import Shock, derive_measures, label_periods
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_row_number
-from dipscope.scale.pinning import pin
+from dipscope.scale.pinning import Pinned, pin
 from dipscope.schema import CALENDAR_START, GRAIN, SALES_COLUMNS, SALES_SCHEMA, SHIFTS
+from dipscope.session import side_by_side
 from dipscope.sources.literals import literal_frame
 
 _GRID_ROWS_PER_TASK = 2_000_000
@@ -66,16 +68,15 @@ def dimension_grid(*dimensions: DataFrame) -> DataFrame:
     Tasks therefore get equal shares of the output, whichever dimension is the large one.
     """
     spark = dimensions[0].sparkSession
-    pinned = [pin(dimension) for dimension in dimensions]
+    pinned = side_by_side(spark, [partial(_numbered, dimension) for dimension in dimensions])
     stride = size = math.prod(dimension.rows for dimension in pinned)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _GRID_ROWS_PER_TASK))
     grid = spark.range(0, size, numPartitions=tasks).toDF("_cell")
     for dimension in pinned:
         radix = max(dimension.rows, 1)
         stride = max(stride // radix, 1)
-        numbered = with_row_number(dimension, dimension.frame.columns, "_digit")
         addressed = grid.withColumn("_digit", F.expr(f"_cell div {stride}") % radix + 1)
-        grid = lookup(addressed, numbered, ["_digit"]).drop("_digit")
+        grid = lookup(addressed, dimension, ["_digit"]).drop("_digit")
     return grid.drop("_cell")
 
 
@@ -106,3 +107,7 @@ def generate_sales(
     if scenario.shock:
         counts = counts.withColumn("units_sold", scenario.shock.units_after(GRAIN, seed))
     return derive_measures(counts).select(*SALES_COLUMNS).to(SALES_SCHEMA)
+
+
+def _numbered(dimension: DataFrame) -> Pinned:
+    return pin(with_row_number(pin(dimension), dimension.columns, "_digit"))

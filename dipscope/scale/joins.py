@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.scale.pinning import Pinned, as_pinned, pin, task_rows
+from dipscope.session import shuffle_partitions
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Salts are hashed to tasks and may collide, so a hot key is cut finer than one task's share.
+_PIECES_PER_TASK = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame | Pinned, on: Sequence[str], how: JoinKind = "inner"
@@ -53,14 +57,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Join
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that exceed one shuffle partition's share, and into how many ways.
+    """Hashes of the keys that hold more than one piece of the rows, and into how many ways.
 
-    There are fewer such keys than shuffle partitions, which bounds their broadcast.
+    There are fewer such keys than pieces, which bounds their broadcast.
     """
     spark = rows.sparkSession
     counts = pin(rows.groupBy(F.xxhash64(*on).alias("_hash")).count(), total=F.sum("count"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = max((counts.metrics["total"] or 0) / partitions, task_rows(spark), 1)
-    return counts.frame.where(F.col("count") > share).select(
-        "_hash", F.ceil(F.col("count") / share).cast("int").alias("_ways")
+    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    piece_rows = max((counts.metrics["total"] or 0) / pieces, task_rows(spark), 1)
+    return counts.frame.where(F.col("count") > piece_rows).select(
+        "_hash", F.ceil(F.col("count") / piece_rows).cast("int").alias("_ways")
     )

@@ -18,7 +18,7 @@ from dipscope.functions.predicates import complete
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
-from dipscope.session import default_settings
+from dipscope.session import default_settings, shuffle_partitions
 from dipscope.sources.files import Location
 from dipscope.sources.text import number_lines, scan_lines
 
@@ -108,22 +108,23 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = 100_000) -
     """Write an archived delivery out as CSV files in a new folder, so that it can be replayed.
 
     Long files are written in pieces, so no task writes more than ``piece_lines`` lines of one.
-    An LF inside a line is written as a CR: it stays one line, and is refused just the same.
+    Every line keeps its outcome: an LF inside one is written as a CR, so that it stays one faulty
+    line, and a header's byte order mark is doubled, because readers drop the first.
     """
     since_header = F.greatest(F.col("line_no") - F.col("header_no"), F.lit(0))
-    placed = lookup(archive, _headers(archive, "file_name"), ["file_name"], "left").withColumn(
-        "piece", F.format_string("%s~%09d", "file_name", F.floor(since_header / piece_lines))
+    piece_no = F.floor(since_header / piece_lines)
+    header = F.regexp_replace("header", r"\A\uFEFF", "$0$0")
+    placed = lookup(archive, _headers(archive, "file_name"), ["file_name"], "left").withColumns(
+        {
+            "piece": F.concat_ws("~", "file_name", F.lpad(piece_no.cast("string"), 9, "0")),
+            "line": F.when(F.col("line_no") == F.col("header_no"), header).otherwise(F.col("line")),
+        }
     )
-    repeated_headers = (
-        placed.where((since_header >= piece_lines) & F.isnotnull("header"))
-        .select("piece", "header_no", "header")
-        .distinct()
-    )
-    lines = placed.select("piece", "line_no", "line").union(repeated_headers)
+    later_headers = placed.where(piece_no > 0).select("piece", "header_no", header)
+    lines = placed.select("piece", "line_no", "line").union(later_headers.distinct())
     # Many small files are slow to create, so adaptive execution must not merge the partitions.
-    partitions = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition(partitions, "piece")
+        lines.repartition(shuffle_partitions(archive.sparkSession), "piece")
         .sortWithinPartitions("piece", "line_no")
         .select("piece", F.replace("line", F.lit("\n"), F.lit("\r")))
         .write.partitionBy("piece")

@@ -17,7 +17,7 @@ from dipscope.sources.delivery import (
 from dipscope.sources.files import Location
 from dipscope.sources.table import Table
 from dipscope.sources.text import scan_lines
-from dipscope.streaming.job import MAX_BATCH_BYTES, StreamJob
+from dipscope.streaming.job import FILE_SOURCE_OPTIONS, StreamJob
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
             table.replace_partitions(rows.select(F.lit(batch_id).alias("batch"), "*"), [batch_id])
 
     job.hold_defaults(LISTING_DEFAULTS)
-    reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = job.spark.readStream.options(**FILE_SOURCE_OPTIONS)
     job.for_each_batch("sales", scan_lines(reader, str(source)), append, "append")
     return sales, quarantine
 

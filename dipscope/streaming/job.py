@@ -19,8 +19,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A long backlog is worked off in batches of this size, each of which is a point to resume from.
-MAX_BATCH_BYTES = 256 * 1024**3
+FILE_SOURCE_OPTIONS = {
+    # A long backlog is worked off in batches, each of which is a point to resume from.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark would skip a late file whose time stamp is over a week old.
+    "maxFileAge": "36500d",
+}
 
 _POLL_SECONDS = 1
 
@@ -89,5 +93,4 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> Data
     folder, _, name = str(source).rpartition("/")
     # Spark streams from folders and patterns only, so a single file is given as a pattern.
     pattern = f"{folder}/{{{name}}}" if source.is_file() else str(source)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS).parquet(pattern)

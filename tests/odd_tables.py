@@ -214,6 +214,7 @@ def _csv_lines(rng, rows):
         "only header.csv": [HEADER],
         "only empty lines.csv": ["", ""],
         "upper.csv": [HEADER.upper(), csv_line()],
+        "marked.csv": [f"\ufeff{HEADER}", csv_line()],
         "twice.csv": [HEADER.replace("cost", "date"), csv_line()],
         "extra.csv": [f"{HEADER},note"],
     }

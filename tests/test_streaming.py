@@ -1,9 +1,11 @@
 """Streams end in the same state whatever the arrival order, the batches and the restarts.
 
-Each job gets the odd tables in three shuffled instalments and is restarted for each. Before the
-last one, the record of its latest batch is removed, as if it had been killed just after writing.
+Each job gets the odd tables in three shuffled instalments and is restarted for each. The second
+one carries old time stamps. Before the third, the record of the latest batch is removed, as if
+the job had been killed just after writing it.
 """
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -19,12 +21,17 @@ from tests.brute_force import grouped
 from tests.support import assert_same_rows, read_rows, run_sql
 
 INSTALMENTS = 3
+LONG_AGO = 1_000_000_000
 
 
 def run_with_restarts(spark, folder, deliver, start):
     (folder / "inbox").mkdir()
     for instalment in range(INSTALMENTS):
+        earlier = set((folder / "inbox").iterdir())
         deliver(instalment, folder / "inbox")
+        if instalment == 1:
+            for path in set((folder / "inbox").iterdir()) - earlier:
+                os.utime(path, (LONG_AGO, LONG_AGO))
         if instalment == INSTALMENTS - 1:
             records = list(folder.glob(f"job/checkpoints/*/commits/*{instalment - 1}*"))
             assert records
