@@ -1,24 +1,30 @@
-"""Generate, load, analyse and report on sales from the command line."""
+"""Generate, load, correct, analyse and report on sales from the command line."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from dipscope.demo import PLANTED_DROP, demo_dimensions
+from dipscope.jobs.corrections import correction_ledger, merge_corrections, unusable_corrections
 from dipscope.jobs.end_to_end import csv_to_report
 from dipscope.jobs.exporting import generate_sales_csv
-from dipscope.jobs.loading import LoadResult, load_whole_files
+from dipscope.jobs.loading import LoadResult, load_whole_files, reload_store_days
 from dipscope.jobs.reporting import write_drop_report
 from dipscope.operators.analysis import analyze
 from dipscope.operators.comparison import Periods
 from dipscope.operators.synthetic import Scenario
 from dipscope.plans.catalogue import named_queries
+from dipscope.schema import FEED_SCHEMA
 from dipscope.session import build_session
 from dipscope.sources.delivery import read_delivery
 from dipscope.sources.exports import result_export
 from dipscope.sources.sales_table import table_layout, table_scan
+from dipscope.sources.table import Table
+from dipscope.streaming import alerts, ingest, totals
+from dipscope.streaming.job import StreamJob, parquet_stream
 
 _log = logging.getLogger("dipscope")
 
@@ -52,6 +58,33 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_refusals(load_whole_files(read_delivery(spark, options.csv), table))
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the store days that a CSV delivery covers, and quarantine its faulty lines."""
+    table, quarantine = table_layout(spark, options.table), Table(spark, options.quarantine)
+    reload_store_days(read_delivery(spark, options.csv), table, quarantine)
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge Parquet corrections into the sales table. Use the same job folder every time."""
+    corrections = table_scan(spark, options.corrections)
+    Table(spark, f"{options.folder}/set_aside").replace(unusable_corrections(corrections))
+    ledger = correction_ledger(spark, f"{options.folder}/ledger")
+    outcomes = merge_corrections(corrections, table_layout(spark, options.table), ledger)
+    outcomes.groupBy("outcome").count().show()
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the Parquet feed: store it, and keep totals, ranking, alerts and silences current."""
+    feed = parquet_stream(spark, options.feed, FEED_SCHEMA)
+    job = StreamJob(spark, options.folder, options.every)
+    alerts.keep_drop_alerts(job, feed, table_scan(spark, options.table), options.alerts_from)
+    alerts.keep_silences(job, feed)
+    totals.keep_weekly_kpi(job, feed)
+    totals.keep_ranking(job, feed, _periods(options))
+    ingest.ingest_feed(job, feed)
+    job.wait()
+
+
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the top of the six result tables for a stored sales table."""
     analysis = analyze(table_scan(spark, options.table), _periods(options))
@@ -125,10 +158,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("generate", _generate, ["csv"], scenario)
     add("load", _load, ["csv", "table"])
+    add("reload", _reload, ["csv", "table", "quarantine"])
+    add("correct", _correct, ["corrections", "table", "folder"])
     add("analyze", _analyze, ["table"], weeks)
     add("report", _report, ["table", "report"], weeks)
     add("run", _run, ["csv", "table", "report"], weeks)
     add("demo", _demo, ["folder"], scenario, weeks)
+    watch = add("watch", _watch, ["feed", "table", "folder"], weeks)
+    watch.add_argument("alerts_from", type=date.fromisoformat, help="first date to check for drops")
+    watch.add_argument("--every", help="interval such as '1 minute'; default: catch up and end")
     query = add("query", _query, [])
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")

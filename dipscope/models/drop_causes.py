@@ -54,17 +54,18 @@ def describe_cases(cases: DataFrame, sales: DataFrame) -> DataFrame:
     )
     described = lookup(cases, _product_features(distinct, weekly), CASE, "left")
     described = lookup(described, _store_features(weekly), ["store_id", "week"], "left")
-    return described.fillna(_FEATURES)
+    # Rounding keeps the order of floating-point sums from moving a case across a split.
+    return described.fillna(_FEATURES).withColumns({name: F.round(name, 6) for name in _FEATURES})
 
 
 def fit_cause_model(described: DataFrame, seed: int = 42) -> PipelineModel | None:
-    """A random forest over described cases with a ``review_id`` and a ``cause``; None if empty."""
+    """A random forest over described cases with a known ``cause``; None if there are none."""
     examples = pin(described)
     if examples.rows == 0:
         return None
     labels = StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc")
     forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=seed)
-    training = checkpoint(_with_vector(repeatable_layout(examples, "review_id")))
+    training = checkpoint(_with_vector(repeatable_layout(examples, *CASE, "cause")))
     return Pipeline(stages=[labels, forest]).fit(training)
 
 

@@ -24,7 +24,7 @@ def report_errors(scored: DataFrame, actual: str, predictions: Sequence[str]) ->
     return measured
 
 
-def repeatable_layout(rows: Pinned, key: str) -> DataFrame:
-    """Partition and order rows by a unique key alone; MLlib seeds its draws per partition."""
+def repeatable_layout(rows: Pinned, *keys: str) -> DataFrame:
+    """Partition and order rows by keys that fix their content; MLlib seeds draws per partition."""
     partitions = max(math.ceil(rows.rows / _TRAINING_ROWS_PER_TASK), 1)
-    return rows.frame.repartition(partitions, key).sortWithinPartitions(key)
+    return rows.frame.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -1,5 +1,6 @@
 """Queries that load, maintain and export stored tables, and return what they read back."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from dipscope.sources.delivery import LOADED, loaded_rows, read_delivery
 from dipscope.sources.literals import literal_frame
 from dipscope.sources.text import read_document
 
+_log = logging.getLogger(__name__)
+
 
 def sales_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: load the CSV delivery, find and drill into the worst segment, report."""
@@ -43,7 +46,8 @@ def sales_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's faultless files as the sales table, numbered in file order."""
     table = new_sales_table(spark)
-    loading.load_whole_files(read_delivery(spark, delivered_files(spark, data_dir)), table)
+    load = loading.load_whole_files(read_delivery(spark, delivered_files(spark, data_dir)), table)
+    new_table(spark, "refused_files").replace(load.refusals)
     return presented(table.read())
 
 
@@ -152,6 +156,7 @@ def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             offered, offending = sales_table.table_load(rows, table), 0
         except MissingValuesError as refusal:
+            _log.warning("%s was refused: %s", source, refusal)
             offered, offending = refusal.rows, refusal.offending_rows
         stored = table.read().agg(F.count("*"), money_sum("revenue").cast("double")).first()
         attempts.append((attempt, source, offered, offending, offending == 0, *stored))

@@ -22,6 +22,10 @@ from dipscope.sources.files import Location
 # Spark takes a write's folder for one more partition level; the letter keeps its value a string.
 _WRITE = "write=w"
 
+# Parquet keeps a minimum and a maximum per page, so short pages let filters on a sorted table
+# skip more of it.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": 2000}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -155,9 +159,10 @@ class Table:
         write = f"{_WRITE}{uuid.uuid4().hex[:16]}"
         folder = f"{self.path}/{write}"
         keyed = rows.withColumn(self._key, self._partition)
+        writer = keyed.write
         if order := self._order(rows):
-            keyed = keyed.sortWithinPartitions(self._key, *order)
-        keyed.write.partitionBy(self._key).parquet(folder)
+            writer = keyed.sortWithinPartitions(self._key, *order).write.options(**_SORTED_OPTIONS)
+        writer.partitionBy(self._key).parquet(folder)
         if expected_rows is not None:
             stored_rows = self.spark.read.schema(keyed.schema).parquet(folder).count()
             if stored_rows != expected_rows:

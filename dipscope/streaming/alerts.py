@@ -26,8 +26,8 @@ def keep_drop_alerts(
     """A table of the segment days, from ``first_date`` on, that fell against a week earlier.
 
     Daily revenue is that of the stored ``history`` plus the messages sent by the end of the day
-    after the sale. Incomplete and later messages go to the job's ``set_aside`` folder. All
-    alerts are derived anew from the daily totals after each batch.
+    after the sale. Incomplete and later messages go to the job's ``uncounted_messages`` folder.
+    All alerts are derived anew from the daily totals after each batch.
     """
     table = Table(job.spark, job.path("alerts"))
     week_before = first_date - timedelta(days=DAYS_PER_WEEK)
@@ -42,7 +42,7 @@ def keep_drop_alerts(
         table.replace(_drops(stored.unionByName(totals.frame), checked, threshold))
 
     labelled = feed.withColumn("reason", reason)
-    job.append("set_aside", first_deliveries(labelled.where(F.isnotnull("reason"))))
+    job.append("uncounted_messages", first_deliveries(labelled.where(F.isnotnull("reason"))))
     counted = first_deliveries(labelled.where(F.isnull("reason")))
     job.for_each_batch("alerts", _daily_revenue(counted), publish, "complete")
     return table

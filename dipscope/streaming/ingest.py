@@ -33,7 +33,8 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
     """
     source = Location(job.spark, folder).require("CSV delivery")
     sales, quarantine = (
-        Table(job.spark, job.path(name), partition_by="batch") for name in ("sales", "quarantine")
+        Table(job.spark, job.path(name), partition_by="batch")
+        for name in ("csv_sales", "csv_quarantine")
     )
     origin = T.StructType.fromDDL("batch int, file_name string").fields
     rejection = T.StructType.fromDDL("line_no bigint, line string, reason string").fields
@@ -48,7 +49,7 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
 
     job.hold_defaults(LISTING_DEFAULTS)
     reader = job.spark.readStream.options(**FILE_SOURCE_OPTIONS)
-    job.for_each_batch("sales", scan_lines(reader, str(source)), append, "append")
+    job.for_each_batch("csv_sales", scan_lines(reader, str(source)), append, "append")
     return sales, quarantine
 
 
@@ -62,21 +63,21 @@ def ingest_feed(job: StreamJob, feed: DataFrame) -> tuple[str, str]:
     whole = complete(SALES_COLUMNS)
     faulty = dated.where(~whole).withColumn("missing_columns", null_columns(SALES_COLUMNS))
     return (
-        job.append("sales", first_deliveries(dated.where(whole))),
-        job.append("quarantine", first_deliveries(faulty)),
+        job.append("feed_sales", first_deliveries(dated.where(whole))),
+        job.append("feed_quarantine", first_deliveries(faulty)),
     )
 
 
 def apply_corrections(job: StreamJob, corrections: DataFrame, sales: Table) -> Table:
     """Merge corrections into the sales table as they arrive; return the ledger of winners.
 
-    Unusable corrections are appended to the job's ``set_aside`` folder.
+    Unusable corrections are appended to the job's ``unusable_corrections`` folder.
     """
     ledger = correction_ledger(job.spark, job.path("ledger"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_corrections(batch, sales, ledger)
 
-    job.append("set_aside", unusable_corrections(corrections))
+    job.append("unusable_corrections", unusable_corrections(corrections))
     job.for_each_batch("merge", corrections, merge, "append")
     return ledger

@@ -60,10 +60,10 @@ def keep_rolling_revenue(
 
     Each batch is priced, summed per day, and only then spread over its windows and added to the
     stored totals. The table records the batch in the same step, so none is added twice. Counts
-    that cannot be dated or priced go to the job's ``set_aside`` table.
+    that cannot be dated or priced go to the job's ``unusable_counts`` table.
     """
     table = Table(job.spark, job.path("windows"))
-    set_aside = Table(job.spark, job.path("set_aside"), partition_by="batch")
+    set_aside = Table(job.spark, job.path("unusable_counts"), partition_by="batch")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):

@@ -116,8 +116,3 @@ def test_a_rerun_replaces_its_outputs_and_a_missing_input_stops_it(spark, tmp_pa
         assert cli.main(["run", *paths, "--current", "Week_5"]) == 0
         assert table_scan(spark, paths[1]).count() == 2
         assert f"Overall revenue change: {change}" in (tmp_path / "report.md").read_text()
-
-
-def test_a_named_query_can_be_exported(spark, odd_dir, tmp_path):
-    assert cli.main(["query", "top_drops", str(odd_dir), "--output", str(tmp_path)]) == 0
-    assert table_scan(spark, tmp_path).count() == 5

@@ -75,7 +75,7 @@ def drop_alerts(spark, data_dir, folder):
         return alerts.keep_drop_alerts(job, feed, read_sales(spark, data_dir), FEED_START)
 
     table = stream_table(spark, data_dir, folder, "sales_feed", start)
-    set_aside = spark.read.parquet(str(folder / "job" / "set_aside")).collect()
+    set_aside = spark.read.parquet(str(folder / "job" / "uncounted_messages")).collect()
     assert {row.reason for row in set_aside} == {"incomplete", "sent_too_late"}
     assert len({row.message_id for row in set_aside}) == len(set_aside)
     return table.read()
@@ -113,7 +113,7 @@ def csv_ingest(spark, data_dir, folder):
     def deliver(instalment, inbox):
         for (name,), lines in files[instalment::INSTALMENTS]:
             text = "".join(row["line"].replace("\n", "\r") + "\r\n" for row in lines)
-            (inbox / name.encode().hex()).write_bytes(text.encode())
+            (inbox / name.encode().hex()).write_bytes(text.encode("utf-8-sig"))
 
     sales, quarantine = run_with_restarts(spark, folder, deliver, ingest.ingest_csv_files)
     lines = sales.read().unionByName(quarantine.read(), allowMissingColumns=True)
