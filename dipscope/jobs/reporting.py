@@ -1,5 +1,6 @@
 """The executive report: one Markdown file whose every statement is computed from the data."""
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +14,8 @@ from dipscope.session import side_by_side
 from dipscope.sources.exports import write_markdown
 from dipscope.sources.text import read_document
 
+_log = logging.getLogger(__name__)
+
 TABLE_HEADINGS = {
     "overall_kpi": "## Overall totals",
     "wow_change": "## Segment ranking",
@@ -65,6 +68,10 @@ def write_drop_report(
         "## Summary",
         _one_line(finding["headline"]) if finding else _NO_SALES,
     ]
+    for label in analysis.absent_periods:
+        caution = f"No sales are labelled {label!r}, so the changes in this report may mislead."
+        _log.warning(caution)
+        blocks.append(f"**Caution:** {caution}")
     for name, heading in TABLE_HEADINGS.items():
         blocks += [heading, _one_line(introductions[name]), results[name]]
     blocks += ["## Conclusion", _conclude(finding)]

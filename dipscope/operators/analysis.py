@@ -25,6 +25,7 @@ class Analysis:
         worst: the compared row of the worst segment; no row for an empty table.
         members: the compared stores and products of that segment.
         periods: the periods that were compared.
+        absent_periods: those of the two that label no row, which usually means a wrong label.
     """
 
     records: int
@@ -32,6 +33,7 @@ class Analysis:
     worst: DataFrame
     members: DataFrame
     periods: Periods
+    absent_periods: list[str | int]
 
     @cached_property
     def results(self) -> dict[str, DataFrame]:
@@ -86,7 +88,9 @@ def analyze(sales: DataFrame, periods: Periods = FIRST_TWO_WEEKS) -> Analysis:
             {"total_revenue": "revenue", "total_units": "units_sold"}
         ),
         records=F.sum("transaction_count"),
+        present=F.collect_set(F.when(periods.either(), F.col(periods.column))),
     )
+    present = totals.metrics["present"]
     segments = comparison.compare(totals.frame, SEGMENT, REVENUE_AND_UNITS, periods)
     worst = comparison.order_results(segments).take(1)
     inside = (
@@ -98,4 +102,5 @@ def analyze(sales: DataFrame, periods: Periods = FIRST_TWO_WEEKS) -> Analysis:
         worst=literal_frame(sales.sparkSession, worst, segments.schema),
         members=checkpoint(member_changes(inside, SEGMENT, REVENUE_AND_UNITS, periods)),
         periods=periods,
+        absent_periods=[label for label in periods.labels if label not in present],
     )

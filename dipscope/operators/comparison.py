@@ -29,9 +29,13 @@ class Periods:
     baseline: str | int = "Week_1"
     current: str | int = "Week_2"
 
+    @property
+    def labels(self) -> tuple[str | int, str | int]:
+        return self.baseline, self.current
+
     def either(self) -> Column:
         """True for rows of the baseline or the current period."""
-        return F.col(self.column).isin(self.baseline, self.current)
+        return F.col(self.column).isin(*self.labels)
 
 
 FIRST_TWO_WEEKS = Periods()
@@ -61,7 +65,7 @@ def period_totals(
     for name, column in measures.items():
         kind = sales.schema[column].dataType
         total = money_sum if isinstance(kind, T.DecimalType) and kind.scale == 2 else sum_or_zero
-        for side, label in (("w1", periods.baseline), ("w2", periods.current)):
+        for side, label in zip(("w1", "w2"), periods.labels):
             in_period = F.when(F.col(periods.column) == label, F.col(column))
             totals.append(total(in_period).alias(f"{side}_{name}"))
     return sales.groupBy(*keys).agg(*totals)

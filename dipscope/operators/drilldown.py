@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipscope.functions.change import breaches
+from dipscope.functions.change import breaches, change_ratio
 from dipscope.functions.periods import iso_weekday
 from dipscope.functions.predicates import matches
 from dipscope.operators.comparison import (
@@ -14,7 +14,6 @@ from dipscope.operators.comparison import (
     REVENUE_AND_UNITS,
     Periods,
     compare,
-    drop_rank,
     order_results,
     overall_kpi,
     pct_change,
@@ -71,8 +70,8 @@ def product_drilldown(
 
 def by_member(sales: DataFrame, levels: Mapping[str, str] = DRILL_LEVELS) -> DataFrame:
     """Each row once per level, with ``level`` and ``member``, so one scan serves all levels."""
-    cells = [cell for level, column in levels.items() for cell in (F.lit(level), F.col(column))]
-    return sales.select("*", F.stack(F.lit(len(levels)), *cells).alias("level", "member"))
+    members = [F.col(column).alias(level) for level, column in levels.items()]
+    return sales.unpivot(sales.columns, members, "level", "member")
 
 
 def member_changes(
@@ -89,10 +88,23 @@ def member_changes(
 def worst_stores_per_segment(
     sales: DataFrame, count: int = 3, periods: Periods = FIRST_TWO_WEEKS
 ) -> DataFrame:
-    """Each segment's stores with a ``drop_rank`` of at most ``count``; tied stores all stay."""
-    stores = compare(sales.where(periods.either()), [*SEGMENT, "store_id"], periods=periods)
-    ranked = drop_rank(stores.where(F.col("w1_revenue") != 0), within=SEGMENT)
-    return ranked.where(F.col("drop_rank") <= count)
+    """Each segment's stores with a ``drop_rank`` of at most ``count``; tied stores all stay.
+
+    Only the ``count`` lowest changes of each task meet in the window. The stores that share one
+    of the winning changes are then looked up, so even a huge tie is never sorted.
+    """
+    changes = compare(sales.where(periods.either()), [*SEGMENT, "store_id"], periods=periods)
+    stores = checkpoint(
+        changes.where(F.col("w1_revenue") != 0).withColumn("ratio", change_ratio(*sides()))
+    )
+    place = F.row_number().over(Window.partitionBy(*SEGMENT).orderBy("ratio"))
+    ranks = (
+        stores.withColumn("place", place)
+        .where(F.col("place") <= count)
+        .groupBy(*SEGMENT, "ratio")
+        .agg(F.min("place").cast("bigint").alias("drop_rank"))
+    )
+    return lookup(stores, ranks, [*SEGMENT, "ratio"]).drop("ratio")
 
 
 def flagged_segment_rows(

@@ -163,18 +163,23 @@ def check_derived_columns(
 
 def check_hierarchy(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Sales booked to unlisted stores or products, or under the wrong region or category."""
-    store = [F.lit("store"), F.lit("region"), F.col("store_id"), F.col("region")]
-    product = [F.lit("product"), F.lit("category"), F.col("product_name"), F.col("category")]
-    key = ["kind", "parent_kind", "member"]
+    key, is_store = ["level", "member"], F.col("level") == "store"
+    booked_under = F.when(is_store, F.col("region")).otherwise(F.col("category"))
     booked = (
-        sales.select("revenue", F.stack(F.lit(2), *store, *product).alias(*key, "booked_under"))
-        .groupBy(*key, "booked_under")
+        by_member(sales)
+        .groupBy(*key, booked_under.alias("booked_under"))
         .agg(F.count("*").alias("row_count"), money_sum("revenue").alias("total_revenue"))
     )
-    listed = stores.select(*store).union(products.select(*product)).toDF(*key, "listed_under")
+    listed = (
+        stores.select(F.lit("store"), "store_id", "region")
+        .union(products.select(F.lit("product"), "product_name", "category"))
+        .toDF(*key, "listed_under")
+    )
     parent = F.col("listed_under")
-    problem = F.when(parent.isNull(), F.concat(F.lit("unknown_"), "kind")).otherwise(
-        F.concat(F.lit("wrong_"), "parent_kind")
+    problem = (
+        F.when(parent.isNull(), F.concat(F.lit("unknown_"), "level"))
+        .when(is_store, "wrong_region")
+        .otherwise("wrong_category")
     )
     return (
         booked.join(listed, key, "left")

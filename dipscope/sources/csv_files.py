@@ -24,7 +24,7 @@ _ROWS_PER_FILE = 1_000_000
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Write CSV files with a header each and ISO dates, in place of an earlier export."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
-        export_folder(rows.sparkSession, path), mode="overwrite", lineSep="\n"
+        export_folder(rows.sparkSession, path, ".csv"), mode="overwrite", lineSep="\n"
     )
 
 

@@ -25,14 +25,15 @@ def result_export(
     The parts, taken in name order, hold the rows in ``order_by`` order. For Markdown, they
     join up to a single table.
     """
-    folder = export_folder(result.sparkSession, path)
+    spark = result.sparkSession
     ordered = result.orderBy(*order_by) if order_by else result
     if file_format == "parquet":
-        ordered.write.parquet(folder, mode="overwrite")
+        ordered.write.parquet(export_folder(spark, path, ".parquet"), mode="overwrite")
     elif file_format == "csv":
-        csv_sink(ordered, folder)
+        csv_sink(ordered, path)
     elif file_format == "markdown":
-        _markdown_lines(result, order_by).write.mode("overwrite").text(folder)
+        lines = _markdown_lines(result, order_by)
+        lines.write.mode("overwrite").text(export_folder(spark, path, ".txt"))
     else:
         raise ValueError(f"unknown export format: {file_format!r}")
 

@@ -63,7 +63,12 @@ class Location:
         """Write one UTF-8 file from texts and other files; it appears whole or not at all.
 
         Other files are streamed through a fixed buffer, so their size does not matter.
+
+        Raises:
+            FileExistsError: if a folder is in the way, or a file that may not be replaced.
         """
+        if self.exists() and not (replace and self.is_file()):
+            raise FileExistsError(f"{self} exists and may not be replaced")
         draft = self._hadoop.fs.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(self._system.create(draft)) as target:
             for piece in pieces:
@@ -79,13 +84,13 @@ class Location:
         context.rename(draft, self._path, options)
 
 
-def export_folder(spark: SparkSession, path: str) -> str:
-    """Return ``path`` if an export may replace it: it is new, empty or an earlier export.
+def export_folder(spark: SparkSession, path: str, suffix: str) -> str:
+    """Return ``path`` if it is new, empty, or holds only part files that end in ``suffix``.
 
     Raises:
         FileExistsError: if it holds anything else, which a mistyped path must not cost anyone.
     """
-    foreign = [name for name in Location(spark, path).names() if not name.startswith("part-")]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]!r}")
+    for name in Location(spark, path).names():
+        if not (name.startswith("part-") and name.endswith(suffix)):
+            raise FileExistsError(f"{path} is not an earlier export: it holds {name!r}")
     return str(path)

@@ -28,6 +28,11 @@ def test_reload_then_analyze(spark, table, tmp_path, capsys):
     assert "product_drilldown" in capsys.readouterr().out
 
 
+def test_a_report_on_a_mistyped_week_says_so(odd_dir, tmp_path):
+    run("report", odd_dir / "sales_transactions.parquet", tmp_path / "r.md", "--current=Week2")
+    assert "No sales are labelled 'Week2'" in (tmp_path / "r.md").read_text(encoding="utf-8")
+
+
 def test_correct(table, odd_dir, tmp_path):
     run("correct", odd_dir / "sales_corrections.parquet", table.path, tmp_path)
     expected = run_sql(odd_dir, stated_results()["merge_sales_corrections"])

@@ -12,7 +12,7 @@ from dipscope.plans.inputs import read
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
 from dipscope.sources.csv_files import csv_scan, csv_sink
 from dipscope.sources.delivery import check_lines, loaded_rows, read_delivery, restore_files
-from dipscope.sources.exports import result_export
+from dipscope.sources.exports import result_export, write_markdown
 from dipscope.sources.literals import literal_frame
 from dipscope.sources.sales_table import load_audit, table_layout, table_load, table_scan
 from dipscope.sources.table import Table
@@ -44,12 +44,15 @@ def test_csv_round_trip_is_exact_and_replaces_an_earlier_export(spark, tmp_path)
     assert sorted(read_elsewhere) == sorted(ODD_TEXT * 2)
 
 
-def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for target in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.csv", "part-00000.parquet"])
+def test_an_export_refuses_a_path_that_holds_something_else(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for target in (tmp_path, tmp_path / name):
         with pytest.raises(FileExistsError):
             csv_sink(spark.range(1), target)
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    with pytest.raises(FileExistsError):
+        write_markdown(spark, tmp_path, ["text"])
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_csv_scan_binds_by_name_and_rejects_faults(spark, tmp_path):
