@@ -11,7 +11,7 @@ from dipscope.functions.money import money_sum, sum_or_zero
 from dipscope.functions.predicates import complete, null_columns
 from dipscope.operators.comparison import overall_kpi
 from dipscope.scale.joins import lookup
-from dipscope.scale.pinning import pin
+from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import CORRECTION_SCHEMA, SALES_COLUMNS, SEGMENT
 from dipscope.sources.table import Table
 
@@ -47,7 +47,7 @@ def correction_ledger(spark: SparkSession, path: str) -> Table:
 
 
 def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> DataFrame:
-    """Merge corrections into the sales table, rewriting only the dates that they touch.
+    """Merge corrections into the sales table, rewriting only the partitions that they touch.
 
     New corrections compete with those in the ledger, so an older one that arrives in a later
     merge neither overwrites a row nor revives a deleted one. Both writes set absolute values,
@@ -59,15 +59,15 @@ def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> Da
         corrections = corrections.unionByName(_with_ids(ledger.read(), corrections))
     stays = ~F.col("is_deleted")
     winners = pin(
-        winning_corrections(corrections), dates=F.collect_set(F.when(stays, F.col("date")))
+        winning_corrections(corrections), entered=F.collect_set(F.when(stays, table.partition))
     )
     ledger.upsert(winners.frame, ["id"])
 
-    stored = table.read().select("id", "date")
-    found = pin(_with_ids(stored, winners.frame), dates=F.collect_set("date"))
-    dates = {*found.metrics["dates"], *winners.metrics["dates"]}
+    stored = table.read().select("id", table.partition.alias("partition"))
+    found = pin(_with_ids(stored, winners.frame), left=F.collect_set("partition"))
+    touched = {*found.metrics["left"], *winners.metrics["entered"]}
     replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
-    table.delete_and_insert(winners.frame.select("id"), replacements, dates)
+    table.delete_and_insert(winners.frame.select("id"), replacements, touched)
 
     was_stored = found.frame.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(~stays, "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -87,8 +87,8 @@ def refresh_weekly_summary(sales: DataFrame, corrections: DataFrame, summary: Ta
     net effect is added to the published figures, never to the current ones, so no repetition or
     restart can apply a correction twice.
     """
-    winners = pin(winning_corrections(corrections)).frame
-    leaving = lookup(sales, winners.select("id"), ["id"], "left_semi")
+    winners = checkpoint(winning_corrections(corrections))
+    leaving = _with_ids(sales, winners)
     entering = winners.where(~F.col("is_deleted"))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The tables of a data folder, the chain's standing parameters, and the form of results."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,11 @@ def new_sales_table(spark: SparkSession) -> Table:
     return table_layout(spark, run_folder(spark, "sales"))
 
 
-def stored_sales(spark: SparkSession, data_dir: str) -> Table:
+def stored_sales(
+    spark: SparkSession, data_dir: str, layout: Callable[[SparkSession, str], Table] = table_layout
+) -> Table:
     """A stored copy of the sales that a query is free to change."""
-    table = new_sales_table(spark)
+    table = layout(spark, run_folder(spark, "sales"))
     table.replace(read_sales(spark, data_dir))
     return table
 

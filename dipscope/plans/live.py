@@ -15,6 +15,7 @@ from dipscope.plans.inputs import (
 )
 from dipscope.scale.joins import lookup
 from dipscope.session import run_folder
+from dipscope.sources.sales_table import correctable_layout
 from dipscope.streaming import alerts, ingest, totals
 from dipscope.streaming.job import StreamJob
 
@@ -54,7 +55,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored sales as corrections arrive; return them with the winning correction."""
-    job, sales = StreamJob(spark, run_folder(spark, "corrections")), stored_sales(spark, data_dir)
+    job = StreamJob(spark, run_folder(spark, "corrections"))
+    sales = stored_sales(spark, data_dir, correctable_layout)
     ledger = ingest.apply_corrections(job, read_stream(spark, data_dir, "sales_corrections"), sales)
     job.wait()
     winners = ledger.read().select("id", "correction_id")

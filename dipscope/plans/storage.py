@@ -85,7 +85,8 @@ def reload_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the back office's corrections into the stored sales; return them with the outcome."""
-    table, changes = stored_sales(spark, data_dir), read(spark, data_dir, "sales_corrections")
+    table = stored_sales(spark, data_dir, sales_table.correctable_layout)
+    changes = read(spark, data_dir, "sales_corrections")
     new_table(spark, "set_aside").replace(corrections.unusable_corrections(changes))
     ledger = corrections.correction_ledger(spark, run_folder(spark, "ledger"))
     outcomes = corrections.merge_corrections(changes, table, ledger)

@@ -151,4 +151,4 @@ def _file_name(path: Column, source: Location) -> Column:
     prefix = f"{source.uri_path.rstrip('/')}/"
     relative = unescaped(F.substr(path, F.instr(path, prefix) + len(prefix)))
     pieced = unescaped(F.regexp_extract(relative, _PIECE, 1))
-    return F.when(pieced != "", pieced).otherwise(relative)
+    return F.when(relative.rlike(_PIECE), pieced).otherwise(relative)

@@ -14,6 +14,8 @@ from dipscope.sources.table import Table
 
 _log = logging.getLogger(__name__)
 
+_ORDER_WITHIN_DATE = ("week", *SEGMENT, "store_id", "id")
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -31,7 +33,17 @@ def table_layout(spark: SparkSession, path: str) -> Table:
     Within a date, rows are sorted by week label, segment and store, so that Parquet's minimum
     and maximum statistics rule out most row groups and pages for filters on any of those.
     """
-    return Table(spark, path, partition_by="date", sort_by=["week", *SEGMENT, "store_id", "id"])
+    return Table(spark, path, partition_by="date", sort_by=_ORDER_WITHIN_DATE)
+
+
+def correctable_layout(spark: SparkSession, path: str, ids_per_folder: int = 10_000_000) -> Table:
+    """A sales table arranged for frequent corrections: one folder per run of ids.
+
+    A correction then rewrites about one file, where ``table_layout`` rewrites a whole day. Reads
+    stay selective, through Parquet's statistics alone.
+    """
+    run_of_ids = F.floor(F.col("id") / ids_per_folder)
+    return Table(spark, path, partition_by=run_of_ids, sort_by=["date", *_ORDER_WITHIN_DATE])
 
 
 def table_load(rows: DataFrame, table: Table) -> int:

@@ -2,13 +2,14 @@
 
 Spark's overwrite deletes before it commits, so a job stopped in between loses the table. Here
 each write goes to a new folder, and a small JSON file then names the folders that make up the
-table. Nothing is ever deleted. A table has one writer at a time.
+table. Nothing is ever deleted. A table has one writer at a time; if another publishes in the
+middle of a write, that write fails instead of undoing the other.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ _SORTED_OPTIONS = {"parquet.page.row.count.limit": 2000}
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    schema: dict
-    folders: dict[str, str]
-    batch_id: int | None
+    """A table's state; number 0 stands for the time before its first write."""
+
+    number: int = 0
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    batch_id: int = -1
 
 
 class Table:
@@ -55,15 +58,16 @@ class Table:
     ) -> None:
         self.spark, self.path, self._sort_by = spark, str(path), sort_by
         if isinstance(partition_by, str):
-            self._key, self._partition = partition_by, F.col(partition_by)
+            self._key, self.partition = partition_by, F.col(partition_by)
         else:
             self._key = "part"
-            self._partition = F.lit(0) if partition_by is None else partition_by
+            self.partition = F.lit(0) if partition_by is None else partition_by
         self._root = Location(spark, self.path)
         self._versions = self._root / "_versions"
+        self._newest_seen = 0
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._latest().number > 0
 
     def was_started(self) -> bool:
         """Whether the folder holds a write of this class, completed or not."""
@@ -71,8 +75,7 @@ class Table:
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a write has already recorded this streaming batch, or a later one."""
-        version = self._latest()
-        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
+        return self._latest().batch_id >= batch_id
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later writes do not affect it.
@@ -81,7 +84,7 @@ class Table:
             FileNotFoundError: if no write to the table has completed.
         """
         version = self._latest()
-        if version is None:
+        if version.number == 0:
             raise FileNotFoundError(f"no table at {self.path}")
         wanted = version.folders if partitions is None else set(map(str, partitions))
         paths = [f"{self.path}/{name}" for key, name in version.folders.items() if key in wanted]
@@ -92,13 +95,15 @@ class Table:
     def create_if_missing(self, schema: T.StructType) -> None:
         """Publish an empty table, so that readers find one before its first rows arrive."""
         if not self.exists():
-            self._publish(schema, {})
+            self._publish(_Version(1, schema.jsonValue()))
 
     def replace(
-        self, rows: DataFrame, *, expected_rows: int | None = None, batch_id: int | None = None
+        self, rows: DataFrame, *, expected_rows: int | None = None, batch_id: int = -1
     ) -> None:
         """Make ``rows`` the whole table, if the written files hold the expected number of rows."""
-        self._publish(rows.schema, self._write(self._ranged(rows), expected_rows), batch_id)
+        number = self._latest().number + 1
+        folders = self._write(self._ranged(rows), expected_rows)
+        self._publish(_Version(number, rows.schema.jsonValue(), folders, batch_id))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the content of the given partitions; the others are not written again."""
@@ -123,17 +128,17 @@ class Table:
         if not self.exists():
             self.replace(rows)
             return
-        changes = pin(rows, partitions=F.collect_set(self._partition))
+        changes = pin(rows, partitions=F.collect_set(self.partition))
         touched = changes.metrics["partitions"]
         self.delete_and_insert(changes.frame.select(*keys), changes.frame, touched)
 
     def size_in_bytes(self) -> int:
         """The size of the files that make up the table now."""
-        return sum((self._root / name).size_in_bytes() for name in self._folders().values())
+        return sum((self._root / name).size_in_bytes() for name in self._latest().folders.values())
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They can be retired once no job is running."""
-        root, live = self._root, set(self._folders().values())
+        root, live = self._root, set(self._latest().folders.values())
         written = [f"{write}/{name}" for write in root.names() for name in (root / write).names()]
         return [f"{self.path}/{name}" for name in written if name not in live]
 
@@ -142,23 +147,26 @@ class Table:
 
     def _ranged(self, rows: DataFrame) -> DataFrame:
         order = self._order(rows)
-        return split_into_ranges(rows, [self._partition, *order]) if order else rows
+        return split_into_ranges(rows, [self.partition, *order]) if order else rows
 
     def _swap(self, rows: DataFrame, partitions: Collection) -> None:
         replaced = set(map(str, partitions))
         if not replaced:
             return
+        base = self._latest()
+        if any(f"/{self._key}=" not in name for name in base.folders.values()):
+            raise ValueError(f"{self.path} was written with another partitioning")
         written = self._write(rows)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
-        kept = {key: name for key, name in self._folders().items() if key not in replaced}
-        self._publish(rows.schema, kept | written)
+        kept = {key: name for key, name in base.folders.items() if key not in replaced}
+        self._publish(_Version(base.number + 1, rows.schema.jsonValue(), kept | written))
 
     def _write(self, rows: DataFrame, expected_rows: int | None = None) -> dict[str, str]:
         """Write rows to a new folder, and return its sub-folder for each partition value."""
         write = f"{_WRITE}{uuid.uuid4().hex[:16]}"
         folder = f"{self.path}/{write}"
-        keyed = rows.withColumn(self._key, self._partition)
+        keyed = rows.withColumn(self._key, self.partition)
         writer = keyed.write
         if order := self._order(rows):
             writer = keyed.sortWithinPartitions(self._key, *order).write.options(**_SORTED_OPTIONS)
@@ -169,18 +177,18 @@ class Table:
                 raise OSError(f"{folder} holds {stored_rows:,} rows instead of {expected_rows:,}")
         return {name.partition("=")[2]: f"{write}/{name}" for name in (self._root / write).names()}
 
-    def _folders(self) -> dict[str, str]:
-        version = self._latest()
-        return version.folders if version else {}
-
-    def _publish(
-        self, schema: T.StructType, folders: dict[str, str], batch_id: int | None = None
-    ) -> None:
-        latest = self._latest()
-        number = latest.number + 1 if latest else 1
-        content = json.dumps(asdict(_Version(number, schema.jsonValue(), folders, batch_id)))
-        (self._versions / f"{number}.json").publish([content], replace=False)
-
-    def _latest(self) -> _Version | None:
-        names = self._versions.names()
-        return _Version(**json.loads((self._versions / names[-1]).read_text())) if names else None
+    def _publish(self, version: _Version) -> None:
+        self._file(version.number).publish([json.dumps(asdict(version))], replace=False)
+
+    def _latest(self) -> _Version:
+        """A long-running stream gathers many versions, so they are listed only once."""
+        if not self._newest_seen and (names := self._versions.names()):
+            self._newest_seen = int(names[-1].removesuffix(".json"))
+        while self._file(self._newest_seen + 1).exists():
+            self._newest_seen += 1
+        if not self._newest_seen:
+            return _Version()
+        return _Version(**json.loads(self._file(self._newest_seen).read_text()))
+
+    def _file(self, number: int) -> Location:
+        return self._versions / f"{number}.json"

@@ -9,7 +9,7 @@ from dipscope.jobs.exporting import build_sales_csv
 from dipscope.plans.inputs import read
 from dipscope.schema import CORRECTION_SCHEMA
 from dipscope.sources.delivery import read_delivery
-from dipscope.sources.sales_table import table_layout
+from dipscope.sources.sales_table import correctable_layout, table_layout
 from dipscope.sources.table import Table
 from tests.support import HEADER, csv_line, day, frame, sale, sales_frame, tuples
 
@@ -87,6 +87,19 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, table,
     assert untouched < set(table.read().inputFiles())
 
 
+def test_a_correction_rewrites_only_its_run_of_ids(spark, tmp_path):
+    table = correctable_layout(spark, tmp_path / "sales", ids_per_folder=10)
+    table.replace(sales_frame(spark, [sale()] * 29))
+    untouched = set(table.read([0, 2]).inputFiles())
+    ledger = corrections.correction_ledger(spark, tmp_path / "ledger")
+    changes = frame(spark, [correction(1, 15, 9, date=day(9))], CORRECTION_SCHEMA)
+    assert tuples(corrections.merge_corrections(changes, table, ledger)) == [(15, "updated")]
+    assert untouched < set(table.read().inputFiles())
+    assert dict(tuples(table.read().groupBy("date").count())) == {day(0): 28, day(9): 1}
+    with pytest.raises(ValueError, match="another partitioning"):
+        corrections.merge_corrections(changes, table_layout(spark, table.path), ledger)
+
+
 def test_a_repeated_refresh_applies_no_correction_twice(spark, tmp_path):
     sales, summary = sales_frame(spark, [sale(revenue=5)] * 2), Table(spark, tmp_path)
     changes = [correction(1, 1, 9, week="Week_2", revenue=7), correction(2, 1, 10)]

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dipscope.operators.preparation import MissingValuesError
@@ -118,6 +119,21 @@ def test_an_unfinished_first_write_is_no_table(spark, tmp_path):
         table_scan(spark, tmp_path)
 
 
+def test_a_write_that_was_overtaken_fails(spark, tmp_path, monkeypatch):
+    slow, quick = Table(spark, tmp_path), Table(spark, tmp_path)
+    write = DataFrameWriter.parquet
+
+    def overtaken(writer, folder):
+        monkeypatch.undo()
+        quick.replace(spark.range(2))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.replace(spark.range(9))
+    assert slow.read().count() == 2
+
+
 def test_upserts_rewrite_only_their_partitions(spark, tmp_path):
     def rows(*values):
         return literal_frame(spark, values, "block int, key string, value int")
