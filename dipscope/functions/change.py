@@ -26,7 +26,7 @@ def change_ratio(baseline: Column, current: Column) -> Column:
     return F.try_divide(difference, (baseline * _HUNDRED).cast("double")) + 0.0
 
 
-def breaches(percent: Column, threshold: float = ALERT_THRESHOLD_PCT) -> Column:
+def breaches(percent: Column, threshold: float | Column = ALERT_THRESHOLD_PCT) -> Column:
     """Whether a change in percent is strictly below the threshold; false for a null change."""
     return F.coalesce(percent < threshold, F.lit(False))
 

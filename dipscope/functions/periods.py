@@ -18,11 +18,16 @@ def period_number(
     return F.floor(F.datediff(day, F.lit(start)) / days) + 1
 
 
+def numbered_week(number: Column | str) -> Column:
+    """The label for a period's number."""
+    return F.concat(F.lit("Week_"), number)
+
+
 def week_label(
     day: Column | str, start: date = CALENDAR_START, days: int = DAYS_PER_WEEK
 ) -> Column:
     """The label of a date's period, such as ``Week_2``."""
-    return F.concat(F.lit("Week_"), period_number(day, start, days).cast("string"))
+    return numbered_week(period_number(day, start, days))
 
 
 def iso_weekday(day: Column | str) -> Column:

@@ -17,6 +17,7 @@ from dipscope.sources.table import Table
 
 SUMMARY_KEYS = ("week", *SEGMENT)
 
+_PRECEDENCE = ("corrected_at", "correction_id")
 _LEDGER_IDS_PER_PARTITION = 1_000_000_000
 
 # Each current figure of the weekly summary, and the column that keeps it as first published.
@@ -34,8 +35,7 @@ def unusable_corrections(corrections: DataFrame) -> DataFrame:
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The one correction that counts for each id. Each task sends on only its own best."""
-    precedence = ["corrected_at", "correction_id"]
-    latest = F.max(F.struct(*precedence, "is_deleted", *SALES_COLUMNS)).alias("latest")
+    latest = F.max(F.struct(*_PRECEDENCE, "is_deleted", *SALES_COLUMNS)).alias("latest")
     winners = corrections.where(_usable()).groupBy("id").agg(latest).select("id", "latest.*")
     return winners.select(*CORRECTION_SCHEMA.names)
 
@@ -50,24 +50,21 @@ def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> Da
     """Merge corrections into the sales table, rewriting only the partitions that they touch.
 
     New corrections compete with those in the ledger, so an older one that arrives in a later
-    merge neither overwrites a row nor revives a deleted one. Both writes set absolute values,
-    so a stopped merge is simply run again.
+    merge neither overwrites a row nor revives a deleted one, and a repeated one writes nothing.
+    The ledger is written last, so a stopped merge is simply run again.
 
     Returns each corrected ``id`` with its ``outcome``: ``inserted``, ``updated`` or ``deleted``.
     """
-    if ledger.exists():
-        corrections = corrections.unionByName(_with_ids(ledger.read(), corrections))
     stays = ~F.col("is_deleted")
     winners = pin(
-        winning_corrections(corrections), entered=F.collect_set(F.when(stays, table.partition))
+        _new_winners(corrections, ledger), entered=F.collect_set(F.when(stays, table.partition))
     )
-    ledger.upsert(winners.frame, ["id"])
-
     stored = table.read().select("id", table.partition.alias("partition"))
     found = pin(_with_ids(stored, winners.frame), left=F.collect_set("partition"))
     touched = {*found.metrics["left"], *winners.metrics["entered"]}
     replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
     table.delete_and_insert(winners.frame.select("id"), replacements, touched)
+    ledger.upsert(winners.frame, ["id"])
 
     was_stored = found.frame.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(~stays, "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -122,6 +119,17 @@ def restatements(summary: Table) -> DataFrame:
     )
 
 
+def _new_winners(corrections: DataFrame, ledger: Table) -> DataFrame:
+    """The corrections that beat both each other and whatever the ledger holds for their id."""
+    winners = winning_corrections(corrections)
+    if not ledger.exists():
+        return winners
+    precedence, recorded = F.struct(*_PRECEDENCE), F.col("recorded")
+    earlier = _with_ids(ledger.read(), corrections).select("id", precedence.alias("recorded"))
+    contest = lookup(winners, earlier, ["id"], "left")
+    return contest.where(recorded.isNull() | (precedence > recorded)).drop("recorded")
+
+
 def _with_ids(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The stored rows that corrections name. Ids rise over time, so their span skips old files."""
     ids = pin(corrections.select("id").distinct(), low=F.min("id"), high=F.max("id"))

@@ -77,9 +77,10 @@ def load_with_quarantine(checked: DataFrame, table: Table, quarantine: Table) ->
 def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> DataFrame:
     """Replace the stored rows of each store and date that the delivery's good lines cover.
 
-    Only dates with a real difference are written again, so repeating a reload changes nothing.
-    New rows get ids above all stored ones. Returns the delivered store days with their
-    ``rows_before``.
+    The table must have a folder per date. Only dates with a real difference are written again,
+    so repeating a reload changes nothing. New rows get ids above all stored ones.
+
+    Returns the delivered store days with their ``rows_before``.
     """
     parsed = parse_once(checked)
     quarantine.replace(rejected_lines(parsed))

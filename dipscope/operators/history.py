@@ -33,6 +33,15 @@ _PREVIOUS_AND_CURRENT = Periods("weeks_back", baseline=1, current=0)
 _TREND_NAMES = {"w1_revenue": "previous_revenue", "w2_revenue": "revenue"}
 
 
+def weekly_changes(
+    sales: DataFrame, keys: Sequence[str] = SEGMENT, start: date = CALENDAR_START
+) -> DataFrame:
+    """The compared revenue per key and ``week_no``, for every week after the table's first."""
+    weekly, first_week, last_week = _weekly_revenue(sales, keys, start)
+    pairs = _in_both_comparisons(weekly).where(F.col("week_no").between(first_week + 1, last_week))
+    return compare(pairs, [*keys, "week_no"], periods=_PREVIOUS_AND_CURRENT)
+
+
 def weekly_trend(
     sales: DataFrame,
     keys: Sequence[str] = SEGMENT,
@@ -40,9 +49,7 @@ def weekly_trend(
     threshold: float = ALERT_THRESHOLD_PCT,
 ) -> DataFrame:
     """Every week against the one before it: change, alert flag and rank within the week."""
-    weekly, first_week, last_week = _weekly_revenue(sales, keys, start)
-    pairs = _in_both_comparisons(weekly).where(F.col("week_no").between(first_week + 1, last_week))
-    changes = compare(pairs, [*keys, "week_no"], periods=_PREVIOUS_AND_CURRENT)
+    changes = weekly_changes(sales, keys, start)
     ranked = drop_rank(flag_anomalies(changes, threshold), within=["week_no"])
     return ranked.withColumnsRenamed(_TREND_NAMES)
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipscope.operators import cleaning, quality, reconciliation
+from dipscope.operators import cleaning, false_alarms, quality, reconciliation
 from dipscope.operators.comparison import compare
 from dipscope.plans.inputs import (
     WATCHED_SEGMENT,
@@ -116,6 +116,23 @@ def conform_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(conformed.select("id", "week", *store, *product, "revenue"))
 
 
+def cleaned_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments' alerts survive cleaning the data, and which drops the dirt had hidden."""
+    stores, products = (read(spark, data_dir, name) for name in ("stores", "products"))
+    return presented(false_alarms.cleaned_wow_change(read_sales(spark, data_dir), stores, products))
+
+
+def reporting_gap_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's change without the shifts that were reported in only one of the weeks."""
+    return presented(false_alarms.reporting_gap_change(read_sales(spark, data_dir)))
+
+
+def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload, precision and recall of ten alert thresholds, against managers' findings."""
+    reviews = read(spark, data_dir, "drop_reviews")
+    return false_alarms.alert_threshold_backtest(read_sales(spark, data_dir), reviews)
+
+
 def _by_table(results: dict[str, DataFrame]) -> DataFrame:
     named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()]
     return reduce(DataFrame.union, named)

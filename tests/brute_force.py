@@ -154,7 +154,7 @@ def drop_significance(sales):
             yield *test, round(probability, 6), probability < 0.05 / tested
 
 
-def conform_keys(sales, stores, products):
+def conformed(sales, stores, products):
     def fold(name):
         return re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFKC", name).lower()).strip(" ")
 
@@ -177,4 +177,32 @@ def conform_keys(sales, stores, products):
     store = resolver(stores, "store_id", "region")
     product = resolver(products, "product_name", "category")
     for row in sales:
-        yield row["id"], row["week"], *store(row), *product(row), float(row["revenue"])
+        yield row, store(row), product(row)
+
+
+def conform_keys(sales, stores, products):
+    for row, store, product in conformed(sales, stores, products):
+        yield row["id"], row["week"], *store, *product, float(row["revenue"])
+
+
+def cleaned_wow_change(sales, stores, products):
+    def change(rows):
+        w1, w2 = both_weeks(rows)
+        if w1 == 0:
+            return None
+        points = (w2 - w1) / w1 * 10_000
+        return int(points + Fraction(1 if points > 0 else -1, 2)) / 100
+
+    distinct = {}
+    for row, (region, store, _), (category, product, _) in conformed(sales, stores, products):
+        names = {"region": region, "store_id": store, "category": category, "product_name": product}
+        mended = row | names | {"id": 0, "week": f"Week_{(row['date'] - day(0)).days // 7 + 1}"}
+        distinct[tuple(mended.values())] = mended
+    clean, booked = (
+        grouped(compared(rows), "region", "category") for rows in (distinct.values(), sales)
+    )
+    for segment in {*clean, *booked}:
+        changes = change(clean[segment]), change(booked[segment])
+        real, alerted = (value is not None and value < -20 for value in changes)
+        status = [["steady", "artefact"], ["hidden", "confirmed"]][real][alerted]
+        yield *segment, *map(float, both_weeks(clean[segment])), *changes, status

@@ -20,6 +20,7 @@ EXACT = (
 OTHERS = (
     "raked_expected_revenue",
     "conform_keys",
+    "cleaned_wow_change",
     "approx_active_assortment",
     "approx_change_quantiles",
     "sampled_wow_change",
@@ -62,9 +63,10 @@ def test_equals_brute_force(results, sales, name):
     assert_same_rows(results[name].result(), expected)
 
 
-def test_conform_keys(results, sales, data_dir):
-    listed = [read_rows(data_dir, name) for name in ("stores", "products")]
-    assert_same_rows(results["conform_keys"].result(), brute_force.conform_keys(sales, *listed))
+@pytest.mark.parametrize("name", ["conform_keys", "cleaned_wow_change"])
+def test_cleaning_equals_brute_force(results, sales, data_dir, name):
+    listed = [read_rows(data_dir, table) for table in ("stores", "products")]
+    assert_same_rows(results[name].result(), getattr(brute_force, name)(sales, *listed))
 
 
 def test_raking_meets_both_margins_with_one_factor_each(results, sales):

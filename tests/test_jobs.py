@@ -68,7 +68,8 @@ def test_a_reload_writes_only_delivered_dates_and_only_once(spark, tmp_path, tab
     assert tuples(quarantine.read(), "line_no", "reason") == [(4, "bad_number")]
 
 
-def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, table, monkeypatch):
+@pytest.mark.parametrize("stopped_in", ["delete_and_insert", "upsert"])
+def test_a_stopped_merge_is_finished_by_a_rerun(spark, tmp_path, table, monkeypatch, stopped_in):
     ledger = corrections.correction_ledger(spark, tmp_path / "ledger")
     changes = [correction(1, 1, 9, date=day(9)), correction(2, 2, 9), correction(3, 8, 9, cost=2)]
     changes = frame(spark, changes, CORRECTION_SCHEMA)
@@ -78,13 +79,14 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, table,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "delete_and_insert", stop)
+        patch.setattr(Table, stopped_in, stop)
         corrections.merge_corrections(changes, table, ledger)
     assert table.read().count() == 3
-    for _ in range(2):
-        corrections.merge_corrections(changes, table, ledger)
-        assert sorted(tuples(table.read(), "id", "date")) == [(1, day(9)), (3, day(2)), (8, day(0))]
-    assert untouched < set(table.read().inputFiles())
+    corrections.merge_corrections(changes, table, ledger)
+    assert sorted(tuples(table.read(), "id", "date")) == [(1, day(9)), (3, day(2)), (8, day(0))]
+    files = set(table.read().inputFiles())
+    assert corrections.merge_corrections(changes, table, ledger).isEmpty()
+    assert untouched < files == set(table.read().inputFiles())
 
 
 def test_a_correction_rewrites_only_its_run_of_ids(spark, tmp_path):
@@ -96,8 +98,9 @@ def test_a_correction_rewrites_only_its_run_of_ids(spark, tmp_path):
     assert tuples(corrections.merge_corrections(changes, table, ledger)) == [(15, "updated")]
     assert untouched < set(table.read().inputFiles())
     assert dict(tuples(table.read().groupBy("date").count())) == {day(0): 28, day(9): 1}
+    deletion = frame(spark, [correction(2, 15, 10)], CORRECTION_SCHEMA)
     with pytest.raises(ValueError, match="another partitioning"):
-        corrections.merge_corrections(changes, table_layout(spark, table.path), ledger)
+        corrections.merge_corrections(deletion, table_layout(spark, table.path), ledger)
 
 
 def test_a_repeated_refresh_applies_no_correction_twice(spark, tmp_path):
