@@ -1,5 +1,6 @@
 """Calendar arithmetic on dates. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -11,11 +12,21 @@ DAYS_PER_WEEK = 7
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
+def date_literal(day: date) -> Column:
+    """A date constant. ``lit`` fails on years below 1000, which a typing slip can put in data."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def on_dates(days: Iterable[date]) -> Column:
+    """True for rows whose ``date`` is one of the given ones; the test reaches the file scan."""
+    return F.col("date").isin([date_literal(day) for day in days])
+
+
 def period_number(
     day: Column | str, start: date = CALENDAR_START, days: int = DAYS_PER_WEEK
 ) -> Column:
     """The span of ``days`` days that holds a date: 1 from ``start`` on, 0 and below before it."""
-    return F.floor(F.datediff(day, F.lit(start)) / days) + 1
+    return F.floor(F.datediff(day, date_literal(start)) / days) + 1
 
 
 def numbered_week(number: Column | str) -> Column:

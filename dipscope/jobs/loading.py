@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dipscope.functions.periods import on_dates
 from dipscope.operators.preparation import assign_row_id
 from dipscope.operators.reconciliation import STORE_DAY
 from dipscope.scale.joins import lookup
@@ -87,7 +88,7 @@ def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> Da
     delivered = loaded_rows(parsed)
     offered = pin(_fingerprints(delivered), dates=F.collect_set("date"))
     stored = table.read()
-    held = _fingerprints(stored.where(F.col("date").isin(offered.metrics["dates"])))
+    held = _fingerprints(stored.where(on_dates(offered.metrics["dates"])))
     differs = ~F.col("fingerprint").eqNullSafe(F.col("held"))
     store_days = pin(
         offered.frame.join(held.withColumnRenamed("fingerprint", "held"), list(STORE_DAY), "left"),

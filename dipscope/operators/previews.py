@@ -19,6 +19,9 @@ PAIR = ("store_id", "product_name")
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# Spark sorts a task's rows once it holds sketches for 128 groups. This many take at most 64 MB.
+SKETCH_DEFAULTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 
 def assortment_sketches(sales: DataFrame) -> DataFrame:
     """Per date, week label and segment: mergeable sketches of the stores and pairs that sold."""

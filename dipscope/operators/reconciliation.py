@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.functions.money import money_sum
+from dipscope.functions.periods import on_dates
 from dipscope.scale.pinning import pin
 
 STORE_DAY = ("store_id", "date")
@@ -29,7 +30,7 @@ def reconcile_store_days(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     Only the delivered dates of the stored table are read.
     """
     csv = pin(_store_day_totals(delivered, "csv"), dates=F.collect_set("date"))
-    table = _store_day_totals(stored.where(F.col("date").isin(csv.metrics["dates"])), "table")
+    table = _store_day_totals(stored.where(on_dates(csv.metrics["dates"])), "table")
     status = (
         F.when(F.col("table_rows") == 0, "only_csv")
         .when(F.col("csv_rows") == 0, "only_table")

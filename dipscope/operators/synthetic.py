@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipscope.functions.draws import standard_normal, uniform
+from dipscope.functions.periods import date_literal
 from dipscope.operators.preparation import Shock, derive_measures, label_periods
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_row_number
@@ -37,7 +38,7 @@ class Scenario:
 
 def calendar_dimension(spark: SparkSession, start: date, days: int) -> DataFrame:
     """``days`` consecutive dates from ``start``, with week labels counted from there."""
-    dates = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")))
+    dates = spark.range(days).select(F.date_add(date_literal(start), F.col("id").cast("int")))
     return label_periods(dates.toDF("date"), start)
 
 

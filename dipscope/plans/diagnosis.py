@@ -6,7 +6,7 @@ from dipscope.operators import attribution, drilldown, inference, previews, raki
 from dipscope.operators.drilldown import member_changes
 from dipscope.plans.inputs import new_table, presented, read_sales
 from dipscope.schema import SEGMENT
-from dipscope.session import run_folder
+from dipscope.session import default_settings, run_folder
 from dipscope.sources.table import Table
 
 _PANEL_SHARE = 0.1
@@ -97,7 +97,8 @@ def bootstrap_change_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them how many stores and pairs sell each week."""
     sketches = new_table(spark, "sketches")
-    sketches.replace(previews.assortment_sketches(read_sales(spark, data_dir)))
+    with default_settings(spark, previews.SKETCH_DEFAULTS):
+        sketches.replace(previews.assortment_sketches(read_sales(spark, data_dir)))
     return previews.active_assortment(sketches.read())
 
 

@@ -57,14 +57,16 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Join
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that hold more than one piece of the rows, and into how many ways.
+    """Hashes of the keys that are too heavy for one task, and into how many ways to cut each.
 
-    There are fewer such keys than pieces, which bounds their broadcast.
+    The heavy keys' rows are cut into a fixed number of pieces, and only keys larger than a piece
+    are listed, which bounds their broadcast.
     """
     spark = rows.sparkSession
-    counts = pin(rows.groupBy(F.xxhash64(*on).alias("_hash")).count(), total=F.sum("count"))
+    per_key = rows.groupBy(F.xxhash64(*on).alias("_hash")).count()
+    heavy = pin(per_key.where(F.col("count") > task_rows(spark)), total=F.sum("count"))
     pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
-    piece_rows = max((counts.metrics["total"] or 0) / pieces, task_rows(spark), 1)
-    return counts.frame.where(F.col("count") > piece_rows).select(
+    piece_rows = max((heavy.metrics["total"] or 0) / pieces, task_rows(spark), 1)
+    return heavy.frame.where(F.col("count") > piece_rows).select(
         "_hash", F.ceil(F.col("count") / piece_rows).cast("int").alias("_ways")
     )

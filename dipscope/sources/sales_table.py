@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from dipscope.operators.preparation import enforce_not_null
 from dipscope.schema import SEGMENT
 from dipscope.sources.files import Location
-from dipscope.sources.literals import literal_frame
 from dipscope.sources.table import Table
 
 _log = logging.getLogger(__name__)
@@ -70,19 +69,18 @@ def table_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_audit(table: Table) -> Audit:
-    """Count a stored table's rows, nulls and bytes, and list its columns."""
+    """Count a stored table's rows and bytes. Its values are read only if ``columns`` is used."""
     stored = table.read()
-    rows, *filled = stored.agg(F.count("*"), *map(F.count, stored.columns)).first()
-    columns = literal_frame(
-        table.spark,
-        [
-            (position, name, kind, rows - count)
-            for position, ((name, kind), count) in enumerate(zip(stored.dtypes, filled))
-        ],
-        "position bigint, column_name string, column_type string, null_count bigint",
-    )
-    audit = Audit(rows, table.size_in_bytes(), columns)
-    _log.info(
-        "%s holds %d rows in %d bytes: %s", table.path, rows, audit.size_bytes, stored.dtypes
-    )
-    return audit
+    described = [
+        F.struct(
+            F.lit(position).cast("bigint").alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+        )
+        for position, (name, kind) in enumerate(stored.dtypes)
+    ]
+    columns = stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    rows, size = stored.count(), table.size_in_bytes()
+    _log.info("%s holds %d rows in %d bytes: %s", table.path, rows, size, stored.dtypes)
+    return Audit(rows, size, columns)

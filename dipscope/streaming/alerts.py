@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.change import breaches, percent_change
 from dipscope.functions.money import money_sum
-from dipscope.functions.periods import DAYS_PER_WEEK
+from dipscope.functions.periods import DAYS_PER_WEEK, on_dates
 from dipscope.functions.predicates import complete
 from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import ALERT_THRESHOLD_PCT, SEGMENT
@@ -80,7 +80,7 @@ def _drops(daily: DataFrame, dates: list[date], threshold: float) -> DataFrame:
     return (
         daily.withColumn("ahead", F.explode(F.lit([0, DAYS_PER_WEEK])))
         .withColumn("date", F.date_add("date", ahead))
-        .where(F.col("date").isin(dates))
+        .where(on_dates(dates))
         .groupBy(*SEGMENT, "date")
         .agg(
             money_sum(F.when(ahead > 0, revenue)).alias("baseline_revenue"),

@@ -6,7 +6,7 @@ Amounts come from a few round values, so that ties and exact thresholds are comm
 import csv
 import io
 import random
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -158,7 +158,11 @@ def _sales(rng):
     repeated = sale(
         region="NA", store_id="NA_S01", category="Pantry", product_name="PLUM", revenue="0.01"
     )
-    return rows + rows[:40] + [repeated] * 1200
+    outlandish = [
+        sale(date=date(26, 2, 23)),
+        sale(week="Week_2", units_sold=10**12, unit_price="99999999.99", revenue="987654321098.76"),
+    ]
+    return rows + rows[:40] + [repeated] * 1200 + outlandish
 
 
 def _with_nulls(rng, row):
@@ -210,6 +214,7 @@ def _csv_lines(rng, rows):
     files |= {
         "again.csv": files["b.csv"],
         "edges.csv": [HEADER, csv_line(date="2024-02-29", units_sold="-007", revenue="99999999.9")],
+        "far.csv": [HEADER, csv_line(date="0026-02-23"), csv_line(date="9999-12-31")],
         "faulty.csv": [HEADER, csv_line(), *FAULTY_LINES],
         "only header.csv": [HEADER],
         "only empty lines.csv": ["", ""],
