@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.periods import on_dates
 from dipscope.operators.preparation import assign_row_id
-from dipscope.operators.reconciliation import STORE_DAY
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_running_total
 from dipscope.scale.pinning import checkpoint, pin
-from dipscope.schema import SALES_COLUMNS
+from dipscope.schema import SALES_COLUMNS, STORE_DAY
 from dipscope.sources.delivery import LOADED, loaded_rows, parse_once, rejected_lines
 from dipscope.sources.sales_table import Audit, load_audit
 from dipscope.sources.table import Table

@@ -59,12 +59,17 @@ def describe_cases(cases: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def fit_cause_model(described: DataFrame, seed: int = 42) -> PipelineModel | None:
-    """A random forest over described cases with a known ``cause``; None if there are none."""
-    examples = pin(described)
+    """A random forest over described cases with a known ``cause``; None if there are none.
+
+    Repeated findings for one case become a weight, so a much-checked case is no hot spot.
+    """
+    examples = pin(described.groupBy(*CASE, "cause", *_FEATURES).count())
     if examples.rows == 0:
         return None
     labels = StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc")
-    forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        numTrees=60, maxDepth=5, minInstancesPerNode=2, weightCol="count", seed=seed
+    )
     training = checkpoint(_with_vector(repeatable_layout(examples, *CASE, "cause")))
     return Pipeline(stages=[labels, forest]).fit(training)
 

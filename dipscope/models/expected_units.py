@@ -9,6 +9,7 @@ grow with the chain, so they are kept in tables and joined, never held in memory
 import math
 from dataclasses import dataclass, fields
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,10 @@ from dipscope.functions.money import sum_or_zero
 from dipscope.functions.periods import WEEKDAYS
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import checkpoint
-from dipscope.schema import SHIFTS
+from dipscope.schema import SHIFTS, STORE_PRODUCT
 from dipscope.session import side_by_side
 from dipscope.sources.table import Table
 
-_PAIR = ("store_id", "product_name")
-
 # Effects are shrunk towards 0 as if this many rows without any effect had been seen as well.
 _PRIOR_ROWS = 5
 # The same for the price response, as summed squared deviation of the log price.
@@ -41,13 +40,14 @@ class UnitsModel:
     overall: DataFrame
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> "UnitsModel":
+    def fit(cls, sales: DataFrame) -> Self:
+        """Learn from sales rows. Returns and unpriced rows count only towards the plain means."""
         sums = checkpoint(_pair_sums(sales))
         level = F.try_divide(F.sum("y"), F.sum("n"))
         mean_units = F.sum("units") / F.sum("rows")
         return cls(
             pairs=sums.where(F.col("n") > 0).select(
-                *_PAIR, _mean("y").alias("pair_level"), _mean("x").alias("pair_price")
+                *STORE_PRODUCT, _mean("y").alias("pair_level"), _mean("x").alias("pair_price")
             ),
             stores=sums.groupBy("store_id").agg(*map(_slot_effect, _slots())),
             products=sums.groupBy("product_name").agg(
@@ -59,10 +59,12 @@ class UnitsModel:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "UnitsModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open a saved model."""
         return cls(*[Table(spark, f"{folder}/{part.name}").read() for part in fields(cls)])
 
     def save(self, folder: str) -> None:
+        """Store each set of parameters as a table under ``folder``."""
         spark = self.pairs.sparkSession
         writes = [
             partial(Table(spark, f"{folder}/{part.name}").replace, getattr(self, part.name))
@@ -77,7 +79,7 @@ class UnitsModel:
         model that was fitted to no rows scores none.
         """
         overall = self.overall.first()
-        known = lookup(rows, self.pairs, _PAIR, "left")
+        known = lookup(rows, self.pairs, STORE_PRODUCT, "left")
         known = lookup(known, self.stores, ["store_id"], "left")
         known = lookup(known, self.products, ["product_name"], "left")
         markup = F.log("unit_price") - F.col("pair_price")
@@ -112,7 +114,7 @@ def _pair_sums(sales: DataFrame) -> DataFrame:
     logs = {"x": F.when(usable, F.log("unit_price")), "y": F.when(usable, F.log("units_sold"))}
     return (
         sales.withColumns(logs)
-        .groupBy(*_PAIR)
+        .groupBy(*STORE_PRODUCT)
         .agg(
             F.count("*").alias("rows"),
             F.sum("units_sold").alias("units"),

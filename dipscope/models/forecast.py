@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dipscope.functions.money import money_sum
 from dipscope.functions.periods import DAYS_PER_WEEK
 from dipscope.scale.pinning import checkpoint
+from dipscope.schema import STORE_DAY
 
 # A day's weight in the level halves every week.
 _HALF_LIFE_DAYS = 7
@@ -58,7 +59,7 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
 
 def with_outcomes(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Put ``actual_revenue`` and ``last_week_revenue`` beside each forecast; 0 without sales."""
-    keys = ["store_id", "date"]
+    keys = list(STORE_DAY)
     for name, days in (("actual_revenue", 0), ("last_week_revenue", DAYS_PER_WEEK)):
         shifted = daily.select("store_id", F.date_add("date", days), "revenue").toDF(*keys, name)
         forecasts = forecasts.join(shifted, keys, "left").fillna(0, name)

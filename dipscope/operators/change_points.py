@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.functions.money import cents, sum_or_zero
-from dipscope.operators.episodes import dates_present
+from dipscope.functions.periods import dates_present
 from dipscope.scale.pinning import checkpoint
 
 _PIECES = "array<struct<first: int, days: bigint, cents: bigint>>"

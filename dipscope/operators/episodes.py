@@ -1,4 +1,4 @@
-"""Drops as stretches of days: episodes of one segment, incidents of several, and stock-outs.
+"""Drops as stretches of days: episodes of one segment, and incidents that span several.
 
 Arrays and windows here hold at most one entry per date, however many sales a key has.
 """
@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.change import falls_short
 from dipscope.functions.money import money_sum
-from dipscope.functions.periods import DAYS_PER_WEEK
+from dipscope.functions.periods import DAYS_PER_WEEK, dates_present
 from dipscope.scale.components import connected_components
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_row_number
 from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import ALERT_THRESHOLD_PCT, CALENDAR_START, SEGMENT
 
-# The bits of a 64-bit integer without its sign.
-_DAYS_PER_MASK = 63
-
-
-def dates_present(rows: DataFrame) -> Column:
-    """The distinct values of a frame's ``date`` column as one sorted array."""
-    return rows.agg(F.sort_array(F.collect_set("date"))).scalar()
-
 
 def low_days(
     sales: DataFrame, start: date = CALENDAR_START, threshold: float = ALERT_THRESHOLD_PCT
@@ -95,67 +87,6 @@ def drop_incident_clusters(low: DataFrame) -> DataFrame:
     )
 
 
-def stockout_runs(sales: DataFrame, min_days: int = 7) -> DataFrame:
-    """Gaps of at least ``min_days`` trading days in which a store sold none of a product.
-
-    Days on which the store sold nothing at all neither count nor end a gap. A gap that is
-    still open has no ``next_sale_date``. Sales dates travel as bit masks, so a pair's two months
-    of sales are shuffled as one number.
-    """
-    day = F.unix_date("date")
-    sold = checkpoint(
-        sales.where(F.col("units_sold") > 0)
-        .withColumn("bit", F.pmod(day, F.lit(_DAYS_PER_MASK)))
-        .groupBy("store_id", "product_name", F.date_sub("date", "bit").alias("origin"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("days"))
-    )
-    trading = (
-        _dates_in_masks(sold.groupBy("store_id", "origin").agg(F.bit_or("days").alias("days")))
-        .groupBy("store_id")
-        .agg(F.collect_list("date").alias("trading_days"))
-    )
-    last, following = F.col("last_sale_date"), F.col("next_sale_date")
-    # A gap cannot hold more trading days than calendar days, which rules out most before the join.
-    gaps = _successive_sales(sold).where(
-        following.isNull() | (F.datediff(following, last) > min_days)
-    )
-    missed = F.filter(
-        "trading_days", lambda day: (day > last) & (following.isNull() | (day < following))
-    )
-    return (
-        lookup(gaps, trading, ["store_id"])
-        .select(*gaps.columns, F.size(missed).cast("bigint").alias("missed_days"))
-        .where(F.col("missed_days") >= min_days)
-    )
-
-
-def _dates_in_masks(masks: DataFrame) -> DataFrame:
-    """One row per set ``bit`` of ``days``, with the ``date`` that many days after ``origin``."""
-    return (
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
-        .where(F.getbit("days", "bit") == 1)
-        .withColumn("date", F.date_add("origin", "bit"))
-    )
-
-
-def _successive_sales(masks: DataFrame) -> DataFrame:
-    """Each pair's sales dates, each with the next: in the same mask, or else in the pair's next."""
-
-    def earliest(origin: Column, mask: Column) -> Column:
-        trailing_zeros = F.bit_count(mask.bitwiseAND(-mask) - 1)
-        return F.when(mask > 0, F.date_add(origin, trailing_zeros))
-
-    pair = Window.partitionBy("store_id", "product_name").orderBy("origin")
-    linked = masks.withColumn("beyond", F.lead(earliest(F.col("origin"), F.col("days"))).over(pair))
-    within = earliest(F.date_add("date", 1), F.expr("shiftright(days, bit + 1)"))
-    return _dates_in_masks(linked).select(
-        "store_id",
-        "product_name",
-        F.col("date").alias("last_sale_date"),
-        F.coalesce(within, "beyond").alias("next_sale_date"),
-    )
-
-
 def _touching_runs(days: DataFrame) -> DataFrame:
     """Edges that connect the same runs as all the links would, at four edges per low day.
 

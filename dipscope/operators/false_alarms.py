@@ -10,10 +10,10 @@ from dipscope.functions.periods import iso_weekday, numbered_week
 from dipscope.operators.attribution import like_for_like_change
 from dipscope.operators.cleaning import conform_keys, dedupe_sales
 from dipscope.operators.comparison import FIRST_TWO_WEEKS, Periods, compare
-from dipscope.operators.history import STORE_CATEGORY, weekly_changes
+from dipscope.operators.history import weekly_changes
 from dipscope.operators.preparation import label_periods
 from dipscope.scale.joins import lookup
-from dipscope.schema import ALERT_THRESHOLD_PCT, SEGMENT
+from dipscope.schema import ALERT_THRESHOLD_PCT, SEGMENT, STORE_CATEGORY
 
 
 def cleaned_wow_change(

@@ -25,9 +25,13 @@ from dipscope.operators.comparison import (
 from dipscope.operators.drilldown import by_member
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import checkpoint, pin
-from dipscope.schema import ALERT_THRESHOLD_PCT, CALENDAR_START, DRILL_LEVELS, SEGMENT
-
-STORE_CATEGORY = ("store_id", "category")
+from dipscope.schema import (
+    ALERT_THRESHOLD_PCT,
+    CALENDAR_START,
+    DRILL_LEVELS,
+    SEGMENT,
+    STORE_CATEGORY,
+)
 
 _PREVIOUS_AND_CURRENT = Periods("weeks_back", baseline=1, current=0)
 _TREND_NAMES = {"w1_revenue": "previous_revenue", "w2_revenue": "revenue"}

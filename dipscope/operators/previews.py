@@ -12,9 +12,7 @@ from dipscope.operators.comparison import (
     sides,
     summed_revenue,
 )
-from dipscope.schema import SEGMENT
-
-PAIR = ("store_id", "product_name")
+from dipscope.schema import SEGMENT, STORE_PRODUCT
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -31,7 +29,7 @@ def assortment_sketches(sales: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64("store_id"), _SKETCH_BITS).alias("stores"),
-            F.hll_sketch_agg(F.xxhash64(*PAIR), _SKETCH_BITS).alias("pairs"),
+            F.hll_sketch_agg(F.xxhash64(*STORE_PRODUCT), _SKETCH_BITS).alias("pairs"),
         )
     )
 
@@ -55,7 +53,7 @@ def active_assortment(sketches: DataFrame) -> DataFrame:
 
 def sample_panel(sales: DataFrame, share: float, seed: int = 42) -> DataFrame:
     """All rows of a random share of the store and product pairs, the same pairs in every week."""
-    return sales.where(uniform(PAIR, seed, "panel") < share)
+    return sales.where(uniform(STORE_PRODUCT, seed, "panel") < share)
 
 
 def panel_change(
@@ -63,7 +61,7 @@ def panel_change(
 ) -> DataFrame:
     """Estimate the revenue of ``segments`` in both periods from a panel of the given share."""
     sampled = (
-        period_totals(panel, [*SEGMENT, *PAIR], periods=periods)
+        period_totals(panel, [*SEGMENT, *STORE_PRODUCT], periods=periods)
         .groupBy(*SEGMENT)
         .agg(F.count("*").alias("sampled_pairs"), *summed_revenue())
     )

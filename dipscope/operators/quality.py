@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.change import change_ratio
 from dipscope.functions.money import cost_of, money_sum
-from dipscope.functions.periods import week_label
+from dipscope.functions.periods import dates_present, week_label
 from dipscope.functions.predicates import all_of, matches
 from dipscope.operators.comparison import sides
 from dipscope.operators.drilldown import Segment, by_member
-from dipscope.operators.episodes import dates_present
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import exact_quantiles
 from dipscope.scale.pinning import checkpoint

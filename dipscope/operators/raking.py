@@ -47,9 +47,43 @@ def raked_expected_revenue(
     return fitted.select(*cells.columns, expected, (current / expected).alias("actual_to_expected"))
 
 
+class _Extrapolation:
+    """Extrapolates a fixed-point iteration from its last few steps (Anderson, 1965).
+
+    Plain sweeps crawl when groups of stores share few categories. An extrapolation that makes
+    the fit worse is undone and the next one kept shorter, so the fit still converges.
+    """
+
+    _MEMORY = 10
+    _MAX_REACH = 2.0
+    _NOISE = 1e-9
+
+    def __init__(self) -> None:
+        self._history: list[tuple[np.ndarray, np.ndarray]] = []
+        self._loss = np.inf
+        self._reach = self._MAX_REACH
+
+    def propose(self, updated: np.ndarray, step: np.ndarray, loss: float) -> np.ndarray:
+        """The next point to try, given a plain ``step`` to ``updated`` from a point of ``loss``."""
+        if len(self._history) > 1 and loss > self._loss + self._NOISE * (1 + abs(self._loss)):
+            fallback = self._history[-1][0]
+            self._history, self._reach = [], self._reach / 4
+            return fallback
+        self._loss = loss
+        self._history = [*self._history[-self._MEMORY :], (updated, step)]
+        if len(self._history) == 1:
+            return updated
+        points, steps = (np.diff(series, axis=0).T for series in zip(*self._history))
+        jump = -points @ np.linalg.lstsq(steps, step, rcond=None)[0]
+        shortened = jump * self._reach / max(np.abs(jump).max(), self._reach)
+        self._reach = min(2 * self._reach, self._MAX_REACH)
+        return updated + shortened
+
+
 def _fit(cells: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
+    """Sweep until the categories add up. A small table of factors is extrapolated in between."""
     factors = pin(cells.select("category", F.lit(0.0).alias("log_factor")).distinct())
-    extrapolation = AndersonAcceleration()
+    extrapolation = _Extrapolation()
     for _ in range(max_sweeps):
         fitted = _scaled_to_stores(cells, factors)
         factors = pin(_scaled_to_categories(fitted), gap=F.max(F.abs("step")))
@@ -81,7 +115,7 @@ def _scaled_to_categories(fitted: DataFrame) -> DataFrame:
     )
 
 
-def _extrapolated(factors: Pinned, extrapolation: "AndersonAcceleration") -> Pinned:
+def _extrapolated(factors: Pinned, extrapolation: _Extrapolation) -> Pinned:
     names, *figures = zip(*sorted(factors.frame.collect()))
     updated, steps, deviances = map(np.array, figures)
     proposal = extrapolation.propose(updated, steps, deviances.sum())
@@ -89,36 +123,3 @@ def _extrapolated(factors: Pinned, extrapolation: "AndersonAcceleration") -> Pin
         factors.frame.sparkSession, zip(names, proposal), "category string, log_factor double"
     )
     return replace(factors, frame=frame)
-
-
-class AndersonAcceleration:
-    """Extrapolates a fixed-point iteration from its last few steps (Anderson, 1965).
-
-    Plain sweeps crawl when groups of stores share few categories. An extrapolation that makes
-    the fit worse is undone and the next one kept shorter, so the fit still converges.
-    """
-
-    _MEMORY = 10
-    _MAX_REACH = 2.0
-    _NOISE = 1e-9
-
-    def __init__(self) -> None:
-        self._history: list[tuple[np.ndarray, np.ndarray]] = []
-        self._loss = np.inf
-        self._reach = self._MAX_REACH
-
-    def propose(self, updated: np.ndarray, step: np.ndarray, loss: float) -> np.ndarray:
-        """The next point to try, given a plain ``step`` to ``updated`` from a point of ``loss``."""
-        if len(self._history) > 1 and loss > self._loss + self._NOISE * (1 + abs(self._loss)):
-            fallback = self._history[-1][0]
-            self._history, self._reach = [], self._reach / 4
-            return fallback
-        self._loss = loss
-        self._history = [*self._history[-self._MEMORY :], (updated, step)]
-        if len(self._history) == 1:
-            return updated
-        points, steps = (np.diff(series, axis=0).T for series in zip(*self._history))
-        jump = -points @ np.linalg.lstsq(steps, step, rcond=None)[0]
-        shortened = jump * self._reach / max(np.abs(jump).max(), self._reach)
-        self._reach = min(2 * self._reach, self._MAX_REACH)
-        return updated + shortened

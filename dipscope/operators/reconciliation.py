@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from dipscope.functions.money import money_sum
 from dipscope.functions.periods import on_dates
 from dipscope.scale.pinning import pin
-
-STORE_DAY = ("store_id", "date")
+from dipscope.schema import STORE_DAY
 
 
 def table_diff(prior: DataFrame, current: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ def read(spark: SparkSession, data_dir: str, name: str, *, as_found: bool = Fals
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales, which most queries start from."""
     return read(spark, data_dir, "sales_transactions")
 
 
@@ -66,6 +67,7 @@ def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as a stream."""
     return parquet_stream(spark, f"{data_dir}/{name}.parquet", _SCHEMAS[name])
 
 
@@ -82,10 +84,12 @@ def delivered_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def new_table(spark: SparkSession, name: str) -> Table:
+    """A place for one of a query's outputs, in the shared folder."""
     return Table(spark, run_folder(spark, name))
 
 
 def new_sales_table(spark: SparkSession) -> Table:
+    """A place for a sales table, in the shared folder."""
     return table_layout(spark, run_folder(spark, "sales"))
 
 

@@ -12,7 +12,6 @@ from dipscope.jobs import corrections, loading
 from dipscope.jobs.end_to_end import csv_to_report
 from dipscope.operators.comparison import compare, overall_kpi
 from dipscope.operators.preparation import MissingValuesError
-from dipscope.operators.reconciliation import STORE_DAY
 from dipscope.plans.inputs import (
     WATCHED_SEGMENT,
     delivered_files,
@@ -26,7 +25,7 @@ from dipscope.plans.inputs import (
 )
 from dipscope.scale.joins import lookup
 from dipscope.scale.pinning import checkpoint
-from dipscope.schema import SALES_COLUMNS
+from dipscope.schema import SALES_COLUMNS, STORE_DAY
 from dipscope.session import run_folder
 from dipscope.sources import csv_files, exports, sales_table
 from dipscope.sources.delivery import LOADED, loaded_rows, read_delivery

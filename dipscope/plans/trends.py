@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipscope.operators import change_points, episodes, history
+from dipscope.operators import change_points, episodes, history, stockouts
 from dipscope.plans.inputs import presented, read_sales
 from dipscope.schema import CALENDAR_START
 
@@ -50,7 +50,7 @@ def drop_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a store kept trading but sold none of a product that it used to sell."""
-    return episodes.stockout_runs(read_sales(spark, data_dir))
+    return stockouts.stockout_runs(read_sales(spark, data_dir))
 
 
 def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,13 @@ class Pinned:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor can hold a copy."""
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
         return self.size_bytes <= int(limit or _DEFAULT_BROADCAST_BYTES)
 
     @property
     def fits_one_task(self) -> bool:
+        """Whether a single task gets through the rows about as fast as many would."""
         return self.rows <= task_rows(self.frame.sparkSession)
 
 

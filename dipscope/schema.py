@@ -50,6 +50,10 @@ TILL_COUNT_SCHEMA = T.StructType([SALES_SCHEMA[name] for name in (*GRAIN, "units
 SEGMENT = ("region", "category")
 DRILL_LEVELS = {"store": "store_id", "product": "product_name"}
 
+STORE_DAY = ("store_id", "date")
+STORE_CATEGORY = ("store_id", "category")
+STORE_PRODUCT = ("store_id", "product_name")
+
 SHIFTS = ("Morning", "Afternoon", "Evening")
 
 # The Monday on which Week_1 begins.

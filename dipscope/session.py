@@ -35,6 +35,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

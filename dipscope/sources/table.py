@@ -67,6 +67,7 @@ class Table:
         self._newest_seen = 0
 
     def exists(self) -> bool:
+        """Whether any write has completed."""
         return self._latest().number > 0
 
     def was_started(self) -> bool:

@@ -45,6 +45,7 @@ class StreamJob:
         self._until_stopped = ExitStack()
 
     def path(self, name: str) -> str:
+        """Where the job keeps the output of that name."""
         return f"{self.folder}/{name}"
 
     def hold_defaults(self, defaults: Mapping[str, str]) -> None:
@@ -72,6 +73,7 @@ class StreamJob:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all queries; a new job on the same folder takes up from here."""
         for query in self.queries:
             query.stop()
         self._until_stopped.close()

@@ -6,6 +6,7 @@ from dipscope.models.elasticity import price_elasticity
 from dipscope.operators import attribution, cleaning, episodes, history, quality, search
 from dipscope.operators.change_points import binary_segmentation
 from dipscope.operators.drilldown import member_changes
+from dipscope.operators.stockouts import stockout_runs
 from tests.support import assert_same_rows, day, sale, sales_frame, tuples, two_weeks
 
 
@@ -76,7 +77,7 @@ def test_stockouts_count_trading_days_only(spark):
     rows += [sale(date=day(n), product_name="six missed") for n in (0, 14)]
     rows += [sale(date=day(n), product_name="seven missed") for n in (0, 16)]
     rows += [sale(date=day(4), product_name="gone"), sale(date=day(5), units_sold=-1)]
-    assert sorted(tuples(episodes.stockout_runs(sales_frame(spark, rows)).drop("store_id"))) == [
+    assert sorted(tuples(stockout_runs(sales_frame(spark, rows)).drop("store_id"))) == [
         ("gone", day(4), None, 7),
         ("seven missed", day(0), day(16), 7),
     ]
