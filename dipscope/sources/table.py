@@ -125,13 +125,16 @@ class Table:
             self.replace_partitions(kept.unionByName(rows), partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of those with equal keys. The keys must fix the partition."""
-        if not self.exists():
-            self.replace(rows)
-            return
+        """Insert ``rows`` in place of those with equal keys. The keys must fix the partition.
+
+        ``rows`` is evaluated exactly once, as the output of a stateful stream has to be.
+        """
         changes = pin(rows, partitions=F.collect_set(self.partition))
-        touched = changes.metrics["partitions"]
-        self.delete_and_insert(changes.frame.select(*keys), changes.frame, touched)
+        if self.exists():
+            touched = changes.metrics["partitions"]
+            self.delete_and_insert(changes.frame.select(*keys), changes.frame, touched)
+        else:
+            self.replace(changes.frame)
 
     def size_in_bytes(self) -> int:
         """The size of the files that make up the table now."""
