@@ -17,3 +17,8 @@ def folded(name: Column | str) -> Column:
         return names.str.normalize("NFKC").str.lower()
 
     return F.trim(F.regexp_replace(normalised(name), "[ \t\r\n]+", " "))
+
+
+def quoted(column_name: str) -> str:
+    """A column's name in the form that ``select`` takes literally, dots and backticks included."""
+    return "`" + column_name.replace("`", "``") + "`"

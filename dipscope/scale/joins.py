@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipscope.functions.names import quoted
 from dipscope.scale.pinning import Pinned, as_pinned, pin, task_rows
 from dipscope.session import shuffle_partitions
 
@@ -29,8 +30,22 @@ def lookup(
         joined = rows.join(F.broadcast(table.frame), list(on), how)
     else:
         joined = _salted_join(rows, table.frame, on, how)
+    return _own_columns_first(joined, rows)
+
+
+def join_one_to_one(
+    rows: DataFrame, table: DataFrame | Pinned, on: Sequence[str], how: JoinKind = "inner"
+) -> DataFrame:
+    """As ``lookup``, for ``rows`` that hold each key only once or twice and need no salting."""
+    table = as_pinned(table)
+    side = F.broadcast(table.frame) if table.fits_broadcast else table.frame
+    return _own_columns_first(rows.join(side, list(on), how), rows)
+
+
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     own = rows.columns
-    return joined.select(*own, *[name for name in joined.columns if name not in own])
+    names = [*own, *[name for name in joined.columns if name not in own]]
+    return joined.select(*map(quoted, names))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dipscope.functions.names import quoted
 from dipscope.session import shared_folder
 
 BROADCAST_BYTES_SETTING = "spark.dipscope.broadcastBytes"
@@ -19,6 +20,7 @@ TASK_ROWS_SETTING = "spark.dipscope.singleTaskRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_TASK_ROWS = 100_000
+_RUNAWAY_ESTIMATE = 10**60
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -50,9 +52,18 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and continue from its copy in the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame now and continue from its copy in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
+    digits grow exponentially until planning stalls, so an estimate that has run away is dropped.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    saved = frame.checkpoint()
+    if saved._jdf.queryExecution().analyzed().stats().sizeInBytes() < _RUNAWAY_ESTIMATE:
+        return saved
+    rows, schema = saved._jdf.rdd(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
@@ -77,7 +88,7 @@ def as_pinned(frame: DataFrame | Pinned) -> Pinned:
 def _row_bytes(schema: T.StructType) -> Column:
     """Roughly a row's size in memory. Nested values count by the length of their text form."""
     variable = [
-        F.col(field.name).cast("string")
+        F.col(quoted(field.name)).cast("string")
         for field in schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]

@@ -3,10 +3,13 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +28,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).parent
+_ARCHIVE_NAME = f"{_PACKAGE.name}-{uuid.uuid4().hex[:12]}.zip"
+_SHIPPING = threading.Lock()
+_SHIPPED_TO: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,9 +87,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, once per application.
+
+    A package that was itself imported from an archive has come with ``--py-files`` already.
+    """
+    context = spark.sparkContext
+    with _SHIPPING:
+        if context.applicationId in _SHIPPED_TO or not _PACKAGE.is_dir():
+            return
+        path = f"{_process_folder()}/{_ARCHIVE_NAME}"
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(path)
+        _SHIPPED_TO.add(context.applicationId)
+
+
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _process_folder()
+
+
+def _process_folder() -> str:
     folder = tempfile.mkdtemp(prefix="dipscope-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

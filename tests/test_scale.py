@@ -142,3 +142,11 @@ class ClusterWithoutFolder:
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(ClusterWithoutFolder())
+
+
+def test_size_estimates_do_not_run_away_in_a_loop_of_checkpoints(scaled_out):
+    rows = scaled_out.range(3)
+    for _ in range(8):
+        rows = pin(lookup(rows, rows, ["id"])).frame
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10**60
+    assert sorted(tuples(rows)) == [(0,), (1,), (2,)]
