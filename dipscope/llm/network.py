@@ -31,14 +31,19 @@ class Network:
         return _sigmoid(self.logits(inputs) / self.temperature)
 
 
-def fit_network(inputs: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Train on four fifths of each class and calibrate on the rest."""
+def fit_network(
+    inputs: np.ndarray, labels: np.ndarray, column_weights: np.ndarray | float = 1, seed: int = 0
+) -> Network:
+    """Train on four fifths of each class and calibrate on the rest.
+
+    Each input column is scaled to the standard deviation that ``column_weights`` gives it.
+    """
     held_back = np.zeros(len(labels), bool)
     for label in (0, 1):
         members = np.flatnonzero(labels == label)
         held_back[members[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
     seen = inputs[~held_back].astype(np.float64)
-    centre, spread = seen.mean(axis=0), seen.std(axis=0).clip(min=1e-3)
+    centre, spread = seen.mean(axis=0), seen.std(axis=0).clip(min=1e-3) / column_weights
     network = Network(centre, spread, _train((seen - centre) / spread, labels[~held_back], seed))
     if not held_back.any():
         return network

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dipscope.llm.batches import text_function
 from dipscope.llm.documents import WORD, distinct_documents, whole_text, with_fields
 from dipscope.llm.network import Network, fit_network
-from dipscope.llm.random_indexing import WordVectors, fit_word_vectors
+from dipscope.llm.random_indexing import COLUMN_WEIGHTS, WordVectors, fit_word_vectors
 from dipscope.scale.joins import join_one_to_one
 
 
@@ -56,7 +56,7 @@ def fit_quality_model(
     if not examples.num_rows:
         return QualityModel(vectors, None)
     inputs = np.stack(examples["pooled"].to_numpy())
-    return QualityModel(vectors, fit_network(inputs, examples["label"].to_numpy()))
+    return QualityModel(vectors, fit_network(inputs, examples["label"].to_numpy(), COLUMN_WEIGHTS))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -25,6 +25,9 @@ _SPELLING_ROWS = 1 << 15
 _SHAPE_TESTS = (pc.utf8_is_alpha, pc.utf8_is_upper, pc.utf8_is_title)
 _ROWS = _SPELLING_ROWS + (256 << len(_SHAPE_TESTS))
 
+# Factors for the standardised columns of ``pool`` that make a vector count as much as one figure.
+COLUMN_WEIGHTS = np.repeat([DIMENSIONS**-0.5, 1], [4 * DIMENSIONS, 6])
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -33,17 +36,21 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """A row per text. For each view: the mean over its words, the mean over its distinct words,
-        and the share of distinct ones. Repetition drives these apart.
+        """A row per text: four vectors, then six single figures.
+
+        Each view gives the mean over the words and the mean over the distinct words. The figures
+        are these vectors' lengths and each view's share of distinct words, which tell repetition.
         """
-        pooled = []
+        means, distinct_shares = [], []
         for view in _views(texts):
             bags, counts = view.counted()
             weights = np.stack([counts / view.sizes[bags.owners], 1 / bags.sizes[bags.owners]], 1)
             weights = Ragged(weights.astype(np.float32), bags.offsets)
-            means = [share.T @ self.table.take(rows, axis=0) for rows, share in zip(bags, weights)]
-            pooled += [np.reshape(means, (len(texts), -1)), bags.sizes / view.sizes.clip(min=1)]
-        return np.column_stack(pooled).astype(np.float32)
+            means.append([mix.T @ self.table.take(rows, 0) for rows, mix in zip(bags, weights)])
+            distinct_shares.append(bags.sizes / view.sizes.clip(min=1))
+        vectors = np.concatenate(means, axis=1)
+        columns = [vectors.reshape(len(texts), -1), np.linalg.norm(vectors, axis=2)]
+        return np.column_stack(columns + distinct_shares).astype(np.float32)
 
 
 def fit_word_vectors(docs: DataFrame) -> WordVectors:
