@@ -8,17 +8,23 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from dipscope.demo import PLANTED_DROP, demo_dimensions
-from dipscope.jobs.corrections import correction_ledger, merge_corrections, unusable_corrections
+from dipscope.jobs.corrections import (
+    compact_table,
+    correction_ledger,
+    merge_corrections,
+    unusable_corrections,
+)
 from dipscope.jobs.end_to_end import csv_to_report
 from dipscope.jobs.exporting import generate_sales_csv
-from dipscope.jobs.loading import LoadResult, load_whole_files, reload_store_days
+from dipscope.jobs.loading import LoadResult, load_whole_files, reload_store_days, restore_table
 from dipscope.jobs.reporting import write_drop_report
 from dipscope.operators.analysis import analyze
 from dipscope.operators.comparison import Periods
 from dipscope.operators.synthetic import Scenario
 from dipscope.plans.catalogue import named_queries
-from dipscope.schema import FEED_SCHEMA
-from dipscope.session import build_session
+from dipscope.schema import FEED_SCHEMA, SALES_COLUMNS
+from dipscope.session import OUTPUT_ROOT_SETTING, build_session, default_settings
+from dipscope.sources.csv_files import csv_sink
 from dipscope.sources.delivery import read_delivery
 from dipscope.sources.exports import result_export
 from dipscope.sources.sales_table import table_layout, table_scan
@@ -58,6 +64,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_refusals(load_whole_files(read_delivery(spark, options.csv), table))
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the sales table with a CSV export, whose fields may hold line breaks."""
+    restore_table(options.csv, table_layout(spark, options.table))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the sales table as CSV in id order, for ``restore`` or for other tools."""
+    csv_sink(table_scan(spark, options.table).orderBy("id").select(*SALES_COLUMNS), options.csv)
+
+
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the store days that a CSV delivery covers, and quarantine its faulty lines."""
     table, quarantine = table_layout(spark, options.table), Table(spark, options.quarantine)
@@ -73,10 +89,18 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the corrections into the sales table and its ledger, and print the folders left over."""
+    ledger = correction_ledger(spark, f"{options.folder}/ledger")
+    for table in (table_layout(spark, options.table), ledger):
+        compact_table(table)
+        print(*table.superseded_folders(), sep="\n")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the Parquet feed: store it, and keep totals, ranking, alerts and silences current."""
     feed = parquet_stream(spark, options.feed, FEED_SCHEMA)
-    job = StreamJob(spark, options.folder, options.every)
+    job = StreamJob(spark, options.folder, options.every, options.keep_versions)
     alerts.keep_drop_alerts(job, feed, table_scan(spark, options.table), options.alerts_from)
     alerts.keep_silences(job, feed)
     totals.keep_weekly_kpi(job, feed)
@@ -117,7 +141,8 @@ def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = named_queries()[options.name](spark, options.data_dir)
+    with default_settings(spark, {OUTPUT_ROOT_SETTING: options.output_root}):
+        result = named_queries()[options.name](spark, options.data_dir)
     if options.output:
         result_export(result, options.output, options.format)
     else:
@@ -158,8 +183,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("generate", _generate, ["csv"], scenario)
     add("load", _load, ["csv", "table"])
+    add("export", _export, ["table", "csv"])
+    add("restore", _restore, ["csv", "table"])
     add("reload", _reload, ["csv", "table", "quarantine"])
     add("correct", _correct, ["corrections", "table", "folder"])
+    add("compact", _compact, ["table", "folder"])
     add("analyze", _analyze, ["table"], weeks)
     add("report", _report, ["table", "report"], weeks)
     add("run", _run, ["csv", "table", "report"], weeks)
@@ -167,9 +195,15 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch, ["feed", "table", "folder"], weeks)
     watch.add_argument("alerts_from", type=date.fromisoformat, help="first date to check for drops")
     watch.add_argument("--every", help="interval such as '1 minute'; default: catch up and end")
+    watch.add_argument("--keep-versions", type=int, help="delete this run's older table versions")
     query = add("query", _query, [])
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")
     query.add_argument("--output", help="folder for the whole result; default: print its top")
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    query.add_argument(
+        "--output-root",
+        default="dipscope-output",
+        help="folder for the reports, exports and tables of the query; default: %(default)s",
+    )
     return parser

@@ -30,4 +30,4 @@ def strict_cast(text: Column, kind: T.DataType) -> Column:
     """Text as a value of a type; null unless it is written in the plain form and fits."""
     if isinstance(kind, T.StringType):
         return text
-    return F.when(text.rlike(_PLAIN_FORMS[type(kind)]), text.try_cast(kind))
+    return F.when(text.rlike(_PLAIN_FORMS.get(type(kind), "")), text.try_cast(kind))

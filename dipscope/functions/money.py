@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from dipscope.schema import COST_RATIO
 
-CENT = Decimal("0.01")
-
 
 def cents(amount: Column | str) -> Column:
-    """A two-decimal amount as a whole number of cents."""
-    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+    """A two-decimal amount as a whole number of cents, of any size."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("decimal(30,0)")
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The exact decimal sum of two-decimal amounts; 0 when there is nothing to add.
+    """The exact sum of two-decimal amounts; 0 when there is nothing to add.
 
-    Amounts are added as 64-bit cents, which Spark aggregates about twice as fast as wide
-    decimals. Totals may reach 9.2e16 currency units.
+    Sums of sums keep the type of the first, so that stored totals can be added to again.
     """
-    return sum_or_zero(cents(amount)) * CENT
+    return sum_or_zero(amount).cast("decimal(28,2)")
 
 
 def sum_or_zero(value: Column | str) -> Column:

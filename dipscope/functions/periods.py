@@ -1,6 +1,5 @@
 """Calendar arithmetic on dates. None of it depends on the session's time zone."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +16,6 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
-def on_dates(days: Iterable[date]) -> Column:
-    """True for rows whose ``date`` is one of the given ones; the test reaches the file scan."""
-    return F.col("date").isin([date_literal(day) for day in days])
-
-
 def dates_present(rows: DataFrame) -> Column:
     """The distinct values of a frame's ``date`` column as one sorted array."""
     return rows.agg(F.sort_array(F.collect_set("date"))).scalar()

@@ -4,21 +4,29 @@ Per ``id``, the usable correction with the latest ``corrected_at`` wins, ties to
 ``correction_id``. A correction is usable if it deletes, or if it carries all sales values.
 """
 
+import logging
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipscope.functions.change import breaches, percent_change
 from dipscope.functions.money import money_sum, sum_or_zero
+from dipscope.functions.periods import period_number
 from dipscope.functions.predicates import complete, null_columns
 from dipscope.operators.comparison import overall_kpi
-from dipscope.scale.joins import lookup
+from dipscope.scale.joins import join_one_to_one
 from dipscope.scale.pinning import checkpoint, pin
-from dipscope.schema import CORRECTION_SCHEMA, SALES_COLUMNS, SEGMENT
+from dipscope.schema import ALERT_THRESHOLD_PCT, CORRECTION_SCHEMA, SALES_COLUMNS, SEGMENT
+from dipscope.sources.files import Location
 from dipscope.sources.table import Table
 
+_log = logging.getLogger(__name__)
+
 SUMMARY_KEYS = ("week", *SEGMENT)
 
 _PRECEDENCE = ("corrected_at", "correction_id")
-_LEDGER_IDS_PER_PARTITION = 1_000_000_000
 
 # Each current figure of the weekly summary, and the column that keeps it as first published.
 _PUBLISHED = {
@@ -28,6 +36,13 @@ _PUBLISHED = {
 }
 
 
+class Footprint(NamedTuple):
+    """The data files in a table's folder, in use or not."""
+
+    files: int
+    size_bytes: int
+
+
 def unusable_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that cannot be applied, with their ``missing_columns``."""
     return corrections.where(~_usable()).withColumn("missing_columns", null_columns(SALES_COLUMNS))
@@ -42,35 +57,86 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 def correction_ledger(spark: SparkSession, path: str) -> Table:
     """The table that remembers each id's winning correction so far, deletions included."""
-    id_range = F.floor(F.col("id") / _LEDGER_IDS_PER_PARTITION)
-    return Table(spark, path, partition_by=id_range, sort_by=["id"])
+    return Table(spark, path, sort_by=["id"])
 
 
 def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> DataFrame:
-    """Merge corrections into the sales table, rewriting only the partitions that they touch.
+    """Append the winning corrections to the sales table as a patch; no stored row is rewritten.
 
     New corrections compete with those in the ledger, so an older one that arrives in a later
     merge neither overwrites a row nor revives a deleted one, and a repeated one writes nothing.
     The ledger is written last, so a stopped merge is simply run again.
 
     Returns each corrected ``id`` with its ``outcome``: ``inserted``, ``updated`` or ``deleted``.
+    The stored rows are read only if that result is used.
     """
-    stays = ~F.col("is_deleted")
-    winners = pin(
-        _new_winners(corrections, ledger), entered=F.collect_set(F.when(stays, table.partition))
-    )
-    stored = table.read().select("id", table.partition.alias("partition"))
-    found = pin(_with_ids(stored, winners.frame), left=F.collect_set("partition"))
-    touched = {*found.metrics["left"], *winners.metrics["entered"]}
-    replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
-    table.delete_and_insert(winners.frame.select("id"), replacements, touched)
-    ledger.upsert(winners.frame, ["id"])
-
-    was_stored = found.frame.select("id", F.lit(True).alias("was_stored"))
+    winners, stays = pin(_new_winners(corrections, ledger)), ~F.col("is_deleted")
+    stored = join_one_to_one(table.read(), winners, ["id"], "left_semi")
+    if winners.rows:
+        replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
+        table.patch(replacements, deleted_ids=winners.frame.where(~stays))
+        ledger.patch(winners.frame)
+
+    was_stored = stored.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(~stays, "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")
     return winners.frame.join(was_stored, "id", "left").select("id", outcome.alias("outcome"))
 
 
+def compact_table(table: Table, *, retire: bool = False) -> tuple[Footprint, Footprint]:
+    """Fold a table's patches in, and return what its folder held before and after.
+
+    With ``retire``, the superseded files that ``table`` itself wrote are deleted. A stopped
+    compaction leaves the table as it was.
+    """
+    before = _footprint(table)
+    table.compact()
+    if retire:
+        table.retire()
+    after = _footprint(table)
+    _log.info("compacted %s from %s to %s", table.path, before, after)
+    return before, after
+
+
+def correction_impact(
+    sales: DataFrame, corrections: DataFrame, threshold: float = ALERT_THRESHOLD_PCT
+) -> DataFrame:
+    """The weekly segment alerts that ``appeared``, ``disappeared`` or ``stayed`` with corrections.
+
+    Nothing is stored: one scan totals the sales both with and without their corrected rows.
+    """
+    winners, revenue = pin(winning_corrections(corrections)), F.col("revenue")
+    marks = replace(winners, frame=winners.frame.select("id", F.lit(True).alias("corrected")))
+    place = [*SEGMENT, period_number("date").alias("week_no")]
+    booked = join_one_to_one(sales, marks, ["id"], "left").select(
+        *place, revenue.alias("before"), F.when(F.isnull("corrected"), revenue).alias("after")
+    )
+    entering = winners.frame.where(~F.col("is_deleted")).select(*place, F.lit(None), revenue)
+    sides = ("before", "after")
+    weekly = pin(
+        booked.union(entering)
+        .groupBy(*SEGMENT, "week_no")
+        .agg(*[F.sum(side).alias(side) for side in sides]),
+        last_week=F.max(F.when(F.isnotnull("before"), F.col("week_no"))),
+    )
+
+    figures = []
+    for side in sides:
+        previous, current = (money_sum(F.when(F.col("ahead") == by, F.col(side))) for by in (1, 0))
+        figures += [previous.alias(f"previous_{side}"), current.alias(f"revenue_{side}")]
+        figures.append(percent_change(previous, current).alias(f"pct_change_{side}"))
+    before, after = (breaches(F.col(f"pct_change_{side}"), threshold) for side in sides)
+    status = F.when(before & after, "stayed").when(after, "appeared").otherwise("disappeared")
+    return (
+        weekly.frame.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .withColumn("week_no", F.col("week_no") + F.col("ahead"))
+        .where(F.col("week_no") <= F.lit(weekly.metrics["last_week"]))
+        .groupBy(*SEGMENT, "week_no")
+        .agg(*figures)
+        .where(before | after)
+        .withColumn("status", status)
+    )
+
+
 def publish_weekly_summary(sales: DataFrame, summary: Table) -> None:
     """Store the totals per week and segment, each figure both as published and as current."""
     totals = overall_kpi(sales, SUMMARY_KEYS)
@@ -126,7 +192,7 @@ def _new_winners(corrections: DataFrame, ledger: Table) -> DataFrame:
         return winners
     precedence, recorded = F.struct(*_PRECEDENCE), F.col("recorded")
     earlier = _with_ids(ledger.read(), corrections).select("id", precedence.alias("recorded"))
-    contest = lookup(winners, earlier, ["id"], "left")
+    contest = join_one_to_one(winners, earlier, ["id"], "left")
     return contest.where(recorded.isNull() | (precedence > recorded)).drop("recorded")
 
 
@@ -134,7 +200,13 @@ def _with_ids(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The stored rows that corrections name. Ids rise over time, so their span skips old files."""
     ids = pin(corrections.select("id").distinct(), low=F.min("id"), high=F.max("id"))
     in_span = stored.where(F.col("id").between(ids.metrics["low"], ids.metrics["high"]))
-    return lookup(in_span, ids, ["id"], "left_semi")
+    return join_one_to_one(in_span, ids, ["id"], "left_semi")
+
+
+def _footprint(table: Table) -> Footprint:
+    files = Location(table.spark, table.path).require("table").file_sizes()
+    sizes = [size for name, size in files if name.endswith(".parquet")]
+    return Footprint(len(sizes), sum(sizes))
 
 
 def _usable() -> Column:

@@ -1,4 +1,4 @@
-"""From a CSV delivery to the published report in one call."""
+"""Whole runs in one call, each of which ends in a published report."""
 
 import logging
 import time
@@ -9,13 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipscope.jobs.loading import LoadResult, load_whole_files
-from dipscope.jobs.reporting import write_drop_report
-from dipscope.operators.analysis import Analysis, analyze
+from dipscope.functions.predicates import complete
+from dipscope.jobs.corrections import correction_ledger, merge_corrections, unusable_corrections
+from dipscope.jobs.exporting import Generated, generate_sales_csv
+from dipscope.jobs.loading import LoadResult, load_whole_files, restore_table
+from dipscope.jobs.reporting import write_closing_report, write_drop_report
+from dipscope.operators.analysis import Analysis, analyze, flagged_levels
+from dipscope.operators.cleaning import conform_keys
 from dipscope.operators.comparison import FIRST_TWO_WEEKS, Periods
-from dipscope.schema import DRILL_LEVELS, SEGMENT
+from dipscope.operators.synthetic import Scenario
+from dipscope.scale.pinning import checkpoint
+from dipscope.schema import DRILL_LEVELS, SALES_COLUMNS, SEGMENT
 from dipscope.sources.delivery import read_delivery
+from dipscope.sources.exports import Document
 from dipscope.sources.sales_table import table_layout
+from dipscope.sources.table import Table
 
 _log = logging.getLogger(__name__)
 
@@ -26,6 +34,7 @@ class RunResult:
 
     load: LoadResult
     analysis: Analysis
+    report: Document
     seconds: dict[str, float]
 
     def summary(self) -> DataFrame:
@@ -46,6 +55,16 @@ class RunResult:
         )
 
 
+@dataclass(frozen=True)
+class Rehearsal:
+    """What a run on generated sales wrote and found, and the seconds that its phases took."""
+
+    generated: Generated
+    analysis: Analysis
+    report: Document
+    seconds: dict[str, float]
+
+
 def csv_to_report(
     spark: SparkSession,
     delivery_path: str,
@@ -61,11 +80,76 @@ def csv_to_report(
     table, seconds = table_layout(spark, table_path), {}
     with _timed("load", seconds):
         load = load_whole_files(read_delivery(spark, delivery_path), table)
+    return RunResult(load, *_analysed_and_reported(table, periods, report_path, seconds), seconds)
+
+
+def generate_to_report(
+    dimensions: tuple[DataFrame, DataFrame, DataFrame],
+    scenario: Scenario,
+    csv_path: str,
+    table: Table,
+    report_path: str,
+) -> Rehearsal:
+    """Generate sales from regions, products and price ranges, then load, analyse and report them.
+
+    The analysis sees only the stored table, so finding the planted drop proves the whole chain.
+    A phase that fails stops the later ones, and each output replaces an earlier one.
+    """
+    seconds = {}
+    with _timed("total", seconds):
+        with _timed("generation", seconds):
+            generated = generate_sales_csv(*dimensions, scenario, csv_path)
+        with _timed("load", seconds):
+            stored_rows = restore_table(csv_path, table).stored_rows
+            if stored_rows != generated.profile["row_count"]:
+                raise OSError(f"{table.path} got {stored_rows:,} rows of {generated.profile}")
+        analysis, report = _analysed_and_reported(table, FIRST_TWO_WEEKS, report_path, seconds)
+    return Rehearsal(generated, analysis, report, seconds)
+
+
+def close_trading_week(
+    sales: Table,
+    corrections: DataFrame,
+    feed: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    folder: str,
+    periods: Periods,
+) -> DataFrame:
+    """Correct the stored sales, add the feed, mend the names, then analyse and report the week.
+
+    ``folder`` gets the closed ``history``, the ``report.md``, the corrections' ``ledger``, and the
+    ``unusable_corrections`` and ``incomplete_messages``. The history is derived anew from the sales
+    and the whole feed, so a rerun doubles nothing. Returns the ``flagged_levels`` of the history.
+    """
+    spark, seconds, whole = sales.spark, {}, complete(SALES_COLUMNS)
+    history = table_layout(spark, f"{folder}/history")
+    with _timed("update", seconds):
+        set_aside = {
+            "unusable_corrections": unusable_corrections(corrections),
+            "incomplete_messages": feed.where(~whole).distinct(),
+        }
+        for name, rows in set_aside.items():
+            Table(spark, f"{folder}/{name}").replace(rows)
+        merge_corrections(corrections, sales, correction_ledger(spark, f"{folder}/ledger"))
+        messages = checkpoint(feed.where(whole).select("message_id", *SALES_COLUMNS).distinct())
+        booked = sales.read().unionByName(messages, allowMissingColumns=True)
+        history.replace(conform_keys(booked, stores, products).select(booked.columns))
+    with _timed("analysis", seconds):
+        levels = checkpoint(flagged_levels(history.read(), periods))
+    with _timed("report", seconds):
+        write_closing_report(levels, periods, f"{folder}/report.md", source=history.path)
+    return levels
+
+
+def _analysed_and_reported(
+    table: Table, periods: Periods, report_path: str, seconds: dict[str, float]
+) -> tuple[Analysis, Document]:
     with _timed("analysis", seconds):
         analysis = analyze(table.read(), periods)
     with _timed("report", seconds):
-        write_drop_report(analysis, report_path, source=table.path)
-    return RunResult(load, analysis, seconds)
+        report = write_drop_report(analysis, report_path, source=table.path)
+    return analysis, report
 
 
 @contextmanager

@@ -1,16 +1,20 @@
 """Produce the sales CSV export, from real till counts or from a generated scenario."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from dipscope.operators.drilldown import segment_totals
-from dipscope.operators.preparation import price_till_counts
+from dipscope.operators.preparation import price_lookup, price_till_counts
 from dipscope.operators.quality import dataset_profile
 from dipscope.operators.synthetic import Scenario, generate_sales
-from dipscope.schema import SALES_COLUMNS, TILL_COUNT_SCHEMA
+from dipscope.scale.joins import lookup
+from dipscope.scale.pinning import checkpoint, pin
+from dipscope.schema import SALES_COLUMNS, STORE_DAY, TILL_COUNT_SCHEMA
+from dipscope.session import side_by_side
 from dipscope.sources.csv_files import csv_sink
 from dipscope.sources.table import Table
 
@@ -19,42 +23,86 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Generated:
-    """What was written: its ``dataset_profile`` and the planted segment's weekly totals."""
+    """What was written: its ``dataset_profile``, the planted segment's weeks, and its size."""
 
     profile: Row
     planted_totals: list[Row]
+    size_bytes: int
 
 
 def generate_sales_csv(
     regions: DataFrame, products: DataFrame, price_ranges: DataFrame, scenario: Scenario, path: str
 ) -> Generated:
-    """Generate a scenario's sales and write them as CSV, in place of an earlier export."""
-    sales = generate_sales(regions, products, price_ranges, scenario)
-    profile = _export(sales, path)
-    planted = []
-    if scenario.shock:
+    """Generate a scenario's sales and write them as CSV, in place of an earlier export.
+
+    The rows are counted as they are written, and only the planted segment is generated again.
+    """
+    regions = pin(regions.select("region").distinct())
+    sales, written = generate_sales(regions, products, price_ranges, scenario), Observation()
+    figures = map(F.expr, ["count(*) as rows", "min(date) as first", "max(date) as last"])
+    write = partial(csv_sink, sales.observe(written, *figures), path)
+
+    def planted_totals() -> list[Row]:
+        if not scenario.shock:
+            return []
         segment = {key: value for key, value in scenario.shock.where.items() if key != "week"}
-        planted = segment_totals(sales, segment).collect()
-        _log.info("weekly totals of %s: %s", segment, [week.asDict() for week in planted])
-    return Generated(profile, planted)
+        return segment_totals(sales, segment).take(scenario.days)
+
+    size, planted = side_by_side(sales.sparkSession, [write, planted_totals])
+    rows = written.get["rows"]
+    profile = Row(
+        row_count=rows,
+        store_count=regions.rows * scenario.stores_per_region if rows else 0,
+        first_date=written.get["first"],
+        last_date=written.get["last"],
+        day_count=scenario.days if rows else 0,
+    )
+    _log.info("generated %s; the planted segment's weeks: %s", profile, planted)
+    return Generated(profile, planted, size)
 
 
 def build_sales_csv(
     counts: DataFrame, stores: DataFrame, products: DataFrame, path: str, set_aside: Table
 ) -> Row:
-    """Price till counts and write them as CSV; return the ``dataset_profile`` of the export.
+    """Price till counts once and write them as CSV; return the ``dataset_profile`` of the export.
 
     Counts that are incomplete, or name an unlisted store or product, go to ``set_aside`` with
     the reason, so that the two outputs add up to the input.
     """
-    priced = price_till_counts(counts, stores, products)
-    usable = F.isnull("reason")
-    set_aside.replace(priced.where(~usable).select(*TILL_COUNT_SCHEMA.names, "reason"))
-    return _export(priced.where(usable).select(*SALES_COLUMNS), path)
-
-
-def _export(sales: DataFrame, path: str) -> Row:
-    csv_sink(sales, path)
-    profile = dataset_profile(sales).first()
+    priced, usable = checkpoint(price_till_counts(counts, stores, products)), F.isnull("reason")
+    sales = priced.where(usable).select(*SALES_COLUMNS)
+    unusable = priced.where(~usable).select(*TILL_COUNT_SCHEMA.names, "reason")
+    writes = [partial(csv_sink, sales, path), partial(set_aside.replace, unusable)]
+    *_, profile = side_by_side(counts.sparkSession, [*writes, dataset_profile(sales).first])
     _log.info("wrote %s: %s", path, profile.asDict())
     return profile
+
+
+def book_known_products(
+    counts: DataFrame, products: DataFrame, booked: Table, refusals: Table, *, strict: bool = False
+) -> DataFrame:
+    """Price the store days whose products are all listed, and refuse the others whole.
+
+    A partly priced day would look like a drop. ``booked`` gets the priced rows, and ``refusals``
+    each unknown product of each refused day. Returns every store day with its ``offered_rows``,
+    ``unknown_rows``, ``first_unknown`` name and whether it was ``accepted``.
+
+    Raises:
+        UnknownProductError: before anything is written, if ``strict`` is set.
+    """
+    priced = price_lookup(counts, products, strict=strict).withColumn("day", F.struct(*STORE_DAY))
+    unknown = F.isnull("unit_price")
+    days = pin(
+        priced.groupBy("day").agg(
+            F.count("*").alias("count"),
+            F.count_if(unknown).alias("unknown_rows"),
+            F.min(F.when(unknown, F.col("product_name"))).alias("first_unknown"),
+            (~F.bool_or(unknown)).alias("accepted"),
+        )
+    )
+    accepted = replace(days, frame=days.frame.where("accepted"))
+    rows = lookup(priced, accepted, ["day"], "left_semi", key_counts=days.frame)
+    revenue = (F.col("units_sold") * F.col("unit_price")).alias("revenue")
+    refusals.replace(priced.where(unknown).groupBy(*STORE_DAY, "product_name").count())
+    booked.replace(rows.select(*counts.columns, "unit_price", revenue))
+    return days.frame.withColumnRenamed("count", "offered_rows").select("day.*", "*").drop("day")

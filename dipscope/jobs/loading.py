@@ -1,30 +1,30 @@
 """Load a CSV delivery into the sales table: by whole files, by good lines, or by store days.
 
-Each job takes checked lines, from ``read_delivery`` for files or ``check_lines`` for an archive.
+They take checked lines: ``read_delivery`` of files, or ``parse_once`` of an archive's lines.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipscope.functions.periods import on_dates
+from dipscope.functions.money import sum_or_zero
 from dipscope.operators.preparation import assign_row_id
+from dipscope.operators.reconciliation import on_dates_of
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_running_total
-from dipscope.scale.pinning import checkpoint, pin
+from dipscope.scale.pinning import Pinned, checkpoint, pin
 from dipscope.schema import SALES_COLUMNS, STORE_DAY
-from dipscope.sources.delivery import LOADED, loaded_rows, parse_once, rejected_lines
-from dipscope.sources.sales_table import Audit, load_audit
+from dipscope.sources.csv_files import csv_scan
+from dipscope.sources.delivery import LOADED, loaded_rows, rejected_lines, unreadable_files
+from dipscope.sources.files import Location
+from dipscope.sources.sales_table import Audit, load_audit, table_load
 from dipscope.sources.table import Table
+from dipscope.sources.text import number_in_file_order
 
 _log = logging.getLogger(__name__)
 
-# Lines are numbered in blocks, so that no task has to sort a whole file.
-_BLOCK_LINES = 100_000
-_BLOCK = ("path", "block")
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -42,26 +42,45 @@ def load_whole_files(checked: DataFrame, table: Table) -> LoadResult:
     ``id`` runs 1..N by file name and line. Every file is checked before anything is written, and
     if all are refused, an existing table stays as it is.
     """
-    block = F.floor(F.col("line_no") / _BLOCK_LINES)
-    lines = checkpoint(checked.drop("line")).withColumn("block", block)
-    blocks = checkpoint(_block_summaries(lines))
-    refused = F.isnotnull("fault")
+    outcome, refused = F.col("outcome"), F.isnotnull("fault")
+    reason = F.when(outcome != LOADED, outcome).when(~F.col("good_header"), "bad_header")
+    fault = F.when(reason.isNotNull(), F.struct("row_no", "line_no", reason.alias("reason")))
     files = pin(
-        blocks.groupBy("file_name").agg(F.sum("rows").alias("rows"), F.min("fault").alias("fault")),
+        checked.groupBy("file_name").agg(
+            F.count(outcome).alias("count"), F.min(fault).alias("fault")
+        ),
         refused=F.count_if(refused),
-        good_rows=F.sum(F.when(~refused, F.col("rows"))),
+        good_rows=sum_or_zero(F.when(~refused, F.col("count"))),
     )
-    files_refused = files.metrics["refused"]
+    files_refused, stored_rows = files.metrics["refused"], None
     files_loaded = files.rows - files_refused
     if files_loaded or not table.exists():
-        accepted = files.frame.where(~refused).select("file_name")
-        rows = _numbered_rows(lines, blocks.join(accepted, "file_name", "left_semi"))
-        table.replace(rows, expected_rows=files.metrics["good_rows"] or 0)
+        stored_rows = files.metrics["good_rows"]
+        table.replace(_numbered_rows(checked, files), expected_rows=stored_rows)
     else:
         _log.warning("no file was accepted, so %s keeps its earlier content", table.path)
     _log.info("loaded %d files and refused %d", files_loaded, files_refused)
     refusals = files.frame.where(refused).select("file_name", "fault.line_no", "fault.reason")
-    return LoadResult(files_loaded, files_refused, refusals, load_audit(table))
+    return LoadResult(files_loaded, files_refused, refusals, load_audit(table, stored_rows))
+
+
+def restore_table(path: str, table: Table) -> Audit:
+    """Replace the table with a CSV export, whose quoted fields may hold line breaks.
+
+    ``id`` runs 1..N by file name and record. A bad record fails the job. Nothing is written until
+    every record has been read, so after any fault the old table stays.
+
+    Raises:
+        FileNotFoundError: if nothing is at ``path``.
+        ValueError: if a header is wrong, a value is missing, or a file is empty or hidden.
+    """
+    source = Location(table.spark, path).require("CSV export")
+    if unreadable := unreadable_files(source).first():
+        raise ValueError(f"cannot read {unreadable['file_name']}: {unreadable['outcome']}")
+    records = csv_scan(table.spark, path)
+    origin = {"path": records.metadataColumn("_metadata")["file_path"], "split": F.lit(0)}
+    rows = number_in_file_order(records.withColumns(origin), ["path"], "id")
+    return load_audit(table, table_load(rows.select("id", *SALES_COLUMNS), table))
 
 
 def load_with_quarantine(checked: DataFrame, table: Table, quarantine: Table) -> None:
@@ -69,9 +88,8 @@ def load_with_quarantine(checked: DataFrame, table: Table, quarantine: Table) ->
 
     Both keep ``file_name`` and ``line_no``, so each line of the delivery can be accounted for.
     """
-    parsed = parse_once(checked)
-    quarantine.replace(rejected_lines(parsed))
-    table.replace(loaded_rows(parsed, "file_name", "line_no"))
+    quarantine.replace(rejected_lines(checked))
+    table.replace(loaded_rows(checked, "file_name", "line_no"))
 
 
 def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> DataFrame:
@@ -82,15 +100,14 @@ def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> Da
 
     Returns the delivered store days with their ``rows_before``.
     """
-    parsed = parse_once(checked)
-    quarantine.replace(rejected_lines(parsed))
-    delivered = loaded_rows(parsed)
-    offered = pin(_fingerprints(delivered), dates=F.collect_set("date"))
+    quarantine.replace(rejected_lines(checked))
+    delivered = loaded_rows(checked)
+    offered = checkpoint(_fingerprints(delivered))
     stored = table.read()
-    held = _fingerprints(stored.where(on_dates(offered.metrics["dates"])))
+    held = _fingerprints(on_dates_of(stored, offered))
     differs = ~F.col("fingerprint").eqNullSafe(F.col("held"))
     store_days = pin(
-        offered.frame.join(held.withColumnRenamed("fingerprint", "held"), list(STORE_DAY), "left"),
+        offered.join(held.withColumnRenamed("fingerprint", "held"), list(STORE_DAY), "left"),
         dates=F.collect_set(F.when(differs, F.col("date"))),
     )
     if dates := store_days.metrics["dates"]:
@@ -101,25 +118,15 @@ def reload_store_days(checked: DataFrame, table: Table, quarantine: Table) -> Da
     return store_days.frame.select(*STORE_DAY, rows_before)
 
 
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block of lines: its number of data lines, and its first fault if it has one."""
-    outcome = F.col("outcome")
-    reason = F.when(~F.col("good_header"), "bad_header").when(outcome != LOADED, outcome)
-    fault = F.when(reason.isNotNull(), F.struct("path", "line_no", reason.alias("reason")))
-    return lines.groupBy("file_name", *_BLOCK).agg(
-        F.count(outcome).alias("rows"), F.min(fault).alias("fault")
-    )
-
-
-def _numbered_rows(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The given blocks' sales rows, each numbered after all rows of the blocks before its own."""
-    offsets = with_running_total(blocks, "rows", ["file_name", *_BLOCK]).select(
-        *_BLOCK, (F.col("running_total") - F.col("rows")).alias("rows_before")
-    )
-    within_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
-    return lookup(loaded_rows(lines, *_BLOCK, "line_no"), offsets, _BLOCK).select(
-        (F.col("rows_before") + within_block).alias("id"), *SALES_COLUMNS
+def _numbered_rows(checked: DataFrame, files: Pinned) -> DataFrame:
+    """The faultless files' sales rows, each numbered after all rows of the files before its own."""
+    accepted = replace(files, frame=files.frame.where(F.isnull("fault")))
+    offsets = with_running_total(accepted, "count", ["file_name"]).select(
+        "file_name", (F.col("running_total") - F.col("count")).alias("rows_before")
     )
+    rows = loaded_rows(checked, "file_name", "row_no")
+    placed = lookup(rows, replace(files, frame=offsets), ["file_name"], key_counts=files.frame)
+    return placed.select((F.col("rows_before") + F.col("row_no")).alias("id"), *SALES_COLUMNS)
 
 
 def _fingerprints(sales: DataFrame) -> DataFrame:

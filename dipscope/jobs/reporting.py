@@ -3,26 +3,18 @@
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dipscope.functions.change import change_ratio
 from dipscope.operators.analysis import Analysis
-from dipscope.operators.comparison import flag_anomalies
+from dipscope.operators.comparison import Periods, drop_rank, flag_anomalies, sides
 from dipscope.operators.verdicts import VERDICT_MEANINGS, drop_spread, findings
-from dipscope.schema import ALERT_THRESHOLD_PCT
-from dipscope.session import side_by_side
-from dipscope.sources.exports import write_markdown
-from dipscope.sources.text import read_document
+from dipscope.schema import ALERT_THRESHOLD_PCT, DRILL_LEVELS, SEGMENT
+from dipscope.sources.exports import Document, Section, write_markdown
 
 _log = logging.getLogger(__name__)
 
-TABLE_HEADINGS = {
-    "overall_kpi": "## Overall totals",
-    "wow_change": "## Segment ranking",
-    "store_drilldown": "## Stores",
-    "product_drilldown": "## Products",
-}
-
 _NEXT_STEPS = {
     "no_anomaly": "Nothing needs to be done.",
     "segment_wide": "Look at what its stores share: deliveries, prices and promotions.",
@@ -40,19 +32,16 @@ def write_drop_report(
     *,
     threshold: float = ALERT_THRESHOLD_PCT,
     written_at: datetime | None = None,
-) -> None:
+) -> Document:
     """Publish the report at ``path``. An earlier report stays until the new one is complete."""
     results, periods = analysis.results, analysis.periods
-    spark, flags = analysis.totals.sparkSession, flag_anomalies(results["wow_change"], threshold)
-    finding, levels, (segments, flagged) = side_by_side(
-        spark,
-        [
-            findings(analysis, threshold).first,
-            drop_spread(analysis.members, threshold).collect,
-            flags.agg(F.count("*"), F.count_if("is_anomaly")).first,
-        ],
-    )
-    spread = {row["level"]: row for row in levels}
+    flags = flag_anomalies(results["wow_change"], threshold)
+    counts = flags.agg(F.struct(F.count("*"), F.count_if("is_anomaly")))
+    levels = drop_spread(analysis.members, threshold).agg(F.collect_list(F.struct("*")))
+    extras = {"counts": counts.scalar(), "levels": levels.scalar()}
+    finding = findings(analysis, threshold).withColumns(extras).first()
+    segments, flagged = finding["counts"] if finding else (0, 0)
+    spread = {row["level"]: row for row in finding["levels"]} if finding else {}
     introductions = {
         "overall_kpi": f"{periods.current} is compared with {periods.baseline}.",
         "wow_change": f"Segments below {threshold:g}%: {flagged:,} of {segments:,}.",
@@ -60,7 +49,7 @@ def write_drop_report(
         "product_drilldown": _describe_spread(spread.get("product"), threshold),
     }
     moment = written_at or datetime.now(timezone.utc)
-    blocks: list[str | DataFrame] = [
+    blocks: list[str | Section] = [
         "# Revenue drop report",
         f"- Written: {moment.isoformat(sep=' ', timespec='seconds')}\n"
         f"- Source: {_one_line(source)}\n"
@@ -72,28 +61,37 @@ def write_drop_report(
         caution = f"No sales are labelled {label!r}, so the changes in this report may mislead."
         _log.warning(caution)
         blocks.append(f"**Caution:** {caution}")
-    for name, heading in TABLE_HEADINGS.items():
-        blocks += [heading, _one_line(introductions[name]), results[name]]
+    change = change_ratio(*sides())
+    for name, heading, order in (
+        ("overall_kpi", "## Overall totals", [periods.column]),
+        ("wow_change", "## Segment ranking", [change, *SEGMENT]),
+        ("store_drilldown", "## Stores", [change, "store_id"]),
+        ("product_drilldown", "## Products", [change, "product_name"]),
+    ):
+        blocks += [heading, _one_line(introductions[name]), Section(name, results[name], order)]
     blocks += ["## Conclusion", _conclude(finding)]
-    write_markdown(spark, path, blocks)
-
-
-def read_report_tables(spark: SparkSession, path: str) -> DataFrame:
-    """The table lines of a written report, with their ``section`` and ``position`` in it."""
-    lines, line, number = read_document(spark, path), F.col("line"), F.col("line_no")
-    headings = dict(lines.where(line.isin(*TABLE_HEADINGS.values())).select(line, number).collect())
-    # A table opens after its heading, a paragraph of one line, and an empty line after each.
-    placements = [
-        F.when(
-            number > headings[heading],
-            F.struct(
-                F.lit(name).alias("section"), (number - headings[heading] - 3).alias("position")
-            ),
-        )
-        for name, heading in reversed(TABLE_HEADINGS.items())
+    return write_markdown(analysis.totals.sparkSession, path, blocks)
+
+
+def write_closing_report(levels: DataFrame, periods: Periods, path: str, source: str) -> Document:
+    """Publish ``flagged_levels``: the totals, the ranking and each flagged segment's members."""
+
+    def table(level: str, *keys: str) -> DataFrame:
+        return levels.where(F.col("level") == level).select(*keys, *levels.columns[4:])
+
+    change = change_ratio(*sides())
+    blocks: list[str | Section] = [
+        "# Weekly close",
+        _one_line(f"{periods.current} is compared with {periods.baseline}, from {source}."),
+        "## Overall totals",
+        Section("overall", table("overall"), ["row_count"]),
+        "## Segment ranking",
+        Section("segment", drop_rank(table("segment", *SEGMENT)), [change, *SEGMENT]),
     ]
-    placed = lines.where(line.startswith("| ")).withColumn("place", F.coalesce(*placements))
-    return placed.select("place.section", "place.position", line)
+    for level in DRILL_LEVELS:
+        members = Section(level, table(level, *SEGMENT, "member"), [*SEGMENT, change, "member"])
+        blocks += [f"## {level.capitalize()}s of the flagged segments", members]
+    return write_markdown(levels.sparkSession, path, blocks)
 
 
 def _describe_spread(spread: Row | None, threshold: float) -> str:

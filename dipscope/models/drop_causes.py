@@ -48,7 +48,7 @@ def describe_cases(cases: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.sum("units_sold").alias("units"),
-            F.avg(cents("unit_price")).alias("price"),
+            F.avg(cents("unit_price").cast("bigint")).alias("price"),
             F.bit_or(F.expr("shiftleft(1, weekday(date))")).alias("weekdays"),
         )
     )
@@ -89,10 +89,12 @@ def predict_causes(model: PipelineModel | None, described: DataFrame) -> DataFra
     )
 
 
-def report_accuracy(predictions: DataFrame) -> dict[str, float]:
-    """Log and return, for each known cause, the share of its cases that were predicted right."""
+def report_accuracy(predictions: DataFrame, causes: int = 100) -> dict[str, float]:
+    """Log and return, for the commonest ``causes``, the share of cases predicted right."""
     right = (F.col("predicted_cause") == F.col("cause")).cast("double")
-    accuracy = dict(predictions.dropna(subset="cause").groupBy("cause").agg(F.avg(right)).collect())
+    known = predictions.dropna(subset="cause")
+    by_cause = known.groupBy("cause").agg(F.avg(right), F.count("*").alias("cases"))
+    accuracy = dict(by_cause.orderBy(F.desc("cases"), "cause").drop("cases").take(causes))
     _log.info("held-out accuracy per cause: %s", accuracy)
     return accuracy
 

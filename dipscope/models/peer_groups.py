@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipscope.functions.money import cents, money_sum, sum_or_zero
+from dipscope.functions.money import money_sum
 from dipscope.functions.periods import WEEKDAYS
 from dipscope.models.evaluation import repeatable_layout
 from dipscope.scale.joins import lookup
@@ -22,15 +22,15 @@ def trading_profiles(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's positive revenue, with its shares by shift and by weekday."""
     slots = [F.col("shift") == shift for shift in SHIFTS]
     slots += [F.weekday("date") == day for day in range(len(WEEKDAYS))]
-    amount = cents("revenue")
+    total = money_sum("revenue")
     shares = [
-        (sum_or_zero(F.when(applies, amount)) / F.sum(amount)).alias(name)
+        (money_sum(F.when(applies, F.col("revenue"))) / total.cast("double")).alias(name)
         for name, applies in zip(SHARES, slots)
     ]
     return (
         sales.where((F.col("revenue") > 0) & F.col("shift").isin(*SHIFTS))
         .groupBy("store_id")
-        .agg(money_sum("revenue").alias("total_revenue"), *shares)
+        .agg(total.alias("total_revenue"), *shares)
         .join(stores, "store_id", "left_semi")
     )
 

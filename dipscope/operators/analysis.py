@@ -3,15 +3,20 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.functions.money import money_sum
 from dipscope.operators import comparison
 from dipscope.operators.comparison import FIRST_TWO_WEEKS, REVENUE_AND_UNITS, Periods
-from dipscope.operators.drilldown import member_changes, segment_filter
-from dipscope.scale.pinning import checkpoint, pin
-from dipscope.schema import DRILL_LEVELS, SEGMENT
+from dipscope.operators.drilldown import (
+    by_member,
+    member_changes,
+    segment_filter,
+    segment_semi_join,
+)
+from dipscope.scale.pinning import pin
+from dipscope.schema import ALERT_THRESHOLD_PCT, DRILL_LEVELS, SEGMENT
 from dipscope.sources.literals import literal_frame
 
 
@@ -91,16 +96,40 @@ def analyze(sales: DataFrame, periods: Periods = FIRST_TWO_WEEKS) -> Analysis:
         present=F.collect_set(F.when(periods.either(), F.col(periods.column))),
     )
     present = totals.metrics["present"]
-    segments = comparison.compare(totals.frame, SEGMENT, REVENUE_AND_UNITS, periods)
+    segments = comparison.compare(totals.gathered, SEGMENT, REVENUE_AND_UNITS, periods)
     worst = comparison.order_results(segments).take(1)
     inside = (
         segment_filter(sales, {key: worst[0][key] for key in SEGMENT}) if worst else sales.limit(0)
     )
     return Analysis(
         records=totals.metrics["records"] or 0,
-        totals=totals.frame,
+        totals=totals.gathered,
         worst=literal_frame(sales.sparkSession, worst, segments.schema),
-        members=checkpoint(member_changes(inside, SEGMENT, REVENUE_AND_UNITS, periods)),
+        members=pin(member_changes(inside, SEGMENT, REVENUE_AND_UNITS, periods)).gathered,
         periods=periods,
         absent_periods=[label for label in periods.labels if label not in present],
     )
+
+
+def flagged_levels(
+    sales: DataFrame, periods: Periods, threshold: float = ALERT_THRESHOLD_PCT
+) -> DataFrame:
+    """Row count and revenue change overall, per segment, and per member of each flagged segment."""
+    names = ("w1_revenue", "w2_revenue")
+    rows = sales.withColumn("row_count", F.lit(1)).withColumns(
+        {
+            name: F.when(F.col(periods.column) == label, F.col("revenue"))
+            for name, label in zip(names, periods.labels)
+        }
+    )
+
+    def totals(figures: DataFrame, *keys: Column | str) -> DataFrame:
+        sums = [F.sum("row_count").alias("row_count"), *comparison.summed_revenue()]
+        return comparison.pct_change(figures.groupBy(*keys).agg(*sums))
+
+    segments = pin(totals(rows, F.lit("segment").alias("level"), *SEGMENT)).gathered
+    flagged = comparison.flag_anomalies(segments, threshold).where("is_anomaly")
+    levels = totals(by_member(segment_semi_join(rows, flagged)), "level", *SEGMENT, "member")
+    for coarser in (segments, totals(segments, F.lit("overall").alias("level"))):
+        levels = levels.unionByName(coarser, allowMissingColumns=True)
+    return levels

@@ -1,17 +1,22 @@
 """Find the dates on which daily revenue moved to a new level, without naming a baseline week."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipscope.functions.money import cents, sum_or_zero
+from dipscope.functions.money import cents, money_sum
 from dipscope.functions.periods import dates_present
 from dipscope.scale.pinning import checkpoint
+from dipscope.session import ship_package
 
-_PIECES = "array<struct<first: int, days: bigint, cents: bigint>>"
+_PIECES = "array<struct<first: int, days: bigint, mean_cents: double>>"
+
+# The most days, over all series, that are segmented in one matrix.
+_MATRIX_CELLS = 1 << 20
 
 
 def revenue_change_points(
@@ -26,61 +31,85 @@ def revenue_change_points(
     leaves the least squared deviation and ``min_days`` on both sides, provided that the mean
     moves by more than ``min_shift_pct`` percent there.
     """
-    daily = checkpoint(
-        sales.groupBy(*keys, "date").agg(sum_or_zero(cents("revenue")).alias("cents"))
-    )
+    ship_package(sales.sparkSession)
+    daily = checkpoint(sales.groupBy(*keys, "date").agg(cents(money_sum("revenue")).alias("cents")))
     series = (
         daily.groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "cents"))).alias("by_date"))
+        .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "cents")).alias("sold"))
         .withColumn("calendar", dates_present(daily))
     )
-    values = F.transform("calendar", lambda day: F.coalesce(F.col("by_date")[day], F.lit(0)))
-    segment = F.udf(binary_segmentation(min_days, min_shift_pct), _PIECES, useArrow=True)
+
+    @F.pandas_udf(_PIECES)
+    def segment(calendars: pd.Series, days: pd.Series, amounts: pd.Series) -> pd.Series:
+        calendar, pieces = calendars.iloc[0], []
+        at_once = max(1, _MATRIX_CELLS // len(calendar))
+        for first in range(0, len(days), at_once):
+            some = slice(first, first + at_once)
+            matrix = _on_calendar(calendar, days.to_numpy()[some], amounts.to_numpy()[some])
+            pieces += binary_segmentation(matrix, min_days, min_shift_pct)
+        return pd.Series(pieces)
+
+    day_numbers = F.transform("calendar", lambda day: F.unix_date(day))
+    pieces = segment(day_numbers, "sold.day", "sold.cents")
     first, days = F.col("first"), F.col("days")
-    return series.select(*keys, "calendar", F.inline(segment(values))).select(
+    return series.select(*keys, "calendar", F.inline(pieces)).select(
         *keys,
         F.get("calendar", first).alias("start_date"),
         F.get("calendar", (first + days - 1).cast("int")).alias("end_date"),
         days,
-        (F.col("cents") / (days * 100)).alias("mean_revenue"),
+        (F.col("mean_cents") / 100).alias("mean_revenue"),
     )
 
 
 def binary_segmentation(
-    min_length: int, min_shift_pct: int
-) -> Callable[[Sequence[int]], list[tuple[int, int, int]]]:
-    """A function from a series of integers to its pieces, as (first index, length, sum).
+    series: np.ndarray, min_length: int, min_shift_pct: int
+) -> list[list[tuple[int, int, float]]]:
+    """The pieces of each row of integers, as (first index, length, mean).
 
-    It compares exact fractions, so that of two equally good cuts the earlier always wins.
+    The open pieces of all rows are cut together. Floats only shortlist the cuts: near ties are
+    settled exactly, so that of two equally good cuts the earlier always wins.
     """
+    count, length = series.shape
+    sums = np.insert(series.cumsum(axis=1), 0, 0, axis=1)
+    places, pieces = np.arange(length + 1), [[] for _ in range(count)]
+    rows, low, high = np.arange(count), np.zeros(count, int), np.full(count, length)
+    while len(rows):
+        total, left = sums[rows, high] - sums[rows, low], sums[rows] - sums[rows, low][:, None]
+        before, after = places - low[:, None], high[:, None] - places
+        # The right mean less the left mean, times the lengths of both sides.
+        contrast = (total[:, None] - left) * before - left * after
+        allowed = np.minimum(before, after) >= min_length
+        cut = _best_cuts(contrast, before * after, allowed)
+
+        chosen = np.arange(len(rows)), cut
+        level = left[chosen] * after[chosen]
+        shifted = 100 * abs(contrast[chosen]) > min_shift_pct * level
+        split = allowed[chosen] & (level > 0) & shifted
+        final = (values[~split].tolist() for values in (rows, low, high - low, total))
+        for row, first, days, amount in zip(*final):
+            pieces[row].append((first, days, amount / days))
+        rows, cut = np.tile(rows[split], 2), cut[split]
+        low, high = np.append(low[split], cut), np.append(cut, high[split])
+    return [sorted(found) for found in pieces]
+
+
+def _best_cuts(contrast: np.ndarray, weight: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Per row, the first allowed place with the greatest squared contrast over weight."""
+    gain = np.where(allowed, contrast.astype(float) ** 2 / weight.clip(min=1), -1)
+    cuts = gain.argmax(axis=1)
+    rivals = (gain > 0) & (gain >= gain.max(axis=1, keepdims=True) * (1 - 1e-12))
+    for row in np.flatnonzero(rivals.sum(axis=1) > 1):
+        places = np.flatnonzero(rivals[row])
+        exact = [Fraction(int(contrast[row, at]) ** 2, int(weight[row, at])) for at in places]
+        cuts[row] = places[exact.index(max(exact))]
+    return cuts
+
 
-    def pieces_of(series: Sequence[int]) -> list[tuple[int, int, int]]:
-        sums = [0, *accumulate(map(int, series))]
-
-        def best_cut(low: int, high: int) -> int | None:
-            def contrast(cut: int) -> int:
-                """The right mean less the left mean, times the lengths of both sides."""
-                left, right = sums[cut] - sums[low], sums[high] - sums[cut]
-                return right * (cut - low) - left * (high - cut)
-
-            cut = max(
-                range(low + min_length, high - min_length + 1),
-                key=lambda at: Fraction(contrast(at) ** 2, (at - low) * (high - at)),
-                default=None,
-            )
-            if cut is None:
-                return None
-            left_level = (sums[cut] - sums[low]) * (high - cut)
-            shifted = left_level > 0 and 100 * abs(contrast(cut)) > min_shift_pct * left_level
-            return cut if shifted else None
-
-        final, pending = [], [(0, len(series))]
-        while pending:
-            low, high = pending.pop()
-            if (cut := best_cut(low, high)) is None:
-                final.append((low, high - low, sums[high] - sums[low]))
-            else:
-                pending += [(cut, high), (low, cut)]
-        return final
-
-    return pieces_of
+def _on_calendar(calendar: np.ndarray, days: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """A row of whole numbers per series, in 64 bits unless a product of them could overflow."""
+    values = np.frompyfunc(int, 1, 1)(np.concatenate(amounts))
+    fits = 1000 * len(calendar) ** 2 * abs(values).max() < 2**63
+    matrix = np.zeros((len(days), len(calendar)), np.int64 if fits else object)
+    rows = np.repeat(np.arange(len(days)), list(map(len, days)))
+    matrix[rows, np.searchsorted(calendar, np.concatenate(days))] = values
+    return matrix

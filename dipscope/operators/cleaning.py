@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.names import folded
 from dipscope.scale.joins import lookup
+from dipscope.scale.pinning import checkpoint
 from dipscope.schema import GRAIN, SALES_COLUMNS
 
 
@@ -30,14 +31,26 @@ def conform_keys(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Da
     ``store_match`` and ``product_match`` say how each name was resolved: ``exact``, ``folded``
     (it differs from one listed name only in case, spacing or Unicode form), ``ambiguous`` (from
     several) or ``none``. Unresolved names stay as they are, and no row is lost or multiplied.
+    The sales are read twice: once to count the spellings, and once to mend them.
     """
-    store_names = _resolve(sales, stores, "store_id", "region")
-    product_names = _resolve(sales, products, "product_name", "category")
-    conformed = _apply(sales, store_names, "store_id", "region", "store_match")
-    return _apply(conformed, product_names, "product_name", "category", "product_match")
+    spellings = checkpoint(
+        sales.groupingSets([["store_id"], ["product_name"]], "store_id", "product_name").count()
+    )
+    for listed, name, parent, match in (
+        (stores, "store_id", "region", "store_match"),
+        (products, "product_name", "category", "product_match"),
+    ):
+        counts = spellings.where(F.isnotnull(name)).select(name, "count")
+        mended = {column: F.coalesce(f"target.{column}", column) for column in (name, parent)}
+        sales = (
+            lookup(sales, _resolve(counts, listed, name, parent), [name], "left", counts)
+            .withColumns({**mended, match: F.coalesce("match", F.lit("none"))})
+            .drop("match", "target")
+        )
+    return sales
 
 
-def _resolve(sales: DataFrame, listed: DataFrame, name: str, parent: str) -> DataFrame:
+def _resolve(spellings: DataFrame, listed: DataFrame, name: str, parent: str) -> DataFrame:
     """One row per spelling in use, with its ``match`` and the listed ``target``, if any."""
     entries = listed.select(name, F.struct(name, parent).alias("exact"))
     by_fold = (
@@ -53,19 +66,8 @@ def _resolve(sales: DataFrame, listed: DataFrame, name: str, parent: str) -> Dat
     )
     target = F.when(is_exact, F.col("exact")).when(is_unique, F.col("similar"))
     return (
-        sales.select(name)
-        .distinct()
-        .join(entries, name, "left")
+        spellings.join(entries, name, "left")
         .withColumn("fold", folded(name))
         .join(by_fold, "fold", "left")
         .select(name, match.alias("match"), target.alias("target"))
     )
-
-
-def _apply(sales: DataFrame, resolved: DataFrame, name: str, parent: str, match: str) -> DataFrame:
-    mended = {column: F.coalesce(f"target.{column}", column) for column in (name, parent)}
-    return (
-        lookup(sales, resolved, [name], "left")
-        .withColumns({**mended, match: F.coalesce("match", F.lit("none"))})
-        .drop("match", "target")
-    )

@@ -12,7 +12,6 @@ from dipscope.operators.cleaning import conform_keys, dedupe_sales
 from dipscope.operators.comparison import FIRST_TWO_WEEKS, Periods, compare
 from dipscope.operators.history import weekly_changes
 from dipscope.operators.preparation import label_periods
-from dipscope.scale.joins import lookup
 from dipscope.schema import ALERT_THRESHOLD_PCT, SEGMENT, STORE_CATEGORY
 
 
@@ -65,7 +64,8 @@ def alert_threshold_backtest(
 
     ``alerts`` is the workload. Among the cases that managers settled, ``caught`` and ``missed``
     count real faults and ``false_alarms`` the others; a case is a real fault if at least half of
-    its findings name a cause other than ``no_fault``.
+    its findings name a cause other than ``no_fault``. A case without sales in either week raised
+    no alert.
     """
     case, fault = [*STORE_CATEGORY, "week"], F.col("fault")
     settled = (
@@ -76,7 +76,7 @@ def alert_threshold_backtest(
     changes = weekly_changes(sales, STORE_CATEGORY).withColumn("week", numbered_week("week_no"))
     alerted, caught = breaches(F.col("revenue_pct_change"), F.col("threshold_pct")), F.col("caught")
     return (
-        lookup(changes, settled, case, "left")
+        changes.join(settled, case, "full")
         .withColumn("threshold_pct", F.explode(F.lit(list(map(float, thresholds)))))
         .groupBy("threshold_pct")
         .agg(

@@ -18,10 +18,10 @@ from dipscope.operators.comparison import (
     summed_revenue,
 )
 from dipscope.scale.joins import lookup
-from dipscope.scale.ordering import exact_quantiles
+from dipscope.scale.ordering import exact_quantiles, with_running_total
 from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import SEGMENT
-from dipscope.session import shuffle_partitions
+from dipscope.session import ship_package, shuffle_partitions
 
 _MIN_MEMBERS_FOR_QUARTILES = 4
 
@@ -121,59 +121,81 @@ def bootstrap_change_interval(
 ) -> DataFrame:
     """A percentile interval for each segment's revenue change, from redrawing its stores.
 
-    A segment of more than ``stratum_stores`` stores is dealt at random into strata of about
-    that size. Each is redrawn in a task of its own and the sums are added up per redraw; with
-    strata this large, that matches redrawing the segment whole. Stores without a positive
-    baseline take no part, and segments under ``min_stores`` get no interval.
+    Every redraw is from the whole segment. To share out the work, the stores are cut into strata
+    of ``stratum_stores``, and one multinomial draw says how many picks fall into each. Stores
+    without a positive baseline take no part, and segments under ``min_stores`` get no interval.
     """
-    stores = checkpoint(_store_totals(sales, periods).where(F.col("w1_revenue") > 0))
-    segments = pin(
-        stores.groupBy(*SEGMENT)
+    totals = _store_totals(sales, periods).where(F.col("w1_revenue") > 0)
+    stores = pin(totals.withColumn("one", F.lit(1)))
+    segments = (
+        stores.frame.groupBy(*SEGMENT)
         .agg(F.count("*").alias("store_count"), *summed_revenue())
         .select(*SEGMENT, "store_count", (change_ratio(*sides()) * 100).alias("revenue_pct_change"))
     )
-    strata = F.ceil(F.col("store_count") / stratum_stores)
-    stratum = F.pmod(F.xxhash64(F.lit(seed), "store_id"), strata)
     dealt = (
-        lookup(stores, segments, SEGMENT)
-        .where(F.col("store_count") >= min_stores)
+        with_running_total(stores, "one", ["store_id"], SEGMENT)
+        .where(F.col("group_total") >= min_stores)
         .select(
             *SEGMENT,
-            F.xxhash64(F.lit(seed), *SEGMENT, stratum).alias("stratum"),
-            "store_id",
-            cents("w1_revenue").alias("w1"),
-            cents("w2_revenue").alias("w2"),
+            F.xxhash64(F.lit(seed), *SEGMENT).alias("seed"),
+            "group_total",
+            F.floor((F.col("running_total") - 1) / stratum_stores).alias("stratum"),
+            "running_total",
+            cents("w1_revenue").cast("double").alias("w1"),
+            cents("w2_revenue").cast("double").alias("w2"),
         )
     )
     tail = (1 - confidence) / 2
     bounds = F.percentile("change", [tail, 1 - tail])
     intervals = (
-        _redrawn_sums(dealt, redraws)
+        _redrawn_sums(dealt, redraws, stratum_stores)
         .groupBy(*SEGMENT, "redraw")
         .agg(((F.sum("w2") - F.sum("w1")) / F.sum("w1") * 100).alias("change"))
         .groupBy(*SEGMENT)
         .agg(bounds[0].alias("lower_pct"), bounds[1].alias("upper_pct"))
     )
-    return segments.frame.join(intervals, list(SEGMENT), "left")
+    return segments.join(intervals, list(SEGMENT), "left")
 
 
-def _redrawn_sums(stores: DataFrame, redraws: int) -> DataFrame:
-    """Both periods' cents for each stratum and redraw. The stratum's hash seeds its draws."""
+def stratum_picks(seed: int, stores: int, stratum: int, size: int, redraws: int) -> np.ndarray:
+    """For each redraw of all ``stores``, the picks that fall into one stratum of this ``size``.
 
-    def redraw(key: tuple, stratum: pd.DataFrame) -> pd.DataFrame:
-        region, category, stratum_hash = key
-        generator = np.random.default_rng(int(stratum_hash) % 2**64)
-        picks = generator.integers(len(stratum), size=(redraws, len(stratum)))
-        ordered = stratum.sort_values("store_id")
-        sums = {side: ordered[side].to_numpy()[picks].sum(axis=1) for side in ("w1", "w2")}
+    The strata are halved again and again, and a binomial draw divides the picks between the
+    halves. Each such draw is seeded by its place, so all strata see the same multinomial.
+    """
+    picks, low, high = np.full(redraws, stores), 0, -(-stores // size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * size / (min(high * size, stores) - low * size)
+        left = np.random.default_rng([seed, low, high]).binomial(picks, share)
+        picks, low, high = (left, low, middle) if stratum < middle else (picks - left, middle, high)
+    return picks
+
+
+def _redrawn_sums(stores: DataFrame, redraws: int, stratum_stores: int) -> DataFrame:
+    """Both periods' cents for each stratum and redraw."""
+
+    def redraw(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        region, category, seed, total, stratum = key
+        seed = int(seed) % 2**64
+        counts = stratum_picks(seed, total, stratum, stratum_stores, redraws)
+        generator = np.random.default_rng([seed, stratum, stratum + 1])
+        picks = generator.integers(len(members), size=counts.sum())
+        of_redraw = np.repeat(np.arange(redraws), counts)
+        ordered = members.sort_values("running_total")
+        sums = {
+            side: np.bincount(of_redraw, ordered[side].to_numpy()[picks], redraws)
+            for side in ("w1", "w2")
+        }
         labels = {"region": region, "category": category, "redraw": np.arange(redraws)}
         return pd.DataFrame(labels | sums)
 
+    ship_package(stores.sparkSession)
     # Redrawing is heavy for its input size, so adaptive execution must not merge the partitions.
     return (
         stores.repartition(shuffle_partitions(stores.sparkSession), *SEGMENT, "stratum")
-        .groupBy(*SEGMENT, "stratum")
-        .applyInPandas(redraw, "region string, category string, redraw long, w1 long, w2 long")
+        .groupBy(*SEGMENT, "seed", "group_total", "stratum")
+        .applyInPandas(redraw, "region string, category string, redraw long, w1 double, w2 double")
     )
 
 

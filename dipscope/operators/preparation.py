@@ -28,6 +28,10 @@ class MissingValuesError(ValueError):
         self.rows = rows
 
 
+class UnknownProductError(ValueError):
+    """A product that must be priced is not listed."""
+
+
 @dataclass(frozen=True)
 class Shock:
     """A cut in units sold: each row equal to ``where`` loses ``rate``, give or take ``jitter``."""
@@ -57,9 +61,17 @@ def derive_measures(rows: DataFrame, cost_ratio: Decimal = COST_RATIO) -> DataFr
     return rows.withColumns({"revenue": revenue, "cost": cost_of(revenue, cost_ratio)})
 
 
-def price_lookup(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each product's ``category`` and list ``unit_price``; both null for an unlisted one."""
+def price_lookup(rows: DataFrame, products: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Add each product's ``category`` and list ``unit_price``; both null for an unlisted one.
+
+    Raises:
+        UnknownProductError: instead of giving nulls, if ``strict`` is set.
+    """
     prices = products.select("product_name", "category", "unit_price")
+    if strict:
+        unknown = rows.select("product_name").distinct().join(prices, "product_name", "left_anti")
+        if first := unknown.orderBy(F.asc_nulls_last("product_name")).first():
+            raise UnknownProductError(f"no listed price for the product {first[0]!r}")
     return lookup(rows, prices, ["product_name"], "left")
 
 

@@ -194,8 +194,8 @@ def missing_shift_reports(
 ) -> DataFrame:
     """The shifts, on dates when the chain traded, for which a listed store reported nothing.
 
-    Each store becomes one map from date to a bit mask of its reported shifts, and the gaps are
-    read off that map; the full grid of stores, dates and shifts is never shuffled.
+    Each store becomes one list of its dates, with a bit mask of the reported shifts, and the gaps
+    are read off that list; the full grid of stores, dates and shifts is never shuffled.
     """
     bits = F.map_from_arrays(F.lit(list(shifts)), F.lit([1 << at for at in range(len(shifts))]))
     store_days = checkpoint(
@@ -204,7 +204,7 @@ def missing_shift_reports(
         )
     )
     reported = store_days.groupBy("store_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", "mask"))).alias("masks"),
+        F.collect_list(F.struct("date", "mask")).alias("days"),
         F.min("date").alias("first_sale"),
         F.max("date").alias("last_sale"),
     )
@@ -216,11 +216,13 @@ def missing_shift_reports(
         .when(mask.isNull(), "whole_day")
         .otherwise("single_shift")
     )
+    days = F.coalesce("days", F.array())
+    silent = F.array_except("calendar", days["date"])
     return (
         stores.join(reported, "store_id", "left")
         .withColumn("calendar", dates_present(store_days))
-        .withColumn("date", F.explode("calendar"))
-        .withColumn("mask", F.col("masks")[day])
+        .withColumns({"dates": F.concat(days["date"], silent), "masks": days["mask"]})
+        .select("*", F.inline(F.arrays_zip("dates", "masks")).alias("date", "mask"))
         .select("*", F.explode(bits).alias("shift", "bit"))
         .where(mask.isNull() | (mask.bitwiseAND(F.col("bit")) == 0))
         .select("store_id", "date", "shift", "region", kind.alias("kind"))

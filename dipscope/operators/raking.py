@@ -3,13 +3,15 @@
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipscope.operators.comparison import FIRST_TWO_WEEKS, Periods, period_totals, sides
-from dipscope.scale.joins import lookup
+from dipscope.scale.joins import join_one_to_one, lookup
 from dipscope.scale.pinning import Pinned, checkpoint, pin
-from dipscope.sources.literals import literal_frame
+
+# How many changes of step an extrapolation looks back on.
+_MEMORY = 8
 
 
 def raked_expected_revenue(
@@ -50,47 +52,73 @@ def raked_expected_revenue(
 class _Extrapolation:
     """Extrapolates a fixed-point iteration from its last few steps (Anderson, 1965).
 
-    Plain sweeps crawl when groups of stores share few categories. An extrapolation that makes
-    the fit worse is undone and the next one kept shorter, so the fit still converges.
+    Plain sweeps crawl when groups of stores share few categories. Each category's past stays in
+    the table of factors, newest first, and only the small Gram matrix of the steps is summed up.
+    An extrapolation that makes the fit worse is undone and the next one kept shorter, so the fit
+    still converges.
     """
 
-    _MEMORY = 10
     _MAX_REACH = 2.0
     _NOISE = 1e-9
 
     def __init__(self) -> None:
-        self._history: list[tuple[np.ndarray, np.ndarray]] = []
+        self._depth = 0
         self._loss = np.inf
         self._reach = self._MAX_REACH
 
-    def propose(self, updated: np.ndarray, step: np.ndarray, loss: float) -> np.ndarray:
-        """The next point to try, given a plain ``step`` to ``updated`` from a point of ``loss``."""
-        if len(self._history) > 1 and loss > self._loss + self._NOISE * (1 + abs(self._loss)):
-            fallback = self._history[-1][0]
-            self._history, self._reach = [], self._reach / 4
-            return fallback
-        self._loss = loss
-        self._history = [*self._history[-self._MEMORY :], (updated, step)]
-        if len(self._history) == 1:
-            return updated
-        points, steps = (np.diff(series, axis=0).T for series in zip(*self._history))
-        jump = -points @ np.linalg.lstsq(steps, step, rcond=None)[0]
-        shortened = jump * self._reach / max(np.abs(jump).max(), self._reach)
+    def gram(self) -> Column:
+        """The products of the newest step and of each remembered change of step, summed."""
+        vectors = ["steps[0]", *[f"(steps[{at}] - steps[{at + 1}])" for at in range(self._depth)]]
+        sums = ", ".join(f"sum({left} * {right})" for left in vectors for right in vectors)
+        return F.expr(f"array({sums})")
+
+    def propose(self, swept: Pinned) -> Pinned:
+        """The factors to try next, given a plain sweep with its ``loss`` and ``gram``."""
+        loss, depth, points = swept.metrics["loss"], self._depth, F.col("points")
+        if depth > 1 and loss > self._loss + self._NOISE * (1 + abs(self._loss)):
+            self._depth, self._reach = 0, self._reach / 4
+            return _moved_to(swept, points[1])
+        self._loss, self._depth = loss, min(depth + 1, _MEMORY)
+        if not depth:
+            return _moved_to(swept, points[0])
+
+        weights = _least_squares(np.reshape(swept.metrics["gram"], (depth + 1, depth + 1)))
+        jump = sum((points[at + 1] - points[at]) * weight for at, weight in enumerate(weights))
+        jumps = pin(swept.frame.withColumn("jump", jump), longest=F.max(F.abs("jump")))
+        share = self._reach / max(jumps.metrics["longest"], self._reach)
         self._reach = min(2 * self._reach, self._MAX_REACH)
-        return updated + shortened
+        return _moved_to(jumps, points[0] + F.col("jump") * share)
+
+
+def _moved_to(factors: Pinned, log_factor: Column) -> Pinned:
+    moved = factors.frame.select("category", log_factor.alias("log_factor"), "points", "steps")
+    return replace(factors, frame=moved)
+
+
+def _least_squares(gram: np.ndarray) -> list[float]:
+    """The weights with which the later vectors of a Gram matrix come closest to its first."""
+    lengths = np.sqrt(np.diag(gram)[1:]).clip(min=1e-100)
+    unit = gram[1:, 1:] / np.outer(lengths, lengths)
+    return (np.linalg.lstsq(unit, gram[1:, 0] / lengths, rcond=1e-13)[0] / lengths).tolist()
 
 
 def _fit(cells: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Sweep until the categories add up. A small table of factors is extrapolated in between."""
-    factors = pin(cells.select("category", F.lit(0.0).alias("log_factor")).distinct())
+    """Sweep until the categories add up, extrapolating the factors in between."""
+    no_past = F.array().cast("array<double>")
+    start = {"log_factor": F.lit(0.0), "points": no_past, "steps": no_past}
+    factors = pin(cells.select("category").distinct().withColumns(start))
     extrapolation = _Extrapolation()
     for _ in range(max_sweeps):
         fitted = _scaled_to_stores(cells, factors)
-        factors = pin(_scaled_to_categories(fitted), gap=F.max(F.abs("step")))
-        if (factors.metrics["gap"] or 0.0) <= tolerance:
+        swept = pin(
+            _scaled_to_categories(fitted, factors),
+            gap=F.max(F.abs(F.col("steps")[0])),
+            loss=F.sum("deviance"),
+            gram=extrapolation.gram(),
+        )
+        if (swept.metrics["gap"] or 0.0) <= tolerance:
             return fitted
-        if factors.fits_one_task and factors.fits_broadcast:
-            factors = _extrapolated(factors, extrapolation)
+        factors = extrapolation.propose(swept)
     raise RuntimeError(f"raking did not converge within {max_sweeps} sweeps")
 
 
@@ -104,22 +132,20 @@ def _scaled_to_stores(cells: DataFrame, factors: Pinned) -> DataFrame:
     )
 
 
-def _scaled_to_categories(fitted: DataFrame) -> DataFrame:
-    """The factors that would make each category add up, and the deviance of the present fit."""
+def _scaled_to_categories(fitted: DataFrame, factors: Pinned) -> DataFrame:
+    """Put the factor that would make each category add up, and the step to it, before its past."""
     current, expected = F.col("w2_revenue"), F.col("expected_revenue")
-    step = F.log(F.sum(current) / F.sum(expected))
-    return fitted.groupBy("category").agg(
-        (F.max("log_factor") + step).alias("log_factor"),
-        step.alias("step"),
+    categories = fitted.groupBy("category").agg(
+        F.log(F.sum(current) / F.sum(expected)).alias("step"),
         F.sum(current * F.log(current / expected)).alias("deviance"),
     )
 
+    def remembered(past: str, newest: Column) -> Column:
+        return F.slice(F.array_prepend(past, newest), 1, _MEMORY + 1).alias(past)
 
-def _extrapolated(factors: Pinned, extrapolation: _Extrapolation) -> Pinned:
-    names, *figures = zip(*sorted(factors.frame.collect()))
-    updated, steps, deviances = map(np.array, figures)
-    proposal = extrapolation.propose(updated, steps, deviances.sum())
-    frame = literal_frame(
-        factors.frame.sparkSession, zip(names, proposal), "category string, log_factor double"
+    return join_one_to_one(categories, factors, ["category"]).select(
+        "category",
+        "deviance",
+        remembered("points", F.col("log_factor") + F.col("step")),
+        remembered("steps", F.col("step")),
     )
-    return replace(factors, frame=frame)

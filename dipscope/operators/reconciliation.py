@@ -1,12 +1,13 @@
-"""Compare two versions of the sales, row by row or by store day."""
+"""Compare two versions of the sales, row by row, by store day or by file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipscope.functions.money import money_sum
-from dipscope.functions.periods import on_dates
-from dipscope.scale.pinning import pin
-from dipscope.schema import STORE_DAY
+from dipscope.functions.money import money_sum, sum_or_zero
+from dipscope.functions.periods import date_literal
+from dipscope.scale.joins import lookup
+from dipscope.scale.pinning import checkpoint, pin
+from dipscope.schema import SALES_COLUMNS, STORE_DAY
 
 
 def table_diff(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def reconcile_store_days(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
     Only the delivered dates of the stored table are read.
     """
-    csv = pin(_store_day_totals(delivered, "csv"), dates=F.collect_set("date"))
-    table = _store_day_totals(stored.where(on_dates(csv.metrics["dates"])), "table")
+    csv = checkpoint(_store_day_totals(delivered, "csv"))
+    table = _store_day_totals(on_dates_of(stored, csv), "table")
     status = (
         F.when(F.col("table_rows") == 0, "only_csv")
         .when(F.col("csv_rows") == 0, "only_table")
@@ -37,7 +38,53 @@ def reconcile_store_days(delivered: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("csv_revenue") != F.col("table_revenue"), "revenue_differs")
         .otherwise("equal")
     )
-    return csv.frame.join(table, list(STORE_DAY), "full").fillna(0).withColumn("status", status)
+    return csv.join(table, list(STORE_DAY), "full").fillna(0).withColumn("status", status)
+
+
+def resent_files(rows: DataFrame) -> DataFrame:
+    """Per ``file_name`` of these sales rows: how much of it an earlier file already holds.
+
+    Files are ordered by name, and a row's origin is the first file with an equal row.
+    ``source_file`` is the commonest other origin of a file's rows, and ``status`` says whether the
+    file is a ``copy``, an ``overlap`` or ``new``. Rows are compared by a digest of their values.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*SALES_COLUMNS)), 256)).alias("digest")
+    held = checkpoint(
+        rows.groupBy(digest, "file_name").agg(
+            F.count("*").alias("rows"), money_sum("revenue").alias("revenue")
+        )
+    )
+    shared = pin(
+        held.groupBy("digest")
+        .agg(F.min("file_name").alias("first_file"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
+    origin = F.nullif(F.col("first_file"), F.col("file_name")).alias("origin")
+    resent, resent_rows = F.isnotnull("origin"), F.col("resent_rows")
+    commonest = F.min(F.when(resent, F.struct(-F.col("rows"), "origin")))
+    status = F.when(resent_rows == 0, "new").when(resent_rows < F.col("row_count"), "overlap")
+    return (
+        lookup(held, shared, ["digest"], "left", key_counts=shared.frame)
+        .groupBy("file_name", origin)
+        .agg(F.sum("rows").alias("rows"), money_sum("revenue").alias("revenue"))
+        .groupBy("file_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_or_zero(F.when(resent, F.col("rows"))).alias("resent_rows"),
+            money_sum(F.when(resent, F.col("revenue"))).alias("resent_revenue"),
+            commonest["origin"].alias("source_file"),
+        )
+        .withColumn("status", status.otherwise("copy"))
+    )
+
+
+def on_dates_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``date`` occurs in another frame. The span of those dates reaches the scan."""
+    dates = pin(others.select("date").distinct(), first=F.min("date"), last=F.max("date"))
+    if not dates.metrics["first"]:
+        return rows.limit(0)
+    first, last = (date_literal(dates.metrics[end]) for end in ("first", "last"))
+    return lookup(rows.where(F.col("date").between(first, last)), dates, ["date"], "left_semi")
 
 
 def _store_day_totals(sales: DataFrame, side: str) -> DataFrame:

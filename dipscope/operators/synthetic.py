@@ -4,22 +4,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipscope.functions.draws import standard_normal, uniform
 from dipscope.functions.periods import date_literal
 from dipscope.operators.preparation import Shock, derive_measures, label_periods
-from dipscope.scale.joins import lookup
-from dipscope.scale.ordering import with_row_number
-from dipscope.scale.pinning import Pinned, pin
+from dipscope.scale.pinning import Pinned, as_pinned
 from dipscope.schema import CALENDAR_START, GRAIN, SALES_COLUMNS, SALES_SCHEMA, SHIFTS
-from dipscope.session import side_by_side
-from dipscope.sources.literals import literal_frame
 
 _GRID_ROWS_PER_TASK = 2_000_000
+_NUMBER_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -36,49 +32,65 @@ class Scenario:
     seed: int = 42
 
 
-def calendar_dimension(spark: SparkSession, start: date, days: int) -> DataFrame:
-    """``days`` consecutive dates from ``start``, with week labels counted from there."""
-    dates = spark.range(days).select(F.date_add(date_literal(start), F.col("id").cast("int")))
-    return label_periods(dates.toDF("date"), start)
+def calendar_dimension(
+    spark: SparkSession, first: date, days: int, week_one: date = CALENDAR_START
+) -> DataFrame:
+    """``days`` consecutive dates from ``first``, in weeks that are counted from ``week_one``."""
+    return label_periods(spark.range(days).select(_date(first, F.col("id"))), week_one)
 
 
 def store_dimension(regions: DataFrame, per_region: int) -> DataFrame:
     """Stores ``<region>_S01`` and up for each distinct ``region``."""
-    numbers = regions.sparkSession.range(1, per_region + 1).toDF("number")
-    return dimension_grid(regions.select("region").distinct(), numbers).select(
-        "region", F.format_string("%s_S%02d", "region", "number").alias("store_id")
-    )
+    numbered = dimension_grid(regions.select("region").distinct(), repeats=per_region)
+    return numbered.select("region", _store_id(F.col("repeat")))
 
 
 def product_dimension(products: DataFrame, price_ranges: DataFrame, seed: int = 42) -> DataFrame:
-    """Products with one price each, drawn uniformly from their category's range, to cents.
+    """A price for each of these distinct products, drawn uniformly from its category's range.
 
     Products of a category without a range are left out.
     """
     low, high = F.col("min_price"), F.col("max_price")
     price = low + (high - low) * uniform(["product_name"], seed, "price")
-    return lookup(products.select("product_name", "category"), price_ranges, ["category"]).select(
+    return products.join(price_ranges, "category").select(
         "product_name", "category", price.cast("decimal(10,2)").alias("unit_price")
     )
 
 
-def dimension_grid(*dimensions: DataFrame) -> DataFrame:
-    """One row for each combination of the dimensions' rows.
+def sold_products(sales: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each product that has sold, once, under its listed category or else its commonest one."""
+    commonest = F.min_by("category", F.struct(-F.col("count"), "category")).alias("commonest")
+    sold = sales.groupBy("product_name", "category").count().groupBy("product_name").agg(commonest)
+    return sold.join(listed, "product_name", "left").select(
+        "product_name", F.coalesce("category", "commonest").alias("category")
+    )
+
+
+def dimension_grid(*dimensions: DataFrame | Pinned, repeats: int | None = None) -> DataFrame:
+    """One row for each combination of the dimensions' rows, and of ``repeat`` from 0 if given.
 
-    The grid is a range of numbers, each read as one digit per dimension and looked up there.
-    Tasks therefore get equal shares of the output, whichever dimension is the large one.
+    The largest dimension is spread over the tasks, and each of its rows is expanded where it lies
+    by the others, once these are measured and found small. The grid itself is never shuffled.
     """
-    spark = dimensions[0].sparkSession
-    pinned = side_by_side(spark, [partial(_numbered, dimension) for dimension in dimensions])
-    stride = size = math.prod(dimension.rows for dimension in pinned)
+    pinned = [as_pinned(dimension) for dimension in dimensions]
+    spark = pinned[0].frame.sparkSession
+    size = math.prod(dimension.rows for dimension in pinned) * (repeats or 1)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _GRID_ROWS_PER_TASK))
-    grid = spark.range(0, size, numPartitions=tasks).toDF("_cell")
-    for dimension in pinned:
-        radix = max(dimension.rows, 1)
-        stride = max(stride // radix, 1)
-        addressed = grid.withColumn("_digit", F.expr(f"_cell div {stride}") % radix + 1)
-        grid = lookup(addressed, dimension, ["_digit"]).drop("_digit")
-    return grid.drop("_cell")
+    if repeats is not None:
+        numbers = spark.range(0, repeats, numPartitions=tasks).toDF("repeat")
+        pinned.append(Pinned(numbers, repeats, _NUMBER_BYTES * repeats, {}))
+
+    largest, *others = sorted(pinned, key=lambda dimension: -dimension.rows)
+    grid = largest.frame
+    if grid.rdd.getNumPartitions() < tasks:
+        grid = grid.repartition(tasks)
+    for dimension in others:
+        if dimension.fits_broadcast:
+            rows = dimension.frame.coalesce(1).agg(F.sort_array(F.collect_list(F.struct("*"))))
+            grid = grid.select("*", F.inline(rows.scalar()))
+        else:
+            grid = grid.crossJoin(dimension.frame)
+    return grid.select([name for dimension in pinned for name in dimension.frame.columns])
 
 
 def sample_units(
@@ -94,21 +106,35 @@ def sample_units(
 
 
 def generate_sales(
-    regions: DataFrame, products: DataFrame, price_ranges: DataFrame, scenario: Scenario
+    regions: DataFrame | Pinned, products: DataFrame, price_ranges: DataFrame, scenario: Scenario
 ) -> DataFrame:
-    """One sales row per date, store, product and shift, with the scenario's drop planted."""
-    spark, seed = regions.sparkSession, scenario.seed
-    grid = dimension_grid(
-        store_dimension(regions, scenario.stores_per_region),
-        calendar_dimension(spark, scenario.start, scenario.days),
+    """One sales row per date, store, product and shift, with the scenario's drop planted.
+
+    ``regions`` has each ``region`` once. Store number, date and shift are digits of one counter.
+    """
+    seed, shifts, cell = scenario.seed, len(scenario.shifts), F.col("repeat")
+    cells = dimension_grid(
+        regions,
         product_dimension(products, price_ranges, seed),
-        literal_frame(spark, zip(scenario.shifts), "shift string"),
+        repeats=scenario.stores_per_region * scenario.days * shifts,
+    )
+    grid = cells.select(
+        "*",
+        _store_id(F.floor(cell / (scenario.days * shifts))),
+        _date(scenario.start, F.floor(cell / shifts) % scenario.days),
+        F.lit(list(scenario.shifts))[cell % shifts].alias("shift"),
     )
+    grid = label_periods(grid, scenario.start)
     counts = sample_units(grid, scenario.mean_units, scenario.units_deviation, seed)
     if scenario.shock:
         counts = counts.withColumn("units_sold", scenario.shock.units_after(GRAIN, seed))
     return derive_measures(counts).select(*SALES_COLUMNS).to(SALES_SCHEMA)
 
 
-def _numbered(dimension: DataFrame) -> Pinned:
-    return pin(with_row_number(pin(dimension), dimension.columns, "_digit"))
+def _date(first: date, days_later: Column) -> Column:
+    return F.date_add(date_literal(first), days_later.cast("int")).alias("date")
+
+
+def _store_id(index: Column) -> Column:
+    prefix = F.when(index < 9, "_S0").otherwise("_S")
+    return F.concat("region", prefix, (index + 1).cast("string")).alias("store_id")

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipscope.jobs import exporting
+from dipscope.functions.money import money_sum
+from dipscope.jobs import end_to_end, exporting
 from dipscope.operators import preparation, synthetic
-from dipscope.operators.comparison import overall_kpi
+from dipscope.operators.comparison import overall_kpi, period_totals
 from dipscope.operators.preparation import Shock
 from dipscope.plans.inputs import (
     WATCHED_SEGMENT,
+    new_sales_table,
     new_table,
     presented,
     read,
     read_for_text_work,
     read_sales,
 )
-from dipscope.schema import CALENDAR_START, GRAIN, SHIFTS
-from dipscope.session import run_folder
+from dipscope.schema import CALENDAR_START, GRAIN, SEGMENT, SHIFTS, STORE_DAY
+from dipscope.session import output_folder
 from dipscope.sources.csv_files import csv_scan
 from dipscope.sources.literals import literal_frame
 
@@ -28,7 +30,7 @@ def build_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the till counts, write them as the sales CSV, and return what was written."""
     counts = read_for_text_work(spark, data_dir, "shift_counts")
     stores, products = (read(spark, data_dir, name) for name in ("stores", "products"))
-    path = run_folder(spark, "sales_csv")
+    path = output_folder(spark, "sales_csv")
     exporting.build_sales_csv(counts, stores, products, path, new_table(spark, "set_aside"))
     return presented(csv_scan(spark, path))
 
@@ -36,7 +38,7 @@ def build_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write two generated weeks with a planted drop; return totals by region, product and week."""
     inputs = [read(spark, data_dir, name) for name in ("stores", "products", "price_ranges")]
-    path = run_folder(spark, "generated")
+    path = output_folder(spark, "generated")
     exporting.generate_sales_csv(*inputs, synthetic.Scenario(_PLANTED_DROP), path)
     keys = ["region", "product_name", "week", "category"]
     totals = overall_kpi(csv_scan(spark, path), [*keys, "unit_price"])
@@ -44,6 +46,20 @@ def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(totals.select(*keys, rows, "unit_price", "total_units", "total_revenue"))
 
 
+def generate_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate, load, analyse and report; return the ranking, with rows and stores that fell."""
+    inputs = tuple(read(spark, data_dir, name) for name in ("stores", "products", "price_ranges"))
+    folder, table = output_folder(spark, "rehearsal"), new_sales_table(spark)
+    run = end_to_end.generate_to_report(
+        inputs, synthetic.Scenario(_PLANTED_DROP), f"{folder}/csv", table, f"{folder}/report.md"
+    )
+    rows = run.analysis.totals.groupBy(*SEGMENT).agg(F.sum("transaction_count").alias("row_count"))
+    stores = period_totals(table.read(), [*SEGMENT, "store_id"]).groupBy(*SEGMENT)
+    fallen = stores.agg(F.count_if(F.col("w2_revenue") < F.col("w1_revenue")).alias("stores_down"))
+    ranking = rows.join(run.analysis.results["wow_change"], list(SEGMENT))
+    return presented(ranking.join(fallen, list(SEGMENT)).orderBy("drop_rank", *SEGMENT))
+
+
 def apply_shock(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if: one segment sells about 40% fewer units in the second week."""
     shocked = preparation.apply_shock(read_sales(spark, data_dir), _WHAT_IF)
@@ -67,13 +83,24 @@ def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(preparation.price_lookup(counts, products))
 
 
+def enforce_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price only the store days without an unknown product; return what became of each day."""
+    counts, products = (read(spark, data_dir, name) for name in ("shift_counts", "products"))
+    booked, refusals = new_table(spark, "priced_counts"), new_table(spark, "refused_days")
+    offered = exporting.book_known_products(counts, products, booked, refusals)
+    day = F.struct(*STORE_DAY).alias("day")
+    figures = [F.count("*").alias("priced_rows"), money_sum("revenue").alias("priced_revenue")]
+    both = offered.select("*", day).join(booked.read().groupBy(day).agg(*figures), "day", "left")
+    return presented(both.drop("day").fillna(0))
+
+
 def derive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with revenue and cost worked out again from units and price."""
     return presented(preparation.derive_measures(read_sales(spark, data_dir)))
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date from the first sale to the last, with weeks counted from the first."""
+    """Every date from the first sale to the last, with its week in the chain's calendar."""
     first, last = read_sales(spark, data_dir).agg(F.min("date"), F.max("date")).first()
     days = (last - first).days + 1 if first else 0
     return synthetic.calendar_dimension(spark, first or CALENDAR_START, days)
@@ -87,8 +114,8 @@ def store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that have sold, with made-up prices from their category's range."""
-    sold = read_sales(spark, data_dir).select("product_name", "category").distinct()
+    """Each product that has sold, with one made-up price from its category's range."""
+    sold = synthetic.sold_products(read_sales(spark, data_dir), read(spark, data_dir, "products"))
     return presented(synthetic.product_dimension(sold, read(spark, data_dir, "price_ranges")))
 
 

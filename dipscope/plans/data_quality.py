@@ -100,6 +100,12 @@ def reconcile_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(reconciliation.reconcile_store_days(delivered, read_sales(spark, data_dir)))
 
 
+def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one, and the revenue that would count twice."""
+    delivered = loaded_rows(delivered_lines(spark, data_dir), "file_name")
+    return presented(reconciliation.resent_files(delivered))
+
+
 def dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales without repeated loads, and show where rows still conflict."""
     table = new_table(spark, "deduplicated")

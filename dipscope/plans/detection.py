@@ -10,7 +10,7 @@ from dipscope.plans.inputs import WATCHED_SEGMENT, presented, read, read_sales
 from dipscope.scale.ordering import with_row_number
 from dipscope.scale.pinning import pin
 from dipscope.schema import SEGMENT
-from dipscope.session import run_folder
+from dipscope.session import output_folder
 
 
 def overall_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,6 @@ def findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Markdown report, and return the lines of its four tables as written."""
-    path = f"{run_folder(spark, 'report')}/drop_report.md"
+    path = f"{output_folder(spark, 'report')}/drop_report.md"
     source = f"{data_dir}/sales_transactions.parquet"
-    reporting.write_drop_report(analyze(read_sales(spark, data_dir)), path, source)
-    return reporting.read_report_tables(spark, path)
+    return reporting.write_drop_report(analyze(read_sales(spark, data_dir)), path, source).tables()

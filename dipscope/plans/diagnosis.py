@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dipscope.operators import attribution, drilldown, inference, previews, raking, search, verdicts
+from dipscope.operators import (
+    attribution,
+    drilldown,
+    inference,
+    previews,
+    product_links,
+    raking,
+    search,
+    verdicts,
+)
 from dipscope.operators.drilldown import member_changes
-from dipscope.plans.inputs import new_table, presented, read_sales
+from dipscope.plans.inputs import new_table, presented, read, read_sales
 from dipscope.schema import SEGMENT
-from dipscope.session import default_settings, run_folder
+from dipscope.session import default_settings, output_folder
 from dipscope.sources.table import Table
 
 _PANEL_SHARE = 0.1
@@ -24,7 +33,7 @@ def worst_stores_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly comparison at every drill level, for later drill-downs to read."""
-    table = Table(spark, run_folder(spark, "rollup"), sort_by=["level", *SEGMENT])
+    table = Table(spark, output_folder(spark, "rollup"), sort_by=["level", *SEGMENT])
     table.replace(drilldown.hierarchy_rollup(read_sales(spark, data_dir)))
     return presented(table.read())
 
@@ -107,3 +116,14 @@ def sampled_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, panel = read_sales(spark, data_dir), new_table(spark, "panel")
     panel.replace(previews.sample_panel(sales, _PANEL_SHARE))
     return previews.panel_change(panel.read(), sales.select(*SEGMENT).distinct(), _PANEL_SHARE)
+
+
+def substitution_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For products that vanished from a store, how much the rest of their category made up."""
+    sales, products = read_sales(spark, data_dir), read(spark, data_dir, "products")
+    return presented(product_links.substitution_offsets(sales, products))
+
+
+def co_dropping_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that keep falling in the same stores and weeks, as with a shared supplier."""
+    return product_links.co_dropping_products(read_sales(spark, data_dir))

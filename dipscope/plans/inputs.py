@@ -1,12 +1,12 @@
 """The tables of a data folder, the chain's standing parameters, and the form of results."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dipscope.operators.comparison import Periods
 from dipscope.schema import (
     CORRECTION_SCHEMA,
     FEED_SCHEMA,
@@ -14,7 +14,7 @@ from dipscope.schema import (
     STORED_SALES_SCHEMA,
     TILL_COUNT_SCHEMA,
 )
-from dipscope.session import run_folder
+from dipscope.session import output_folder, run_folder
 from dipscope.sources.delivery import check_lines, restore_files
 from dipscope.sources.files import Location
 from dipscope.sources.sales_table import table_layout
@@ -27,8 +27,9 @@ WATCHED_SEGMENT = {"region": "Valdmere", "category": "Orchard Fruit"}
 # Models learn from the days before this one and are scored on the rest.
 HELD_OUT_FROM = date(2026, 4, 13)
 
-# The first day that the live feed covers.
+# The first day that the live feed covers, and its two weeks.
 FEED_START = date(2026, 4, 20)
+FEED_WEEKS = Periods(baseline="Week_9", current="Week_10")
 
 _SCHEMAS = {
     "sales_transactions": STORED_SALES_SCHEMA,
@@ -84,20 +85,18 @@ def delivered_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def new_table(spark: SparkSession, name: str) -> Table:
-    """A place for one of a query's outputs, in the shared folder."""
-    return Table(spark, run_folder(spark, name))
+    """A place for one of a query's outputs."""
+    return Table(spark, output_folder(spark, name))
 
 
 def new_sales_table(spark: SparkSession) -> Table:
-    """A place for a sales table, in the shared folder."""
-    return table_layout(spark, run_folder(spark, "sales"))
+    """A place for a sales table."""
+    return table_layout(spark, output_folder(spark, "sales"))
 
 
-def stored_sales(
-    spark: SparkSession, data_dir: str, layout: Callable[[SparkSession, str], Table] = table_layout
-) -> Table:
+def stored_sales(spark: SparkSession, data_dir: str) -> Table:
     """A stored copy of the sales that a query is free to change."""
-    table = layout(spark, run_folder(spark, "sales"))
+    table = new_sales_table(spark)
     table.replace(read_sales(spark, data_dir))
     return table
 

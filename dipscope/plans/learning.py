@@ -10,13 +10,14 @@ from dipscope.models import (
     drop_rules,
     elasticity,
     forecast,
+    nowcast,
     peer_groups,
 )
 from dipscope.models.evaluation import report_errors
 from dipscope.models.expected_units import UnitsModel
 from dipscope.plans.inputs import HELD_OUT_FROM, new_table, presented, read, read_sales
 from dipscope.scale.pinning import checkpoint
-from dipscope.session import run_folder
+from dipscope.session import output_folder
 
 _HELD_OUT_WEEKS = ("Week_7", "Week_8")
 
@@ -33,7 +34,7 @@ def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_units_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units to expect of each held-out sale, from a saved model of the earlier ones."""
-    sales, folder = read_sales(spark, data_dir), run_folder(spark, "units_model")
+    sales, folder = read_sales(spark, data_dir), output_folder(spark, "units_model")
     held_out = F.col("date") >= HELD_OUT_FROM
     UnitsModel.fit(sales.where(~held_out)).save(folder)
     predictions = ["product_mean_units", "expected_units"]
@@ -64,7 +65,7 @@ def drop_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     described = checkpoint(drop_causes.describe_cases(cases, read_sales(spark, data_dir)))
     training = F.isnotnull("cause") & ~F.col("week").isin(*_HELD_OUT_WEEKS)
     if model := drop_causes.fit_cause_model(described.where(training)):
-        folder = run_folder(spark, "cause_model")
+        folder = output_folder(spark, "cause_model")
         model.save(folder)
         model = PipelineModel.load(folder)
     predictions = drop_causes.predict_causes(model, described.where(~training))
@@ -80,3 +81,8 @@ def drop_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_day_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store day scored for unusual revenue, units, prices and category mix."""
     return presented(anomaly_scores.store_day_anomaly_scores(read_sales(spark, data_dir)))
+
+
+def late_sales_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's likely final revenue for the last seven days, from how late sales come in."""
+    return presented(nowcast.late_sales_nowcast(read(spark, data_dir, "sales_feed")))

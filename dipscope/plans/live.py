@@ -1,31 +1,28 @@
-"""Queries that run a streaming job until it has caught up, and return the tables it keeps."""
+"""Queries that run a streaming job until it has caught up, and return the tables it keeps.
+
+With an output root, a query that is run again on the same data resumes its job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipscope.operators.comparison import Periods, overall_kpi
-from dipscope.plans.inputs import (
-    FEED_START,
-    delivered_files,
-    presented,
-    read,
-    read_sales,
-    read_stream,
-    stored_sales,
-)
+from dipscope.operators.comparison import overall_kpi
+from dipscope.plans.inputs import FEED_START, FEED_WEEKS, presented, read, read_sales, read_stream
 from dipscope.scale.joins import lookup
-from dipscope.session import run_folder
-from dipscope.sources.sales_table import correctable_layout
+from dipscope.session import output_folder
+from dipscope.sources.delivery import restore_files
+from dipscope.sources.files import Location
+from dipscope.sources.sales_table import table_layout
 from dipscope.streaming import alerts, ingest, totals
 from dipscope.streaming.job import StreamJob
 
-_FEED_WEEKS = Periods(baseline="Week_9", current="Week_10")
-
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivered CSV file to the sales once; return what became of each file."""
-    job = StreamJob(spark, run_folder(spark, "csv_ingest"))
-    sales, quarantine = ingest.ingest_csv_files(job, delivered_files(spark, data_dir))
+    job = _job(spark, "csv_ingest", data_dir)
+    if not Location(spark, job.path("inbox/_SUCCESS")).exists():
+        restore_files(read(spark, data_dir, "sales_csv_lines"), job.path("inbox"))
+    sales, quarantine = ingest.ingest_csv_files(job, job.path("inbox"))
     job.wait()
     loaded = overall_kpi(sales.read(), ["file_name"])
     files = loaded.join(quarantine.read().groupBy("file_name").count(), "file_name", "full")
@@ -42,7 +39,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed message once, in the sales or the quarantine, with how late it was sent."""
-    job = StreamJob(spark, run_folder(spark, "feed_ingest"))
+    job = _job(spark, "feed_ingest", data_dir)
     folders = ingest.ingest_feed(job, read_stream(spark, data_dir, "sales_feed"))
     job.wait()
     values = ["date", "store_id", "product_name", "revenue", "days_late"]
@@ -55,8 +52,10 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored sales as corrections arrive; return them with the winning correction."""
-    job = StreamJob(spark, run_folder(spark, "corrections"))
-    sales = stored_sales(spark, data_dir, correctable_layout)
+    job = _job(spark, "corrections", data_dir)
+    sales = table_layout(spark, job.path("sales"))
+    if not sales.exists():
+        sales.replace(read_sales(spark, data_dir))
     ledger = ingest.apply_corrections(job, read_stream(spark, data_dir, "sales_corrections"), sales)
     job.wait()
     winners = ledger.read().select("id", "correction_id")
@@ -65,7 +64,7 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's weekly revenue, units and message count, kept current from the feed."""
-    job = StreamJob(spark, run_folder(spark, "weekly_kpi"))
+    job = _job(spark, "weekly_kpi", data_dir)
     table = totals.keep_weekly_kpi(job, read_stream(spark, data_dir, "sales_feed"))
     job.wait()
     return presented(table.read())
@@ -73,15 +72,15 @@ def stream_weekly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment ranking for the feed's two weeks, kept current as messages arrive."""
-    job = StreamJob(spark, run_folder(spark, "ranking"))
-    table = totals.keep_ranking(job, read_stream(spark, data_dir, "sales_feed"), _FEED_WEEKS)
+    job = _job(spark, "ranking", data_dir)
+    table = totals.keep_ranking(job, read_stream(spark, data_dir, "sales_feed"), FEED_WEEKS)
     job.wait()
     return presented(table.read())
 
 
 def stream_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's rolling seven-day revenue, from till counts priced as they arrive."""
-    job = StreamJob(spark, run_folder(spark, "rolling_revenue"))
+    job = _job(spark, "rolling_revenue", data_dir)
     stores, products = (read(spark, data_dir, name) for name in ("stores", "products"))
     counts = read_stream(spark, data_dir, "shift_counts")
     table = totals.keep_rolling_revenue(job, counts, stores, products)
@@ -91,7 +90,7 @@ def stream_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for segments whose daily revenue is more than 20% below that of a week earlier."""
-    job = StreamJob(spark, run_folder(spark, "drop_alerts"))
+    job = _job(spark, "drop_alerts", data_dir)
     feed = read_stream(spark, data_dir, "sales_feed")
     table = alerts.keep_drop_alerts(job, feed, read_sales(spark, data_dir), FEED_START)
     job.wait()
@@ -100,7 +99,11 @@ def stream_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of more than a day in which a store sent nothing, which look like lost sales."""
-    job = StreamJob(spark, run_folder(spark, "silences"))
+    job = _job(spark, "silences", data_dir)
     table = alerts.keep_silences(job, read_stream(spark, data_dir, "sales_feed"))
     job.wait()
     return table.read()
+
+
+def _job(spark: SparkSession, name: str, data_dir: str) -> StreamJob:
+    return StreamJob(spark, output_folder(spark, name, resume_key=data_dir))

@@ -10,12 +10,13 @@ cases AS (
 settled AS (
     SELECT store_id, category, week, avg((cause <> 'no_fault')::INTEGER) >= 0.5 AS fault
     FROM drop_reviews
+    WHERE cause IS NOT NULL
     GROUP BY ALL
 ),
 trials AS (
     SELECT pct, fault, unnest(range(-50, 0, 5))::DOUBLE AS threshold_pct
     FROM (SELECT *, 'Week_' || week_no AS week FROM cases)
-    LEFT JOIN settled USING (store_id, category, week)
+    FULL JOIN settled USING (store_id, category, week)
 )
 SELECT threshold_pct, count(*) FILTER (pct < threshold_pct) AS alerts,
     count(*) FILTER (pct < threshold_pct AND fault) AS caught,

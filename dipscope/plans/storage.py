@@ -3,16 +3,16 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipscope.functions.money import money_sum
 from dipscope.functions.predicates import matches
-from dipscope.jobs import corrections, loading
-from dipscope.jobs.end_to_end import csv_to_report
+from dipscope.jobs import corrections, end_to_end, loading
 from dipscope.operators.comparison import compare, overall_kpi
 from dipscope.operators.preparation import MissingValuesError
 from dipscope.plans.inputs import (
+    FEED_WEEKS,
     WATCHED_SEGMENT,
     delivered_files,
     delivered_lines,
@@ -23,12 +23,12 @@ from dipscope.plans.inputs import (
     read_sales,
     stored_sales,
 )
-from dipscope.scale.joins import lookup
+from dipscope.scale.joins import join_one_to_one
 from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS, STORE_DAY
-from dipscope.session import run_folder
+from dipscope.session import output_folder
 from dipscope.sources import csv_files, exports, sales_table
-from dipscope.sources.delivery import LOADED, loaded_rows, read_delivery
+from dipscope.sources.delivery import LOADED, loaded_rows, parse_once, read_delivery
 from dipscope.sources.literals import literal_frame
 from dipscope.sources.text import read_document
 
@@ -37,9 +37,10 @@ _log = logging.getLogger(__name__)
 
 def sales_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: load the CSV delivery, find and drill into the worst segment, report."""
-    folder = run_folder(spark, "run")
+    folder = output_folder(spark, "run")
     delivery = delivered_files(spark, data_dir)
-    return csv_to_report(spark, delivery, f"{folder}/sales", f"{folder}/drop_report.md").summary()
+    run = end_to_end.csv_to_report(spark, delivery, f"{folder}/sales", f"{folder}/drop_report.md")
+    return run.summary()
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good line and quarantine the others; return each data line's outcome."""
     table, quarantine = new_table(spark, "sales"), new_table(spark, "quarantine")
-    loading.load_with_quarantine(delivered_lines(spark, data_dir), table, quarantine)
+    loading.load_with_quarantine(parse_once(delivered_lines(spark, data_dir)), table, quarantine)
     place = ["file_name", "line_no"]
     values = ["date", "store_id", "product_name", "units_sold", "revenue"]
     loaded = table.read().select(*place, F.lit(LOADED).alias("outcome"), *values)
@@ -65,7 +66,7 @@ def reload_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the delivered store days in the stored sales; return every store day's totals."""
     table = stored_sales(spark, data_dir)
     delivered = loading.reload_store_days(
-        delivered_lines(spark, data_dir), table, new_table(spark, "quarantine")
+        parse_once(delivered_lines(spark, data_dir)), table, new_table(spark, "quarantine")
     )
     before, after = F.col("rows_before"), F.col("transaction_count")
     outcome = F.when(before > 0, "replaced").when(before == 0, "added").otherwise("kept")
@@ -84,12 +85,62 @@ def reload_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the back office's corrections into the stored sales; return them with the outcome."""
-    table = stored_sales(spark, data_dir, sales_table.correctable_layout)
+    table = stored_sales(spark, data_dir)
     changes = read(spark, data_dir, "sales_corrections")
     new_table(spark, "set_aside").replace(corrections.unusable_corrections(changes))
-    ledger = corrections.correction_ledger(spark, run_folder(spark, "ledger"))
+    ledger = corrections.correction_ledger(spark, output_folder(spark, "ledger"))
     outcomes = corrections.merge_corrections(changes, table, ledger)
-    return presented(lookup(table.read(), outcomes, ["id"], "left").fillna({"outcome": "kept"}))
+    merged = join_one_to_one(table.read(), outcomes, ["id"], "left")
+    return presented(merged.fillna({"outcome": "kept"}))
+
+
+def compact_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct and compact the sales, retire the old files, and resend the losing corrections.
+
+    Returns each store day as read before compacting, as found in the files, and as read at the end.
+    """
+    table, changes = stored_sales(spark, data_dir), read(spark, data_dir, "sales_corrections")
+    ledger = corrections.correction_ledger(spark, output_folder(spark, "ledger"))
+    corrections.merge_corrections(changes, table, ledger)
+    rows, revenue = F.count("*"), money_sum("revenue")
+
+    def by_store_day(sales: DataFrame, **figures: Column) -> DataFrame:
+        named = [figure.alias(name) for name, figure in figures.items()]
+        return checkpoint(sales.groupBy(*STORE_DAY).agg(*named))
+
+    before = by_store_day(table.read(), rows_before=rows, revenue_before=revenue)
+    for patched in (table, ledger):
+        corrections.compact_table(patched, retire=True)
+    physical = by_store_day(table.read_all_files(), physical_rows=rows)
+    losers = changes.join(ledger.read(), "correction_id", "left_anti")
+    corrections.merge_corrections(losers, table, ledger)
+    after = by_store_day(
+        table.read(), row_count=rows, total_units=F.sum("units_sold"), total_revenue=revenue
+    )
+    keys = list(STORE_DAY)
+    return presented(before.join(physical, keys, "full").join(after, keys, "full"))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly segment alerts that appear, disappear or stay once the corrections are applied."""
+    changes = read(spark, data_dir, "sales_corrections")
+    return presented(corrections.correction_impact(read_sales(spark, data_dir), changes))
+
+
+def close_trading_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly close: correct the history, add the feed, mend names, analyse and report."""
+    names = ("sales_corrections", "sales_feed", "stores", "products")
+    inputs = [read(spark, data_dir, name) for name in names]
+    sales, folder = stored_sales(spark, data_dir), output_folder(spark, "close")
+    return presented(end_to_end.close_trading_week(sales, *inputs, folder, FEED_WEEKS))
+
+
+def restore_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sales in id order, and rebuild the stored table from those files alone."""
+    path, table = output_folder(spark, "sales_csv"), new_sales_table(spark)
+    csv_files.csv_sink(read_sales(spark, data_dir).orderBy("id").select(*SALES_COLUMNS), path)
+    loading.restore_table(path, table)
+    return presented(table.read())
 
 
 def refresh_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,21 +227,21 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw till counts as CSV, missing values included, and read them back."""
-    counts, path = read(spark, data_dir, "shift_counts"), run_folder(spark, "counts_csv")
+    counts, path = read(spark, data_dir, "shift_counts"), output_folder(spark, "counts_csv")
     csv_files.csv_sink(counts, path)
     return csv_files.csv_scan(spark, path, counts.schema)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales as CSV files, and return the rows as read back from them."""
-    path = run_folder(spark, "sales_csv")
+    path = output_folder(spark, "sales_csv")
     csv_files.csv_sink(read_sales(spark, data_dir).select(*SALES_COLUMNS), path)
     return presented(csv_files.csv_scan(spark, path))
 
 
 def result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every store category's change as Parquet, CSV and Markdown; return the Markdown."""
-    keys, folder = ["store_id", "category"], run_folder(spark, "export")
+    keys, folder = ["store_id", "category"], output_folder(spark, "export")
     result = checkpoint(compare(read_sales(spark, data_dir), keys))
     exports.result_export(result, f"{folder}/parquet", "parquet")
     exports.result_export(result, f"{folder}/csv", "csv")

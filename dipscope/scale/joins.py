@@ -17,19 +17,25 @@ _PIECES_PER_TASK = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Pinned, on: Sequence[str], how: JoinKind = "inner"
+    rows: DataFrame,
+    table: DataFrame | Pinned,
+    on: Sequence[str],
+    how: JoinKind = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     The table is measured first and broadcast if it is small, so that ``rows`` is not shuffled.
-    Otherwise both sides are shuffled, and each hot key is spread over several tasks. The
-    columns of ``rows`` come first, in their own order.
+    Otherwise both sides are shuffled, and each hot key is spread over several tasks. Finding
+    those keys takes a pass over ``rows``, unless the caller has each key's ``count`` at hand.
+    The columns of ``rows`` come first, in their own order.
     """
     table = as_pinned(table)
     if table.fits_broadcast:
         joined = rows.join(F.broadcast(table.frame), list(on), how)
     else:
-        joined = _salted_join(rows, table.frame, on, how)
+        counts = rows.withColumn("count", F.lit(1)) if key_counts is None else key_counts
+        joined = _salted_join(rows, table.frame, on, how, _hot_keys(counts, on))
     return _own_columns_first(joined, rows)
 
 
@@ -48,13 +54,15 @@ def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*map(quoted, names))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind, hot_keys: DataFrame
+) -> DataFrame:
     """Split each hot key's rows by their input partition, and repeat its table rows to match.
 
     Unlike a random salt, the partition number is the same when a lost task runs again; unlike
     a hash of the row, it also separates identical copies.
     """
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(hot_keys)
     ways = F.coalesce("_ways", F.lit(1))
 
     def with_ways(side: DataFrame) -> DataFrame:
@@ -71,14 +79,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Join
     )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that are too heavy for one task, and into how many ways to cut each.
 
     The heavy keys' rows are cut into a fixed number of pieces, and only keys larger than a piece
     are listed, which bounds their broadcast.
     """
-    spark = rows.sparkSession
-    per_key = rows.groupBy(F.xxhash64(*on).alias("_hash")).count()
+    spark = counts.sparkSession
+    per_key = counts.groupBy(F.xxhash64(*on).alias("_hash")).agg(F.sum("count").alias("count"))
     heavy = pin(per_key.where(F.col("count") > task_rows(spark)), total=F.sum("count"))
     pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
     piece_rows = max((heavy.metrics["total"] or 0) / pieces, task_rows(spark), 1)

@@ -21,7 +21,7 @@ def with_row_number(rows: DataFrame | Pinned, order_by: SortKeys, name: str) ->
     if isinstance(rows, Pinned):
         if rows.fits_one_task:
             number = F.row_number().over(Window.orderBy(*order_by))
-            return rows.frame.withColumn(name, number.cast("bigint"))
+            return rows.gathered.withColumn(name, number.cast("bigint"))
         rows = rows.frame
 
     ranges = checkpoint(
@@ -77,7 +77,7 @@ def with_running_total(
 
     group_total = F.sum(weight).over(Window.partitionBy(*within)).alias("group_total")
     if pinned.fits_one_task:
-        return pinned.frame.select(
+        return pinned.gathered.select(
             "*", running(within, order_by).alias("running_total"), group_total
         )
 

@@ -45,6 +45,11 @@ class Pinned:
         """Whether a single task gets through the rows about as fast as many would."""
         return self.rows <= task_rows(self.frame.sparkSession)
 
+    @property
+    def gathered(self) -> DataFrame:
+        """The frame, in one partition if it fits one task, which spares later steps a shuffle."""
+        return self.frame.coalesce(1) if self.fits_one_task else self.frame
+
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows up to which a step is not worth splitting."""

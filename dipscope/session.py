@@ -1,6 +1,7 @@
 """Session defaults, the shared folder for intermediate results, and side-by-side actions."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import threading
@@ -15,8 +16,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
+OUTPUT_ROOT_SETTING = "spark.dipscope.outputRoot"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -87,6 +92,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str, resume_key: str | None = None) -> str:
+    """Choose and log a path for something that a ready-made query delivers.
+
+    It lies under ``spark.dipscope.outputRoot``, and is new unless an earlier call gave the same
+    ``resume_key``. Without that setting it is a new path in the shared folder.
+    """
+    if root := spark.conf.get(OUTPUT_ROOT_SETTING, None):
+        tag = uuid.uuid5(uuid.NAMESPACE_URL, str(resume_key)) if resume_key else uuid.uuid4()
+        path = f"{root}/{name}-{tag.hex[:12]}"
+    else:
+        path = run_folder(spark, name)
+    _log.info("%s goes to %s", name, path)
+    return path
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application.
 

@@ -1,14 +1,18 @@
 """Headed RFC 4180 CSV that reads back exactly as it was written."""
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dipscope.functions.csv_fields import strict_cast
 from dipscope.schema import SALES_SCHEMA
 from dipscope.sources.files import Location, export_folder
 
+_log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,11 +25,14 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def csv_sink(rows: DataFrame, path: str) -> None:
-    """Write CSV files with a header each and ISO dates, in place of an earlier export."""
+def csv_sink(rows: DataFrame, path: str) -> int:
+    """Write headed CSV files with ISO dates in place of an earlier export; return their bytes."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
         export_folder(rows.sparkSession, path, ".csv"), mode="overwrite", lineSep="\n"
     )
+    size = Location(rows.sparkSession, path).size_in_bytes()
+    _log.info("wrote %d bytes of CSV to %s", size, path)
+    return size
 
 
 def csv_scan(
@@ -63,4 +70,4 @@ def _typed(field: T.StructField) -> Column:
         return text
     complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
     failure = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(text.try_cast(field.dataType), failure).alias(field.name)
+    return F.coalesce(strict_cast(text, field.dataType), failure).alias(field.name)

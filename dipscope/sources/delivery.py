@@ -6,21 +6,29 @@ eleven sales columns in any order; every later line is a data line. Nothing is t
 
 A delivery comes as a folder of files or as an archive, which is a table of ``file_name``,
 ``line_no`` and ``line``. In a folder, a very large file may be sent in pieces, each with the
-header, as ``piece=<file name>~<nine digits>/<any name>``.
+header, as ``piece=<file name>~<nine digits>/<any name>``. A name that is too long for that is
+replaced by an ``alias``, which the Parquet table ``_names`` maps back to its ``file_name``.
+
+Every file is either read or refused with a reason. Only ``_names``, ``_SUCCESS`` markers and
+``.crc`` checksums are passed over.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dipscope.functions.csv_fields import split_fields, strict_cast
 from dipscope.functions.predicates import complete
 from dipscope.scale.joins import lookup
-from dipscope.scale.pinning import checkpoint
+from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
-from dipscope.session import default_settings, shuffle_partitions
+from dipscope.session import default_settings, shuffle_partitions, side_by_side
 from dipscope.sources.files import Location
-from dipscope.sources.text import number_lines, scan_lines
+from dipscope.sources.literals import literal_frame
+from dipscope.sources.text import scan_lines
 
 LOADED = "loaded"
 
@@ -30,61 +38,82 @@ LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism":
 _NUMBERS = [field.name for field in SALES_SCHEMA if isinstance(field.dataType, T.NumericType)]
 _PIECE = r"\Apiece=([^/]*)~[0-9]{9}/[^/]+\z"
 
+_NAMES = "_names"
+
+# Escaping may triple a name's bytes, and a folder's name has at most 255. An alias has 64.
+_LONGEST_PLAIN_NAME = 63
+
+# The files that are not data, and the names that Spark's readers never open.
+_MARKER = re.compile(rf"\A{_NAMES}/|(\A|/)(_SUCCESS|\.[^/]*\.crc)\Z")
+_HIDDEN = re.compile(r"(\A|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|\Z)")
+
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """``check_lines`` of the CSV file, or folder of files, at ``path``.
+    """``check_files`` and ``unreadable_files`` of the CSV file, or folder of files, at ``path``.
 
     Raises:
         FileNotFoundError: if nothing is there.
     """
     source = Location(spark, path).require("CSV delivery")
-    with default_settings(spark, LISTING_DEFAULTS):
-        scanned = scan_lines(spark.read, str(source))
-    return check_files(scanned, source)
+
+    def read() -> DataFrame:
+        with default_settings(spark, LISTING_DEFAULTS):
+            return check_files(scan_lines(spark.read, str(source)), source)
+
+    checked, unreadable = side_by_side(spark, [read, partial(unreadable_files, source)])
+    return checked.unionByName(unreadable, allowMissingColumns=True)
+
+
+def unreadable_files(source: Location) -> DataFrame:
+    """A stand-in line for each file that yields none: ``hidden_name`` or ``empty_file``."""
+    files = [
+        (name, None, None, "hidden_name" if _HIDDEN.search(name) else "empty_file")
+        for name, size in source.file_sizes()
+        if (_HIDDEN.search(name) or not size) and not _MARKER.search(name)
+    ]
+    schema = "file_name string, line_no bigint, line string, outcome string"
+    return literal_frame(source.spark, files, schema)
 
 
 def check_files(scanned: DataFrame, source: Location) -> DataFrame:
-    """``check_lines`` for whole files from ``scan_lines``, named relative to their source."""
-    lines = number_lines(scanned, file_name=_file_name(F.col("path"), source))
-    return check_lines(lines, file="path")
+    """``parse_once`` of ``check_lines`` for whole files from ``scan_lines``, less the empty lines.
+
+    Files are named relative to their source, and ``row_no`` counts the data lines of each. A first
+    scan finds the header and the line counts of each split. The second numbers and parses the lines
+    as it reads them, so they are never sorted and are stored only once.
+    """
+    spark, filled = scanned.sparkSession, F.col("line") != ""
+    placed = scanned.withColumn("place", F.monotonically_increasing_id())
+    lines = placed.where(filled).withColumn("filled_place", F.monotonically_increasing_id())
+    as_surveyed = F.col("place").between(F.col("first"), F.col("first") + F.col("count") - 1)
+    line_no = F.when(as_surveyed, F.col("place") + F.col("line_shift")).otherwise(
+        F.raise_error(F.concat("path", F.lit(" changed while it was read")))
+    )
+    # Both scans must cut the files alike, even if executors come or go in between.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, same_splits):
+        splits = pin(_surveyed_splits(placed, source), blank=F.count_if(F.isnull("header_no")))
+        numbered = lookup(lines, splits, ["path", "split"], "left", splits.frame).withColumns(
+            {"line_no": line_no, "row_no": F.col("filled_place") + F.col("row_shift")}
+        )
+        checked = parse_once(_checked(numbered, ["file_name", "line_no", "row_no", "line"]))
+    if not splits.metrics["blank"]:
+        return checked
+    headless = splits.frame.where("header_no is null and split = 0").selectExpr(
+        "file_name", "1 as line_no", "false as good_header"
+    )
+    return checked.unionByName(headless, allowMissingColumns=True)
 
 
-def check_lines(lines: DataFrame, file: str = "file_name") -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``good_header``, ``outcome`` and the typed sales columns.
 
     The outcome of a data line is the first that applies of ``bad_header``, ``malformed``,
     ``missing_value``, ``bad_date``, ``bad_number`` and ``loaded``; for other lines it is null.
     The sales columns are meaningful only for loaded lines.
     """
-    names = split_fields(F.col("header"))
-    positions = F.array(*[F.array_position(names, name).cast("int") for name in SALES_COLUMNS])
-    headers = _headers(lines, file).select(
-        file,
-        "header_no",
-        F.when(F.sort_array(names) == F.lit(sorted(SALES_COLUMNS)), positions).alias("positions"),
-    )
-    # Behind a generator, the split is not copied into every later filter that depends on it.
-    fields = F.explode(F.array(split_fields(F.col("line"))))
-    values = {
-        field.name: strict_cast(F.try_element_at("fields", F.col("positions")[at]), field.dataType)
-        for at, field in enumerate(SALES_SCHEMA)
-    }
-    outcome = (
-        F.when((F.col("line") == "") | (F.col("line_no") == F.col("header_no")), None)
-        .when(F.isnull("positions"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(len(SALES_COLUMNS)), "malformed")
-        .when(F.array_contains("fields", ""), "missing_value")
-        .when(F.isnull("date"), "bad_date")
-        .when(~complete(_NUMBERS), "bad_number")
-        .otherwise(LOADED)
-    )
-    return (
-        lookup(lines, headers, [file], "left")
-        .withColumn("fields", fields)
-        .withColumns(values)
-        .withColumns({"good_header": F.isnotnull("positions"), "outcome": outcome})
-        .select(*lines.columns, "good_header", "outcome", *SALES_COLUMNS)
-    )
+    headers = _headers(lines).select("file_name", "header_no", _positions(F.col("header")))
+    return _checked(lookup(lines, headers, ["file_name"], "left"), lines.columns)
 
 
 def parse_once(checked: DataFrame) -> DataFrame:
@@ -114,9 +143,12 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = 100_000) -
     since_header = F.greatest(F.col("line_no") - F.col("header_no"), F.lit(0))
     piece_no = F.floor(since_header / piece_lines)
     header = F.regexp_replace("header", r"\A\uFEFF", "$0$0")
-    placed = lookup(archive, _headers(archive, "file_name"), ["file_name"], "left").withColumns(
+    alias = F.when(F.octet_length("file_name") > _LONGEST_PLAIN_NAME, F.sha2("file_name", 256))
+    files = pin(_headers(archive).withColumn("alias", alias), aliases=F.count("alias"))
+    name = F.coalesce("alias", "file_name")
+    placed = lookup(archive, files, ["file_name"]).withColumns(
         {
-            "piece": F.concat_ws("~", "file_name", F.lpad(piece_no.cast("string"), 9, "0")),
+            "piece": F.concat_ws("~", name, F.lpad(piece_no.cast("string"), 9, "0")),
             "line": F.when(F.col("line_no") == F.col("header_no"), header).otherwise(F.col("line")),
         }
     )
@@ -131,14 +163,88 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = 100_000) -
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
+    if files.metrics["aliases"]:
+        files.frame.select("alias", "file_name").dropna().write.parquet(f"{folder}/{_NAMES}")
 
 
-def _headers(lines: DataFrame, file: str) -> DataFrame:
-    """Each file's first line that is not empty, as ``header_no`` and ``header``."""
+def _checked(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse lines that have their file's ``header_no`` and the ``positions`` of its columns."""
+    # Behind a generator, the split is not copied into every later filter that depends on it.
+    fields = F.explode(F.array(split_fields(F.col("line"))))
+    values = {
+        field.name: strict_cast(F.try_element_at("fields", F.col("positions")[at]), field.dataType)
+        for at, field in enumerate(SALES_SCHEMA)
+    }
+    outcome = (
+        F.when((F.col("line") == "") | (F.col("line_no") == F.col("header_no")), None)
+        .when(F.isnull("positions"), "bad_header")
+        .when(~F.array_size("fields").eqNullSafe(len(SALES_COLUMNS)), "malformed")
+        .when(F.array_contains("fields", ""), "missing_value")
+        .when(F.isnull("date"), "bad_date")
+        .when(~complete(_NUMBERS), "bad_number")
+        .otherwise(LOADED)
+    )
+    return (
+        lines.withColumn("fields", fields)
+        .withColumns(values)
+        .withColumns({"good_header": F.isnotnull("positions"), "outcome": outcome})
+        .select(*keep, "good_header", "outcome", *SALES_COLUMNS)
+    )
+
+
+def _positions(header: Column) -> Column:
+    """Where each sales column stands in a header; null unless it is a good one."""
+    names = split_fields(header)
+    positions = F.transform(F.lit(list(SALES_COLUMNS)), lambda name: F.array_position(names, name))
+    good = F.sort_array(names) == F.lit(sorted(SALES_COLUMNS))
+    return F.when(good, positions.cast("array<int>")).alias("positions")
+
+
+def _surveyed_splits(placed: DataFrame, source: Location) -> DataFrame:
+    """Per split: its file's header, and what turns a line's places in its task into its numbers."""
+    opening = F.when(F.col("line") != "", F.struct("place", "line"))
+    splits = placed.groupBy("path", "split").agg(
+        F.count("*").alias("count"),
+        F.min("place").alias("first"),
+        F.count(opening).alias("filled"),
+        F.min(opening).alias("opening"),
+    )
+    in_path = Window.partitionBy("file_name", "path")
+    in_file = Window.partitionBy("file_name").orderBy("path", "split")
+    # The upper bits of a place are the number of its task.
+    in_task = Window.partitionBy(F.shiftright("first", 33)).orderBy("first")
+    last_filled = F.min("first").over(in_task) + F.sum("filled").over(in_task) - 1
+    line_shift = F.sum("count").over(in_path.orderBy("split")) - F.expr("first + count - 1")
+    numbered_opening = F.expr("struct(opening.place + line_shift as no, opening.line)")
+    header = F.min(F.when(F.col("filled") > 0, numbered_opening))
+    data_lines = F.expr("filled - if(opening.place + line_shift = header.no, 1, 0)")
     return (
-        lines.where(F.col("line") != "")
-        .groupBy(file)
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+        _with_file_names(splits.withColumn("last_filled", last_filled), source)
+        .withColumn("line_shift", line_shift)
+        .withColumn("header", header.over(in_path))
+        .select(
+            *["path", "split", "count", "first", "file_name", "line_shift"],
+            (F.sum(data_lines).over(in_file) - F.col("last_filled")).alias("row_shift"),
+            F.col("header.no").alias("header_no"),
+            _positions(F.col("header.line")),
+        )
+    )
+
+
+def _with_file_names(splits: DataFrame, source: Location) -> DataFrame:
+    named = splits.withColumn("alias", _file_name(F.col("path"), source))
+    if source.is_file() or not (source / _NAMES).exists():
+        return named.withColumnRenamed("alias", "file_name")
+    long_names = source.spark.read.parquet(f"{source / _NAMES}/*.parquet")
+    joined = named.join(long_names, "alias", "left")
+    return joined.withColumn("file_name", F.coalesce("file_name", "alias"))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line that is not empty, as ``header_no`` and ``header``."""
+    number = F.when(F.col("line") != "", F.col("line_no"))
+    return lines.groupBy("file_name").agg(
+        F.min(number).alias("header_no"), F.min_by("line", number).alias("header")
     )
 
 

@@ -1,17 +1,57 @@
 """Publish result tables as data files or as Markdown."""
 
-from collections.abc import Iterable, Sequence
-from functools import partial
-from typing import Literal
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dipscope.functions.markdown import table_head, table_row
-from dipscope.session import run_folder, side_by_side
+from dipscope.session import run_folder
 from dipscope.sources.csv_files import csv_sink
 from dipscope.sources.files import Location, export_folder
 from dipscope.sources.literals import literal_frame
+from dipscope.sources.text import read_document
+
+_log = logging.getLogger(__name__)
+
+
+class Section(NamedTuple):
+    """A table in a document, sorted by the given values, ascending with nulls last."""
+
+    name: str
+    rows: DataFrame
+    order_by: Sequence[Column | str]
+
+
+@dataclass(frozen=True)
+class Document:
+    """A written Markdown file, with the first and last line number of each of its tables."""
+
+    location: Location
+    size_bytes: int
+    spans: Mapping[str, tuple[int, int]]
+
+    def lines(self) -> DataFrame:
+        """The whole text as written: ``line_no`` and ``line``."""
+        return read_document(self.location.spark, str(self.location))
+
+    def text(self) -> str:
+        """The whole text in one string, for a caller who has seen that ``size_bytes`` is small."""
+        return self.location.read_text()
+
+    def tables(self) -> DataFrame:
+        """Each ``line`` of the tables as written, with its ``section`` and ``position`` there."""
+        places = [
+            f"if(line_no between {first} and {last}, "
+            f"struct('{name}' as section, line_no - {first - 1} as position), null)"
+            for name, (first, last) in self.spans.items()
+        ]
+        placed = self.lines().withColumn("place", F.coalesce(*map(F.expr, places)))
+        return placed.where(F.isnotnull("place")).select("place.*", "line")
 
 
 def result_export(
@@ -38,23 +78,46 @@ def result_export(
         raise ValueError(f"unknown export format: {file_format!r}")
 
 
-def write_markdown(spark: SparkSession, path: str, blocks: Iterable[str | DataFrame]) -> None:
-    """Write one Markdown file of paragraphs and sorted tables, in place of an earlier one.
+def write_markdown(spark: SparkSession, path: str, blocks: Sequence[str | Section]) -> Document:
+    """Write one Markdown file of paragraphs and tables, in place of an earlier one.
 
-    The executors render and sort the tables; their finished parts are then joined as bytes.
+    The executors render and sort all lines in one job; their finished parts are joined as bytes.
     """
-    rendered = side_by_side(spark, [partial(_rendered, block) for block in blocks])
-    pieces = [piece for block in rendered for piece in (*block, "\n")]
-    Location(spark, path).publish(pieces[:-1], replace=True)
-
-
-def _rendered(block: str | DataFrame) -> list[str | Location]:
-    if isinstance(block, str):
-        return [f"{block}\n"]
-    parts = Location(block.sparkSession, run_folder(block.sparkSession, "markdown"))
-    block.select(table_row(block.schema.fields)).write.text(str(parts))
-    head = [f"{line}\n" for line in table_head(block.columns)]
-    return [*head, *[parts / name for name in parts.names()]]
+    fixed, rendered = [], []
+    for number, block in enumerate(blocks):
+        is_table = isinstance(block, Section)
+        text = table_head(block.rows.columns) if is_table else block.split("\n")
+        fixed += [(number, at, line) for at, line in enumerate([""] * (number > 0) + text)]
+        if is_table:
+            rendered.append(_table_lines(number, block))
+
+    lines = literal_frame(spark, fixed, "block int, fixed int, line string")
+    for table in rendered:
+        lines = lines.unionByName(table, allowMissingColumns=True)
+    ordered = lines.orderBy("block", F.asc_nulls_last("fixed"), *lines.columns[3:])
+    counts, parts = Observation(), Location(spark, run_folder(spark, "markdown"))
+    ends = F.array(*[F.count_if(F.col("block") <= number) for number in range(len(blocks))])
+    ordered.observe(counts, ends.alias("ends")).select("line").write.text(str(parts))
+
+    target = Location(spark, path)
+    target.publish([parts / name for name in parts.names()], replace=True)
+    spans = {
+        block.name: (before + 2, end)
+        for block, (before, end) in zip(blocks, pairwise([-1, *counts.get["ends"]]))
+        if isinstance(block, Section)
+    }
+    document = Document(target, target.size_in_bytes(), spans)
+    _log.info("wrote %d bytes of Markdown to %s", document.size_bytes, target)
+    return document
+
+
+def _table_lines(number: int, section: Section) -> DataFrame:
+    keys = [part for key in section.order_by for part in (F.isnull(key), key)]
+    return section.rows.select(
+        F.lit(number).alias("block"),
+        table_row(section.rows.schema.fields).alias("line"),
+        F.struct(*keys).alias(f"order_{number}"),
+    )
 
 
 def _markdown_lines(result: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

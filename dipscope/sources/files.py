@@ -2,7 +2,7 @@
 
 import copy
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,7 @@ class Location:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
         given = self._hadoop.fs.Path(str(path))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -52,6 +52,22 @@ class Location:
         visible = [name for name in names if not name.startswith(("_", "."))]
         return sorted(visible, key=lambda name: (len(name), name))
 
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """The relative name and size of this file, or of every file below this folder."""
+        pending = [("", self._path)]
+        while pending:
+            prefix, folder = pending.pop()
+            for status in self._system.listStatus(folder):
+                path = status.getPath()
+                if status.isDirectory():
+                    pending.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), status.getLen()
+
+    def remove(self) -> None:
+        """Delete a folder with all in it. Only for folders that this very run has made."""
+        self._system.delete(self._path, True)
+
     def size_in_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
@@ -78,7 +94,7 @@ class Location:
                     with closing(piece._system.open(piece._path)) as source:
                         self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
         rename = self._hadoop.fs.Options.Rename
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = self._hadoop.fs.FileContext.getFileContext(draft.toUri(), self._system.getConf())
         context.rename(draft, self._path, options)

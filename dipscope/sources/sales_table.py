@@ -35,16 +35,6 @@ def table_layout(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by="date", sort_by=_ORDER_WITHIN_DATE)
 
 
-def correctable_layout(spark: SparkSession, path: str, ids_per_folder: int = 10_000_000) -> Table:
-    """A sales table arranged for frequent corrections: one folder per run of ids.
-
-    A correction then rewrites about one file, where ``table_layout`` rewrites a whole day. Reads
-    stay selective, through Parquet's statistics alone.
-    """
-    run_of_ids = F.floor(F.col("id") / ids_per_folder)
-    return Table(spark, path, partition_by=run_of_ids, sort_by=["date", *_ORDER_WITHIN_DATE])
-
-
 def table_load(rows: DataFrame, table: Table) -> int:
     """Replace the table with ``rows`` unless a sales value is missing; return the row count.
 
@@ -68,8 +58,11 @@ def table_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(Location(spark, path).require("table")))
 
 
-def load_audit(table: Table) -> Audit:
-    """Count a stored table's rows and bytes. Its values are read only if ``columns`` is used."""
+def load_audit(table: Table, verified_rows: int | None = None) -> Audit:
+    """Count a stored table's bytes, and its rows unless the write has just verified their number.
+
+    Its values are read only if ``columns`` is used.
+    """
     stored = table.read()
     described = [
         F.struct(
@@ -81,6 +74,7 @@ def load_audit(table: Table) -> Audit:
         for position, (name, kind) in enumerate(stored.dtypes)
     ]
     columns = stored.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
-    rows, size = stored.count(), table.size_in_bytes()
+    rows = stored.count() if verified_rows is None else verified_rows
+    size = table.size_in_bytes()
     _log.info("%s holds %d rows in %d bytes: %s", table.path, rows, size, stored.dtypes)
     return Audit(rows, size, columns)

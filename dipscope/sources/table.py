@@ -2,14 +2,15 @@
 
 Spark's overwrite deletes before it commits, so a job stopped in between loses the table. Here
 each write goes to a new folder, and a small JSON file then names the folders that make up the
-table. Nothing is ever deleted. A table has one writer at a time; if another publishes in the
-middle of a write, that write fails instead of undoing the other.
+table. Changes to single rows are appended as patches and applied while reading, until the table
+is compacted. A table has one writer at a time; if another publishes in the middle of a write, that
+write fails instead of undoing the other.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from dipscope.sources.files import Location
 # Spark takes a write's folder for one more partition level; the letter keeps its value a string.
 _WRITE = "write=w"
 
+# A patch holds whole rows, each with the number of its version and whether it is a deletion.
+_PATCH, _DELETED = "patch_no", "patch_deletes"
+
 # Parquet keeps a minimum and a maximum per page, so short pages let filters on a sorted table
 # skip more of it.
 _SORTED_OPTIONS = {"parquet.page.row.count.limit": 2000}
@@ -36,6 +40,11 @@ class _Version:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int = -1
+    patches: list[str] = field(default_factory=list)
+
+    @property
+    def in_use(self) -> set[str]:
+        return {*self.folders.values(), *self.patches}
 
 
 class Table:
@@ -47,6 +56,7 @@ class Table:
             Partitions can be replaced one by one.
         sort_by: the order of rows within a partition, which Parquet's statistics then serve.
             Columns that the rows lack are skipped.
+        keep_versions: if given, ``retire`` is called with it after every write.
     """
 
     def __init__(
@@ -55,6 +65,7 @@ class Table:
         path: str,
         partition_by: str | Column | None = None,
         sort_by: Sequence[str] = (),
+        keep_versions: int | None = None,
     ) -> None:
         self.spark, self.path, self._sort_by = spark, str(path), sort_by
         if isinstance(partition_by, str):
@@ -65,6 +76,8 @@ class Table:
         self._root = Location(spark, self.path)
         self._versions = self._root / "_versions"
         self._newest_seen = 0
+        self._keep_versions = keep_versions
+        self._own_writes: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -88,10 +101,26 @@ class Table:
         if version.number == 0:
             raise FileNotFoundError(f"no table at {self.path}")
         wanted = version.folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{name}" for key, name in version.folders.items() if key in wanted]
-        schema = T.StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        folders = [name for key, name in version.folders.items() if key in wanted]
+        base = self._scan(folders, T.StructType.fromJson(version.schema))
+        if not version.patches:
+            return base
+
+        marked = T.StructType.fromJson(version.schema).add(_DELETED, "boolean").add(_PATCH, "long")
+        patches = self._scan(version.patches, marked)
+        newest = patches.groupBy("id").agg(F.max_by(F.struct("*"), _PATCH).alias("row"))
+        current = newest.select("row.*") if len(version.patches) > 1 else patches
+        if partitions is not None:
+            current = current.where(self.partition.cast("string").isin(list(wanted)))
+        untouched = base.join(patches.select("id"), "id", "left_anti").select(base.columns)
+        return untouched.union(current.where(~F.col(_DELETED)).select(base.columns))
+
+    def read_all_files(self) -> DataFrame:
+        """Every row in the table's folder, whether or not readers still see it."""
+        schema = T.StructType.fromJson(self._latest().schema)
+        folders = self._folders_on_disk()
+        patches = {name for name in folders if f"/{_PATCH}=" in name}
+        return self._scan(set(folders) - patches, schema).union(self._scan(patches, schema))
 
     def create_if_missing(self, schema: T.StructType) -> None:
         """Publish an empty table, so that readers find one before its first rows arrive."""
@@ -110,14 +139,43 @@ class Table:
         """Make ``rows`` the content of the given partitions; the others are not written again."""
         self._swap(self._ranged(rows), partitions)
 
+    def patch(self, rows: DataFrame, deleted_ids: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of those with their ``id`` and delete others, writing only these.
+
+        No id may occur twice among them.
+        """
+        base = self._latest()
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if deleted_ids is not None:
+            deletions = deleted_ids.select("id", F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        write = self._new_write()
+        folder = f"{write}/{_PATCH}={base.number + 1}"
+        changes.sortWithinPartitions("id").write.parquet(f"{self.path}/{folder}")
+        self._own_writes[write] = {folder}
+        schema = base.schema or rows.schema.jsonValue()
+        patches = [*base.patches, folder]
+        self._publish(replace(base, number=base.number + 1, schema=schema, patches=patches))
+
+    def compact(self) -> None:
+        """Fold the patches in by writing the table anew. Readers see the same rows throughout."""
+        base = self._latest()
+        if base.patches:
+            folders = self._write(self._ranged(self.read()))
+            self._publish(replace(base, number=base.number + 1, folders=folders, patches=[]))
+
     def delete_and_insert(self, keys: DataFrame, rows: DataFrame, partitions: Collection) -> None:
         """In the given partitions, drop the rows that equal a row of ``keys`` and add ``rows``.
 
         While the keys are few enough to broadcast, the rows that stay are not shuffled at all.
+        A table that has patches gets one more instead, so ``rows`` must then have new ids.
         """
         key = F.struct(*keys.columns).alias("_key")
         leaving = pin(keys.select(key))
         stored = self.read(partitions).select("*", key)
+        if self._latest().patches:
+            self.patch(rows, lookup(stored, leaving, ["_key"], "left_semi"))
+            return
         kept = lookup(stored, leaving, ["_key"], "left_anti").drop("_key")
         if leaving.fits_broadcast:
             self._swap(kept.unionByName(self._ranged(rows)), partitions)
@@ -138,13 +196,43 @@ class Table:
 
     def size_in_bytes(self) -> int:
         """The size of the files that make up the table now."""
-        return sum((self._root / name).size_in_bytes() for name in self._latest().folders.values())
+        return sum((self._root / name).size_in_bytes() for name in self._latest().in_use)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They can be retired once no job is running."""
-        root, live = self._root, set(self._latest().folders.values())
-        written = [f"{write}/{name}" for write in root.names() for name in (root / write).names()]
-        return [f"{self.path}/{name}" for name in written if name not in live]
+        in_use = self._latest().in_use
+        return [f"{self.path}/{name}" for name in self._folders_on_disk() if name not in in_use]
+
+    def retire(self, keep_versions: int = 1) -> None:
+        """Delete the folders that this object wrote and that none of the newest versions uses.
+
+        Reads of older versions fail from then on. What other runs wrote is never deleted, only
+        listed by ``superseded_folders``.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self._latest().number
+        kept = map(self._version, range(max(1, newest - keep_versions + 1), newest + 1))
+        in_use = {name for version in kept for name in version.in_use}
+        for write, folders in list(self._own_writes.items()):
+            for name in folders - in_use if folders & in_use else [write]:
+                (self._root / name).remove()
+            folders &= in_use
+            if not folders:
+                del self._own_writes[write]
+
+    def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.names)
+
+    def _folders_on_disk(self) -> list[str]:
+        writes = [name for name in self._root.names() if name.startswith(_WRITE)]
+        return [f"{write}/{name}" for write in writes for name in (self._root / write).names()]
+
+    def _new_write(self) -> str:
+        write = f"{_WRITE}{uuid.uuid4().hex[:16]}"
+        self._own_writes[write] = set()
+        return write
 
     def _order(self, rows: DataFrame) -> list[str]:
         return [name for name in self._sort_by if name in rows.columns]
@@ -157,6 +245,7 @@ class Table:
         replaced = set(map(str, partitions))
         if not replaced:
             return
+        self.compact()
         base = self._latest()
         if any(f"/{self._key}=" not in name for name in base.folders.values()):
             raise ValueError(f"{self.path} was written with another partitioning")
@@ -168,7 +257,7 @@ class Table:
 
     def _write(self, rows: DataFrame, expected_rows: int | None = None) -> dict[str, str]:
         """Write rows to a new folder, and return its sub-folder for each partition value."""
-        write = f"{_WRITE}{uuid.uuid4().hex[:16]}"
+        write = self._new_write()
         folder = f"{self.path}/{write}"
         keyed = rows.withColumn(self._key, self.partition)
         writer = keyed.write
@@ -179,10 +268,13 @@ class Table:
             stored_rows = self.spark.read.schema(keyed.schema).parquet(folder).count()
             if stored_rows != expected_rows:
                 raise OSError(f"{folder} holds {stored_rows:,} rows instead of {expected_rows:,}")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in (self._root / write).names()}
+        self._own_writes[write] = {f"{write}/{name}" for name in (self._root / write).names()}
+        return {name.rpartition("=")[2]: name for name in sorted(self._own_writes[write])}
 
     def _publish(self, version: _Version) -> None:
         self._file(version.number).publish([json.dumps(asdict(version))], replace=False)
+        if self._keep_versions:
+            self.retire(self._keep_versions)
 
     def _latest(self) -> _Version:
         """A long-running stream gathers many versions, so they are listed only once."""
@@ -190,9 +282,10 @@ class Table:
             self._newest_seen = int(names[-1].removesuffix(".json"))
         while self._file(self._newest_seen + 1).exists():
             self._newest_seen += 1
-        if not self._newest_seen:
-            return _Version()
-        return _Version(**json.loads(self._file(self._newest_seen).read_text()))
+        return self._version(self._newest_seen) if self._newest_seen else _Version()
+
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(self._file(number).read_text()))
 
     def _file(self, number: int) -> Location:
         return self._versions / f"{number}.json"

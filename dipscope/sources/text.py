@@ -1,12 +1,14 @@
 """Text files as numbered lines, with large files read by many tasks."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dipscope.scale.joins import lookup
-from dipscope.scale.ordering import with_running_total
-from dipscope.scale.pinning import checkpoint
+from dipscope.scale.ordering import SortKeys, with_running_total
+from dipscope.scale.pinning import checkpoint, pin
 from dipscope.sources.files import Location
 
 
@@ -19,28 +21,28 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scanned: DataFrame, *, per_file: bool = True, **labels: Column) -> DataFrame:
-    """Add ``line_no`` to ``scan_lines``, from 1 in each file, or across files in part order.
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_no`` and ``line`` of one text, held in a file or in a folder of ordered parts."""
+    scanned = scan_lines(spark.read, str(Location(spark, path).require("text")))
+    part_order = [F.length("path"), "path", "split"]
+    return number_in_file_order(scanned, part_order, "line_no").select("line_no", "line")
+
+
+def number_in_file_order(scanned: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
+    """Number the rows of a file scan 1..N, taking their ``path`` and ``split`` in a given order.
 
-    A task reads a split's lines in order, so counting lines per split is enough to place every
-    line, and the lines themselves are not sorted. ``labels`` are further columns computed from
-    ``path``, once per split instead of once per line.
+    A task reads a split's rows in order, so counting rows per split is enough to place every row,
+    and the rows themselves are not sorted.
     """
-    lines = checkpoint(scanned.withColumn("line_no", F.monotonically_increasing_id()))
-    splits = lines.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.max("line_no").alias("last")
+    rows = checkpoint(scanned.withColumn(name, F.monotonically_increasing_id()))
+    splits = pin(
+        rows.groupBy("path", "split").agg(F.count("*").alias("count"), F.max(name).alias("last"))
+    )
+    shifts = with_running_total(splits, "count", order_by).select(
+        "path", "split", (F.col("running_total") - F.col("last")).alias("_shift")
     )
-    shifts = with_running_total(
-        splits, "lines", [F.length("path"), "path", "split"], ["path"] if per_file else []
-    ).select("path", "split", (F.col("running_total") - F.col("last")).alias("_shift"))
     return (
-        lookup(lines, shifts.withColumns(labels), ["path", "split"])
-        .withColumn("line_no", F.col("line_no") + F.col("_shift"))
-        .drop("split", "_shift")
+        lookup(rows, replace(splits, frame=shifts), ["path", "split"], key_counts=splits.frame)
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("path", "split", "_shift")
     )
-
-
-def read_document(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_no`` and ``line`` of one text, held in a file or in a folder of ordered parts."""
-    scanned = scan_lines(spark.read, str(Location(spark, path).require("text")))
-    return number_lines(scanned, per_file=False).select("line_no", "line")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dipscope.functions.change import breaches, percent_change
 from dipscope.functions.money import money_sum
-from dipscope.functions.periods import DAYS_PER_WEEK, on_dates
+from dipscope.functions.periods import DAYS_PER_WEEK
 from dipscope.functions.predicates import complete
-from dipscope.scale.pinning import checkpoint, pin
+from dipscope.operators.reconciliation import on_dates_of
+from dipscope.scale.pinning import checkpoint
 from dipscope.schema import ALERT_THRESHOLD_PCT, SEGMENT
 from dipscope.sources.table import Table
 from dipscope.streaming.ingest import first_deliveries
@@ -29,7 +30,7 @@ def keep_drop_alerts(
     after the sale. Incomplete and later messages go to the job's ``uncounted_messages`` folder.
     All alerts are derived anew from the daily totals after each batch.
     """
-    table = Table(job.spark, job.path("alerts"))
+    table = job.table("alerts")
     week_before = first_date - timedelta(days=DAYS_PER_WEEK)
     stored = checkpoint(_daily_revenue(history.where(F.col("date") >= week_before)))
     reason = F.when(~complete([*SEGMENT, "date", "revenue"]), "incomplete").when(
@@ -37,9 +38,9 @@ def keep_drop_alerts(
     )
 
     def publish(streamed: DataFrame, _batch_id: int) -> None:
-        totals = pin(streamed, dates=F.collect_set("date"))
-        checked = [day for day in totals.metrics["dates"] if day >= first_date]
-        table.replace(_drops(stored.unionByName(totals.frame), checked, threshold))
+        totals = checkpoint(streamed)
+        checked = totals.where(F.col("date") >= first_date)
+        table.replace(on_dates_of(_drops(stored.unionByName(totals), threshold), checked))
 
     labelled = feed.withColumn("reason", reason)
     job.append("uncounted_messages", first_deliveries(labelled.where(F.isnotnull("reason"))))
@@ -57,7 +58,7 @@ def keep_silences(
     batch is merged into them as a union of intervals: a late message shortens, splits or closes
     a silence, and merging the same batch twice changes nothing.
     """
-    spells, silences = (Table(job.spark, job.path(name)) for name in ("spells", "silences"))
+    spells, silences = (job.table(name) for name in ("spells", "silences"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         seen = _activity(batch, longer_than)
@@ -74,13 +75,12 @@ def _daily_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*SEGMENT, "date").agg(money_sum("revenue").alias("revenue"))
 
 
-def _drops(daily: DataFrame, dates: list[date], threshold: float) -> DataFrame:
+def _drops(daily: DataFrame, threshold: float) -> DataFrame:
     """Each total counts for its own date, and as the baseline of the date a week later."""
     ahead, baseline, revenue = F.col("ahead"), F.col("baseline_revenue"), F.col("revenue")
     return (
         daily.withColumn("ahead", F.explode(F.lit([0, DAYS_PER_WEEK])))
         .withColumn("date", F.date_add("date", ahead))
-        .where(on_dates(dates))
         .groupBy(*SEGMENT, "date")
         .agg(
             money_sum(F.when(ahead > 0, revenue)).alias("baseline_revenue"),

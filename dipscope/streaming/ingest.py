@@ -11,8 +11,8 @@ from dipscope.sources.delivery import (
     LISTING_DEFAULTS,
     check_files,
     loaded_rows,
-    parse_once,
     rejected_lines,
+    unreadable_files,
 )
 from dipscope.sources.files import Location
 from dipscope.sources.table import Table
@@ -29,24 +29,29 @@ def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
     """Watch a folder of CSV files; return the sales table and the quarantine that they fill.
 
     Each batch owns one partition of both tables, so a batch that is run again replaces its own
-    rows. Senders must move finished files into the folder, not write them there.
+    rows. Senders must move finished files into the folder, not write them there. Files that are
+    empty or hidden are listed in the quarantine as batch -1, at the start and after each batch.
     """
     source = Location(job.spark, folder).require("CSV delivery")
-    sales, quarantine = (
-        Table(job.spark, job.path(name), partition_by="batch")
-        for name in ("csv_sales", "csv_quarantine")
-    )
+    sales, quarantine = (job.table(name, "batch") for name in ("csv_sales", "csv_quarantine"))
     origin = T.StructType.fromDDL("batch int, file_name string").fields
     rejection = T.StructType.fromDDL("line_no bigint, line string, reason string").fields
     sales.create_if_missing(T.StructType(origin + SALES_SCHEMA.fields))
     quarantine.create_if_missing(T.StructType(origin + rejection))
 
+    def store(table: Table, rows: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(rows.select(F.lit(batch_id).alias("batch"), "*"), [batch_id])
+
+    def list_unreadable() -> None:
+        store(quarantine, rejected_lines(unreadable_files(source)), -1)
+
     def append(scanned: DataFrame, batch_id: int) -> None:
-        parsed = parse_once(check_files(scanned, source))
-        outputs = ((sales, loaded_rows(parsed, "file_name")), (quarantine, rejected_lines(parsed)))
-        for table, rows in outputs:
-            table.replace_partitions(rows.select(F.lit(batch_id).alias("batch"), "*"), [batch_id])
+        checked = check_files(scanned, source)
+        store(sales, loaded_rows(checked, "file_name"), batch_id)
+        store(quarantine, rejected_lines(checked), batch_id)
+        list_unreadable()
 
+    list_unreadable()
     job.hold_defaults(LISTING_DEFAULTS)
     reader = job.spark.readStream.options(**FILE_SOURCE_OPTIONS)
     job.for_each_batch("csv_sales", scan_lines(reader, str(source)), append, "append")

@@ -1,14 +1,15 @@
 """What all streaming jobs share: a home folder, a trigger and durable state."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dipscope.session import default_settings
 from dipscope.sources.files import Location
+from dipscope.sources.table import Table
 
 # Messages may be redelivered after any delay, so state is never expired and must live on disk.
 _STATE_DEFAULTS = {
@@ -36,10 +37,18 @@ class StreamJob:
         folder: where the job keeps its tables and checkpoints; every executor must reach it.
         every: a trigger interval such as ``"1 minute"``. Without one, the job works off what has
             arrived and then ends.
+        keep_versions: how many versions of each table to keep; older ones that this run wrote are
+            deleted. By default all are kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
-        self.spark, self.folder = spark, str(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        keep_versions: int | None = None,
+    ) -> None:
+        self.spark, self.folder, self._keep_versions = spark, str(folder), keep_versions
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._until_stopped = ExitStack()
@@ -48,6 +57,12 @@ class StreamJob:
         """Where the job keeps the output of that name."""
         return f"{self.folder}/{name}"
 
+    def table(
+        self, name: str, partition_by: str | Column | None = None, sort_by: Sequence[str] = ()
+    ) -> Table:
+        """The job's table of that name."""
+        return Table(self.spark, self.path(name), partition_by, sort_by, self._keep_versions)
+
     def hold_defaults(self, defaults: Mapping[str, str]) -> None:
         """Fill in unset session settings until the job stops, for sources that consult them."""
         self._until_stopped.enter_context(default_settings(self.spark, defaults))

@@ -30,7 +30,7 @@ def keep_weekly_kpi(job: StreamJob, feed: DataFrame) -> Table:
     """
     keys = ["week", "store_id"]
     bucket = F.pmod(F.xxhash64("week"), F.lit(_WEEK_PARTITIONS))
-    table = Table(job.spark, job.path("totals"), partition_by=bucket, sort_by=keys)
+    table = job.table("totals", partition_by=bucket, sort_by=keys)
     totals = overall_kpi(first_deliveries(feed), keys)
     job.for_each_batch("totals", totals, lambda changed, _: table.upsert(changed, keys), "update")
     return table
@@ -38,7 +38,7 @@ def keep_weekly_kpi(job: StreamJob, feed: DataFrame) -> Table:
 
 def keep_ranking(job: StreamJob, feed: DataFrame, periods: Periods) -> Table:
     """A table of all segments ranked by revenue change, published anew after each batch."""
-    table = Table(job.spark, job.path("ranking"))
+    table = job.table("ranking")
     messages = first_deliveries(feed.where(complete(SEGMENT)))
     changes = compare(messages, SEGMENT, REVENUE_AND_UNITS, periods)
 
@@ -62,8 +62,8 @@ def keep_rolling_revenue(
     stored totals. The table records the batch in the same step, so none is added twice. Counts
     that cannot be dated or priced go to the job's ``unusable_counts`` table.
     """
-    table = Table(job.spark, job.path("windows"))
-    set_aside = Table(job.spark, job.path("unusable_counts"), partition_by="batch")
+    table = job.table("windows")
+    set_aside = job.table("unusable_counts", partition_by="batch")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):

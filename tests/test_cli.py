@@ -33,10 +33,31 @@ def test_a_report_on_a_mistyped_week_says_so(odd_dir, tmp_path):
     assert "No sales are labelled 'Week2'" in (tmp_path / "r.md").read_text(encoding="utf-8")
 
 
-def test_correct(table, odd_dir, tmp_path):
+def test_correct_then_compact(table, odd_dir, tmp_path, capsys):
     run("correct", odd_dir / "sales_corrections.parquet", table.path, tmp_path)
     expected = run_sql(odd_dir, stated_results()["merge_sales_corrections"])
     assert_same_rows(presented(table.read()).toArrow(), expected.drop_columns("outcome"))
+    run("compact", table.path, tmp_path)
+    assert_same_rows(presented(table.read()).toArrow(), expected.drop_columns("outcome"))
+    assert table.superseded_folders()[0] in capsys.readouterr().out
+
+
+def test_an_export_with_line_breaks_loads_back(spark, table, tmp_path):
+    run("export", table.path, tmp_path / "csv")
+    run("restore", tmp_path / "csv", tmp_path / "restored")
+    original, restored = (
+        tuples(table_scan(spark, path).orderBy("id").drop("id"))
+        for path in (table.path, tmp_path / "restored")
+    )
+    assert restored == original and any("\n" in row[5] for row in original)
+
+
+def test_outputs_go_under_the_output_root_and_streams_resume(spark, odd_dir, tmp_path, caplog):
+    for name in ("write_drop_report", "stream_silent_stores", "stream_silent_stores"):
+        run("query", name, odd_dir, "--output-root", tmp_path)
+    (report,) = tmp_path.glob("report-*/drop_report.md")
+    assert str(report) in caplog.text
+    assert len(list(tmp_path.glob("silences-*/silences/write=*"))) == 1
 
 
 def test_watch_runs_all_feed_jobs_in_one_folder(spark, odd_dir, tmp_path):

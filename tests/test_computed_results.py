@@ -27,6 +27,7 @@ OTHERS = (
     "bootstrap_change_interval",
     "apply_shock",
     "generate_sales",
+    "generate_to_report",
     "product_dimension",
     "sample_units",
 )
@@ -191,6 +192,17 @@ def test_generated_sales_cover_the_catalogue_with_one_drop(results, data_dir):
             assert row["total_revenue"] == pytest.approx(row["total_units"] * price)
 
 
+def test_a_rehearsal_finds_its_planted_drop(results, data_dir):
+    products = grouped(read_rows(data_dir, "products"), "category")
+    for row in records(results, "generate_to_report"):
+        assert row["row_count"] == 504 * len(products[row["category"],])
+        if (row["region"], row["category"]) == ("Valdmere", "Orchard Fruit"):
+            assert (row["drop_rank"], row["stores_down"]) == (1, 12)
+            assert -50 < row["revenue_pct_change"] < -30
+        else:
+            assert abs(row["revenue_pct_change"] or 0) < 15
+
+
 def test_drawn_prices_fill_their_ranges(results, data_dir):
     ranges = {row["category"]: row for row in read_rows(data_dir, "price_ranges")}
     places = []

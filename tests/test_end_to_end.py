@@ -34,7 +34,8 @@ def run(spark, folder, generated):
     return csv_to_report(spark, folder / "csv", folder / "sales", folder / "out" / "report.md")
 
 
-def test_the_generator_reports_what_it_wrote(generated):
+def test_the_generator_reports_what_it_wrote(folder, generated):
+    assert generated.size_bytes == sum(path.stat().st_size for path in folder.glob("csv/*.csv"))
     assert tuple(generated.profile) == (ROWS, 60, day(0), day(13), 14)
     before, after = (week.total_revenue for week in generated.planted_totals)
     assert 0.5 < after / before < 0.7
@@ -103,6 +104,8 @@ def test_the_report_states_the_finding(folder, run):
     ]
     for statement in ("105,840", "Berlin / Vegetables", "1 of 25", "12 of 12 stores"):
         assert statement in report
+    assert [row.line for row in run.report.lines().sort("line_no").collect()] == report.splitlines()
+    assert (run.report.text(), run.report.size_bytes) == (report, len(report.encode()))
     assert list(run.seconds) == ["load", "analysis", "report"]
 
 

@@ -1,16 +1,22 @@
 """Loads, reloads and merges can be repeated or resumed without loss or doubling."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dipscope.jobs import corrections, loading
-from dipscope.jobs.exporting import build_sales_csv
-from dipscope.plans.inputs import read
+from dipscope.jobs.end_to_end import close_trading_week
+from dipscope.jobs.exporting import book_known_products, build_sales_csv
+from dipscope.operators.preparation import UnknownProductError
+from dipscope.plans.inputs import FEED_WEEKS, read, stored_sales
 from dipscope.schema import CORRECTION_SCHEMA
 from dipscope.sources.delivery import read_delivery
-from dipscope.sources.sales_table import correctable_layout, table_layout
+from dipscope.sources.sales_table import table_layout
 from dipscope.sources.table import Table
+from dipscope.streaming.ingest import apply_corrections, ingest_csv_files
+from dipscope.streaming.job import StreamJob, parquet_stream
 from tests.support import HEADER, csv_line, day, frame, sale, sales_frame, tuples
 
 
@@ -27,6 +33,10 @@ def correction(number, row_id, hour, **values):
     return head | {"is_deleted": not values} | (sale(**values) if values else {})
 
 
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """Three stored rows with ids 1 to 3, each on a date of its own."""
@@ -51,6 +61,51 @@ def test_faulty_files_are_refused_whole_with_their_first_fault(spark, tmp_path,
     assert sorted(tuples(result.refusals)) == refusals
 
 
+def test_every_delivered_file_is_loaded_or_refused(spark, tmp_path, table):
+    inbox = tmp_path / "in"
+    (inbox / "_late").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".c.csv", "_late/d.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{csv_line()}\n")
+    for name, text in (("empty.csv", ""), ("blank.csv", "\n\r\n"), ("_SUCCESS", "")):
+        (inbox / name).write_text(text)
+    unreadable = dict.fromkeys(["_b.csv", ".c.csv", "_late/d.csv"], "hidden_name")
+    unreadable["empty.csv"] = "empty_file"
+
+    result = loading.load_whole_files(read_delivery(spark, inbox), table)
+    assert (result.files_loaded, result.files_refused) == (1, 5)
+    refusals = dict(tuples(result.refusals, "file_name", "reason"))
+    assert refusals == unreadable | {"blank.csv": "bad_header"}
+
+    job = StreamJob(spark, tmp_path / "job")
+    sales, quarantine = ingest_csv_files(job, inbox)
+    job.wait()
+    assert tuples(sales.read(), "file_name") == [("a.csv",)]
+    assert dict(tuples(quarantine.read(), "file_name", "reason")) == unreadable
+
+
+def test_a_load_stores_and_shuffles_its_rows_once(spark, tmp_path, table, monkeypatch, capsys):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint, write = frame_type.checkpoint, Table._write
+    monkeypatch.setattr(frame_type, "checkpoint", lambda it: stored.append(it) or checkpoint(it))
+    monkeypatch.setattr(Table, "_write", lambda *args: args[1].explain() or write(*args))
+    loading.load_whole_files(delivery(spark, tmp_path / "in", a=[HEADER, csv_line()]), table)
+    (lines,) = [rows for rows in stored if {"line", "revenue"} & set(rows.columns)]
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    lines.explain()
+    assert " Exchange " not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [[HEADER.upper()], [HEADER, csv_line(shift="")], [HEADER, csv_line(cost=0.125)], [HEADER, "1"]],
+)
+def test_a_faulty_export_is_not_restored(tmp_path, table, lines):
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="instead of|lack a required|is not a|MALFORMED"):
+        loading.restore_table(tmp_path / "export.csv", table)
+    assert table.read().count() == 3
+
+
 def test_the_old_table_stays_if_every_file_is_refused(spark, tmp_path, table):
     result = loading.load_whole_files(delivery(spark, tmp_path / "in", a=[csv_line()]), table)
     assert (result.files_loaded, result.files_refused, table.read().count()) == (0, 1, 3)
@@ -68,18 +123,18 @@ def test_a_reload_writes_only_delivered_dates_and_only_once(spark, tmp_path, tab
     assert tuples(quarantine.read(), "line_no", "reason") == [(4, "bad_number")]
 
 
-@pytest.mark.parametrize("stopped_in", ["delete_and_insert", "upsert"])
+@pytest.mark.parametrize("stopped_in", ["sales", "ledger"])
 def test_a_stopped_merge_is_finished_by_a_rerun(spark, tmp_path, table, monkeypatch, stopped_in):
     ledger = corrections.correction_ledger(spark, tmp_path / "ledger")
     changes = [correction(1, 1, 9, date=day(9)), correction(2, 2, 9), correction(3, 8, 9, cost=2)]
     changes = frame(spark, changes, CORRECTION_SCHEMA)
     untouched = set(table.read([day(2)]).inputFiles())
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, stopped_in, stop)
+        patch.setattr({"sales": table, "ledger": ledger}[stopped_in], "patch", stop)
         corrections.merge_corrections(changes, table, ledger)
     assert table.read().count() == 3
     corrections.merge_corrections(changes, table, ledger)
@@ -89,18 +144,70 @@ def test_a_stopped_merge_is_finished_by_a_rerun(spark, tmp_path, table, monkeypa
     assert untouched < files == set(table.read().inputFiles())
 
 
-def test_a_correction_rewrites_only_its_run_of_ids(spark, tmp_path):
-    table = correctable_layout(spark, tmp_path / "sales", ids_per_folder=10)
-    table.replace(sales_frame(spark, [sale()] * 29))
-    untouched = set(table.read([0, 2]).inputFiles())
+@pytest.mark.parametrize("streamed", [False, True])
+def test_corrections_over_all_ids_and_dates_write_only_themselves(spark, tmp_path, streamed):
+    table = table_layout(spark, tmp_path / "job" / "sales")
+    table.replace(sales_frame(spark, [sale(date=day(n // 100)) for n in range(1000)]))
+    changes = [correction(n, 1 + 100 * n, 9, date=day(20)) for n in range(10)]
+    changes = frame(spark, [*changes, correction(10, 2, 9)], CORRECTION_SCHEMA)
+    if streamed:
+        changes.write.parquet(str(tmp_path / "inbox"))
+        job = StreamJob(spark, tmp_path / "job")
+        apply_corrections(job, parquet_stream(spark, tmp_path / "inbox", CORRECTION_SCHEMA), table)
+        job.wait()
+    else:
+        ledger = corrections.correction_ledger(spark, tmp_path / "job" / "ledger")
+        corrections.merge_corrections(changes, table, ledger)
+    assert rows_on_disk(tmp_path / "job") == 1000 + 2 * 11
+    sizes = [table.read(dates).count() for dates in (None, [day(0)], [day(20)])]
+    assert sizes == [999, 98, 10]
+
+
+def test_a_reload_replaces_corrected_rows_too(spark, tmp_path, table):
+    ledger = corrections.correction_ledger(spark, tmp_path / "ledger")
+    moved = frame(spark, [correction(1, 2, 9, date=day(0))], CORRECTION_SCHEMA)
+    corrections.merge_corrections(moved, table, ledger)
+    checked = delivery(spark, tmp_path / "in", a=[HEADER, csv_line(units_sold=7)])
+    loading.reload_store_days(checked, table, Table(spark, tmp_path / "bad"))
+    assert sorted(tuples(table.read(), "id", "units_sold")) == [(3, 1), (4, 7)]
+
+
+def test_compaction_keeps_the_rows_and_retires_only_its_own_files(spark, tmp_path, table):
     ledger = corrections.correction_ledger(spark, tmp_path / "ledger")
-    changes = frame(spark, [correction(1, 15, 9, date=day(9))], CORRECTION_SCHEMA)
-    assert tuples(corrections.merge_corrections(changes, table, ledger)) == [(15, "updated")]
-    assert untouched < set(table.read().inputFiles())
-    assert dict(tuples(table.read().groupBy("date").count())) == {day(0): 28, day(9): 1}
-    deletion = frame(spark, [correction(2, 15, 10)], CORRECTION_SCHEMA)
-    with pytest.raises(ValueError, match="another partitioning"):
-        corrections.merge_corrections(deletion, table_layout(spark, table.path), ledger)
+    for change in (correction(1, 1, 9, cost=2), correction(2, 1, 10, cost=3), correction(3, 2, 9)):
+        corrections.merge_corrections(frame(spark, [change], CORRECTION_SCHEMA), table, ledger)
+    (tmp_path / "sales" / "notes.txt").write_text("keep me")
+    expected = sorted(tuples(table.read()))
+
+    corrections.compact_table(table)
+    table_layout(spark, table.path).retire()
+    assert rows_on_disk(table.path) == table.read_all_files().count() == 3 + 3 + 2
+    before, after = corrections.compact_table(table, retire=True)
+    assert rows_on_disk(table.path) == after.files == 2 < before.files
+    assert sorted(tuples(table.read())) == expected and [row[0] for row in expected] == [1, 3]
+    assert (tmp_path / "sales" / "notes.txt").exists()
+
+
+def test_closing_a_week_twice_changes_nothing(spark, odd_dir, tmp_path):
+    names = ("sales_corrections", "sales_feed", "stores", "products")
+    inputs = [stored_sales(spark, odd_dir), *[read(spark, odd_dir, name) for name in names]]
+    first, second = (close_trading_week(*inputs, tmp_path, FEED_WEEKS).collect() for _ in range(2))
+    assert sorted(first, key=repr) == sorted(second, key=repr)
+    report = (tmp_path / "report.md").read_text(encoding="utf-8")
+    assert report.count("\n| ") == len(first) + 2 * 4
+
+
+def test_an_unknown_product_refuses_its_store_day_or_the_whole_call(spark, tmp_path):
+    rows = [sale(), sale(product_name="Pear"), sale(date=None, units_sold=3), sale(date=None)]
+    counts = sales_frame(spark, rows).select("store_id", "date", "product_name", "units_sold")
+    products = sales_frame(spark, [sale(unit_price=2)])
+    booked, refusals = Table(spark, tmp_path / "booked"), Table(spark, tmp_path / "refusals")
+    with pytest.raises(UnknownProductError, match="Pear"):
+        book_known_products(counts, products, booked, refusals, strict=True)
+    assert not booked.exists()
+    book_known_products(counts, products, booked, refusals)
+    assert set(tuples(booked.read(), "date", "revenue")) == {(None, 6), (None, 2)}
+    assert tuples(refusals.read()) == [("North_S01", day(0), "Pear", 1)]
 
 
 def test_a_repeated_refresh_applies_no_correction_twice(spark, tmp_path):

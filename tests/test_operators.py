@@ -1,5 +1,6 @@
 """Worked examples for the operators that explain a drop or follow it through time."""
 
+import numpy as np
 import pytest
 
 from dipscope.models.elasticity import price_elasticity
@@ -93,7 +94,10 @@ def test_stockouts_count_trading_days_only(spark):
     ],
 )
 def test_segmentation_needs_a_real_shift_and_prefers_the_earlier_cut(values, pieces):
-    assert binary_segmentation(min_length=2, min_shift_pct=20)(values) == pieces
+    for scale, kind in ((1, np.int64), (10**30, object)):
+        series = np.array([values], kind) * scale
+        means = [(first, days, total * scale / days) for first, days, total in pieces]
+        assert binary_segmentation(series, min_length=2, min_shift_pct=20) == [means]
 
 
 def test_a_small_store_is_found_after_a_large_cause_is_explained_away(spark):

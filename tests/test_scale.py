@@ -1,20 +1,26 @@
 """The plans for large data give the answers of the plain ones, and really do spread hot keys."""
 
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dipscope.operators.inference import bootstrap_change_interval
+from dipscope.models.peer_groups import trading_profiles
+from dipscope.operators.change_points import revenue_change_points
+from dipscope.operators.cleaning import conform_keys
+from dipscope.operators.comparison import overall_kpi
+from dipscope.operators.inference import bootstrap_change_interval, stratum_picks
 from dipscope.operators.raking import raked_expected_revenue
+from dipscope.plans.inputs import read, read_sales
 from dipscope.scale.components import connected_components
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import exact_quantiles, split_into_ranges, with_rank, with_row_number
 from dipscope.scale.pinning import pin
 from dipscope.session import shared_folder
 from dipscope.sources.literals import literal_frame
-from tests.support import assert_same_rows, sales_frame, tuples, two_weeks
+from tests.support import assert_same_rows, sale, sales_frame, tuples, two_weeks
 
 
 def largest_share(rows):
@@ -94,14 +100,14 @@ def test_components_of_long_shuffled_chains(spark):
     assert dict(tuples(found)) == expected
 
 
-def test_raking_converges_when_stores_barely_share_categories(spark):
+def test_raking_converges_when_stores_barely_share_categories(either_session):
     """Cells that form a chain leave no freedom, so the fit must equal the current revenue."""
     rows = []
     for link in range(4):
         store = f"S{link}"
         rows += two_weeks(1000, 700 + 200 * link, store_id=store, category=f"C{link}")
         rows += two_weeks(1, 3, store_id=store, category=f"C{link + 1}")
-    fitted = raked_expected_revenue(sales_frame(spark, rows), max_sweeps=60)
+    fitted = raked_expected_revenue(sales_frame(either_session, rows), max_sweeps=60)
     assert [row.actual_to_expected for row in fitted.collect()] == pytest.approx([1] * 8, rel=1e-6)
 
 
@@ -121,6 +127,38 @@ def test_bootstrap_in_strata_matches_one_stratum_and_ignores_partitioning(spark)
     assert split == ends(sales.repartition(7), 150)
 
 
+def test_strata_share_one_multinomial_draw():
+    picks = np.array([stratum_picks(7, 450, stratum, 100, 20_000) for stratum in range(5)])
+    shares = np.array([100, 100, 100, 100, 50]) / 450
+    assert (picks.sum(axis=0) == 450).all()
+    assert picks.mean(axis=1) == pytest.approx(450 * shares, rel=0.01)
+    assert picks.var(axis=1) == pytest.approx(450 * shares * (1 - shares), rel=0.05)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_largest_amounts_add_up_exactly(spark, ansi):
+    session, largest = spark.newSession(), Decimal("9999999999999999.99")
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    sales = sales_frame(session, [sale(revenue=largest)] * 10)
+    assert overall_kpi(sales).first().total_revenue == 10 * largest
+    assert revenue_change_points(sales).first().mean_revenue == pytest.approx(1e17)
+    assert trading_profiles(sales, sales).first().morning_share == 1
+
+
+def test_conforming_keys_without_broadcasts_reads_the_sales_twice(scaled_out, odd_dir):
+    rows_read = scaled_out.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sales = read_sales(scaled_out, odd_dir)
+    listed = [read(scaled_out, odd_dir, name) for name in ("stores", "products")]
+    conformed = conform_keys(sales.mapInArrow(counted, sales.schema), *listed).collect()
+    assert rows_read.value == 2 * len(conformed)
+
+
 def test_pinned_frames_are_measured_and_kept_in_the_shared_folder(spark):
     pinned = pin(spark.range(10).withColumn("text", F.lit("é" * 500)), top=F.max("id"))
     assert (pinned.rows, pinned.metrics) == (10, {"top": 9})

@@ -3,11 +3,13 @@
 import csv
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from dipscope.jobs.loading import load_whole_files
 from dipscope.operators.preparation import MissingValuesError
 from dipscope.plans.inputs import read
 from dipscope.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -18,7 +20,7 @@ from dipscope.sources.literals import literal_frame
 from dipscope.sources.sales_table import load_audit, table_layout, table_load, table_scan
 from dipscope.sources.table import Table
 from dipscope.sources.text import read_document
-from tests.support import HEADER, assert_same_rows, csv_line, day, frame, sale, tuples
+from tests.support import HEADER, assert_same_rows, csv_line, day, frame, run_queries, sale, tuples
 
 # Made up for the test: text that careless CSV handling would alter.
 ODD_TEXT = ["", " x ", '"', '""', 'a","b', "\\", '\\"', "\r", "a\r\nb", "\n", "NA", "NULL", "\0"]
@@ -85,6 +87,28 @@ def test_lines_are_numbered_across_the_splits_of_a_file(tiny_splits, tmp_path):
     found = loaded_rows(read_delivery(tiny_splits, tmp_path), "file_name", "line_no")
     expected = [(name, n, n) for name in names for n in range(3, 200) if n % 9]
     assert_same_rows(tuples(found, "file_name", "line_no", "units_sold"), expected)
+    table = table_layout(tiny_splits, tmp_path.with_name("numbered"))
+    load_whole_files(read_delivery(tiny_splits, tmp_path), table)
+    in_order = [(number, row[2]) for number, row in enumerate(sorted(expected), 1)]
+    assert sorted(tuples(table.read(), "id", "units_sold")) == in_order
+
+
+def test_file_names_of_any_length_survive_the_archive(spark, tmp_path):
+    names = ["n" * 300 + ".csv", "/".join(["Ordner ä"] * 40), "_a.csv"]
+    lines = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name in names
+        for number, line in enumerate([HEADER, csv_line(units_sold=len(name))], 1)
+    ]
+    pq.write_table(pa.Table.from_pylist(lines), tmp_path / "sales_csv_lines.parquet")
+    queries = ["csv_scan", "stream_csv_ingest", "load_sales_csv", "sales_csv_to_report"]
+    scanned, streamed, loaded, run = (
+        result.result() for result in run_queries(spark, tmp_path, queries).values()
+    )
+    for result in (scanned, streamed):
+        assert sorted(result["file_name"].to_pylist()) == sorted(names)
+    assert loaded.sort_by("id")["units_sold"].to_pylist() == list(map(len, sorted(names)))
+    assert run["files_loaded"].to_pylist() == [3]
 
 
 def test_an_archive_restored_in_pieces_reads_as_the_archive_does(spark, odd_dir, tmp_path):
@@ -151,6 +175,21 @@ def test_upserts_rewrite_only_their_partitions(spark, tmp_path):
     assert sorted(folder[-7:] for folder in table.superseded_folders()) == ["block=1", "block=3"]
 
 
+def test_a_table_can_keep_only_its_newest_versions(spark, tmp_path):
+    table, reads = Table(spark, tmp_path, keep_versions=2), []
+    for size in range(1, 5):
+        table.replace(spark.range(size))
+        reads.append(table.read())
+    assert len(list(tmp_path.glob("write=*"))) == 2
+    assert [rows.count() for rows in reads[-2:]] == [3, 4]
+
+
+def test_partitions_cannot_be_swapped_under_another_partitioning(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(3))
+    with pytest.raises(ValueError, match="another partitioning"):
+        Table(spark, tmp_path, partition_by="id").replace_partitions(spark.range(1), [0])
+
+
 def test_the_layout_lets_selective_reads_skip_most_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxRecordsPerFile", "10")
