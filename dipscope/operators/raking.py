@@ -11,7 +11,7 @@ from dipscope.scale.joins import join_one_to_one, lookup
 from dipscope.scale.pinning import Pinned, checkpoint, pin
 
 # How many changes of step an extrapolation looks back on.
-_MEMORY = 8
+_MEMORY = 10
 
 
 def raked_expected_revenue(
