@@ -1,7 +1,8 @@
 """Repair the roles of conversations at the least cost, and render them for training."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,15 +13,16 @@ from dipscope.llm.documents import whole_text
 from dipscope.llm.role_repair import (
     ASSISTANT,
     START,
-    STATES,
     SYSTEM,
     USER,
     Costs,
-    Step,
+    Moves,
     cheapest_steps,
     closing,
     crossing_costs,
+    crossing_moves,
     repair,
+    turn_moves,
 )
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_running_total
@@ -29,8 +31,11 @@ from dipscope.scale.pinning import checkpoint, pin
 # A turn weighs this many bytes more than its text, which bounds the number of turns in a part.
 _TURN_BYTES = 64
 
-_PARTS_AT_ONCE = 256
+_RUN_PARTS = 64
+_ROWS_AT_ONCE = 256
 
+_PART = "chat struct<conv_id: bigint>, part bigint"
+_CROSSINGS = f"{_PART}, crossing array<array<double>>"
 _RENDERED = """conv_id bigint, part bigint, text string,
     assistant_spans array<struct<start: int, stop: int>>, n_turns bigint, n_merges bigint,
     n_relabels bigint, n_insertions bigint, cost bigint"""
@@ -79,18 +84,11 @@ def format_chats(
     long = pin(sizes.where(F.col("weight") > part_bytes).select("chat"))
 
     whole = _parts(lookup(rows, long, ["chat"], "left_anti").withColumn("part", F.lit(0)))
-    parts = whole.withColumns({"entry": F.lit(START), "last": F.lit(None).cast("string")})
+    parts = _from_start_to_end(whole)
     if long.rows:
         long_rows = lookup(rows, long, ["chat"], "left_semi")
         parts = parts.unionByName(_planned_parts(long_rows, costs, part_bytes))
-
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[zip]:
-        for batch in batches:
-            for first in range(0, len(batch), _PARTS_AT_ONCE):
-                some = batch.slice(first, _PARTS_AT_ONCE).to_pylist()
-                yield zip(*(_render(costs, template, **part) for part in some))
-
-    return map_batches(parts, render, _RENDERED)
+    return _each_row(parts, lambda **part: [_render(costs, template, **part)], _RENDERED)
 
 
 def _parts(rows: DataFrame) -> DataFrame:
@@ -104,39 +102,61 @@ def _parts(rows: DataFrame) -> DataFrame:
 def _planned_parts(rows: DataFrame, costs: Costs, part_bytes: int) -> DataFrame:
     """Cut long conversations into parts, with the states that each must start from and end in.
 
-    Each part is reduced to its costs between every two states. Only these small tables meet in one
-    place, where the same dynamic programme picks the states at the cuts.
+    Each part is reduced to a small table of its costs between every two states.
     """
     part = F.floor((F.col("running_total") - F.col("weight")) / part_bytes)
     placed = with_running_total(rows, "weight", ["turn"], ["chat"]).withColumn("part", part)
     parts = checkpoint(_parts(placed))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chats, numbers, roles in (batch.columns for batch in batches):
-            yield [chats, numbers, [crossing_costs(given.as_py(), costs) for given in roles]]
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chat in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            stages = [
-                {
-                    (source, target): Step(cost, role=target)
-                    for source, row in zip(STATES, table)
-                    for target, cost in zip(STATES, row)
-                }
-                for table in chat["crossing"]
-            ]
-            cuts = [step.role for step in cheapest_steps(stages, costs, START, None)[:-1]]
-            yield [[chat["chat"]] * len(stages), chat["part"], [START, *cuts], [*cuts, None]]
-
-    keys = "chat struct<conv_id: bigint>, part bigint"
-    measured = map_batches(parts.drop("texts"), measure, f"{keys}, crossing array<array<double>>")
-    chains = (
-        measured.groupBy("chat")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "crossing"))).alias("chain"))
-        .select("chat", "chain.part", "chain.crossing")
-    )
-    states = map_batches(chains, choose, f"{keys}, entry string, last string")
-    return parts.join(states, ["chat", "part"])
+    def measure(chat: dict, part: int, roles: list) -> list[tuple]:
+        return [(chat, part, crossing_costs([turn_moves(role, costs) for role in roles]))]
+
+    crossings = _each_row(parts.drop("texts"), measure, _CROSSINGS)
+    return parts.join(_cut_states(crossings, costs), ["chat", "part"])
+
+
+def _cut_states(crossings: DataFrame, costs: Costs) -> DataFrame:
+    """The ``entry`` and ``last`` state of each part on a cheapest way through its conversation.
+
+    A run of parts acts like one longer part, so the runs are settled first, in the same way.
+    """
+    members = F.sort_array(F.collect_list(F.struct("part", "crossing"))).alias("members")
+    run = F.floor(F.col("part") / _RUN_PARTS).alias("part")
+    runs = pin(crossings.groupBy("chat", run).agg(members), last=F.max("part"))
+
+    def stages(members: list[dict]) -> list[Moves]:
+        return [crossing_moves(member["crossing"]) for member in members]
+
+    def measure(chat: dict, part: int, members: list[dict]) -> list[tuple]:
+        return [(chat, part, crossing_costs(stages(members)))]
+
+    def choose(chat: dict, members: list[dict], entry: str, last: str | None) -> list[tuple]:
+        cuts = [step.role for step in cheapest_steps(stages(members), costs, entry, last)[:-1]]
+        ends = pairwise([entry, *cuts, last])
+        return [(chat, member["part"], *states) for member, states in zip(members, ends)]
+
+    if runs.metrics["last"]:
+        states = _cut_states(_each_row(runs.frame, measure, _CROSSINGS), costs)
+        settled = runs.frame.join(states, ["chat", "part"])
+    else:
+        settled = _from_start_to_end(runs.frame)
+    return _each_row(settled.drop("part"), choose, f"{_PART}, entry string, last string")
+
+
+def _from_start_to_end(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"entry": F.lit(START), "last": F.lit(None).cast("string")})
+
+
+def _each_row(rows: DataFrame, compute: Callable[..., list[tuple]], schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of each row's named values."""
+
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[zip]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+                yield zip(*(made for row in some for made in compute(**row)))
+
+    return map_batches(rows, by_batch, schema)
 
 
 def _render(

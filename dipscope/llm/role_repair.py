@@ -41,16 +41,24 @@ Moves = Mapping[tuple[str, str], Step]
 
 def repair(roles: Sequence[str | None], costs: Costs, entry: str, last: str | None) -> list[Step]:
     """The cheapest steps from state ``entry`` to ``last``, or to a legal end if that is null."""
-    return cheapest_steps([_moves(role, costs) for role in roles], costs, entry, last)
+    return cheapest_steps([turn_moves(role, costs) for role in roles], costs, entry, last)
 
 
-def crossing_costs(roles: Sequence[str | None], costs: Costs) -> list[list[float]]:
-    """The least cost of these turns from each state to each state; infinite if there is no way."""
-    stages = [_moves(role, costs) for role in roles]
+def crossing_costs(stages: Sequence[Moves]) -> list[list[float]]:
+    """The least cost of these stages from each state to each state; infinite if there is no way."""
     totals = [_forward(stages, entry)[0] for entry in STATES]
     return [[reached.get(state, math.inf) for state in STATES] for reached in totals]
 
 
+def crossing_moves(crossing: Sequence[Sequence[float]]) -> Moves:
+    """A table of ``crossing_costs`` as a single stage."""
+    return {
+        (source, target): Step(cost, role=target)
+        for source, row in zip(STATES, crossing)
+        for target, cost in zip(STATES, row)
+    }
+
+
 def cheapest_steps(
     stages: Sequence[Moves], costs: Costs, entry: str, last: str | None
 ) -> list[Step]:
@@ -70,6 +78,19 @@ def closing(state: str) -> tuple[str, ...]:
     return () if state == FINAL else next(path for path in _paths(state) if path[-1] == FINAL)
 
 
+@cache
+def turn_moves(given: str | None, costs: Costs) -> Moves:
+    """For a turn with the given role, or none, the cheapest step between each two states."""
+    moves = {}
+    for source in STATES:
+        ways = [Step(costs.merge, (), source, True)] if source != START else []
+        ways += [Step(costs.insert * (len(run) - 1), run[:-1], run[-1]) for run in _paths(source)]
+        for step in sorted(ways):
+            naming = 0 if step.role == given else costs.relabel if given else costs.label
+            moves.setdefault((source, step.role), step._replace(cost=step.cost + naming))
+    return moves
+
+
 def _forward(stages: Sequence[Moves], entry: str) -> tuple[dict[str, float], list[dict[str, str]]]:
     totals, trail = {entry: 0}, []
     for moves in stages:
@@ -83,19 +104,6 @@ def _forward(stages: Sequence[Moves], entry: str) -> tuple[dict[str, float], lis
     return totals, trail
 
 
-@cache
-def _moves(given: str | None, costs: Costs) -> Moves:
-    """For a turn with the given role, or none, the cheapest step between each two states."""
-    moves = {}
-    for source in STATES:
-        ways = [Step(costs.merge, (), source, True)] if source != START else []
-        ways += [Step(costs.insert * (len(run) - 1), run[:-1], run[-1]) for run in _paths(source)]
-        for step in sorted(ways):
-            naming = 0 if step.role == given else costs.relabel if given else costs.label
-            moves.setdefault((source, step.role), step._replace(cost=step.cost + naming))
-    return moves
-
-
 def _paths(state: str) -> Iterator[tuple[str, ...]]:
     """The legal runs of roles after a state, shortest first, until every role had its chance."""
     paths = [(state,)]
