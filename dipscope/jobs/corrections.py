@@ -72,6 +72,7 @@ def merge_corrections(corrections: DataFrame, table: Table, ledger: Table) -> Da
     """
     winners, stays = pin(_new_winners(corrections, ledger)), ~F.col("is_deleted")
     stored = join_one_to_one(table.read(), winners, ["id"], "left_semi")
+    ledger.create_if_missing(CORRECTION_SCHEMA)
     if winners.rows:
         replacements = winners.frame.where(stays).select("id", *SALES_COLUMNS)
         table.patch(replacements, deleted_ids=winners.frame.where(~stays))

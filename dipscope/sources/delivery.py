@@ -35,6 +35,12 @@ LOADED = "loaded"
 # Left to itself, Spark starts a task for each sub-folder that it lists, up to 10,000.
 LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
+# On a mounted disk, Hadoop would write a second small file beside each piece.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _NUMBERS = [field.name for field in SALES_SCHEMA if isinstance(field.dataType, T.NumericType)]
 _PIECE = r"\Apiece=([^/]*)~[0-9]{9}/[^/]+\z"
 
@@ -85,14 +91,14 @@ def check_files(scanned: DataFrame, source: Location) -> DataFrame:
     spark, filled = scanned.sparkSession, F.col("line") != ""
     placed = scanned.withColumn("place", F.monotonically_increasing_id())
     lines = placed.where(filled).withColumn("filled_place", F.monotonically_increasing_id())
-    as_surveyed = F.col("place").between(F.col("first"), F.col("first") + F.col("count") - 1)
-    line_no = F.when(as_surveyed, F.col("place") + F.col("line_shift")).otherwise(
+    as_measured = F.col("place").between(F.col("first"), F.col("first") + F.col("count") - 1)
+    line_no = F.when(as_measured, F.col("place") + F.col("line_shift")).otherwise(
         F.raise_error(F.concat("path", F.lit(" changed while it was read")))
     )
     # Both scans must cut the files alike, even if executors come or go in between.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, same_splits):
-        splits = pin(_surveyed_splits(placed, source), blank=F.count_if(F.isnull("header_no")))
+        splits = pin(_measured_splits(placed, source), blank=F.count_if(F.isnull("header_no")))
         numbered = lookup(lines, splits, ["path", "split"], "left", splits.frame).withColumns(
             {"line_no": line_no, "row_no": F.col("filled_place") + F.col("row_shift")}
         )
@@ -160,7 +166,7 @@ def restore_files(archive: DataFrame, folder: str, piece_lines: int = 100_000) -
         .sortWithinPartitions("piece", "line_no")
         .select("piece", F.replace("line", F.lit("\n"), F.lit("\r")))
         .write.partitionBy("piece")
-        .option("maxRecordsPerFile", 0)
+        .options(**_NO_CHECKSUM_FILES, maxRecordsPerFile=0)
         .text(folder, lineSep="\r\n")
     )
     if files.metrics["aliases"]:
@@ -200,7 +206,7 @@ def _positions(header: Column) -> Column:
     return F.when(good, positions.cast("array<int>")).alias("positions")
 
 
-def _surveyed_splits(placed: DataFrame, source: Location) -> DataFrame:
+def _measured_splits(placed: DataFrame, source: Location) -> DataFrame:
     """Per split: its file's header, and what turns a line's places in its task into its numbers."""
     opening = F.when(F.col("line") != "", F.struct("place", "line"))
     splits = placed.groupBy("path", "split").agg(
