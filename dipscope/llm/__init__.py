@@ -3,7 +3,7 @@
 They take DataFrames with ``doc_id`` and ``text`` and share these conventions:
 
 * A null text is an empty text, and an empty table gives an empty result.
-* Operators that judge each text alone give every row a result, whatever its ``doc_id``.
+* Operators that take each text alone give every row a result, whatever its ``doc_id``.
   Those that refer to documents by id read the table through ``documents.distinct_documents``.
 * An input column that has the name of a result column is replaced by it. No other input column
   affects a result, whatever it is called.

@@ -13,9 +13,9 @@ from dipscope.scale.pinning import pin
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of texts, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -37,6 +37,16 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return lookup(rows, repeated, ["doc_id"], "left_anti").union(chosen).select("row.*")
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` rows, those whose ``doc_id`` has the lowest hash.
+
+    Only about twice that many are ranked, however many tasks hold the table.
+    """
+    draw = F.xxhash64("doc_id")
+    share = (2 * size + 32) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 

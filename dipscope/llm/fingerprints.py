@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.llm.batches import Ragged, Terms, scramble, text_function
-from dipscope.llm.documents import with_fields
+from dipscope.llm.documents import whole_text, with_fields
 
 SAMPLE_BYTES = 4
 
@@ -44,8 +44,7 @@ def add_fingerprints(
 
     kind = ", ".join(f"{name} binary" for name in columns)
     fingerprints = text_function(docs.sparkSession, compute, kind, _SLICE_BYTES)
-    whole_texts = [F.coalesce(text, F.lit("")) for text in columns.values()]
-    return with_fields(docs, fingerprints(*whole_texts))
+    return with_fields(docs, fingerprints(*map(whole_text, columns.values())))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -63,7 +63,7 @@ def fit_language_model(
     examples = _examples(usable, counts, max(1, max_examples // len(counts)))
 
     def collected(rows: DataFrame, compute, kind: str) -> pa.Table:
-        values = text_function(spark, compute, kind, _SLICE_BYTES)("text").alias("values")
+        values = text_function(spark, compute, kind, _SLICE_BYTES)(whole_text()).alias("values")
         table = rows.select("lang", "rank", values).toArrow()
         return table.sort_by([("lang", "ascending"), ("rank", "ascending")])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.llm.batches import text_function
-from dipscope.llm.documents import WORD, distinct_documents, whole_text, with_fields
+from dipscope.llm.documents import WORD, distinct_documents, hash_sample, whole_text, with_fields
 from dipscope.llm.network import Network, fit_network
 from dipscope.llm.random_indexing import COLUMN_WEIGHTS, WordVectors, fit_word_vectors
 from dipscope.scale.joins import join_one_to_one
@@ -37,19 +37,17 @@ def fit_quality_model(
     lowest counts. Without any example, the model scores every text with a word 0.5.
     """
     spark, vectors = docs.sparkSession, fit_word_vectors(docs)
-    chosen = (
+    usable = (
         labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     shared = spark.sparkContext.broadcast(vectors)
     pool = text_function(spark, lambda some: pa.array([*shared.value.pool(some)]), "array<float>")
     texts = distinct_documents(docs.select("doc_id", "text")).where(F.col("text").rlike(WORD))
     examples = (
-        join_one_to_one(texts, chosen, ["doc_id"])
-        .select("doc_id", "label", pool("text").alias("pooled"))
+        join_one_to_one(texts, hash_sample(usable, max_examples), ["doc_id"])
+        .select("doc_id", "label", pool(whole_text()).alias("pooled"))
         .toArrow()
         .sort_by("doc_id")
     )

@@ -75,7 +75,7 @@ def fit_word_vectors(docs: DataFrame) -> WordVectors:
 
     names = [f"sum_{dimension}" for dimension in range(DIMENSIONS)]
     schema = ", ".join(f"{name} bigint" for name in ["row", *names])
-    partial = map_batches(docs.select(whole_text()), accumulate, schema)
+    partial = map_batches(docs.select(whole_text().alias("text")), accumulate, schema)
     rows, *sums = partial.groupBy("row").agg(*map(F.sum, names)).toArrow().columns
 
     context, index = both = np.zeros((2, _ROWS, DIMENSIONS))

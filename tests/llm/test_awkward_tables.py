@@ -1,6 +1,7 @@
 """Every operator on empty tables, nulls, repeated rows, clashing names and a very long text."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dipscope.llm.byte_bpe import encode_documents
 from dipscope.llm.documents import distinct_documents
@@ -74,6 +75,14 @@ def test_odd_rows_get_results_that_extra_columns_do_not_change(spark, scaled_out
         assert {(row["row"], row["_salt"], row["a.b"]) for row in crowded} == {("mine",) * 3}
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, name):
+    # Corrupted on purpose for the test.
+    broken = F.concat("text", F.lit(b"\xff\xc3 end").cast("string"))
+    docs = table(spark, [(1, prose(1, 30))]).withColumn("text", broken)
+    assert len(OPERATORS[name](docs).drop("text").collect()) == 1
+
+
 def test_rows_that_share_an_id_are_the_one_with_the_greatest_text(either_session):
     rows = [(1, None), (1, "b", "bb"), (1, "b", "aa"), (1, "a"), (2, None), (None, "c")]
     docs = distinct_documents(table(either_session, rows))
