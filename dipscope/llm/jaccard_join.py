@@ -8,7 +8,7 @@ would prune next to nothing. The join therefore grows a forest:
    documents are in none.
 3. Each neighbourhood gets a tree. Its sets are cut into tiles of bounded size. The levels above the
    tiles are tables, traversed by joins; those inside a tile are traversed within one task.
-4. A task reports a spanning forest and a count of its links, never the pairs.
+4. A task reports a spanning forest of its links, never the pairs.
 """
 
 from collections.abc import Iterator
@@ -17,39 +17,36 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipscope.llm.batches import Ragged, map_batches, slices
+from dipscope.llm.batches import map_batches, slices
 from dipscope.llm.documents import distinct_documents, whole_text
 from dipscope.llm.shingles import Similarity
-from dipscope.llm.signature_tree import component_roots, linked_pairs
+from dipscope.llm.signature_forest import all_links, connecting_links, cut_tiles
 from dipscope.scale.components import connected_components
 from dipscope.scale.joins import join_one_to_one, lookup
-from dipscope.scale.ordering import with_running_total
 from dipscope.scale.pinning import checkpoint
 
-# A set weighs this many shingles more than it has, which also bounds the number of sets in a tile.
-_SET_WEIGHT = 128
-
-# Children and bitmap width of the nodes above the tiles.
-_FAN_OUT = 8
-_NODE_BITS = 1 << 17
-
 _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, spare int, keys array<bigint>"
-_SETS = "doc_id bigint, copies bigint, hood bigint, node bigint, alone boolean, shingles binary"
-_NODES = "hood bigint, node bigint, least bigint, most bigint, hidden bigint, bitmap array<bigint>"
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 1 << 17
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    *,
+    count_links: bool = False,
+    tile_shingles: int = 1 << 17,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents link if the Jaccard index of their shingle sets is at least ``threshold``, and
+    ``component_id`` is the least ``doc_id`` that links lead to. Shingles are compared by 64-bit
+    hashes. ``tile_shingles`` sets the size of a task's work and never the result.
 
-    Two documents link if the Jaccard index of their shingle sets is at least ``threshold``.
-    ``component_id`` is the least ``doc_id`` that links lead to, and ``n_links`` counts direct
-    partners, copies included. Shingles are compared by 64-bit hashes. ``tile_shingles`` sets the
-    size of a task's work and never the result.
+    ``count_links`` adds ``n_links``, the number of direct partners, copies included. Documents that
+    are already connected must then be compared too, which costs the square of a family's size.
 
     A null or wordless text has no shingles and links with nothing. Null and repeated ids are
     settled by ``distinct_documents``; other columns are ignored.
@@ -61,18 +58,23 @@ def jaccard_join(
 
     copies = sets.where("doc_id > representative").select("doc_id")
     keyed = join_one_to_one(sketches.where("spare is not null"), copies, ["doc_id"], "left_anti")
-    members = join_one_to_one(sets, _neighbourhoods(keyed), ["doc_id"])
-    tiles = _tiles(members, texts, similarity, tile_shingles)
-    links = checkpoint(_links(_tile_pairs(tiles, similarity), similarity))
+    members = join_one_to_one(sets.select("doc_id", "copies"), _neighbourhoods(keyed), ["doc_id"])
+    shingled = _with_shingles(join_one_to_one(texts, members, ["doc_id"]), similarity)
+    tiles = cut_tiles(checkpoint(shingled).withColumn("label", F.col("doc_id")), tile_shingles)
+    if count_links:
+        links = all_links(tiles, similarity)
+    else:
+        links = connecting_links(tiles, similarity, tile_shingles)
 
     roots = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
     linked = links.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
     linked = linked.join(roots, "doc_id", "left").withColumnRenamed("doc_id", "representative")
+    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
     return lookup(sets, linked, ["representative"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "representative").alias("component_id"),
-        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
@@ -142,123 +144,12 @@ def _neighbourhoods(keyed: DataFrame) -> DataFrame:
     return stars.union(stars.select("parent", "parent").distinct()).toDF("doc_id", "hood")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """Each neighbourhood's ``sets`` in order of size, cut into tiles that are numbered ``node``."""
-    weighted = members.withColumn("weight", F.col("n_shingles") + _SET_WEIGHT)
-    placed = with_running_total(weighted, "weight", ["n_shingles", "doc_id"], ["hood"]).select(
-        "doc_id",
-        "copies",
-        "hood",
-        F.floor((F.col("running_total") - F.col("weight")) / size).alias("node"),
-        (F.col("group_total") <= size).alias("alone"),
-    )
-
+def _with_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 shingles = similarity.shingle_sets(batch["text"][rows]).to_bytes()
                 yield [*batch[rows].drop_columns("text").columns, shingles]
 
-    return checkpoint(
-        map_batches(join_one_to_one(texts, placed, ["doc_id"]), shingle, _SETS)
-        .groupBy("hood", "node", "alone")
-        .agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("sets"))
-    )
-
-
-def _tile_pairs(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``sets`` of each tile, and of each pair of tiles that the upper levels cannot rule out.
-
-    In a pair, the second tile's sets begin at ``split``.
-    """
-    singly = tiles.select("sets", F.lit(None).cast("int").alias("split"))
-    last_node = tiles.agg(F.max("node")).first()[0]
-    if not last_node:
-        return singly
-
-    tiles = tiles.where("not alone").drop("alone")
-    levels = [checkpoint(_tile_nodes(tiles))]
-    while last_node := last_node // _FAN_OUT:
-        levels.append(checkpoint(_parents(levels[-1])))
-    pairs = levels[-1].select("hood", F.lit(0).alias("ours"), F.lit(0).alias("theirs")).distinct()
-    for nodes in reversed(levels):
-        pairs = checkpoint(_descend(pairs, nodes, similarity))
-
-    crossing = _with_both(pairs.where("ours < theirs"), tiles)
-    return singly.union(crossing.select(F.concat("a.sets", "b.sets"), F.size("a.sets")))
-
-
-def _tile_nodes(tiles: DataFrame) -> DataFrame:
-    """Each tile as a node. ``hidden`` is the most shingles of one set that share a bit in it."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            for hood, node, tile in zip(*batch.columns):
-                sets = _shingles_of(tile.values)
-                bits = Ragged(sets.values % _NODE_BITS, sets.offsets).sorted_sets()
-                bitmap = np.zeros(_NODE_BITS, bool)
-                bitmap[bits.values] = True
-                sizes, hidden = sets.sizes, sets.sizes - bits.sizes
-                words = np.packbits(bitmap).view(np.int64)
-                yield zip([hood, node, sizes.min(), sizes.max(), hidden.max(), words])
-
-    return map_batches(tiles, summarise, _NODES)
-
-
-def _parents(nodes: DataFrame) -> DataFrame:
-    def either(left: Column, right: Column) -> Column:
-        return F.zip_with(left, right, lambda ours, theirs: ours.bitwiseOR(theirs))
-
-    no_bits = F.array_repeat(F.lit(0).cast("bigint"), _NODE_BITS // 64)
-    return nodes.groupBy("hood", F.floor(F.col("node") / _FAN_OUT).alias("node")).agg(
-        F.min("least").alias("least"),
-        F.max("most").alias("most"),
-        F.max("hidden").alias("hidden"),
-        F.aggregate(F.collect_list("bitmap"), no_bits, either).alias("bitmap"),
-    )
-
-
-def _descend(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of the children of these node pairs whose greatest overlap allows a link."""
-    for side in ("ours", "theirs"):
-        first = F.col(side).cast("bigint") * _FAN_OUT
-        pairs = pairs.withColumn(side, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
-    common = F.zip_with("a.bitmap", "b.bitmap", lambda a, b: F.bit_count(a.bitwiseAND(b)))
-    by_bits = F.aggregate(common, F.least("a.hidden", "b.hidden"), lambda total, bits: total + bits)
-    overlap = F.least(by_bits, "a.most", "b.most")
-    return (
-        _with_both(pairs.where("ours <= theirs"), nodes)
-        .where(similarity.may_be_met(overlap, F.col("a.least"), F.col("b.least")))
-        .select("hood", "ours", "theirs")
-    )
-
-
-def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the rows of a pair's two nodes as the structs ``a`` and ``b``."""
-    rows = nodes.select("hood", "node", F.struct("*"))
-    with_ours = pairs.join(rows.toDF("hood", "ours", "a"), ["hood", "ours"])
-    return with_ours.join(rows.toDF("hood", "theirs", "b"), ["hood", "theirs"])
-
-
-def _links(tile_pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile pair and linked document: its component's ``root`` there, and its ``partners``."""
-
-    def traverse(sets: pa.StructArray, split: int | None) -> np.ndarray:
-        doc_ids, copies = (sets.field(name).to_numpy() for name in ("doc_id", "copies"))
-        pairs = linked_pairs(_shingles_of(sets), similarity, split)
-        partners = np.zeros(len(sets), np.int64)
-        np.add.at(partners, pairs.ravel(), copies[pairs[::-1]].ravel())
-        roots = doc_ids[component_roots(len(sets), pairs)]
-        return np.stack([doc_ids, roots, partners])[:, partners > 0]
-
-    def traverse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            found = [traverse(sets.values, split.as_py()) for sets, split in zip(*batch.columns)]
-            yield np.concatenate(found, axis=1)
-
-    return map_batches(tile_pairs, traverse_all, "doc_id bigint, root bigint, partners bigint")
-
-
-def _shingles_of(sets: pa.StructArray) -> Ragged:
-    raw = Ragged.from_bytes(sets.field("shingles"))
-    return Ragged(raw.values.view(np.uint64), raw.offsets // 8)
+    schema = "doc_id bigint, copies bigint, hood bigint, shingles binary"
+    return map_batches(members, shingle, schema)

@@ -32,19 +32,19 @@ class Level(NamedTuple):
         return Level(*[combine.reduceat(nodes, starts) for combine, nodes in zip(combiners, self)])
 
 
-def linked_pairs(sets: Ragged, similarity: Similarity, split: int | None = None) -> np.ndarray:
-    """Two rows of indexes: all links among the sets, or those across the index ``split``."""
+def linked_pairs(sets: Ragged, similarity: Similarity, split: int = 0) -> np.ndarray:
+    """Two rows of indexes: all links among the sets, or those across a ``split`` above 0."""
     leaves = Level(_shared_bitmaps(sets), sets.sizes, sets.sizes)
     # Similar sets tend to have the same least hash, so this order makes siblings of them.
     order = np.lexsort((sets.sizes, sets.values[sets.offsets[:-1]]))
-    sides = (order, order) if split is None else (order[order < split], order[order >= split])
+    sides = (order, order) if not split else (order[order < split], order[order >= split])
     left, right = ([Level(*[nodes[side] for nodes in leaves])] for side in sides)
     while len(left[-1].least) > 1 or len(right[-1].least) > 1:
         left.append(left[-1].parents())
         right.append(right[-1].parents())
     found = [
         np.stack([sides[0][ours], sides[1][theirs]])
-        for ours, theirs in _traverse(left, right, similarity, one_tree=split is None)
+        for ours, theirs in _traverse(left, right, similarity, one_tree=not split)
     ]
     return np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
 

@@ -8,8 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from dipscope.llm import jaccard_join as join
+from dipscope.llm import signature_forest
 from dipscope.llm.batches import Ragged, offsets_of
+from dipscope.llm.jaccard_join import jaccard_join
 from dipscope.llm.shingles import Similarity
 from dipscope.sources.literals import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -54,8 +55,11 @@ def test_it_matches_brute_force(request, session, width, percent, tile):
         texts += drifting_copies(seed, words, count)
     random.Random(0).shuffle(texts)
     docs = documents(request.getfixturevalue(session), texts)
-    result = join.jaccard_join(docs, width, percent / 100, tile)
-    assert by_id(result, *COLUMNS) == brute_force(texts, width, percent)
+    expected = brute_force(texts, width, percent)
+    counted = jaccard_join(docs, width, percent / 100, count_links=True, tile_shingles=tile)
+    assert by_id(counted, *COLUMNS) == expected
+    connected = jaccard_join(docs, width, percent / 100, tile_shingles=tile)
+    assert by_id(connected, *COLUMNS[:2]) == [row[:2] for row in expected]
 
 
 def test_the_threshold_is_exact(spark):
@@ -63,7 +67,7 @@ def test_the_threshold_is_exact(spark):
         return " ".join(f"{prefix}{number}" for number in range(shingles + 3))
 
     texts = [counting("a", 100), counting("a", 85), counting("b", 100), counting("b", 84)]
-    result = join.jaccard_join(documents(spark, texts), 4, 0.85)
+    result = jaccard_join(documents(spark, texts), 4, 0.85, count_links=True)
     assert by_id(result, *COLUMNS) == [(100, 0, 1), (85, 0, 1), (100, 2, 0), (84, 3, 0)]
 
 
@@ -79,15 +83,35 @@ def test_sets_at_the_threshold_share_more_keys_than_they_may_ignore(threshold):
         )
 
 
-def test_the_upper_levels_prune_by_bitmap_and_by_size(spark):
+@pytest.fixture
+def tile_pairs(monkeypatch):
+    """The pairs of tiles that are brought together in a task."""
+    seen, links_across = [], signature_forest._links_across
+
+    def recording(pairs, *others):
+        seen.extend(map(tuple, pairs.select("ours", "theirs").collect()))
+        return links_across(pairs, *others)
+
+    monkeypatch.setattr(signature_forest, "_links_across", recording)
+    return seen
+
+
+def test_the_upper_levels_prune_by_bitmap_and_by_size(spark, tile_pairs):
     def tile(node, shingles):
-        return 0, node, False, [(node, 1, np.array(shingles, np.uint64).tobytes())]
+        return 0, node, False, [(node, 1, np.array(shingles, np.uint64).tobytes(), node)]
 
     tiles = literal_frame(
         spark,
         [tile(0, range(100)), tile(1, range(500, 600)), tile(2, range(200)), tile(70, range(99))],
         "hood bigint, node bigint, alone boolean, "
-        "sets array<struct<doc_id: bigint, copies: bigint, shingles: binary>>",
+        "sets array<struct<doc_id: bigint, copies: bigint, shingles: binary, label: bigint>>",
     )
-    crossing = join._tile_pairs(tiles, Similarity(1, Fraction(4, 5))).where("split is not null")
-    assert [row[0] for row in crossing.select("sets.doc_id").collect()] == [[0, 70]]
+    links = signature_forest.all_links(tiles, Similarity(1, Fraction(4, 5)))
+    assert tile_pairs == [(0, 70)] and by_id(links, "doc_id", "root") == [(0, 0), (70, 0)]
+
+
+def test_a_large_family_is_not_compared_with_itself(spark, tile_pairs):
+    texts = [f"{prose(0, 60)} number{number}" for number in range(2000)]
+    result = jaccard_join(documents(spark, texts), tile_shingles=4000)
+    assert by_id(result, "component_id") == [0] * 2000
+    assert 50 < len(tile_pairs) < 100
