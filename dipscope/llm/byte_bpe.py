@@ -11,13 +11,12 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipscope.llm.batches import map_batches, slices
 from dipscope.llm.documents import distinct_documents, whole_text
-from dipscope.llm.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary
+from dipscope.llm.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary, split
 from dipscope.session import ship_package
 
 # Where a pre-token ends can depend on this many characters after it, as with "'" and "'ll".
@@ -105,7 +104,7 @@ def _pre_tokenised(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFra
     """Add the pre-token boundaries in a chunk's two overlaps, counted from each overlap's start."""
 
     def boundaries(text: str) -> tuple[list[int], list[int]]:
-        ends = list(accumulate(map(len, regex.findall(BYTE_LEVEL_PATTERN, text)), initial=0))
+        ends = list(accumulate(map(len, split(BYTE_LEVEL_PATTERN, text)), initial=0))
         sure = range(max(chunk_chars, _SETTLED), len(text) - _LOOKAHEAD + 1)
         # No piece may end in white space, as how that is split depends on what follows it.
         tail = [

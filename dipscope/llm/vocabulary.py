@@ -3,17 +3,18 @@
 import base64
 import json
 import os
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Normalizer, Replace
 
 from dipscope.llm.batches import Ragged, Terms, offsets_of
 from dipscope.llm.merging import MergeRules
@@ -29,6 +30,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def split(pattern: str, text: str) -> list[str]:
+    """The matches of a split pattern, with the letters and digits that ``tokenizers`` knows."""
+    matcher = _compiled(pattern)
+    if text.isascii() or _too_new().isdisjoint(text):
+        return matcher.findall(text)
+    masked = "".join("\ufffd" if char in _too_new() else char for char in text)
+    return [text[match.start() : match.end()] for match in matcher.finditer(masked)]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """All that is needed to turn text into ids; a few megabytes, whatever the corpus.
@@ -71,13 +81,9 @@ class Vocabulary:
                 found.append(part)
             else:
                 plain = part if self.normalizer is None else self.normalizer.normalize_str(part)
-                found += self._splitter.findall(plain)
+                found += split(self.pattern, plain)
         return found
 
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
     @cached_property
     def _special(self) -> regex.Pattern:
         longest_first = sorted(self.specials, key=len, reverse=True)
@@ -144,6 +150,19 @@ def read_tokenizer(path: str | Path) -> Vocabulary:
     return Vocabulary(pattern, tokens, rules, direct, tuple(specials), library.normalizer)
 
 
+@cache
+def _compiled(pattern: str) -> regex.Pattern:
+    return regex.compile(pattern)
+
+
+@cache
+def _too_new() -> frozenset[str]:
+    """The letters and digits that only ``regex`` has, as it follows a later Unicode version."""
+    points, either = np.arange(sys.maxunicode + 1, dtype="<u4"), r"[\p{L}\p{N}]+"
+    ours = "".join(regex.findall(either, points.tobytes().decode("utf-32-le", "ignore")))
+    return frozenset(Replace(Regex(either), "").normalize_str(ours))
+
+
 def _split_pattern(pre_tokenizer: Mapping | None) -> str:
     match pre_tokenizer:
         case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:

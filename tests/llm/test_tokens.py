@@ -39,6 +39,13 @@ def test_counts_and_ids_are_the_librarys(spark, name):
     ]
 
 
+def test_characters_from_all_over_unicode_split_as_in_the_library():
+    path, points = tokenizer_file("word_bpe_49k.json"), range(0, 0x33500, 17)
+    texts = [f"a{chr(point)}'s {chr(point)}1" for point in points if not 0xD800 <= point < 0xE000]
+    expected = [found.ids for found in Tokenizer.from_file(str(path)).encode_batch(texts)]
+    assert [ids.tolist() for ids in read_tokenizer(path).encode(pa.array(texts))] == expected
+
+
 def test_exactly_the_strings_that_encode_alone_as_one_token_are_proven():
     path = tokenizer_file("word_bpe_49k.json")
     vocabulary, model = read_tokenizer(path), Tokenizer.from_file(str(path)).model
