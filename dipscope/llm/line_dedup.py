@@ -6,6 +6,7 @@ the two lengths leave only a few places where. Only built-in Spark functions are
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ _REACH_FACTOR = 32
 _BLOCK_LINES = 1024
 
 
+class _Probe(NamedTuple):
+    """A segment of a line that is ``surplus`` characters shorter, sought ``shift`` places later."""
+
+    surplus: int
+    segment: int
+    shift: int
+
+
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` of an earlier line of the corpus.
 
@@ -85,25 +94,22 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line that meets a different line in the index.
 
     A probe meets one summary row per bucket, so this pass over the whole corpus forms no pairs and
-    shuffles no text. It finds both lines of a pair, so only the longer one has to probe.
+    shuffles no text. It finds both lines of a pair, so only the longer one has to probe. The
+    buckets are stored first, as adaptive execution splits hot keys only between plain shuffles.
     """
-    sized = lines.select(_place(), "line", F.length("line").alias("chars"))
-    buckets = (
-        sized.withColumn("content", F.xxhash64("line"))
-        .select("place", "content", F.explode(F.array(*_segments(max_edits))).alias("key"))
+    placed = lines.select(_place(), "line", F.xxhash64("line").alias("content"))
+    buckets = checkpoint(
+        _keyed(placed, _segments(max_edits), max_edits)
         .groupBy("key")
         .agg(F.min("place").alias("first"), (F.min("content") < F.max("content")).alias("mixed"))
     )
-    keys = F.array(*_probes(max_edits, range(max_edits + 1)))
-    probes = sized.select(F.posexplode(keys).alias("probe", "key"), "place.*").select(
-        "key", "doc_id", "line_no", (F.col("probe") <= max_edits).alias("own")
-    )
+    probes = _keyed(lines, _probes(max_edits, range(max_edits + 1)), max_edits)
     met = probes.join(buckets, "key").where("mixed or not own")
     return met.select(F.explode(F.array(_place(), "first")).alias("place"))
 
 
 def _distinct_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each different ``line`` at these places, with its first ``place``, length and parity."""
+    """Each different ``line`` at these places, with its first ``place`` and its ``parity``."""
     wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("numbers"))
 
     def picked(lines: Column) -> Column:
@@ -116,7 +122,7 @@ def _distinct_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
         .select("doc_id", F.inline(bind(lines_of(F.col("text")), picked)))
         .groupBy("line")
         .agg(F.min(_place()).alias("place"))
-        .withColumns({"chars": F.length("line"), "parity": bigram_parity(F.col("line"))})
+        .withColumn("parity", bigram_parity(F.col("line")))
     )
 
 
@@ -127,10 +133,8 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     lines that are still unsettled, and a large family of variants is never expanded into pairs.
     The last pass reaches the end of the largest bucket.
     """
-    segments = lines.select(
-        F.explode(F.array(*_segments(max_edits))).alias("key"),
-        F.col("place").alias("earlier"),
-        F.col("parity").alias("earlier_parity"),
+    segments = _keyed(lines, _segments(max_edits), max_edits).selectExpr(
+        "key", "place as earlier", "parity as earlier_parity"
     )
     buckets = pin(
         segments.groupBy("key").agg(F.count("*").alias("size"), F.min("earlier").alias("first")),
@@ -141,8 +145,7 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     index = lookup(segments, buckets, ["key"]).select(
         *segments.columns, F.coalesce(turn, F.lit(0)).alias("turn")
     )
-    keys = F.array_distinct(F.array(*_probes(max_edits, range(-max_edits, max_edits + 1))))
-    probes = lines.select(F.explode(keys).alias("key"), "place", "parity")
+    probes = _keyed(lines, _probes(max_edits, range(-max_edits, max_edits + 1)), max_edits)
     probes = checkpoint(lookup(probes, buckets, ["key"]).where("first < place").drop("first"))
 
     settled = lines.select("place").limit(0)
@@ -186,27 +189,39 @@ def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _segments(max_edits: int) -> list[Column]:
+def _segments(max_edits: int) -> list[_Probe]:
     """The keys under which a line is indexed."""
-    return [_key(max_edits, 0, segment, 0) for segment in range(max_edits + 1)]
+    return [_Probe(0, segment, 0) for segment in range(max_edits + 1)]
 
 
-def _probes(max_edits: int, surpluses: Iterable[int]) -> list[Column]:
-    """A line's own keys, then the others that a partner shorter by each surplus may be under.
+def _probes(max_edits: int, surpluses: Iterable[int]) -> list[_Probe]:
+    """The keys that a partner may be indexed under, if it is shorter by one of the surpluses.
 
     Some unchanged segment has at most as many edits on either side as it has segments there,
     which limits how far it can have shifted.
     """
-    return _segments(max_edits) + [
-        _key(max_edits, surplus, segment, shift)
+    return [
+        _Probe(surplus, segment, shift)
         for surplus in surpluses
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment and (surplus or shift)
+        if abs(surplus - shift) <= max_edits - segment
     ]
 
 
-def _key(max_edits: int, surplus: int, segment: int, shift: int) -> Column:
-    length = F.col("chars").cast("bigint") - surplus
-    start, stop = (F.floor(length * cut / (max_edits + 1)) for cut in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, stop - start))
+def _keyed(lines: DataFrame, probes: list[_Probe], max_edits: int) -> DataFrame:
+    """Each line once per probe, with its ``key`` and whether that is one of the line's ``own``."""
+    listed = F.array(*[F.struct(*map(F.lit, probe)) for probe in probes])
+    start, stop = (F.expr(f"chars * (segment + {end}) div {max_edits + 1}") for end in (0, 1))
+    # With four bytes to each character, a substring is found without scanning up to it.
+    content = F.substring("wide", 4 * (start + F.col("shift")) + 1, 4 * (stop - start))
+    return (
+        lines.withColumn("wide", F.encode("line", "UTF-32"))
+        .select("*", F.inline(listed).alias(*_Probe._fields))
+        .withColumn("chars", F.expr("length(wide) div 4 - surplus"))
+        .select(
+            F.xxhash64("chars", "segment", content).alias("key"),
+            *lines.drop("line").columns,
+            F.expr("surplus = 0 and shift = 0").alias("own"),
+        )
+    )
