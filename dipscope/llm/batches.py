@@ -18,6 +18,15 @@ from dipscope.session import ship_package
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and send texts a few slices at a time unless the session has its own limit."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
 
 def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows of texts or lists that take at most ``max_bytes``; a longer row stands alone."""
@@ -34,7 +43,7 @@ def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], kind: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices of columns of non-null texts."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(kind)
     def by_slice(*texts: pa.Array) -> pa.Array:
@@ -48,7 +57,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of each batch in the schema's order."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipscope.llm.batches import map_batches, slices
+from dipscope.llm.batches import map_batches, prepare_workers, slices
 from dipscope.llm.documents import distinct_documents, whole_text
 from dipscope.llm.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary, split
-from dipscope.session import ship_package
 
 # Where a pre-token ends can depend on this many characters after it, as with "'" and "'ll".
 _LOOKAHEAD = 2
@@ -69,7 +68,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     holds an id that is null or not in the vocabulary. Other columns pass through.
     """
     spark, size = encoded.sparkSession, max(vocabulary.tokens) + 1
-    ship_package(spark)
+    prepare_workers(spark)
     tokens = spark.sparkContext.broadcast(pa.array(map(vocabulary.tokens.get, range(size))))
 
     def joined(lists: pa.ListArray) -> pa.Array:
