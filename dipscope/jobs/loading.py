@@ -16,12 +16,11 @@ from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import with_running_total
 from dipscope.scale.pinning import Pinned, checkpoint, pin
 from dipscope.schema import SALES_COLUMNS, STORE_DAY
-from dipscope.sources.csv_files import csv_scan
+from dipscope.sources.csv_files import read_export
 from dipscope.sources.delivery import LOADED, loaded_rows, rejected_lines, unreadable_files
 from dipscope.sources.files import Location
 from dipscope.sources.sales_table import Audit, load_audit, table_load
 from dipscope.sources.table import Table
-from dipscope.sources.text import number_in_file_order
 
 _log = logging.getLogger(__name__)
 
@@ -77,10 +76,7 @@ def restore_table(path: str, table: Table) -> Audit:
     source = Location(table.spark, path).require("CSV export")
     if unreadable := unreadable_files(source).first():
         raise ValueError(f"cannot read {unreadable['file_name']}: {unreadable['outcome']}")
-    records = csv_scan(table.spark, path)
-    origin = {"path": records.metadataColumn("_metadata")["file_path"], "split": F.lit(0)}
-    rows = number_in_file_order(records.withColumns(origin), ["path"], "id")
-    return load_audit(table, table_load(rows.select("id", *SALES_COLUMNS), table))
+    return load_audit(table, table_load(read_export(table.spark, path), table))
 
 
 def load_with_quarantine(checked: DataFrame, table: Table, quarantine: Table) -> None:

@@ -2,14 +2,19 @@
 
 import logging
 import uuid
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dipscope.functions.csv_fields import strict_cast
+from dipscope.scale.joins import lookup
+from dipscope.scale.ordering import with_row_number
+from dipscope.scale.pinning import pin
 from dipscope.schema import SALES_SCHEMA
 from dipscope.sources.files import Location, export_folder
+from dipscope.sources.text import number_in_file_order
 
 _log = logging.getLogger(__name__)
 
@@ -49,18 +54,55 @@ def csv_scan(
         ValueError: if the header does not name exactly the declared columns.
     """
     source = Location(spark, path).require("CSV data")
+    text = _reader(spark, line_end).csv(str(source), enforceSchema=False)
+    if sorted(text.columns) != sorted(schema.names):
+        raise ValueError(f"{path} has the columns {text.columns} instead of {schema.names}")
+    return text.select(*map(_typed, schema))
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType = SALES_SCHEMA) -> DataFrame:
+    """As ``csv_scan``, but by each file's own header, and with an ``id`` from 1 in file order.
+
+    Lines end in LF or in CRLF, alike in all files.
+    """
+    source, names = str(Location(spark, path).require("CSV export")), schema.names
+    opening = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).first()
+    reader = _reader(spark, "\r\n" if opening and opening[0].endswith("\r") else "\n")
+    as_text = ", ".join(f"{name} string" for name in names)
+    records = reader.csv(source, as_text, header=False).select(
+        F.array(*names).alias("fields"), F.col("_metadata.file_path").alias("file")
+    )
+    unsplit = records.withColumns({"path": F.col("file"), "split": F.lit(0)})
+    numbered = number_in_file_order(unsplit, ["path"], "record")
+
+    figures = ["min(record) as first", "min_by(fields, record) as header", "count(*) as count"]
+    is_wrong = F.sort_array("header") != F.lit(sorted(names))
+    files = pin(
+        numbered.groupBy("file").agg(*map(F.expr, figures)),
+        wrong=F.min(F.when(is_wrong, F.expr("file || ' has the columns ' || string(header)"))),
+    )
+    if wrong := files.metrics["wrong"]:
+        raise ValueError(f"{wrong} instead of {names}")
+    headers = replace(files, frame=with_row_number(files, ["first"], "headers_so_far"))
+    place = {name: F.array_position("header", name).cast("int") for name in names}
+    return (
+        lookup(numbered, headers, ["file"], key_counts=files.frame)
+        .where("record > first")
+        .withColumns({name: F.element_at("fields", place[name]) for name in names})
+        .select(F.expr("record - headers_so_far as id"), *map(_typed, schema))
+    )
+
+
+def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     # Spark reads its null marker as null even in quotes; a marker no file holds keeps "" as text.
-    text = spark.read.options(**_DIALECT).csv(
-        str(source),
+    return spark.read.options(
+        **_DIALECT,
         multiLine=True,
         lineSep=line_end,
         nullValue=uuid.uuid4().hex,
-        enforceSchema=False,
         mode="FAILFAST",
+        recursiveFileLookup=True,
     )
-    if sorted(text.columns) != sorted(schema.names):
-        raise ValueError(f"{path} has the columns {text.columns} instead of {schema.names}")
-    return text.select(*map(_typed, schema))
 
 
 def _typed(field: T.StructField) -> Column:

@@ -1,5 +1,6 @@
 """Loads, reloads and merges can be repeated or resumed without loss or doubling."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 
@@ -106,6 +107,19 @@ def test_a_faulty_export_is_not_restored(tmp_path, table, lines):
     assert table.read().count() == 3
 
 
+def test_an_export_is_restored_by_each_files_own_header(tmp_path, table):
+    (tmp_path / "export" / "later").mkdir(parents=True)
+    rows = [sale(product_name=f"a\r\n\n{HEADER}\r"), sale(product_name=""), sale(shift="NA")]
+    for name, step, some in (("a.csv", 1, rows[:2]), ("later/b.csv", -1, rows[2:])):
+        with (tmp_path / "export" / name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, HEADER.split(",")[::step], quoting=csv.QUOTE_ALL)
+            writer.writeheader()
+            writer.writerows(some)
+    loading.restore_table(tmp_path / "export", table)
+    restored = [row.asDict() for row in table.read().orderBy("id").collect()]
+    assert restored == [{"id": number} | row for number, row in enumerate(rows, 1)]
+
+
 def test_the_old_table_stays_if_every_file_is_refused(spark, tmp_path, table):
     result = loading.load_whole_files(delivery(spark, tmp_path / "in", a=[csv_line()]), table)
     assert (result.files_loaded, result.files_refused, table.read().count()) == (0, 1, 3)
