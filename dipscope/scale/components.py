@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     stars = pin(links.where(F.col("node") != F.col("parent")).distinct())
     while True:
-        merged = _small_star(stars.frame)
-        stars = _large_star(merged.frame)
+        merged = _small_star(stars.gathered)
+        stars = _large_star(merged.gathered)
         if not merged.metrics["moved"] and not stars.metrics["moved"]:
             return stars.frame.drop("moved")
 
