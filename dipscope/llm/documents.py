@@ -25,9 +25,10 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     document, that with the greatest text. A table of unique ids costs one scan of that column.
     """
     identified = docs.where(F.isnotnull("doc_id"))
-    repeated = pin(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.rows:
+    counted = identified.groupBy("doc_id").count().where("count > 1")
+    if not counted.count():
         return identified
+    repeated = pin(counted.select("doc_id"))
     rows = identified.select("doc_id", F.struct("*").alias("row"))
     chosen = (
         lookup(rows, repeated, ["doc_id"], "left_semi")
