@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from dipscope.session import ship_package
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,6 +63,8 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on after its task, and would hold this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

@@ -21,7 +21,6 @@ SAMPLE_BYTES = 4
 # The most draws held at once, and how many are made at a time so that they stay in the CPU's cache.
 _TABLE_DRAWS = 1 << 23
 _BLOCK_DRAWS = 1 << 15
-_SLICE_BYTES = 1 << 20
 
 
 def add_fingerprints(
@@ -43,7 +42,7 @@ def add_fingerprints(
         return pa.StructArray.from_arrays(fields, list(columns))
 
     kind = ", ".join(f"{name} binary" for name in columns)
-    fingerprints = text_function(docs.sparkSession, compute, kind, _SLICE_BYTES)
+    fingerprints = text_function(docs.sparkSession, compute, kind)
     return with_fields(docs, fingerprints(*map(whole_text, columns.values())))
 
 

@@ -15,7 +15,7 @@ from dipscope.sources.literals import literal_frame
 
 UNDETERMINED = "und"
 
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)

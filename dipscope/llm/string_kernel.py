@@ -19,7 +19,7 @@ MAX_ORDER = 4
 SLOT_BITS = 20
 
 # The most cells of one presence matrix.
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 # Knuth's multiplier for hashing 32-bit numbers.
 _MULTIPLIER = np.uint32(2654435761)
@@ -109,4 +109,4 @@ def _folded_points() -> np.ndarray:
     """For each code point: its lower case if it is a letter or a mark, and a space otherwise."""
     chars = map(chr, range(sys.maxunicode + 1))
     folded = (char.lower()[0] if unicodedata.category(char)[0] in "LM" else " " for char in chars)
-    return np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
+    return np.fromiter(map(ord, folded), np.uint32, sys.maxunicode + 1)
