@@ -24,6 +24,9 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# The bytes with which white space beyond ASCII begins in UTF-8.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, which defaults to the one named by ``TOKENIZER_DIR``."""
@@ -58,9 +61,11 @@ class Vocabulary:
 
     def pre_tokenise(self, texts: pa.Array) -> Terms:
         """Split each text into the strings that are encoded independently of each other."""
-        rows = [pa.array(self._pre_tokens(text), pa.string()) for text in texts.to_pylist()]
-        offsets = pa.array(offsets_of([len(row) for row in rows]), pa.int32())
-        return Terms.of_lists(pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)))
+        raw = Ragged.from_bytes(texts)
+        plain = self.pattern == BYTE_LEVEL_PATTERN and self.normalizer is None
+        if plain and len(raw.values) and " " not in "".join(self.specials):
+            return self._split_by_words(raw)
+        return self._split_each(texts)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Each distinct pre-token among the texts is merged once."""
@@ -74,6 +79,45 @@ class Vocabulary:
         encoded = Ragged.from_arrow(table.take(rows[terms.codes.values]))
         return Ragged(encoded.values, encoded.offsets[terms.codes.offsets])
 
+    def _split_each(self, texts: pa.Array) -> Terms:
+        rows = [pa.array(self._pre_tokens(text), pa.string()) for text in texts.to_pylist()]
+        offsets = pa.array(offsets_of([len(row) for row in rows]), pa.int32())
+        return Terms.of_lists(pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)))
+
+    def _split_by_words(self, texts: Ragged) -> Terms:
+        """Cut the texts at their sure boundaries, and run the pattern over each distinct word once.
+
+        Words that begin with a sure boundary split alike wherever they stand, so they are strung
+        together and matched in one go.
+        """
+        opens = self._sure_boundaries(texts)
+        opens[texts.offsets] = True
+        starts = np.flatnonzero(opens)
+        words = Ragged(texts.values, starts).to_bytes().dictionary_encode()
+
+        distinct = Ragged.from_bytes(words.dictionary)
+        breaks = distinct.offsets[~self._sure_boundaries(distinct)[distinct.offsets]]
+        strings = Ragged(distinct.values, np.append(0, breaks)).to_bytes().cast(pa.string())
+        terms = self._split_each(strings)
+        places = offsets_of(pc.binary_length(terms.distinct).to_numpy()[terms.codes.values])
+        by_word = Ragged(terms.codes.values, np.searchsorted(places, distinct.offsets))
+
+        codes = by_word.take(words.indices)
+        by_text = codes.offsets[np.searchsorted(starts, texts.offsets)]
+        return Terms(terms.distinct, Ragged(codes.values, by_text))
+
+    def _sure_boundaries(self, texts: Ragged) -> np.ndarray:
+        """Whether each byte is a space before neither white space nor a special string.
+
+        The byte-level pattern always starts a pre-token there. One more entry stands for the end.
+        """
+        visible = np.arange(256) > ord(" ")
+        visible[[*_WIDE_SPACE_LEADS, *(special.encode()[0] for special in self.specials)]] = False
+        sure = np.zeros(len(texts.values) + 1, bool)
+        sure[:-2] = (texts.values[:-1] == ord(" ")) & visible[texts.values[1:]]
+        sure[texts.offsets - 1] = False
+        return sure
+
     def _pre_tokens(self, text: str) -> list[str]:
         found = []
         for number, part in enumerate(self._special.split(text) if self.specials else [text]):

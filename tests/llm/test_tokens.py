@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 _DRAW = random.Random(0)
 _FRAGMENTS = [*"''''llrestvmd  \n\t!7é語😀́\x1c\xa0", "'ll", "'re", "    ", "the", "aaaaaaaaaaaa"]
+_FRAGMENTS += ["<|endoftext|>", "\u3000"]
 TEXTS = (
     ODD_TEXTS
     + [prose(0, 300, lang) for lang in ("aa", "bb", "cc")]
