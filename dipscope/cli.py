@@ -101,11 +101,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the Parquet feed: store it, and keep totals, ranking, alerts and silences current."""
     feed = parquet_stream(spark, options.feed, FEED_SCHEMA)
     job = StreamJob(spark, options.folder, options.every, options.keep_versions)
-    alerts.keep_drop_alerts(job, feed, table_scan(spark, options.table), options.alerts_from)
-    alerts.keep_silences(job, feed)
-    totals.keep_weekly_kpi(job, feed)
-    totals.keep_ranking(job, feed, _periods(options))
-    ingest.ingest_feed(job, feed)
+    history, messages = table_scan(spark, options.table), ingest.stored_feed(job, feed)
+    alerts.keep_drop_alerts(job, messages, history, options.alerts_from, repeats=False)
+    alerts.keep_silences(job, messages)
+    totals.keep_weekly_kpi(job, messages, repeats=False)
+    totals.keep_ranking(job, messages, _periods(options), repeats=False)
     job.wait()
 
 

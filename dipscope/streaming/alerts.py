@@ -23,12 +23,15 @@ def keep_drop_alerts(
     history: DataFrame,
     first_date: date,
     threshold: float = ALERT_THRESHOLD_PCT,
+    *,
+    repeats: bool = True,
 ) -> Table:
     """A table of the segment days, from ``first_date`` on, that fell against a week earlier.
 
     Daily revenue is that of the stored ``history`` plus the messages sent by the end of the day
     after the sale. Incomplete and later messages go to the job's ``uncounted_messages`` folder.
-    All alerts are derived anew from the daily totals after each batch.
+    All alerts are derived anew from the daily totals after each batch. See ``first_deliveries``
+    for ``repeats``.
     """
     table = job.table("alerts")
     week_before = first_date - timedelta(days=DAYS_PER_WEEK)
@@ -43,8 +46,9 @@ def keep_drop_alerts(
         table.replace(on_dates_of(_drops(stored.unionByName(totals), threshold), checked))
 
     labelled = feed.withColumn("reason", reason)
-    job.append("uncounted_messages", first_deliveries(labelled.where(F.isnotnull("reason"))))
-    counted = first_deliveries(labelled.where(F.isnull("reason")))
+    uncounted = first_deliveries(labelled.where(F.isnotnull("reason")), repeats)
+    counted = first_deliveries(labelled.where(F.isnull("reason")), repeats)
+    job.append("uncounted_messages", uncounted)
     job.for_each_batch("alerts", _daily_revenue(counted), publish, "complete")
     return table
 

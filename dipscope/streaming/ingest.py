@@ -17,12 +17,15 @@ from dipscope.sources.delivery import (
 from dipscope.sources.files import Location
 from dipscope.sources.table import Table
 from dipscope.sources.text import scan_lines
-from dipscope.streaming.job import FILE_SOURCE_OPTIONS, StreamJob
+from dipscope.streaming.job import FILE_SOURCE_OPTIONS, StreamJob, parquet_stream
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once, however often or late it comes. The state holds only the ids."""
-    return feed.dropDuplicates(["message_id"])
+def first_deliveries(feed: DataFrame, repeats: bool = True) -> DataFrame:
+    """Each message once, however often or late it comes. The state holds only the ids.
+
+    A feed without ``repeats``, such as ``stored_feed``, needs no state.
+    """
+    return feed.dropDuplicates(["message_id"]) if repeats else feed
 
 
 def ingest_csv_files(job: StreamJob, folder: str) -> tuple[Table, Table]:
@@ -73,6 +76,18 @@ def ingest_feed(job: StreamJob, feed: DataFrame) -> tuple[str, str]:
     )
 
 
+def stored_feed(job: StreamJob, feed: DataFrame) -> DataFrame:
+    """Run ``ingest_feed`` and follow what it stores: the feed again, with each message once.
+
+    Queries that read this with ``repeats=False`` share one record of the message ids and one
+    shuffle of the feed, instead of having one each.
+    """
+    folders = ingest_feed(job, feed)
+    job.catch_up()
+    sales, quarantined = (parquet_stream(job.spark, folder, feed.schema) for folder in folders)
+    return sales.union(quarantined)
+
+
 def apply_corrections(job: StreamJob, corrections: DataFrame, sales: Table) -> Table:
     """Merge corrections into the sales table as they arrive; return the ledger of winners.
 

@@ -78,14 +78,15 @@ class StreamJob:
         """Call ``write`` for each batch. After a stop the last batch may come again."""
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def catch_up(self) -> None:
+        """If the job ends by itself, let the queries so far end, for others to read them whole."""
+        if "availableNow" in self._trigger:
+            self._await_queries()
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        finally:
-            self.stop()
+        self._await_queries()
+        self.stop()
 
     def stop(self) -> None:
         """Stop all queries; a new job on the same folder takes up from here."""
@@ -93,6 +94,15 @@ class StreamJob:
             query.stop()
         self._until_stopped.close()
 
+    def _await_queries(self) -> None:
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            if running:
+                self.stop()
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         """A query copies the session's settings as it starts, and needs the defaults only then."""
         writer = writer.trigger(**self._trigger)

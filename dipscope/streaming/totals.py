@@ -1,4 +1,7 @@
-"""Keep totals and rankings current as sales arrive, in whatever order and however late."""
+"""Keep totals and rankings current as sales arrive, in whatever order and however late.
+
+A message counts once, however often it comes; see ``first_deliveries`` for ``repeats``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from dipscope.streaming.job import StreamJob
 _WEEK_PARTITIONS = 16
 
 
-def keep_weekly_kpi(job: StreamJob, feed: DataFrame) -> Table:
+def keep_weekly_kpi(job: StreamJob, feed: DataFrame, *, repeats: bool = True) -> Table:
     """A table of each store's revenue, units and message count per week label.
 
     A batch emits only the totals that it changed, and only their partitions are rewritten.
@@ -31,15 +34,17 @@ def keep_weekly_kpi(job: StreamJob, feed: DataFrame) -> Table:
     keys = ["week", "store_id"]
     bucket = F.pmod(F.xxhash64("week"), F.lit(_WEEK_PARTITIONS))
     table = job.table("totals", partition_by=bucket, sort_by=keys)
-    totals = overall_kpi(first_deliveries(feed), keys)
+    totals = overall_kpi(first_deliveries(feed, repeats), keys)
     job.for_each_batch("totals", totals, lambda changed, _: table.upsert(changed, keys), "update")
     return table
 
 
-def keep_ranking(job: StreamJob, feed: DataFrame, periods: Periods) -> Table:
+def keep_ranking(
+    job: StreamJob, feed: DataFrame, periods: Periods, *, repeats: bool = True
+) -> Table:
     """A table of all segments ranked by revenue change, published anew after each batch."""
     table = job.table("ranking")
-    messages = first_deliveries(feed.where(complete(SEGMENT)))
+    messages = first_deliveries(feed.where(complete(SEGMENT)), repeats)
     changes = compare(messages, SEGMENT, REVENUE_AND_UNITS, periods)
 
     def publish(segments: DataFrame, _batch_id: int) -> None:

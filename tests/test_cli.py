@@ -1,5 +1,6 @@
 """The maintenance commands work on plain paths."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from dipscope import cli
@@ -68,6 +69,27 @@ def test_watch_runs_all_feed_jobs_in_one_folder(spark, odd_dir, tmp_path):
         assert_same_rows(stored.toArrow(), run_sql(odd_dir, stated_results()[query]))
 
 
+def test_watch_keeps_each_message_id_once_across_restarts(spark, odd_dir, tmp_path):
+    inbox, job = tmp_path / "inbox", tmp_path / "job"
+    feed = pq.read_table(odd_dir / "sales_feed.parquet")
+    arguments = [inbox, odd_dir / "sales_transactions.parquet", job, "2026-04-20"]
+    inbox.mkdir()
+    for name, messages in (("half", feed[: len(feed) // 2]), ("all_again", feed)):
+        pq.write_table(messages, inbox / f"{name}.parquet")
+        run("watch", *arguments, "--baseline=Week_9", "--current=Week_10")
+
+    queries = {"alerts": "drop_alerts", "ranking": "wow_change", "totals": "weekly_kpi"}
+    for folder, query in queries.items():
+        stored = presented(table_scan(spark, job / folder))
+        assert_same_rows(stored.toArrow(), run_sql(odd_dir, stated_results()[f"stream_{query}"]))
+    states = {
+        state.parent.name: spark.read.format("state-metadata").load(str(state.parent))
+        for state in job.glob("checkpoints/*/state")
+    }
+    with_ids = {name for name, it in states.items() if ("dedupe",) in tuples(it, "operatorName")}
+    assert with_ids == {"feed_sales", "feed_quarantine"}
+
+
 def test_a_named_query_can_be_exported(spark, odd_dir, tmp_path):
     run("query", "top_drops", odd_dir, "--output", tmp_path)
     assert table_scan(spark, tmp_path).count() == 5

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dipscope.operators.comparison import Periods
 from dipscope.plans.catalogue import stated_results
-from dipscope.plans.inputs import FEED_START, presented, read, read_sales, stored_sales
+from dipscope.plans.inputs import FEED_START, presented, read, read_sales, read_stream, stored_sales
 from dipscope.streaming import alerts, ingest, totals
 from dipscope.streaming.job import StreamJob, parquet_stream
 from tests.brute_force import grouped
@@ -154,6 +154,19 @@ def test_the_final_state_equals_the_batch_answer(final_tables, odd_dir, job):
     assert_same_rows(actual.toArrow(), expected)
 
 
+def test_a_running_job_follows_the_feed_that_it_stores(spark, odd_dir, tmp_path):
+    job = StreamJob(spark, tmp_path, every="100 milliseconds")
+    messages = ingest.stored_feed(job, read_stream(spark, odd_dir, "sales_feed"))
+    table = totals.keep_weekly_kpi(job, messages, repeats=False)
+    try:
+        for query in job.queries:
+            query.processAllAvailable()
+    finally:
+        job.stop()
+    expected = run_sql(odd_dir, stated_results()["stream_weekly_kpi"])
+    assert_same_rows(presented(table.read()).toArrow(), expected)
+
+
 def test_a_failing_query_stops_the_whole_job(spark, odd_dir, tmp_path):
     def fail(*_):
         raise ValueError("disk full")
