@@ -12,6 +12,7 @@ from dipscope.llm.documents import WORD, distinct_documents, hash_sample, whole_
 from dipscope.llm.network import Network, fit_network
 from dipscope.llm.random_indexing import COLUMN_WEIGHTS, WordVectors, fit_word_vectors
 from dipscope.scale.joins import join_one_to_one
+from dipscope.scale.pinning import checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,12 @@ def fit_quality_model(
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"))
     )
+    present = checkpoint(usable.join(docs.select("doc_id").distinct(), "doc_id"))
     shared = spark.sparkContext.broadcast(vectors)
     pool = text_function(spark, lambda some: pa.array([*shared.value.pool(some)]), "array<float>")
     texts = distinct_documents(docs.select("doc_id", "text")).where(F.col("text").rlike(WORD))
     examples = (
-        join_one_to_one(texts, hash_sample(usable, max_examples), ["doc_id"])
+        join_one_to_one(texts, hash_sample(present, max_examples), ["doc_id"])
         .select("doc_id", "label", pool(whole_text()).alias("pooled"))
         .toArrow()
         .sort_by("doc_id")

@@ -84,6 +84,17 @@ def test_junk_that_was_not_labelled_scores_low(spark):
     assert max(scores[0::10]) < 0.3 and min(scores[5::10]) > 0.7
 
 
+def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
+    texts = [prose(seed, 40) if seed % 2 else prose(seed, 40).upper() for seed in range(40)]
+    docs, labels = documents(spark, texts), spark.range(50_000).toDF("doc_id")
+    labels = labels.selectExpr("doc_id", "doc_id % 2 as quality")
+    own, among_others = (
+        by_id(score_quality(docs, fit_quality_model(docs, known, max_examples=40)), "score")
+        for known in (labels.where("doc_id < 40"), labels)
+    )
+    assert among_others == own and max(own[0::2]) < min(own[1::2])
+
+
 def test_the_network_learns_what_no_line_separates():
     inputs = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (inputs.prod(axis=1) > 0).astype(int)
