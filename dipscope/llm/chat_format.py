@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ _PART = "chat struct<conv_id: bigint>, part bigint"
 _CROSSINGS = f"{_PART}, crossing array<array<double>>"
 _RENDERED = """conv_id bigint, part bigint, text string,
     assistant_spans array<struct<start: int, stop: int>>, n_turns bigint, n_merges bigint,
-    n_relabels bigint, n_insertions bigint, cost bigint"""
+    n_relabels bigint, n_insertions bigint, cost bigint, n_marked_turns bigint"""
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,11 @@ class Template:
     ending: str = "<|im_end|>\n"
     joiner: str = "\n\n"
 
+    @cached_property
+    def marks(self) -> set[str]:
+        """The visible strings that announce a turn's role and its end."""
+        return {self.opening.partition("{role")[0].strip(), self.ending.strip()} - {""}
+
 
 def format_chats(
     turns: DataFrame,
@@ -64,6 +70,9 @@ def format_chats(
     more than ``part_bytes``. Then its parts, in ascending order, make up its text, and their
     repairs are together as cheap as those of the whole.
 
+    ``n_marked_turns`` counts the turns whose own text holds one of the template's marks. Such a
+    text reads as further turns, which no repair has seen, so filter on it before training.
+
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are separate
     turns. Roles match in any case and with outer spaces; any other role, or null, is chosen by the
     repair. A null text is empty, and texts are otherwise rendered as they are. Rows without
@@ -197,4 +206,5 @@ def _render(
         sum(step.role != given for step, given in zip(steps, roles)),
         sum(len(step.inserted) for step in steps) + len(appended),
         sum(step.cost for step in steps) + costs.insert * len(appended),
+        sum(any(mark in text for mark in template.marks) for text in texts),
     )
