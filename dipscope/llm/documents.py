@@ -38,6 +38,20 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return lookup(rows, repeated, ["doc_id"], "left_anti").union(chosen).select("row.*")
 
 
+def store_in_buckets(docs: DataFrame, name: str, buckets: int, path: str) -> DataFrame:
+    """Store a corpus as a new catalogue table that is bucketed by ``doc_id``, and read it back.
+
+    Operators then send their findings to the buckets and never shuffle the texts, however large
+    the findings are. A bucket is one task's work, so aim at a few hundred megabytes each.
+
+    Raises:
+        AnalysisException: if the name is taken, or ``path`` holds files.
+    """
+    writer = docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").sortBy("doc_id")
+    writer.saveAsTable(name, "parquet", path=path)
+    return docs.sparkSession.table(name)
+
+
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` rows, those whose ``doc_id`` has the lowest hash.
 
