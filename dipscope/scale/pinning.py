@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dipscope.functions.names import quoted
-from dipscope.session import shared_folder
+from dipscope.session import default_settings, shared_folder
 
 BROADCAST_BYTES_SETTING = "spark.dipscope.broadcastBytes"
 TASK_ROWS_SETTING = "spark.dipscope.singleTaskRows"
@@ -24,6 +24,9 @@ _RUNAWAY_ESTIMATE = 10**60
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
+# A frame that is made under this setting frees its shuffle files as soon as its action ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Pinned:
@@ -59,12 +62,17 @@ def task_rows(spark: SparkSession) -> int:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and continue from its copy in the shared folder.
 
+    The shuffles that led to it are freed at once. Spark would keep them until the next garbage
+    collection, so that a job of many steps could need the disk of all of them together.
+
     A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
     digits grow exponentially until planning stalls, so an estimate that has run away is dropped.
     """
     spark = frame.sparkSession
     shared_folder(spark)
-    saved = frame.checkpoint()
+    with default_settings(spark, _FREE_SHUFFLES):
+        single_use = frame.select("*")
+    saved = single_use.checkpoint()
     if saved._jdf.queryExecution().analyzed().stats().sizeInBytes() < _RUNAWAY_ESTIMATE:
         return saved
     rows, schema = saved._jdf.rdd(), saved._jdf.schema()

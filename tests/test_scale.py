@@ -1,6 +1,7 @@
 """The plans for large data give the answers of the plain ones, and really do spread hot keys."""
 
 import random
+import time
 from decimal import Decimal
 
 import numpy as np
@@ -17,7 +18,7 @@ from dipscope.plans.inputs import read, read_sales
 from dipscope.scale.components import connected_components
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import exact_quantiles, split_into_ranges, with_rank, with_row_number
-from dipscope.scale.pinning import pin
+from dipscope.scale.pinning import checkpoint, pin
 from dipscope.session import shared_folder
 from dipscope.sources.literals import literal_frame
 from tests.support import assert_same_rows, sale, sales_frame, tuples, two_weeks
@@ -166,6 +167,21 @@ def test_pinned_frames_are_measured_and_kept_in_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in pinned.frame.rdd.toDebugString()
 
 
+def test_a_checkpoint_frees_the_shuffles_that_led_to_it(spark):
+    def shuffle_files():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    counts = spark.range(1000).groupBy(F.col("id") % 2).count()
+    saved = checkpoint(counts)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier and spark.conf.getAll == settings
+    assert sorted(tuples(saved)) == sorted(tuples(counts)) == [(0, 500), (1, 500)]
+
+
 class ClusterWithoutFolder:
     """Stands in for a session and its context, as no cluster is at hand."""
 
