@@ -1,4 +1,4 @@
-"""Edit distance up to a limit, and a cheap lower bound on it, as built-in Spark expressions."""
+"""Edit distance up to a limit, and cheap lower bounds on it, as built-in Spark expressions."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -11,6 +11,9 @@ from dipscope.llm.documents import bind
 # The band of 2 * limit + 1 diagonals, and the carry of one addition, must fit a signed long.
 MAX_LIMIT = 30
 
+# An opening of this many characters per edit is enough to tell unrelated texts apart.
+_OPENING_CHARS = 8
+
 
 def banded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or ``limit + 1`` for any greater distance.
@@ -42,11 +45,24 @@ def bigram_parity(text: Column) -> Column:
     return bind(_code_points(text), parity)
 
 
-def may_be_within(left_parity: Column, right_parity: Column, limit: int) -> Column:
+def may_be_within(left_parity: Column, right_parity: Column, limit: Column | int) -> Column:
     """False only if the texts are further apart: an edit removes two pairs and adds two at most."""
     return F.bit_count(left_parity.bitwiseXOR(right_parity)) <= 4 * limit
 
 
+def missing_pieces(left: Column, right: Column, limit: int, piece_chars: int) -> Column:
+    """A lower bound on any distance up to ``limit``, from the openings of the two texts.
+
+    It counts the disjoint pieces of one that the other lacks, as an edit spoils one piece at most.
+    """
+    chars = (limit + 1) * _OPENING_CHARS
+    pieces = F.regexp_extract_all(F.left(left, F.lit(chars)), F.lit(f"(?s).{{{piece_chars}}}"), 0)
+    return bind(
+        F.left(right, F.lit(chars + limit)),
+        lambda opening: F.size(F.filter(pieces, lambda piece: ~F.contains(opening, piece))),
+    )
+
+
 def _walk_band(rows: Column, columns: Column, limit: int) -> Column:
     band = (1 << 2 * limit + 1) - 1
     above_first_row = (1 << limit) - 1

@@ -1,11 +1,12 @@
 """Remove the lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-Near copies are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is cut
-into one more segment than there may be edits, so a near copy holds one of them unchanged, and
-the two lengths leave only a few places where. Only built-in Spark functions are used.
+Near copies are found by a segment-partition join (Li et al., "Pass-Join", 2011). One more segment
+than there may be edits is cut from a line, so a near copy holds one of them unchanged. They are cut
+from its two ends in turn, which leaves only a few places where, whatever the copy's length. Only
+built-in Spark functions are used.
 """
 
-from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,28 @@ from dipscope.llm.documents import (
     with_findings,
     without_lines,
 )
-from dipscope.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
+from dipscope.llm.edit_distance import (
+    MAX_LIMIT,
+    banded_edit_distance,
+    bigram_parity,
+    may_be_within,
+    missing_pieces,
+)
 from dipscope.scale.joins import join_one_to_one, lookup
-from dipscope.scale.pinning import checkpoint, pin
+from dipscope.scale.pinning import Pinned, checkpoint, pin
+from dipscope.session import shuffle_partitions
+
+# The length of a segment, and so the number of characters that earn a line one more edit.
+_SEGMENT_CHARS = 10
+
+# Even the shortest lines may differ by this many edits.
+_LEAST_EDITS = 2
+
+# With more edits than this, the parities of unrelated lines pass as well.
+_PARITY_EDITS = 8
+
+# A long line has hundreds of probes, so a large corpus shuffles them in this many parts in turn.
+_INDEX_PARTS = 8
 
 # Each pass over a bucket of the index reaches this many times as far as the one before.
 _REACH_FACTOR = 32
@@ -30,16 +50,27 @@ _REACH_FACTOR = 32
 _BLOCK_LINES = 1024
 
 
-class _Probe(NamedTuple):
-    """A segment of a line that is ``surplus`` characters shorter, sought ``shift`` places later."""
+class _Tolerance(NamedTuple):
+    """The bounds between which the allowed edits grow with a line's length."""
 
-    surplus: int
-    segment: int
-    shift: int
+    least: int
+    most: int
 
+    def edits(self, chars: Column) -> Column:
+        earned = F.floor(chars / _SEGMENT_CHARS).cast("int") - 1
+        return F.least(F.greatest(earned, F.lit(self.least)), F.lit(self.most))
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Remove from ``text`` every line within ``max_edits`` of an earlier line of the corpus.
+    def segment_chars(self, chars: Column) -> Column:
+        """Segments are narrower in a line that is too short for enough whole ones."""
+        return F.least(F.floor(chars / (self.least + 1)).cast("int"), F.lit(_SEGMENT_CHARS))
+
+
+def dedup_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = 20) -> DataFrame:
+    """Remove from ``text`` every line that equals or nearly equals an earlier line of the corpus.
+
+    Two lines may differ by one edit for every ten characters that the shorter has beyond its first
+    ten, but at least by 2 and at most by 30, so that a paragraph with a few replaced words is a
+    near copy. ``max_edits`` sets one limit for all lengths instead.
 
     Lines are ordered by ``doc_id`` and then by position, and the earlier line counts even if it
     is removed itself. Lines shorter than ``min_chars`` must be equal, as two edits turn any short
@@ -49,16 +80,18 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     A document that loses every line stays, with an empty text, and a null text stays null. Null
     and repeated ids are settled by ``distinct_documents``; other columns pass through.
     """
-    if min_chars <= 2 * max_edits:
-        raise ValueError("min_chars must be more than twice max_edits")
+    bounds = (_LEAST_EDITS, MAX_LIMIT) if max_edits is None else (max_edits, max_edits)
+    tolerance = _Tolerance(*bounds)
+    if min_chars <= 2 * tolerance.least:
+        raise ValueError(f"min_chars must be more than twice the {tolerance.least} edits allowed")
     docs = distinct_documents(docs)
     texts = docs.select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-    lines = lines.where(F.btrim("line", F.lit(" \t\x0b\x0c\r")) != "")
+    lines = lines.where(_not_blank())
 
-    suspects = _sharing_a_segment(lines.where(F.length("line") >= min_chars), max_edits)
-    edited = _near_copies(_distinct_lines(texts, suspects), max_edits)
-    removed = _exact_copies(lines).select("place.*", F.lit(True).alias("exact"))
+    copies = checkpoint(_exact_copies(lines))
+    edited = _near_copies(texts, _distinct_lines(texts, copies, min_chars, tolerance), tolerance)
+    removed = copies.select("place.*", F.lit(True).alias("exact"))
     removed = removed.union(edited.select("place.*", F.lit(False)))
 
     kinds = {"copied_lines": F.col("exact"), "edited_lines": ~F.col("exact")}
@@ -79,6 +112,10 @@ def _place() -> Column:
     return F.struct("doc_id", "line_no").alias("place")
 
 
+def _not_blank() -> Column:
+    return F.btrim("line", F.lit(" \t\x0b\x0c\r")) != ""
+
+
 def _exact_copies(lines: DataFrame) -> DataFrame:
     """The ``place`` of every line that equals an earlier one."""
     digests = checkpoint(lines.select(_place(), F.unhex(F.md5("line")).alias("digest")))
@@ -90,76 +127,116 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
     return lookup(digests, repeated, ["digest"]).where("place > first").select("place")
 
 
-def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each line that meets a different line in the index.
+def _numbers_by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("numbers"))
 
-    A probe meets one summary row per bucket, so this pass over the whole corpus forms no pairs and
-    shuffles no text. It finds both lines of a pair, so only the longer one has to probe. The
-    buckets are stored first, as adaptive execution splits hot keys only between plain shuffles.
-    """
-    placed = lines.select(_place(), "line", F.xxhash64("line").alias("content"))
-    buckets = checkpoint(
-        _keyed(placed, _segments(max_edits), max_edits)
-        .groupBy("key")
-        .agg(F.min("place").alias("first"), (F.min("content") < F.max("content")).alias("mixed"))
+
+def _picked(lines: Column, numbers: Column) -> Column:
+    return F.transform(
+        numbers, lambda number: F.struct(number.alias("line_no"), lines[number].alias("line"))
     )
-    probes = _keyed(lines, _probes(max_edits, range(max_edits + 1)), max_edits)
-    met = probes.join(buckets, "key").where("mixed or not own")
-    return met.select(F.explode(F.array(_place(), "first")).alias("place"))
 
 
-def _distinct_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each different ``line`` at these places, with its first ``place`` and its ``parity``."""
-    wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("numbers"))
+def _distinct_lines(
+    texts: DataFrame, copies: DataFrame, min_chars: int, tolerance: _Tolerance
+) -> Pinned:
+    """Each different ``line`` of enough ``chars``, with its first ``place`` and its ``parity``."""
+
+    def uncopied(lines: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(lines) - 1)
+        return _picked(lines, F.array_except(every, F.coalesce("numbers", no_lines())))
+
+    chars = F.length("line")
+    parity = F.when(tolerance.edits(chars) <= _PARITY_EDITS, bigram_parity(F.col("line")))
+    return pin(
+        with_findings(texts, _numbers_by_document(copies))
+        .select("doc_id", F.inline(bind(lines_of(F.col("text")), uncopied)))
+        .where(_not_blank() & (chars >= min_chars))
+        .select(_place(), "line", chars.alias("chars"), parity.alias("parity"))
+    )
 
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line"))
-        )
 
-    return checkpoint(
-        join_one_to_one(texts, wanted, ["doc_id"])
-        .select("doc_id", F.inline(bind(lines_of(F.col("text")), picked)))
-        .groupBy("line")
-        .agg(F.min(_place()).alias("place"))
-        .withColumn("parity", bigram_parity(F.col("line")))
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``line`` at each ``place``."""
+    wanted = bind(lines_of(F.col("text")), lambda lines: _picked(lines, F.col("numbers")))
+    return (
+        join_one_to_one(texts, _numbers_by_document(places), ["doc_id"])
+        .select("doc_id", F.inline(wanted))
+        .select(_place(), "line")
     )
 
 
-def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each of these distinct lines that has an earlier one within ``max_edits``.
+def _near_copies(texts: DataFrame, lines: Pinned, tolerance: _Tolerance) -> DataFrame:
+    """The ``place`` of each of these distinct lines that has an earlier one within the tolerance.
 
     One partner settles a line. So a bucket is searched in passes of growing reach, each by the
     lines that are still unsettled, and a large family of variants is never expanded into pairs.
     The last pass reaches the end of the largest bucket.
     """
-    segments = _keyed(lines, _segments(max_edits), max_edits).selectExpr(
-        "key", "place as earlier", "parity as earlier_parity"
+    is_near = _is_near(F.col("line"), F.col("earlier_line"), tolerance)
+    segments = range(tolerance.most + 1)
+    parts = 1 if lines.fits_one_task else min(_INDEX_PARTS, len(segments))
+    met = [_meetings(lines.frame, segments[part::parts], tolerance) for part in range(parts)]
+    probes, index = (reduce(DataFrame.union, frames) for frames in zip(*met))
+    last_turn = index.agg(F.max("turn")).first()[0] or 0
+
+    settled = lines.frame.select("place").limit(0)
+    start, stop = 0, 1
+    while start <= last_turn:
+        unsettled = probes.join(settled, "place", "left_anti")
+        pairs = checkpoint(_candidates(unsettled, index, start, stop, tolerance))
+        settled = checkpoint(settled.union(_verified(pairs, texts, is_near)))
+        start, stop = stop, stop * _REACH_FACTOR
+    return settled
+
+
+def _meetings(
+    lines: DataFrame, segments: range, tolerance: _Tolerance
+) -> tuple[DataFrame, DataFrame]:
+    """The probes that may meet an earlier line in these segments, and the buckets that they meet.
+
+    A probe meets one summary row per bucket, so this pass over the whole corpus forms no pairs and
+    shuffles no text. The buckets are stored first, as adaptive execution splits hot keys only
+    between plain shuffles.
+    """
+    chars = F.col("chars")
+    indexed = _keyed(lines, segments, tolerance, probing=False)
+    buckets = checkpoint(
+        indexed.groupBy("key").agg(
+            F.count("*").alias("size"),
+            F.min("place").alias("first"),
+            F.bit_or(_length_bits(chars, chars)).alias("lengths"),
+        )
     )
-    buckets = pin(
-        segments.groupBy("key").agg(F.count("*").alias("size"), F.min("earlier").alias("first")),
-        largest=F.max("size"),
+    in_reach = _length_bits(chars - tolerance.edits(chars), chars + tolerance.edits(chars))
+    probes = checkpoint(
+        _keyed(lines, segments, tolerance, probing=True)
+        .join(buckets, "key")
+        .where((F.col("first") < F.col("place")) & (in_reach.bitwiseAND(F.col("lengths")) != 0))
+        .drop("lengths")
     )
     # A bucket's first line is the likeliest original; the others take their turns in hash order.
-    turn = F.when(F.col("earlier") > F.col("first"), F.pmod(F.xxhash64("key", "earlier"), "size"))
-    index = lookup(segments, buckets, ["key"]).select(
-        *segments.columns, F.coalesce(turn, F.lit(0)).alias("turn")
+    later = 1 + F.pmod(F.xxhash64("key", "place"), F.greatest(F.col("size") - 1, F.lit(1)))
+    index = lookup(indexed, probes.select("key", "size", "first").distinct(), ["key"]).select(
+        "key",
+        F.col("place").alias("earlier"),
+        chars.alias("earlier_chars"),
+        F.col("parity").alias("earlier_parity"),
+        F.when(F.col("place") > F.col("first"), later).otherwise(0).alias("turn"),
     )
-    probes = _keyed(lines, _probes(max_edits, range(-max_edits, max_edits + 1)), max_edits)
-    probes = checkpoint(lookup(probes, buckets, ["key"]).where("first < place").drop("first"))
+    return probes.drop("first"), checkpoint(index)
 
-    settled = lines.select("place").limit(0)
-    start, stop = 0, _REACH_FACTOR
-    while start < (buckets.metrics["largest"] or 0):
-        unsettled = probes.join(settled, "place", "left_anti")
-        pairs = _candidates(unsettled, index, start, stop, max_edits)
-        settled = checkpoint(settled.union(_verified(pairs, lines, max_edits)))
-        start, stop = stop, stop * _REACH_FACTOR
-    return settled
+
+def _length_bits(shortest: Column, longest: Column) -> Column:
+    """A ring of 64 bits, each for four lengths, in which those of this span are set."""
+    first, last = F.shiftright(shortest, 2), F.shiftright(longest, 2)
+    span = F.call_function("shiftleft", F.lit(2).cast("bigint"), last - first) - 1
+    wrapped = F.call_function("shiftrightunsigned", span, -first)
+    return F.call_function("shiftleft", span, first).bitwiseOR(wrapped)
 
 
 def _candidates(
-    probes: DataFrame, index: DataFrame, start: int, stop: int, max_edits: int
+    probes: DataFrame, index: DataFrame, start: int, stop: int, tolerance: _Tolerance
 ) -> DataFrame:
     """Pairs of ``place`` and ``earlier`` from the turns ``start`` to ``stop`` of each bucket."""
     last_block = F.floor((F.least("size", F.lit(stop)) - 1) / _BLOCK_LINES)
@@ -169,59 +246,63 @@ def _candidates(
     reached = index.where(F.col("turn").between(start, stop - 1)).withColumn(
         "block", F.floor(F.col("turn") / _BLOCK_LINES)
     )
+    edits = tolerance.edits(F.least("chars", "earlier_chars"))
+    alike = may_be_within(F.col("parity"), F.col("earlier_parity"), edits)
     return (
         spread.join(reached, ["key", "block"])
-        .where(may_be_within(F.col("parity"), F.col("earlier_parity"), max_edits))
+        .where(F.abs(F.col("chars") - F.col("earlier_chars")) <= edits)
+        .where(F.coalesce(alike, F.lit(True)))
         .where("earlier < place")
         .select("place", "earlier")
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    texts = lines.select("place", "line")
+def _verified(pairs: DataFrame, texts: DataFrame, is_near: Column) -> DataFrame:
+    """The ``place`` of each near pair.
+
+    Pairs are small but costly, so their tasks are fixed in number and not merged by size.
+    """
+    lines = _lines_at(texts, pairs.select(F.explode(F.array("place", "earlier")).alias("place")))
     return (
-        pairs.join(texts.toDF("earlier", "earlier_line"), "earlier")
-        .join(texts, "place")
-        .where(banded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits) <= max_edits)
+        pairs.join(lines.toDF("earlier", "earlier_line"), "earlier")
+        .repartition(shuffle_partitions(pairs.sparkSession), "place")
+        .join(lines.hint("merge"), "place")
+        .where(is_near)
         .select("place")
         .distinct()
     )
 
 
-def _segments(max_edits: int) -> list[_Probe]:
-    """The keys under which a line is indexed."""
-    return [_Probe(0, segment, 0) for segment in range(max_edits + 1)]
+def _is_near(left: Column, right: Column, tolerance: _Tolerance) -> Column:
+    """Whether two lines are near copies. Cheap bounds spare most others the exact distance."""
+    edits = tolerance.edits(F.least(F.length(left), F.length(right)))
+    coarse, fine = (missing_pieces(left, right, tolerance.most, chars) <= edits for chars in (4, 2))
+    return F.when(coarse & fine, banded_edit_distance(left, right, tolerance.most)) <= edits
 
 
-def _probes(max_edits: int, surpluses: Iterable[int]) -> list[_Probe]:
-    """The keys that a partner may be indexed under, if it is shorter by one of the surpluses.
+def _keyed(lines: DataFrame, segments: range, tolerance: _Tolerance, probing: bool) -> DataFrame:
+    """Each line once per ``key`` of its own segments or, if probing, of those a partner may have.
 
-    Some unchanged segment has at most as many edits on either side as it has segments there,
+    Even segments count from a line's start and odd ones from its end. One end has fewer edits than
+    segments, so some unchanged segment has no more edits than segments between it and that end,
     which limits how far it can have shifted.
     """
-    return [
-        _Probe(surplus, segment, shift)
-        for surplus in surpluses
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment
-    ]
-
-
-def _keyed(lines: DataFrame, probes: list[_Probe], max_edits: int) -> DataFrame:
-    """Each line once per probe, with its ``key`` and whether that is one of the line's ``own``."""
-    listed = F.array(*[F.struct(*map(F.lit, probe)) for probe in probes])
-    start, stop = (F.expr(f"chars * (segment + {end}) div {max_edits + 1}") for end in (0, 1))
+    chars, segment, width = F.col("chars"), F.col("segment"), F.col("width")
+    depth = F.shiftright(segment, 1)
+    surplus, drift = (tolerance.least, depth) if probing else (0, F.lit(0))
+    widths = F.sequence(*[tolerance.segment_chars(chars + more) for more in (-surplus, surplus)])
+    offset = depth * width + F.col("shift")
+    start = F.when(segment % 2 == 0, offset).otherwise(chars - offset - width)
     # With four bytes to each character, a substring is found without scanning up to it.
-    content = F.substring("wide", 4 * (start + F.col("shift")) + 1, 4 * (stop - start))
+    content = F.substring("wide", 4 * start + 1, 4 * width)
     return (
         lines.withColumn("wide", F.encode("line", "UTF-32"))
-        .select("*", F.inline(listed).alias(*_Probe._fields))
-        .withColumn("chars", F.expr("length(wide) div 4 - surplus"))
-        .select(
-            F.xxhash64("chars", "segment", content).alias("key"),
-            *lines.drop("line").columns,
-            F.expr("surplus = 0 and shift = 0").alias("own"),
-        )
+        .withColumn("chars", F.shiftright(F.length("wide"), 2))
+        .withColumn("width", F.explode(widths))
+        .withColumn("segment", F.explode(F.lit(list(segments))))
+        .where(segment <= tolerance.edits(chars))
+        .withColumn("shift", F.explode(F.sequence(-drift, drift)))
+        .where(offset + width <= chars)
+        .select(F.xxhash64("segment", content).alias("key"), "place", "chars", "parity")
     )

@@ -30,7 +30,7 @@ GOOD_QUALITY_SCORE = 0.7
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines within two edits of an earlier one, and their numbers."""
+    """Each text without the exact and near copies of earlier lines, and their numbers."""
     return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -81,3 +81,35 @@ def test_a_crowded_bucket_is_searched_to_its_end(spark):
     variants = [line[:-9] + "a" + line[-8:] for line in originals]
     result = dedup_lines(documents(spark, originals + variants))
     assert by_id(result, "text") == originals + [""] * 1500
+
+
+def test_a_paragraph_with_a_replaced_word_or_two_goes(spark):
+    def reworded(line, *places):
+        return " ".join("replaced" if at in places else it for at, it in enumerate(line.split()))
+
+    originals = [prose(1, 20), prose(2, 40), prose(3, 400)]
+    variants = [reworded(originals[0], 7), *[reworded(line, 0, 31) for line in originals[1:]]]
+    result = dedup_lines(documents(spark, ["\n".join(originals), "\n".join(variants)]))
+    assert by_id(result, "text", "edited_lines") == [("\n".join(originals), []), ("", [0, 1, 2])]
+
+
+def test_the_allowed_edits_follow_the_shorter_line(either_session):
+    def allowed(*lines):
+        return min(max(min(map(len, lines)) // 10 - 1, 2), 30)
+
+    # Made up for the test: random lines, corrupted up to their limit and just past it. The edits
+    # fall into different segments, so that as few as possible stay whole.
+    draw, pairs = random.Random(0), []
+    for chars in [20, 22, 28, 29, 30, 31, 39, 40, 41, 99, 100, 198, 255, 309, 310, 512]:
+        for put, cut in [("#", 0), ("#", 1), ("", 1)] * 2:
+            for excess in (-1, 0, 1):
+                line = changed = "".join(draw.choices("abcdefghijklmnopé😀", k=chars))
+                marks = [at for n in range(4, chars // 2 + 5, 10) for at in (n, chars - 1 - n)]
+                marks = draw.sample(marks[: allowed(line) + 1], allowed(line) + excess)
+                for at in sorted(marks, reverse=True):
+                    changed = changed[:at] + put + changed[at + cut :]
+                pairs.append(draw.sample([line, changed], 2))
+
+    near = [min(map(len, pair)) >= 20 and levenshtein(*pair) <= allowed(*pair) for pair in pairs]
+    result = dedup_lines(documents(either_session, ["\n".join(pair) for pair in pairs]))
+    assert by_id(result, "edited_lines") == [[1] if it else [] for it in near]
