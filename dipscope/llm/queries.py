@@ -77,8 +77,9 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at 85% of shared four-word shingles."""
-    return jaccard_join(read(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    """Each document's group of near copies and its links, at 85% of shared four-word shingles."""
+    docs = read(spark, data_dir, "documents")
+    return jaccard_join(docs, shingle_words=4, threshold=0.85, count_links=True)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

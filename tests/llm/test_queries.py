@@ -3,6 +3,7 @@
 import pytest
 
 from dipscope.llm import queries
+from tests.llm.corpus import by_id, documents, prose
 from tests.support import assert_same_rows, read_rows, run_sql
 
 
@@ -33,6 +34,13 @@ def test_held_out_accuracy(spark, sample, query, prediction, table, truth):
     assert len(hits) > 50 and sum(hits) / len(hits) > 0.96
 
 
+def test_similar_documents_count_their_links(spark, tmp_path):
+    text = prose(1, 100)
+    docs = documents(spark, [text, text, f"{text} more", prose(2, 100), None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(queries.similar_documents(spark, str(tmp_path)), "n_links") == [2, 2, 2, 0, 0]
+
+
 def test_packing_wastes_next_to_nothing(spark, sample):
     pieces = queries.packed_pieces(spark, sample)
     tokens, sequences = pieces.selectExpr("sum(length)", "count(distinct sequence_id)").first()
