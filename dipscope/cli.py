@@ -22,6 +22,7 @@ from dipscope.operators.analysis import analyze
 from dipscope.operators.comparison import Periods
 from dipscope.operators.synthetic import Scenario
 from dipscope.plans.catalogue import named_queries
+from dipscope.scale.packed_ranges import in_order
 from dipscope.schema import FEED_SCHEMA, SALES_COLUMNS
 from dipscope.session import OUTPUT_ROOT_SETTING, build_session, default_settings
 from dipscope.sources.csv_files import csv_sink
@@ -71,7 +72,7 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the sales table as CSV in id order, for ``restore`` or for other tools."""
-    csv_sink(table_scan(spark, options.table).orderBy("id").select(*SALES_COLUMNS), options.csv)
+    csv_sink(in_order(table_scan(spark, options.table), ["id"]).select(*SALES_COLUMNS), options.csv)
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:

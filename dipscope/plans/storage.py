@@ -24,6 +24,7 @@ from dipscope.plans.inputs import (
     stored_sales,
 )
 from dipscope.scale.joins import join_one_to_one
+from dipscope.scale.packed_ranges import in_order
 from dipscope.scale.pinning import checkpoint
 from dipscope.schema import SALES_COLUMNS, STORE_DAY
 from dipscope.session import output_folder
@@ -138,7 +139,7 @@ def close_trading_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales in id order, and rebuild the stored table from those files alone."""
     path, table = output_folder(spark, "sales_csv"), new_sales_table(spark)
-    csv_files.csv_sink(read_sales(spark, data_dir).orderBy("id").select(*SALES_COLUMNS), path)
+    csv_files.csv_sink(in_order(read_sales(spark, data_dir), ["id"]).select(*SALES_COLUMNS), path)
     loading.restore_table(path, table)
     return presented(table.read())
 

@@ -83,8 +83,10 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType = SALES_SCH
     )
     if wrong := files.metrics["wrong"]:
         raise ValueError(f"{wrong} instead of {names}")
-    headers = replace(files, frame=with_row_number(files, ["first"], "headers_so_far"))
-    place = {name: F.array_position("header", name).cast("int") for name in names}
+    places = F.array(*[F.array_position("header", name).cast("int") for name in names])
+    counted = with_row_number(files, ["first"], "headers_so_far")
+    headers = replace(files, frame=counted.withColumn("places", places))
+    place = {name: F.col("places")[at] for at, name in enumerate(names)}
     return (
         lookup(numbered, headers, ["file"], key_counts=files.frame)
         .where("record > first")

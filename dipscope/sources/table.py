@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from dipscope.scale.joins import lookup
 from dipscope.scale.ordering import split_into_ranges
+from dipscope.scale.packed_ranges import packed_ranges, worth_packing
 from dipscope.scale.pinning import pin
 from dipscope.sources.files import Location
 
@@ -132,7 +133,7 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole table, if the written files hold the expected number of rows."""
         number = self._latest().number + 1
-        folders = self._write(self._ranged(rows), expected_rows)
+        folders = self._write(self._ranged(rows, expected_rows), expected_rows)
         self._publish(_Version(number, rows.schema.jsonValue(), folders, batch_id))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
@@ -237,8 +238,11 @@ class Table:
     def _order(self, rows: DataFrame) -> list[str]:
         return [name for name in self._sort_by if name in rows.columns]
 
-    def _ranged(self, rows: DataFrame) -> DataFrame:
+    def _ranged(self, rows: DataFrame, count: int | None = None) -> DataFrame:
         order = self._order(rows)
+        if order and count and worth_packing(rows, count):
+            keyed = rows.withColumn("_partition", self.partition)
+            return packed_ranges(keyed, ["_partition", *order], count).drop("_partition")
         return split_into_ranges(rows, [self.partition, *order]) if order else rows
 
     def _swap(self, rows: DataFrame, partitions: Collection) -> None:
