@@ -1,28 +1,33 @@
 """Repair the sales table: drop rows that were loaded twice and mend stray spellings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipscope.functions.names import folded
 from dipscope.scale.joins import lookup
-from dipscope.scale.pinning import checkpoint
+from dipscope.scale.pinning import checkpoint, pin
 from dipscope.schema import GRAIN, SALES_COLUMNS
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
     """Of rows that differ only in ``id``, keep the first, with the number of its ``copies``."""
-    kept = sales.groupBy(*SALES_COLUMNS).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    return kept.select("id", *SALES_COLUMNS, "copies")
+    alone, alike = _split_by_repeats(sales.select("id", *SALES_COLUMNS), SALES_COLUMNS)
+    kept = alike.groupBy(*SALES_COLUMNS).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return alone.withColumn("copies", F.lit(1).cast("bigint")).unionByName(kept)
 
 
 def count_versions(sales: DataFrame) -> DataFrame:
     """Add ``versions``: how many rows describe the same date, store, product and shift.
 
-    Only the conflicts are joined back, and they are usually few enough to broadcast.
+    Only the conflicts are joined back, and only to the rows that may be part of one.
     """
-    versions = sales.groupBy(*GRAIN).agg(F.count("*").alias("versions"))
+    alone, alike = _split_by_repeats(sales, GRAIN)
+    versions = alike.groupBy(*GRAIN).agg(F.count("*").alias("versions"))
     conflicts = versions.where(F.col("versions") > 1)
-    return lookup(sales, conflicts, GRAIN, "left").fillna({"versions": 1})
+    counted = lookup(alike, conflicts, GRAIN, "left").fillna({"versions": 1})
+    return alone.withColumn("versions", F.lit(1).cast("bigint")).unionByName(counted)
 
 
 def conform_keys(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,6 +55,23 @@ def conform_keys(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Da
     return sales
 
 
+def _split_by_repeats(sales: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely equal no other in these columns, and the rest, which must be compared.
+
+    Only a hash of each row is shuffled to tell them apart. If the repeated hashes are too many to
+    broadcast, splitting would itself shuffle the rows, so all count among the rest.
+    """
+    hashed = sales.withColumn("_digest", F.xxhash64(*columns))
+    repeated = pin(hashed.groupBy("_digest").count().where("count > 1").select("_digest"))
+    if not repeated.fits_broadcast:
+        return sales.limit(0), sales
+    alone, alike = (
+        lookup(hashed, repeated, ["_digest"], how).drop("_digest")
+        for how in ("left_anti", "left_semi")
+    )
+    return alone, checkpoint(alike)
+
+
 def _resolve(spellings: DataFrame, listed: DataFrame, name: str, parent: str) -> DataFrame:
     """One row per spelling in use, with its ``match`` and the listed ``target``, if any."""
     entries = listed.select(name, F.struct(name, parent).alias("exact"))

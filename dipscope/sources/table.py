@@ -74,6 +74,7 @@ class Table:
         else:
             self._key = "part"
             self.partition = F.lit(0) if partition_by is None else partition_by
+        self._partitioned = partition_by is not None
         self._root = Location(spark, self.path)
         self._versions = self._root / "_versions"
         self._newest_seen = 0
@@ -267,7 +268,11 @@ class Table:
         writer = keyed.write
         if order := self._order(rows):
             writer = keyed.sortWithinPartitions(self._key, *order).write.options(**_SORTED_OPTIONS)
-        writer.partitionBy(self._key).parquet(folder)
+        if self._partitioned or order:
+            writer.partitionBy(self._key).parquet(folder)
+        else:
+            # Spark would sort, and spill, each task's rows by the one partition value.
+            keyed.drop(self._key).write.parquet(f"{folder}/{self._key}=0")
         if expected_rows is not None:
             stored_rows = self.spark.read.schema(keyed.schema).parquet(folder).count()
             if stored_rows != expected_rows:
