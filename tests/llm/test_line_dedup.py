@@ -46,6 +46,11 @@ def test_the_banded_distance_is_exact_up_to_its_limit(spark, limit):
         assert may_be or distance > limit
 
 
+def test_a_wider_band_takes_no_more_steps_a_column(spark):
+    narrow, wide = (str(banded_edit_distance(F.col("a"), F.col("b"), limit)) for limit in (2, 30))
+    assert wide.count("(") == narrow.count("(")
+
+
 def test_later_copies_go_and_blank_lines_stay(spark):
     line = "the quick brown fox jumps over it"
     texts = [
