@@ -1,7 +1,12 @@
 """Text files as numbered lines, with large files read by many tasks."""
 
+import os
+from collections.abc import Iterator
 from dataclasses import replace
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -46,3 +51,37 @@ def number_in_file_order(scanned: DataFrame, order_by: SortKeys, name: str) -> D
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("path", "split", "_shift")
     )
+
+
+def write_mounted_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``line``, with a CRLF, to the file of its escaped ``name`` in a new folder.
+
+    A file's lines must follow each other in one partition, and every executor must have the folder
+    mounted. There Spark's writer makes a folder for each file, starts a process to set the mode of
+    each, and moves them one by one in the driver. ``_SUCCESS`` marks the folder as complete.
+
+    Raises:
+        FileExistsError: if something is at ``folder`` already.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, written = None, 0
+        for batch in batches:
+            runs = pc.run_end_encode(batch["name"])
+            texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+            joined = pc.binary_join(texts.cast(pa.list_(pa.binary())), b"")
+            for name, text in zip(runs.values.to_pylist(), joined):
+                if name != current:
+                    current, written = name, 0
+                # Nothing is truncated, so a task that runs twice only repeats the same bytes.
+                path = f"{folder}/{quote(name, safe='=')}"
+                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                    file.seek(written)
+                    written += file.write(text.as_buffer())
+        yield from ()
+
+    os.makedirs(folder)
+    ended = F.concat_ws("", "line", F.lit("\r\n"))
+    as_bytes = lines.select(F.col("name").cast("binary"), ended.cast("binary").alias("text"))
+    as_bytes.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    Location(lines.sparkSession, f"file:{folder}/_SUCCESS").publish([], replace=False)
