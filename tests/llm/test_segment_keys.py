@@ -43,3 +43,30 @@ def test_no_spread_of_the_allowed_edits_hides_a_copy(spark, monkeypatch, limit,
         pairs.append("\n".join(draw.sample([line, changed], 2)))
     result = line_dedup.dedup_lines(documents(spark, pairs))
     assert by_id(result, "edited_lines") == [[1]] * len(pairs)
+
+
+def test_a_family_of_variants_shares_a_few_buckets(spark, monkeypatch):
+    meetings, filed = line_dedup._meetings, []
+
+    def counting(keys, *rest):
+        filed.append(keys.count())
+        return meetings(keys, *rest)
+
+    monkeypatch.setattr(line_dedup, "_meetings", counting)
+    # Made up for the test: a random line, and copies with a number of varying length put in.
+    draw = random.Random(0)
+    line = "".join(draw.choices(LETTERS, k=320))
+    cuts = enumerate(draw.choices(range(320), k=200))
+    variants = [f"{line[:at]}{number}{'#' * (number % 9)}{line[at:]}" for number, at in cuts]
+    result = line_dedup.dedup_lines(documents(spark, [line, *variants]))
+    assert by_id(result, "text") == [line] + [""] * len(variants)
+    assert sum(filed) < 25 * len(variants)
+
+
+def test_a_cell_larger_than_a_tile_hides_no_copy(spark, monkeypatch):
+    monkeypatch.setattr("dipscope.llm.segment_keys._TILE_SEGMENTS", 150)
+    # Made up for the test: random lines of one length, each with a corrupted copy.
+    draw = random.Random(0)
+    lines = ["".join(draw.choices(LETTERS, k=35)) for _ in range(100)]
+    texts = [f"{line}\n#{line[1:-1]}#" for line in lines]
+    assert by_id(line_dedup.dedup_lines(documents(spark, texts)), "text") == lines
