@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dipscope.llm import line_dedup
 from dipscope.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
 from dipscope.llm.line_dedup import dedup_lines
+from dipscope.llm.segment_keys import Tolerance
 from dipscope.sources.literals import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, levenshtein, mistyped, prose
 
@@ -51,6 +53,30 @@ def test_a_wider_band_takes_no_more_steps_a_column(spark):
     assert wide.count("(") == narrow.count("(")
 
 
+def test_the_distance_is_exact_across_blocks_of_any_characters(spark):
+    # Made up for the test: random texts of the marks of regular expressions, corrupted on purpose.
+    draw, marks = random.Random(0), ".$|()[]{}^?*+\\QE \n\r\x00é😀"
+    texts = ["".join(draw.choices(marks, k=n)) for n in [1, 31, 32, 33, 61, 62, 63, 94, 124, 200]]
+    pairs = [(it, mistyped(it, edits, draw, marks)) for it in texts for edits in range(0, 60, 3)]
+    distance = banded_edit_distance(F.col("a"), F.col("b"), 30)
+    rows = literal_frame(spark, pairs, "a string, b string").select("*", distance)
+    for a, b, found in rows.collect():
+        assert found == min(levenshtein(a, b), 31), (a, b)
+
+
+def test_a_line_stops_at_its_likeliest_original(spark, monkeypatch):
+    line = prose(1, 80)
+    original, relative = f"{line} more", f"{line[:-40]}{' '.join(map(str, range(18)))}"
+
+    def refusing(left, right, *rest):
+        distance = banded_edit_distance(left, right, *rest)
+        return F.when(right == relative, F.raise_error("compared in vain")).otherwise(distance)
+
+    monkeypatch.setattr(line_dedup, "banded_edit_distance", refusing)
+    has_near = line_dedup._has_near(F.col("text"), F.lit([relative, original]), Tolerance(2, 30))
+    assert by_id(documents(spark, [line]), has_near) == [True]
+
+
 def test_later_copies_go_and_blank_lines_stay(spark):
     line = "the quick brown fox jumps over it"
     texts = [
