@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dipscope.llm import line_dedup
+from dipscope.llm import edit_distance, line_dedup
 from dipscope.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
 from dipscope.llm.line_dedup import dedup_lines
 from dipscope.llm.segment_keys import Tolerance
@@ -64,6 +64,52 @@ def test_the_distance_is_exact_across_blocks_of_any_characters(spark):
         assert found == min(levenshtein(a, b), 31), (a, b)
 
 
+def test_the_distance_leaps_over_equal_stretches(spark, monkeypatch):
+    # Made up for the test: a long line, and a copy that is corrupted at both ends.
+    line = f"{prose(1, 20)} @ {prose(2, 20)}"
+    rows = literal_frame(spark, [(line, f"##{line}#")], "a string, b string")
+    split = F.split
+
+    def refusing(text, pattern):
+        return F.when(text.contains("@"), F.raise_error("walked")).otherwise(split(text, pattern))
+
+    monkeypatch.setattr(F, "split", refusing)
+    assert rows.select(banded_edit_distance(F.col("a"), F.col("b"), 30)).first()[0] == 3
+
+
+@pytest.mark.parametrize("limit", [3, 8, 30])
+def test_leaps_and_the_edges_of_the_band_lose_no_alignment(spark, limit):
+    # Made up for the test: random and periodic texts, corrupted on purpose, or with a part moved
+    # as far as the limit allows and just beyond.
+    draw, pairs = random.Random(limit), []
+    for letters in ["ab ", "abcdefgh\ufeff\ufffe\x00é😀"]:
+        for period in [1, 2, 7, 140]:
+            text = "".join(draw.choices(letters, k=period)) * (140 // period)
+            pairs += [(text, mistyped(text, n, draw, letters)) for n in (1, 2, limit, 2 * limit)]
+            for put in (0, 1, limit // 2, limit - 1, limit):
+                for cut in (limit - put, limit - put + 1):
+                    pairs.append((text, "#" * put + text[: len(text) - cut]))
+    distances = {pair: levenshtein(*pair) for pair in pairs}
+    distances |= {(b, a): distance for (a, b), distance in distances.items()}
+    left, right = F.col("a"), F.col("b")
+    rows = literal_frame(spark, list(distances), "a string, b string").select(
+        "*",
+        banded_edit_distance(left, right, limit),
+        edit_distance.missing_pieces(left, right, limit, 4),
+    )
+    for a, b, found, bound in rows.collect():
+        assert found == min(distances[a, b], limit + 1), (a, b)
+        assert bound <= found or found > limit, (a, b)
+
+
+def test_pieces_that_lie_too_far_away_count_as_missing(spark):
+    # Made up for the test: two random halves, in either order.
+    draw = random.Random(0)
+    first, second = ("".join(draw.choices("abcdefghijklmnopé😀", k=100)) for _ in range(2))
+    bound = edit_distance.missing_pieces(F.col("text"), F.lit(second + first), 30, 4)
+    assert by_id(documents(spark, [first + second]), bound) == [50]
+
+
 def test_a_line_stops_at_its_likeliest_original(spark, monkeypatch):
     line = prose(1, 80)
     original, relative = f"{line} more", f"{line[:-40]}{' '.join(map(str, range(18)))}"
