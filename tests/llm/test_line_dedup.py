@@ -1,12 +1,15 @@
 """Line dedup and its edit distance against the textbook algorithm."""
 
 import random
+from collections import Counter
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
 
 from dipscope.llm import edit_distance, line_dedup
 from dipscope.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
+from dipscope.llm.letter_counts import count_letters, unmatched_letters
 from dipscope.llm.line_dedup import dedup_lines
 from dipscope.llm.segment_keys import Tolerance
 from dipscope.sources.literals import literal_frame
@@ -190,3 +193,49 @@ def test_the_allowed_edits_follow_the_shorter_line(either_session):
     near = [min(map(len, pair)) >= 20 and levenshtein(*pair) <= allowed(*pair) for pair in pairs]
     result = dedup_lines(documents(either_session, ["\n".join(pair) for pair in pairs]))
     assert by_id(result, "edited_lines") == [[1] if it else [] for it in near]
+
+
+@pytest.fixture
+def candidate_rows(monkeypatch):
+    """How many rows each pass hands over to be compared."""
+    verified, counts = line_dedup._verified, []
+
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
+
+
+def test_lines_that_only_share_a_passage_are_not_compared(spark, candidate_rows):
+    # Made up for the test: random lines with one ending, and a corrupted copy of the last.
+    draw, ending = random.Random(0), " and so they lived happily ever after"
+    lines = ["".join(draw.choices(ascii_letters, k=160)) + ending for _ in range(100)]
+    assert by_id(dedup_lines(documents(spark, [*lines, f"#{lines[-1]}"])), "text") == [*lines, ""]
+    assert sum(candidate_rows) == 1
+
+
+def test_lines_that_are_alike_but_not_near_are_not_expanded_into_pairs(spark, candidate_rows):
+    # Made up for the test: one opening before the same letters in random orders, and copies that
+    # are corrupted in all later segments, so that only the opening leads to their originals.
+    draw, opening = random.Random(0), "Once upon a time, a "
+    rests = ["".join(draw.sample(ascii_letters[:50] * 2, 100)) for _ in range(200)]
+    changed = ["".join("#" if at % 10 == 4 else it[at] for at in range(100)) for it in rests]
+    lines = [opening + rest for rest in rests + changed]
+    assert by_id(dedup_lines(documents(spark, lines)), "text") == lines[:200] + [""] * 200
+    assert sum(candidate_rows) < 5 * len(lines)
+
+
+def test_packed_counts_tell_the_letters_that_a_text_lacks(spark):
+    draw = random.Random(0)
+    texts = [bytes(draw.choices(range(256), k=draw.randint(1, 511))) for _ in range(20)]
+    texts += [b"\x00", b"/" * 511, b"a" * 511, b"\n\r "]
+    rows = literal_frame(spark, list(enumerate(texts)), "id int, text binary")
+    counts = count_letters(rows, ["id"], F.col("text")).select(F.struct("*"))
+    bound = unmatched_letters(F.col("a").getField, F.col("b").getField)
+    pairs = counts.toDF("a").crossJoin(counts.toDF("b")).select("a.id", "b.id", bound).collect()
+    kinds = [Counter(byte % 48 for byte in text) for text in texts]
+    assert len(pairs) == len(texts) ** 2
+    for a, b, found in pairs:
+        assert found == max((kinds[a] - kinds[b]).total(), (kinds[b] - kinds[a]).total())

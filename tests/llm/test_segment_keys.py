@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dipscope.llm import line_dedup, segment_keys
 from tests.llm.corpus import by_id, documents
@@ -113,3 +114,12 @@ def test_characters_with_the_same_last_byte_still_differ(spark):
     copies = [f"#{line[4:60]}é{line[64:-2]}" for line in lines]
     result = line_dedup.dedup_lines(documents(spark, lines + copies))
     assert by_id(result, "text") == lines + [""] * 3
+
+
+def test_the_names_of_buckets_are_never_broadcast(spark, monkeypatch):
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.extend(rows.columns) or broadcast(rows))
+    # Made up for the test: a random line, and a corrupted copy.
+    line = "".join(random.Random(0).choices(LETTERS, k=60))
+    assert by_id(line_dedup.dedup_lines(documents(spark, [line, f"#{line}"])), "text") == [line, ""]
+    assert sent and "name" not in sent
