@@ -195,6 +195,14 @@ def test_the_allowed_edits_follow_the_shorter_line(either_session):
     assert by_id(result, "edited_lines") == [[1] if it else [] for it in near]
 
 
+def test_freed_memory_is_handed_back_before_each_lookup_and_pass(spark, monkeypatch):
+    trimmed = []
+    monkeypatch.setattr("dipscope.scale.memory._trim_jvm", trimmed.append)
+    line = prose(1, 20)
+    assert by_id(dedup_lines(documents(spark, [line, f"{line}!"])), "text") == [line, ""]
+    assert trimmed == [spark] * 3
+
+
 @pytest.fixture
 def candidate_rows(monkeypatch):
     """How many rows each pass hands over to be compared."""
