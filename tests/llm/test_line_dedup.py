@@ -247,3 +247,12 @@ def test_packed_counts_tell_the_letters_that_a_text_lacks(spark):
     assert len(pairs) == len(texts) ** 2
     for a, b, found in pairs:
         assert found == max((kinds[a] - kinds[b]).total(), (kinds[b] - kinds[a]).total())
+
+
+def test_a_line_meets_the_partners_of_its_block_together(spark):
+    texts = documents(spark, [f"line {number}" for number in range(200)])
+    place, visits = F.struct("doc_id", F.lit(0).alias("line_no")), F.col("text") == "line 199"
+    sketch = dict.fromkeys(["key", "block", *line_dedup._SKETCH], F.ascii("text"))
+    rows = texts.withColumns(sketch | {"place": place, "visits": visits}).drop("doc_id", "text")
+    sides = rows.where("visits"), rows.where("not visits")
+    assert line_dedup._verified(*sides, texts, F.size("partners") == 199).count() == 1

@@ -123,3 +123,23 @@ def test_the_names_of_buckets_are_never_broadcast(spark, monkeypatch):
     line = "".join(random.Random(0).choices(LETTERS, k=60))
     assert by_id(line_dedup.dedup_lines(documents(spark, [line, f"#{line}"])), "text") == [line, ""]
     assert sent and "name" not in sent
+
+
+def test_a_crowded_cell_shuffles_no_more_rows_a_line(spark, monkeypatch):
+    found, shuffled = segment_keys._found, []
+
+    def counting(excerpts, *rest):
+        shuffled.append(excerpts.count())
+        return found(excerpts, *rest)
+
+    monkeypatch.setattr(segment_keys, "_found", counting)
+    monkeypatch.setattr(segment_keys, "_TILE_SEGMENTS", 124)
+    # Made up for the test: random lines, with copies that keep each of the 31 segments in turn.
+    draw, pairs = random.Random(0), []
+    marks = [at for n in range(4, 160, 10) for at in (n, 399 - n)][:31]
+    for kept in marks:
+        line, spoiled = "".join(draw.choices(LETTERS, k=400)), set(marks) - {kept}
+        changed = "".join("#" if at in spoiled else char for at, char in enumerate(line))
+        pairs.append(f"{line}\n{changed}")
+    assert by_id(line_dedup.dedup_lines(documents(spark, pairs)), "edited_lines") == [[1]] * 31
+    assert sum(shuffled) == 62 * 8
